@@ -1,0 +1,184 @@
+"""Insert, update, delete and change of key on any declared table.
+
+Each is one commit that also carries out the foreign keys' actions and keeps ``film_text`` in step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentframe.functions.dates import time_literal
+from rentframe.operators.integrity import key_usage, repeated_keys
+from rentframe.operators.mutations import (
+    Expression,
+    apply_defaults,
+    as_expression,
+    assign_ids,
+    clear_keys,
+    delete_rows,
+    holds,
+    replace_keys,
+    update_rows,
+)
+from rentframe.plans.keys import highest_id
+from rentframe.plans.mirror import reaches_mirror
+from rentframe.schema import TABLES, Table, keys_to, mirrors_of
+from rentframe.sources.database import Database
+from rentframe.sources.scratch import pin, pin_counted
+
+
+class Refused(ValueError):
+    """A statement would break a key, so no table was changed. ``findings`` holds the keys in the way."""
+
+    def __init__(self, message: str, findings: DataFrame):
+        super().__init__(message)
+        self.findings = findings
+
+
+def insert_into(
+    db: Database,
+    name: str,
+    rows: DataFrame,
+    *,
+    by_position: bool = False,
+    id_order: Sequence[str] = (),
+    now: datetime | None = None,
+) -> DataFrame:
+    """Append typed rows, such as a query's result, and return them as stored.
+
+    Columns are matched by name or by position, and absent ones get their defaults. Given an ``id_order``,
+    which may use extra columns, rows without an id get the next ones in that order. The rows are trusted;
+    the checks report any that break a rule.
+    """
+    table = TABLES[name]
+    if by_position:
+        rows = rows.toDF(*table.columns[: len(rows.columns)])
+    if unknown := sorted(set(rows.columns) - {*table.columns, *id_order}):
+        raise ValueError(f"{name} has no column {', '.join(unknown)}")
+    rows, count = pin_counted(apply_defaults(rows, table, time_literal(now)))
+    if id_order:
+        after = highest_id(db[name].union(rows.select(*table.columns)), table) or 0
+        rows = pin(assign_ids(rows, table.id_column, id_order, after, count=count))
+    db.commit(*(db.append(into.name, rows.select(*into.columns)) for into in (table, *_stored_mirrors(db, name))))
+    return rows.select(*table.columns)
+
+
+def update_table(
+    db: Database,
+    name: str,
+    assignments: Mapping[str, Expression],
+    where: Expression | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Assign on the matching rows, or on all, and return every row with the flags ``matched`` and ``changed``.
+
+    ``last_update`` moves to ``now`` only where a value changed. An assigned key is checked and cascades as
+    in ``change_keys``.
+    """
+    table, before = TABLES[name], db[name]
+    old_images = before.selectExpr("*", *(f"{column} AS old_{column}" for column in table.columns))
+    updated = _keep_types(update_rows(old_images, assignments, where, time_literal(now)), before)
+    tables = {name: updated.select(*table.columns)}
+
+    for key in (table.primary_key, table.unique_key):
+        if assignments.keys() & set(key):
+            _refuse_any(repeated_keys(updated, key), f"{name} would repeat its key ({', '.join(key)})")
+    for column in assignments.keys() & {key.parent_column for key in keys_to(name)}:
+        key_map = before.where(holds(where)).select(column, as_expression(assignments[column]))
+        tables = _cascade(db, tables, name, column, key_map.toDF("old_key", "new_key"))
+    for mirror in _stored_mirrors(db, name):
+        images = updated.selectExpr("*", "'update' AS op", *(f"{column} AS new_{column}" for column in mirror.columns))
+        copied = images.where(reaches_mirror())
+        moved = copied.selectExpr(f"old_{mirror.id_column} AS {mirror.id_column}")
+        tables[mirror.name] = db[mirror.name].join(moved, mirror.id_column, "left_anti").union(copied.select(*mirror.columns))
+
+    _replace_all(db, tables)
+    return updated.select(*table.columns, "matched", "changed")
+
+
+def delete_from(db: Database, name: str, where: Expression | None = None) -> dict[str, DataFrame]:
+    """Delete the matching rows, or all, unless a restricting foreign key points at one of them.
+
+    Foreign keys that are declared so are set to null instead. Their tables are returned by name, with the
+    flag ``detached``. A refusal lists each blocking ``key``, ``child_table`` and number of ``child_rows``.
+    """
+    doomed = db[name].where(holds(where))
+    tables = {name: delete_rows(db[name], where)}
+    blockers, cleared = [], {}
+    for key in keys_to(name):
+        child, keys = tables.get(key.child, db[key.child]), doomed.selectExpr(f"{key.parent_column} AS key")
+        if key.on_delete == "set null":
+            cleared[key.child] = clear_keys(child, key.column, keys)
+            tables[key.child] = cleared[key.child].drop("detached")
+        else:
+            used = key_usage(child, key.column).join(keys, "key", "left_semi")
+            blockers.append(used.selectExpr("key", f"'{key.child}' AS child_table", "rows AS child_rows"))
+    if blockers:
+        _refuse_any(reduce(DataFrame.union, blockers), f"other rows still point at rows of {name}")
+    for mirror in _stored_mirrors(db, name):
+        tables[mirror.name] = db[mirror.name].join(doomed, mirror.id_column, "left_anti")
+    _replace_all(db, tables)
+    return cleared
+
+
+def change_keys(db: Database, name: str, key_map: DataFrame, column: str | None = None) -> None:
+    """Map a table's id, or another ``column`` that foreign keys point at, from ``old_key`` to ``new_key``.
+
+    All keys change at once, in the table and in every foreign key to it. Keys that the table doesn't hold
+    are ignored. It is refused if a key has several new values or a null one, or if two rows would share one.
+    """
+    column = column or TABLES[name].id_column
+    held = db[name].selectExpr(f"{column} AS old_key")
+    key_map = pin(key_map.join(held, "old_key", "left_semi").select("old_key", "new_key").distinct())
+    parent = replace_keys(db[name], column, key_map)
+    problems = (
+        repeated_keys(parent, [column]).selectExpr(f"{column} AS key", "'shared by several rows' AS problem"),
+        repeated_keys(key_map, ["old_key"]).selectExpr("old_key", "'mapped to several keys'"),
+        key_map.where("new_key IS NULL").selectExpr("old_key", "'mapped to null'"),
+    )
+    _refuse_any(reduce(DataFrame.union, problems), f"the new keys of {name} clash")
+
+    tables = _cascade(db, {name: parent}, name, column, key_map)
+    for mirror in _stored_mirrors(db, name):
+        tables[mirror.name] = replace_keys(db[mirror.name], column, key_map)
+    _replace_all(db, tables)
+
+
+def _cascade(
+    db: Database, tables: Mapping[str, DataFrame], parent: str, column: str, key_map: DataFrame
+) -> dict[str, DataFrame]:
+    """The changed ``tables``, and those whose foreign keys follow a changed column."""
+    tables = dict(tables)
+    for key in keys_to(parent):
+        if key.parent_column == column:
+            tables[key.child] = replace_keys(tables.get(key.child, db[key.child]), key.column, key_map)
+    return tables
+
+
+def _keep_types(updated: DataFrame, before: DataFrame) -> DataFrame:
+    """Cast the columns that arithmetic has widened back to their types, unless a value wouldn't fit."""
+    for column, kind in set(before.dtypes) - set(updated.dtypes):
+        narrowed = F.col(column).try_cast(kind)
+        if updated.where(F.col(column).isNotNull() & narrowed.isNull()).isEmpty():
+            updated = updated.withColumn(column, narrowed)
+    return updated
+
+
+def _stored_mirrors(db: Database, name: str) -> list[Table]:
+    """The mirrors with files of their own. Any other reads its table's files and needs no upkeep."""
+    return [mirror for mirror in mirrors_of(name) if mirror.name in db]
+
+
+def _refuse_any(findings: DataFrame, message: str) -> None:
+    findings, count = pin_counted(findings)
+    if count:
+        raise Refused(f"{message} ({count} found)", findings)
+
+
+def _replace_all(db: Database, tables: Mapping[str, DataFrame]) -> None:
+    db.commit(*(db.replace(name, rows) for name, rows in tables.items()))

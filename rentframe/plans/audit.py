@@ -1,0 +1,22 @@
+"""Finding the steps of a physical plan that don't scale."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+
+HAZARDS = {
+    "compares every row with every other": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "runs Python on every row": r"BatchEvalPython",
+}
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows``, the plan as it was finally run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def hazards(plan: str) -> list[str]:
+    """What is wrong with a plan, in words; nothing for a sound one."""
+    return [description for description, pattern in HAZARDS.items() if re.search(pattern, plan)]

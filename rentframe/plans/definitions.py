@@ -1,0 +1,23 @@
+"""The plain SQL statements of the jobs' results.
+
+A job whose result can be stated exactly has a file ``sql/<job>.sql`` in its package. It says what the job
+returns with no regard for speed, in DuckDB's dialect, and the tests hold the job to it. In such a file,
+``${name}`` stands for the text of another.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent.parent
+
+
+def definition(name: str) -> str:
+    """The SQL that states the result of a job."""
+    (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")
+    return re.sub(r"\$\{(\w+)\}", lambda part: definition(part[1]), file.read_text(encoding="utf-8"))
+
+
+def has_definition(name: str) -> bool:
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))

@@ -1,0 +1,20 @@
+"""Stores, which the export folds into the staff rows of their managers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentframe.functions.text import full_name
+from rentframe.sources.database import Database
+
+
+def stores_with_address(db: Database) -> DataFrame:
+    """Each store whose address is known: its id, its manager, and its city, country and location."""
+    stores = db["staff"].where("managed_store_id IS NOT NULL")
+    return stores.select(
+        F.col("managed_store_id").alias("store_id"),
+        F.col("managed_address_id").alias("address_id"),
+        F.col("staff_id").alias("manager_staff_id"),
+        full_name().alias("manager"),
+    ).join(db["address"].select("address_id", "city", "country", "location"), "address_id")

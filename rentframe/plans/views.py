@@ -1,0 +1,11 @@
+"""Giving a report a name that SQL can use."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def named_view(name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` a view of the session, replacing any earlier one of that name, and return them."""
+    rows.createOrReplaceTempView(name)
+    return rows

@@ -1,0 +1,53 @@
+"""Updating a few keys of a large stored table without rewriting all of it."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from posixpath import basename
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentframe.sources.database import Database, Write
+from rentframe.sources.sizes import size_in_bytes
+
+BUCKET_BYTES = "spark.rentframe.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 * 2**20
+
+_BUCKET_FOLDER = re.compile(r"bucket_of_(\d+)=(\d+)")
+
+
+def rewrite_touched(
+    db: Database,
+    table: str,
+    touched: DataFrame,
+    update: Callable[[DataFrame], DataFrame],
+    initial: DataFrame | None = None,
+) -> Write:
+    """A write that passes the hash buckets holding a ``touched`` key through ``update``.
+
+    The columns of ``touched`` are the key. ``update`` gets whole buckets, so it must also return the rows of
+    untouched keys. ``initial`` stands in for a table that isn't stored yet. The number of buckets doubles
+    whenever they outgrow ``spark.rentframe.bucketBytes``; only then is the whole table rewritten.
+    """
+    if table not in db:
+        return db.replace(table, update(db[table] if initial is None else initial))
+    labels = {folder: _label(folder) for folder in db.folders(table)}
+    full_buckets = size_in_bytes(db[table]) // int(db.spark.conf.get(BUCKET_BYTES, str(DEFAULT_BUCKET_BYTES)))
+    buckets = max([2 ** full_buckets.bit_length(), *(count for count, _ in labels.values())])
+    if buckets == 1:
+        return db.replace(table, update(db[table]))
+
+    bucket = F.pmod(F.xxhash64(*touched.columns), F.lit(buckets))
+    hit = {row[0] for row in touched.select(bucket).distinct().collect()}
+    keep = {folder for folder, (count, number) in labels.items() if count == buckets and number not in hit}
+    rows = update(db.read(table, [folder for folder in labels if folder not in keep]))
+    column = f"bucket_of_{buckets}"
+    return Write(table, rows.withColumn(column, bucket), sorted(keep), column, show_partition=False)
+
+
+def _label(folder: str) -> tuple[int, int]:
+    """The bucket count and bucket number of a folder. A plain folder is the only one of one."""
+    match = _BUCKET_FOLDER.fullmatch(basename(folder))
+    return (int(match[1]), int(match[2])) if match else (1, 0)

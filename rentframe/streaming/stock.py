@@ -1,0 +1,58 @@
+"""The stream that keeps the stock of every shelf current."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentframe.plans.shelves import SHELF
+from rentframe.schema import RENTAL
+from rentframe.sources.buckets import rewrite_touched
+from rentframe.sources.database import Database, Write
+from rentframe.sources.export import stream_export
+from rentframe.streaming.runner import run_stream
+
+STOCK_LEVELS = "stock_levels"
+CHECKOUTS = "stock_open_checkouts"
+RETURNS = "stock_returns"
+
+
+def stream_stock_levels(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the copies out and in stock per film and store current from checkouts and returns.
+
+    A rental row is a checkout and, if it has a return date, the return of that rental. The same rental may
+    come once open and once returned, in either order.
+    """
+    db = Database(spark, data_dir, target)
+    db.declare(CHECKOUTS, "rental_id bigint, inventory_id bigint")
+    db.declare(RETURNS, "rental_id bigint")
+    inventory = db["inventory"].select("inventory_id", *SHELF)
+    shelves = inventory.groupBy(*SHELF).agg(F.count("*").alias("copies"))
+
+    def levels(shelves: DataFrame, checkouts: DataFrame) -> DataFrame:
+        out = inventory.join(checkouts.select("inventory_id").distinct(), "inventory_id").groupBy(*SHELF).count()
+        return shelves.join(out, SHELF, "left").selectExpr(
+            *SHELF, "copies", "coalesce(count, 0) AS copies_out", "copies - coalesce(count, 0) AS copies_in_stock"
+        )
+
+    def fold(rentals: DataFrame) -> list[Write]:
+        returns = rentals.where("returned").select("rental_id")
+        checkouts = db[CHECKOUTS].union(rentals.where("NOT returned").drop("returned"))
+        still_open = checkouts.join(db[RETURNS].union(returns), "rental_id", "left_anti")
+        touched = rentals.join(inventory, "inventory_id").select(*SHELF)
+        return [
+            rewrite_touched(db, STOCK_LEVELS, touched, lambda stored: levels(stored, still_open), initial=shelves),
+            db.replace(CHECKOUTS, still_open),
+            db.append(RETURNS, returns),
+        ]
+
+    rentals = stream_export(spark, db.export_dir, RENTAL, files_per_batch)
+    run_stream(db, STOCK_LEVELS, rentals.selectExpr("rental_id", "inventory_id", "return_date IS NOT NULL AS returned"), fold, every)
+    return db[STOCK_LEVELS] if STOCK_LEVELS in db else db.store(STOCK_LEVELS, levels(shelves, db[CHECKOUTS]))
