@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +35,16 @@ def format_time(moment: ColumnOrName) -> Column:
 
 
 def month_start(moment: ColumnOrName) -> Column:
+    """The first day of a time's month."""
     return F.trunc(moment, "month")
 
 
+def in_months(moment: ColumnOrName, first_days: Iterable[date]) -> Column:
+    """Whether a time lies in one of some months, stated as ranges so that a scan can skip files."""
+    day = as_column(moment).cast("date")
+    return reduce(or_, (day.between(first, F.last_day(F.lit(first))) for first in first_days), F.lit(False))
+
+
 def month_name(month: ColumnOrName) -> Column:
     """The full English name of a month number; Spark's ``monthname`` abbreviates."""
     return F.date_format(F.make_date(F.lit(2000), month, F.lit(15)), "MMMM")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.domains import distinct_entries
 from rentframe.functions.text import words
-from rentframe.operators.groups import join_aggregate
+from rentframe.operators.joins import join_lookup
 from rentframe.plans.mirror import TEXT_COLUMNS
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin
@@ -46,7 +46,8 @@ def film_category_suggestions(
     known = asked.selectExpr("film_id", "category AS actual_category")
     suggestions = db.store(SUGGESTIONS, known.join(suggest_categories(db, asked), "film_id", "left"))
     held_out = suggestions.where("actual_category IS NOT NULL")
-    db.store(QUALITY, held_out.selectExpr("count(*) AS held_out", "avg(int(actual_category <=> suggested_category)) AS accuracy"))
+    accuracy = F.expr("avg(int(actual_category <=> suggested_category))")
+    db.store(QUALITY, held_out.agg(F.count("*").alias("held_out"), accuracy.alias("accuracy")))
     return suggestions
 
 
@@ -60,15 +61,14 @@ def train_categories(db: Database, films: DataFrame) -> None:
     weight = F.when(F.col("word") == EVERY_FILM, F.log(share_of_word)).otherwise(
         F.log1p(OWN_ODDS * share_of_word / F.col("share_of_text"))
     )
-    weights = join_aggregate(counts, sizes, ["category"]).withColumn("share_of_text", share_of_text)
+    weights = join_lookup(counts, sizes, "category", spread_by="word").withColumn("share_of_text", share_of_text)
     db.store(WEIGHTS, weights.select("word", "category", (weight / RESOLUTION).cast("bigint").alias("weight")))
 
 
 def suggest_categories(db: Database, films: DataFrame) -> DataFrame:
     """Each film's ``suggested_category`` by the stored model; no rows if that was trained on nothing."""
     return (
-        _film_words(films, "film_id")
-        .join(db[WEIGHTS], "word")
+        join_lookup(_film_words(films, "film_id"), db[WEIGHTS], "word", spread_by="film_id")
         .groupBy("film_id", "category")
         .agg(F.sum("weight").alias("score"))
         .groupBy("film_id")

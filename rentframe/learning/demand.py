@@ -14,7 +14,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.plans.shelves import rentals_with_copy
+from rentframe.plans.links import with_copy
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin
 
@@ -45,11 +45,13 @@ def store_demand_forecast(
     past = [learn_from + timedelta(offset) for offset in range((forecast_from - learn_from).days)]
     ahead = [forecast_from + timedelta(offset) for offset in range(days)]
     day = F.col("day")
-    rentals = rentals_with_copy(db).withColumn("day", F.col("rental_date").cast("date"))
+    rentals = with_copy(db, db["rental"]).withColumn("day", F.col("rental_date").cast("date"))
     demand = pin(rentals.where(day.between(past[0], ahead[-1])).groupBy("store_id", "day").count())
 
     learned = demand.where(day < forecast_from)
-    factors = _chain_factors(dict(learned.groupBy("day").agg(F.sum("count")).collect()), past, ahead)
+    # This is one number per calendar day, however many stores and rentals there are.
+    chain_rentals = dict(learned.groupBy("day").agg(F.sum("count")).collect())
+    factors = _chain_factors(chain_rentals, past, ahead)
     last_year = past[-YEAR:]
     means = learned.groupBy("store_id").agg(
         (F.sum("count") / len(past)).alias("mean"),

@@ -7,6 +7,7 @@ towards zero while they have few rentals, so a new customer counts as average.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
-from rentframe.plans.charges import copies_with_film, days_kept, days_late
+from rentframe.operators.joins import join_lookup
+from rentframe.plans.charges import days_kept, days_late
+from rentframe.plans.links import with_film
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin_measured
 from rentframe.sources.sizes import literal_table
@@ -41,7 +44,7 @@ def late_return_risk(
     The model, the risks and their quality on the returned rentals are stored.
     """
     db = Database(spark, data_dir, target)
-    rentals = db["rental"].join(copies_with_film(db, "rental_duration"), "inventory_id").withColumn("late", days_late() > 0)
+    rentals = with_film(db, db["rental"], "rental_duration").withColumn("late", days_late() > 0)
     earlier = F.col("rental_date") < time_literal(cutoff)
     train_late_returns(db, rentals.where(earlier & (F.col("return_date") < time_literal(cutoff))))
     risks = db.store(RISKS, score_rentals(db, rentals.where(~earlier)).select("rental_id", "late", "risk"))
@@ -53,6 +56,7 @@ def train_late_returns(db: Database, returned: DataFrame) -> None:
     """Fit and store the model from returned rentals with their ``rental_duration`` and ``late``."""
     stretch = F.log1p(F.greatest(days_kept(), F.lit(0))) - _allowance()
     fold = F.pmod(F.xxhash64("rental_date"), F.lit(FOLDS))
+    # Rentals with the same features become one weighted example, so even the largest account has few rows.
     cells, overall = pin_measured(
         returned.groupBy("customer_id", fold.alias("fold"), _allowance().alias("allowance")).agg(
             F.count("*").alias("rentals"), F.count_if("late").alias("lateness"), F.sum(stretch).alias("stretch")
@@ -60,7 +64,7 @@ def train_late_returns(db: Database, returned: DataFrame) -> None:
         **{name: F.coalesce(F.sum(name) / F.sum("rentals"), F.lit(0.0)) for name in HABIT_NAMES},
     )
 
-    def habits(total) -> list[Column]:
+    def habits(total: Callable[[str], Column]) -> list[Column]:
         rentals = total("rentals")
         return [((total(name) - rentals * overall[name]) / (rentals + SHRINKAGE)).alias(name) for name in HABIT_NAMES]
 
@@ -69,7 +73,7 @@ def train_late_returns(db: Database, returned: DataFrame) -> None:
     features = F.array("allowance", *habits(lambda name: F.sum(name).over(customer) - F.sum(name).over(own_fold)))
     examples = cells.select(features.alias("features"), "lateness", "rentals")
     # One made-up rental of each outcome keeps the fit finite when the history has only one, or none.
-    prior = literal_table(db.spark, [([0.0] * len(FEATURES), 1, 2)], "features array<double>, lateness bigint, rentals bigint")
+    prior = literal_table(db.spark, [([0.0] * len(FEATURES), 1, 2)], examples.schema.toDDL())
     model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(
         examples.union(prior).select(
             array_to_vector(F.col("features")).alias("features"),
@@ -85,14 +89,15 @@ def train_late_returns(db: Database, returned: DataFrame) -> None:
 
 
 def score_rentals(db: Database, rentals: DataFrame) -> DataFrame:
-    """Add the stored model's ``risk`` to rentals that have a ``customer_id`` and a ``rental_duration``."""
+    """Add the stored model's ``risk`` to rows of ``rental_id``, ``customer_id`` and ``rental_duration``."""
     weights = dict(db[WEIGHTS].collect())
     log_odds = sum(
         (F.coalesce(name, F.lit(0.0)) * weights[name] for name in HABIT_NAMES),
         _allowance() * weights["allowance"] + weights["intercept"],
     )
     risk = 1 / (1 + F.exp(-log_odds))
-    return rentals.join(db[HABITS], "customer_id", "left").select(*rentals.columns, risk.alias("risk"))
+    with_habits = join_lookup(rentals, db[HABITS], "customer_id", "left", spread_by="rental_id")
+    return with_habits.select(*rentals.columns, risk.alias("risk"))
 
 
 def _allowance() -> Column:

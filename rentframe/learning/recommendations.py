@@ -1,8 +1,8 @@
 """Suggesting unseen films from each customer's rental history.
 
-Customers keep to certain aisles, an aisle being one category at one store. A film's score is the share of
-the customer's history that lies in an aisle times the film's share of that aisle, in the best such aisle.
-The whole chain is one more, faint aisle, so that every film is a candidate.
+Customers keep to certain aisles, an aisle being one category at one store. A film's score is the customer's
+affinity for an aisle times the film's share of that aisle's customers, in the best such aisle. The whole
+chain is one more, faint aisle, so that every film is a candidate.
 
 No customer is scored against every film. Their best unseen films of an aisle lie within its first few
 ranks, as many as are wanted plus as many as they have seen, so fetching those ranks is exact.
@@ -12,21 +12,23 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
-from rentframe.operators.groups import join_aggregate, top_per_group
+from rentframe.operators.groups import top_per_group
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.ranges import expand_ranges
 from rentframe.operators.windows import SplitWindow, over_group, running_count, skew_sample
-from rentframe.plans.charges import copies_with_film
+from rentframe.plans.links import with_film
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin, pin_counted
 
 SUGGESTIONS = "film_suggestions"
 QUALITY = "film_suggestion_quality"
 
-CHAIN_WEIGHT = 0.1
+# Everyone's affinity for the aisle of the whole chain.
+CHAIN_AFFINITY = 0.1
 
 
 def film_recommendations(
@@ -42,16 +44,14 @@ def film_recommendations(
     The suggestions are stored, and so is the number of them that were rented afterwards.
     """
     db = Database(spark, data_dir, target)
-    rentals = (
-        db["rental"]
-        .join(copies_with_film(db, "categories"), "inventory_id")
-        .join(db["renter"], "customer_id", "left_semi")
-        .withColumn("category", F.array_min("categories"))
-    )
     earlier = F.col("rental_date") < time_literal(cutoff)
-    suggestions = db.store(SUGGESTIONS, suggest_films(rentals.where(earlier), size))
+    before = db["rental"].where(earlier)
+    history = with_film(db, before, "categories").withColumn("category", F.array_min("categories"))
+    customers = db["renter"].select("customer_id")
+    history = join_lookup(history, customers, "customer_id", spread_by="rental_id", keys_like=before)
+    suggestions = db.store(SUGGESTIONS, suggest_films(history, size))
 
-    later = rentals.where(~earlier).selectExpr("customer_id", "film_id", "true AS hit").distinct()
+    later = with_film(db, db["rental"].where(~earlier)).selectExpr("customer_id", "film_id", "true AS hit").distinct()
     outcomes = suggestions.join(later, ["customer_id", "film_id"], "left")
     db.store(QUALITY, outcomes.selectExpr("count(*) AS suggestions", "count(hit) AS hits"))
     return suggestions
@@ -59,33 +59,44 @@ def film_recommendations(
 
 def suggest_films(history: DataFrame, size: int) -> DataFrame:
     """Rank up to ``size`` unseen films per customer, from rows of customer, film, store and the film's one category."""
-    # The chain's aisle has a null store, and all of its films are in one category.
+    # The chain's aisle has neither a store nor a category.
     visits = pin(
         history.selectExpr(
             "customer_id", "film_id", "stack(2, store_id, coalesce(category, ''), NULL, NULL) AS (store_id, category)"
-        ).distinct()
-    )
-    aisle = ["store_id", "category"]
-    stocked, count = pin_counted(visits.groupBy(*aisle, "film_id").agg(F.expr("-count(*) AS fewer_customers")))
-    ranked = SplitWindow(skew_sample(stocked, count), aisle, ["fewer_customers", "film_id"]).scan(
-        stocked, rank=running_count(), in_aisle=over_group(F.sum, "fewer_customers")
+        )
+        .distinct()
+        .select("customer_id", "film_id", F.struct("store_id", "category").alias("aisle"))
     )
-    ranked = ranked.selectExpr(*aisle, "rank", "film_id", "fewer_customers / in_aisle AS popularity")
-
-    tastes = visits.groupBy("customer_id", *aisle).count()
-    # A customer has one row per aisle here. A film seen at another store also takes up a rank of this aisle.
-    tastes = tastes.selectExpr(
-        "customer_id",
-        *aisle,
-        f"if(store_id IS NULL, {CHAIN_WEIGHT}D, count / max(count) OVER (PARTITION BY customer_id)) AS affinity",
-        "sum(count) OVER (PARTITION BY customer_id, category) AS seen",
-    )
-    wanted = expand_ranges(tastes, F.lit(1).cast("bigint"), F.col("seen") + size, "rank")
+    seen = visits.where("aisle.store_id IS NULL").select("customer_id", "film_id", F.lit(True).alias("seen"))
+
+    wanted = expand_ranges(_tastes(visits), F.lit(1).cast("bigint"), F.col("ranks_seen") + size, "rank")
+    offers = join_lookup(wanted, _ranked_aisles(visits), ["aisle", "rank"], spread_by="customer_id")
     scores = (
-        join_aggregate(wanted, ranked, [*aisle, "rank"], "inner")
+        offers.selectExpr("customer_id", "film_id", "affinity * popularity AS score")
+        .unionByName(seen, allowMissingColumns=True)
         .groupBy("customer_id", "film_id")
-        .agg(F.expr("max(affinity * popularity) AS score"))
-        .join(visits.where("store_id IS NULL"), ["customer_id", "film_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
+        .where("seen IS NULL")
     )
     best = top_per_group(scores, ["customer_id"], [F.desc("score"), F.asc("film_id")], size, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "film_id", "score")
+
+
+def _ranked_aisles(visits: DataFrame) -> DataFrame:
+    """Each aisle's films by ``rank``, the most rented first, with their share of the aisle as ``popularity``."""
+    # A split window sorts upwards, so the counts are negated.
+    films, count = pin_counted(visits.groupBy("aisle", "film_id").agg((-F.count("*")).alias("minus_customers")))
+    window = SplitWindow(skew_sample(films, count), ["aisle"], ["minus_customers", "film_id"])
+    ranked = window.scan(films, rank=running_count(), in_aisle=over_group(F.sum, "minus_customers"))
+    return pin(ranked.selectExpr("aisle", "rank", "film_id", "minus_customers / in_aisle AS popularity"))
+
+
+def _tastes(visits: DataFrame) -> DataFrame:
+    """Each customer's ``affinity`` for the aisles they have used, and a bound on the ``ranks_seen`` there."""
+    # A customer has one row per aisle here, and the chain's aisle holds all their films.
+    own_share = F.col("count") / F.max("count").over(Window.partitionBy("customer_id"))
+    # A film of the category that was seen at another store can also take up a rank of this aisle.
+    in_category = F.sum("count").over(Window.partitionBy("customer_id", "aisle.category"))
+    affinity = F.when(F.col("aisle.store_id").isNull(), CHAIN_AFFINITY).otherwise(own_share)
+    films_per_aisle = visits.groupBy("customer_id", "aisle").count()
+    return films_per_aisle.select("customer_id", "aisle", affinity.alias("affinity"), in_category.alias("ranks_seen"))

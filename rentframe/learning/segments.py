@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.numbers import money, sum_prices
@@ -17,6 +18,7 @@ from rentframe.sources.scratch import pin
 from rentframe.sources.sizes import literal_table
 
 MODEL = "customer_segment_model"
+MODEL_COLUMNS = "measure string, mean double, spread double, centres array<double>"
 
 MEASURES = {"frequency": "ln(1 + rentals)", "recency": "double(recency_days)", "value": "ln(1 + greatest(paid, 0))"}
 # K-means can settle on a poor division, so the best of several starts is kept.
@@ -28,42 +30,53 @@ def customer_segments(
 ) -> DataFrame:
     """Each renting customer's activity and ``segment``, learned by k-means. The scaling and centres are stored."""
     db = Database(spark, data_dir, target)
-    rented = db["rental"].groupBy("customer_id").agg(
-        F.count("*").alias("rentals"), F.datediff(F.lit(as_of), F.max("rental_date")).alias("recency_days")
-    )
-    paid = db["payment"].groupBy("customer_id").agg(sum_prices("amount").alias("paid"))
-    known = rented.join(paid, "customer_id", "left").join(db["renter"].select("customer_id"), "customer_id")
-    activity = pin(known.withColumn("paid", money("paid")))
+    activity = pin(customer_activity(db, as_of))
     train_segments(db, activity, segments)
     return assign_segments(db, activity)
 
 
+def customer_activity(db: Database, as_of: date) -> DataFrame:
+    """Each known, renting customer's number of ``rentals``, ``recency_days`` since the last, and what they ``paid``."""
+    recency = F.datediff(F.lit(as_of), F.max("rental_date"))
+    rented = db["rental"].groupBy("customer_id").agg(F.count("*").alias("rentals"), recency.alias("recency_days"))
+    paid = db["payment"].groupBy("customer_id").agg(sum_prices("amount").alias("paid"))
+    known = rented.join(paid, "customer_id", "left").join(db["renter"].select("customer_id"), "customer_id")
+    return known.withColumn("paid", money("paid"))
+
+
 def train_segments(db: Database, activity: DataFrame, segments: int) -> None:
     """Store, for each measure, its mean, its spread, and its scaled value at the centre of every segment."""
-    count, *moments = activity.selectExpr(
-        "count(*)", *(f"array(avg({measure}), stddev_pop({measure}))" for measure in MEASURES.values())
-    ).first()
-    scaling = {name: (mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(MEASURES, moments)}
-    centres = [[0.0] * len(MEASURES)]
-    if count:
-        point = F.array(*(F.expr(_scaled(name, *scale)) for name, scale in scaling.items()))
-        points = activity.select(array_to_vector(point).alias("features"))
-        fits = side_by_side(db.spark, (partial(KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit, points) for seed in range(STARTS)))
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    rows = [(name, *scale, list(values)) for (name, scale), values in zip(scaling.items(), zip(*centres))]
-    db.store(MODEL, literal_table(db.spark, rows, "measure string, mean double, spread double, centres array<double>").coalesce(1))
+    moments = (f"array(avg({measure}), stddev_pop({measure}))" for measure in MEASURES.values())
+    customers, *found = activity.selectExpr("count(*)", *moments).first()
+    scaling = {name: (mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(MEASURES, found)}
+    centres = _fit_centres(activity, scaling, segments) if customers else [[0.0] * len(MEASURES)]
+    model = [(name, *scaling[name], list(at_centres)) for name, at_centres in zip(MEASURES, zip(*centres))]
+    db.store(MODEL, literal_table(db.spark, model, MODEL_COLUMNS))
 
 
 def assign_segments(db: Database, activity: DataFrame) -> DataFrame:
     """Add the ``segment`` with the nearest stored centre to rows of ``rentals``, ``recency_days`` and ``paid``."""
-    squares = [
-        [f"pow({_scaled(row.measure, row.mean, row.spread)} - {centre!r}D, 2)" for centre in row.centres]
-        for row in db[MODEL].collect()
+    model = db[MODEL].collect()
+    point = [_scaled(row.measure, row.mean, row.spread) for row in model]
+    choices = [
+        F.struct(_squared_distance(point, centre).alias("distance"), F.lit(segment).alias("segment"))
+        for segment, centre in enumerate(zip(*(row.centres for row in model)))
     ]
-    distances = (f"({' + '.join(parts)} AS distance, {number} AS segment)" for number, parts in enumerate(zip(*squares)))
-    return activity.withColumn("segment", F.expr(f"array_min(array({', '.join(distances)})).segment"))
+    return activity.withColumn("segment", F.array_min(F.array(*choices))["segment"])
+
+
+def _fit_centres(activity: DataFrame, scaling: Mapping[str, tuple[float, float]], segments: int) -> list[list[float]]:
+    point = F.array(*(_scaled(name, *scaling[name]) for name in MEASURES))
+    points = activity.select(array_to_vector(point).alias("features"))
+    starts = (KMeans(k=segments, seed=seed, tol=0.01, maxIter=50) for seed in range(STARTS))
+    fits = side_by_side(activity.sparkSession, (partial(start.fit, points) for start in starts))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _scaled(measure: str, mean: float, spread: float) -> Column:
+    return (F.expr(MEASURES[measure]) - mean) / spread
 
 
-def _scaled(measure: str, mean: float, spread: float) -> str:
-    return f"({MEASURES[measure]} - {mean!r}D) / {spread!r}D"
+def _squared_distance(point: Sequence[Column], centre: Sequence[float]) -> Column:
+    return sum((value - at_centre) ** 2 for value, at_centre in zip(point, centre))

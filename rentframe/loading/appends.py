@@ -1,7 +1,7 @@
 """Appending one table's script lines as a batch.
 
 Lines are checked against the tables as they were before the batch, and of two lines with one key the
-earlier wins. New ids are given out last, above every id in the table or the batch, so they never clash.
+earlier wins. New ids lie above every id in the table or the batch, so they never clash.
 """
 
 from __future__ import annotations
@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 from rentframe.loading.intake import (
     LOADED,
     QUARANTINE,
-    flag_held_earlier,
+    claims_of,
     journal,
+    missing_parents,
     outcome_writes,
-    own_fault,
-    screened_lines,
+    typed_lines,
+    with_outcomes,
 )
+from rentframe.operators.claims import earliest_per_key
 from rentframe.operators.mutations import assign_ids
 from rentframe.plans.keys import highest_id
 from rentframe.schema import FILM, PAYMENT, RENTAL, Table
 from rentframe.sources.database import Database
-from rentframe.sources.scratch import pin, pin_measured
+from rentframe.sources.scratch import pin, pin_counted
 
 
 def load_films(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Append the script's films to ``film`` and ``film_text``, and return each loaded line as a typed row."""
-    loaded = append_lines(Database(spark, data_dir, target), FILM)
-    return loaded.withColumn("special_features", F.array_join("special_features", ",")).drop("categories", "id_assigned")
+    loaded = append_lines(Database(spark, data_dir, target), FILM).drop("categories", "id_assigned")
+    return loaded.withColumn("special_features", F.array_join("special_features", ","))
 
 
 def load_payments(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -48,17 +50,16 @@ def load_rentals(spark: SparkSession, data_dir: str, *, target: str | None = Non
 
 def append_lines(db: Database, table: Table) -> DataFrame:
     """Load a table's new lines in one commit, and return its journal of loaded lines."""
-    key, sound = table.id_column, F.col("outcome").isNull()
-    screened = screened_lines(db, table).withColumn("outcome", own_fault(table))
-    lines, batch = pin_measured(screened, count=F.count("*"), highest=F.max(F.when(sound, F.col(key))))
+    key, has_parents = table.id_column, missing_parents(table).isNull()
+    lines = pin(typed_lines(db, table))
+    claims, count = pin_counted(claims_of(db, table, lines))
 
-    for columns, taken, outcome in (([key], "id_taken", "duplicate_id"), (table.unique_key, "key_taken", f"duplicate_{table.name}")):
-        if columns:
-            refusal = F.when(F.col(taken) | F.col("repeats"), outcome)
-            lines = flag_held_earlier(lines, columns, sound, "repeats")
-            lines = lines.withColumn("outcome", F.coalesce("outcome", refusal)).drop("repeats")
+    sound = claims.where(has_parents)
+    loaded = id_free = earliest_per_key(sound.where("NOT id_taken"), [key], "line_no")
+    if table.unique_key:
+        loaded = earliest_per_key(id_free.where("NOT key_taken"), table.unique_key, "line_no")
 
-    after = max((found for found in (highest_id(db[table.name], table), batch["highest"]) if found is not None), default=0)
-    lines = assign_ids(lines, key, ["line_no"], after, sound & F.col(key).isNull(), batch["count"])
-    db.commit(*outcome_writes(db, {table: pin(lines.fillna(LOADED, subset=["outcome"]))}))
+    highest = highest_id(table, db[table.name], sound)
+    numbered = assign_ids(claims, key, ["line_no"], highest, wanted=has_parents & F.col(key).isNull(), count=count)
+    db.commit(*outcome_writes(db, {table: pin(with_outcomes(table, lines, numbered, id_free, loaded))}))
     return db[journal(table)]

@@ -1,19 +1,21 @@
-"""The steps that all loads of script lines share: screening the lines, and recording their outcomes.
+"""The steps that all loads of script lines share: typing the lines, looking up their keys, and recording outcomes.
 
-Every line that a load has seen is in its table's journal or in the quarantine, and both are committed
-with the table. So a load that is run again, also after a stop, takes up only the lines that are new.
+The lines are validated and typed once. Keys are then settled on *claims*, which hold only the number and the key
+columns of each valid line, so that long texts don't travel through every join.
+
+Every line that a load has seen is in its table's journal or in the quarantine, and both are committed with the
+table. So a load that is run again, also after a stop, takes up only the lines that are new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.operators.groups import join_aggregate
-from rentframe.operators.integrity import flag_present
+from rentframe.operators.joins import flag_present
 from rentframe.operators.lines import describe_violations, typed_row, validate_lines
 from rentframe.plans.keys import parent_keys
 from rentframe.schema import LOAD_ROW, Table, keys_from, mirrors_of
@@ -34,41 +36,67 @@ def without_lines_in(lines: DataFrame, db: Database, *tables: str) -> DataFrame:
     return lines.join(reduce(DataFrame.union, seen), "line_no", "left_anti") if seen else lines
 
 
-def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
+def typed_lines(db: Database, table: Table, *, only_new: bool = True) -> DataFrame:
     """A table's lines, each once, with their typed columns and the ``broken_rules``, null for a valid line."""
-    own = lines.where(F.col("target_table") == table.name).dropDuplicates(["line_no"])
-    return validate_lines(own).select(*LOAD_ROW.columns, describe_violations().alias("broken_rules"), *typed_row(table))
+    lines = db["load_row"].where(F.col("target_table") == table.name).dropDuplicates(["line_no"])
+    if only_new:
+        lines = without_lines_in(lines, db, journal(table), QUARANTINE)
+    broken_rules = describe_violations().alias("broken_rules")
+    return validate_lines(lines).select(*LOAD_ROW.columns, broken_rules, *typed_row(table))
 
 
-def screened_lines(db: Database, table: Table) -> DataFrame:
-    """A table's new ``typed_lines``, looked up in the stored tables.
+def claims_of(db: Database, table: Table, lines: DataFrame) -> DataFrame:
+    """The number and the key columns of each valid typed line, looked up in the stored tables.
 
     ``known_<column>`` tells whether a foreign key has its parent, and ``id_taken`` and ``key_taken`` whether
     a stored row holds the line's primary or unique key.
     """
-    lines = typed_lines(without_lines_in(db["load_row"], db, journal(table), QUARANTINE), table)
-    lookups = {f"known_{key.column}": parent_keys(db, key) for key in keys_from(table.name)}
+    foreign_keys = keys_from(table.name)
+    columns = dict.fromkeys([table.id_column, *table.unique_key, *(key.column for key in foreign_keys)])
+    claims = lines.where("broken_rules IS NULL").select("line_no", *columns)
+
+    lookups = {f"known_{key.column}": parent_keys(db, key) for key in foreign_keys}
     lookups["id_taken"] = db[table.name].select(table.id_column)
-    if not table.unique_key:
-        return flag_present(lines, **lookups).selectExpr("*", "false AS key_taken")
-    return flag_present(lines, **lookups, key_taken=db[table.name].select(*table.unique_key).distinct())
+    if table.unique_key:
+        lookups["key_taken"] = db[table.name].select(*table.unique_key).distinct()
+    else:
+        claims = claims.withColumn("key_taken", F.lit(False))
+    return flag_present(claims, "line_no", **lookups)
 
 
 def missing_parents(table: Table) -> Column:
-    """The foreign keys of a screened line that point at nothing, as text; null if there are none."""
-    missing = (f"if({key.column} IS NULL OR known_{key.column}, NULL, '{key.column}')" for key in keys_from(table.name))
-    return F.expr(f"nullif(concat_ws(', ', array({', '.join(missing)})), '')")
+    """The foreign keys of a claim that point at nothing, as text; null if there are none."""
+    columns = (key.column for key in keys_from(table.name))
+    missing = ", ".join(f"if({column} IS NULL OR known_{column}, NULL, '{column}')" for column in columns)
+    return F.expr(f"nullif(concat_ws(', ', array({missing})), '')")
 
 
-def own_fault(table: Table) -> Column:
-    """The outcome that refuses a screened line whatever the other lines say; null if there is none."""
-    return F.when(F.col("broken_rules").isNotNull(), "invalid").when(missing_parents(table).isNotNull(), "orphan")
+def with_outcomes(
+    table: Table, lines: DataFrame, claims: DataFrame, id_free: DataFrame, loaded: DataFrame
+) -> DataFrame:
+    """Typed lines with their final id, ``id_assigned``, their ``outcome`` and the ``reason`` of a refusal.
 
-
-def flag_held_earlier(lines: DataFrame, key: Sequence[str], holders: Column, name: str) -> DataFrame:
-    """Flag the lines whose ``key`` is on an earlier line among the ``holders``. A null key is never held."""
-    earliest = lines.where(holders).dropna(subset=list(key)).groupBy(*key).agg(F.min("line_no").alias(name))
-    return join_aggregate(lines, earliest, key).withColumn(name, F.expr(f"coalesce({name} < line_no, false)"))
+    ``claims`` hold the final ids. ``id_free`` are the claims whose id is no obstacle, and ``loaded`` those that get in.
+    """
+    key = table.id_column
+    verdicts = claims.select("line_no", key, "id_assigned", missing_parents(table).alias("missing"))
+    # For each outcome in order of precedence: when it applies, and how the quarantine explains it.
+    outcomes = (
+        ("invalid", "broken_rules IS NOT NULL", "broken_rules"),
+        ("orphan", "missing IS NOT NULL", "'unknown ' || missing"),
+        (LOADED, "gets_in", "NULL"),
+        (f"duplicate_{table.name}", "id_is_free", f"'repeated {', '.join(table.unique_key)}'"),
+        ("duplicate_id", "true", f"'repeated {key}'"),
+    )
+    outcome = " ".join(f"WHEN {applies} THEN '{name}'" for name, applies, _ in outcomes)
+    reason = " ".join(f"WHEN {applies} THEN {explanation}" for _, applies, explanation in outcomes)
+    return (
+        lines.drop(key)
+        .join(verdicts, "line_no", "left")
+        .join(id_free.selectExpr("line_no", "true AS id_is_free"), "line_no", "left")
+        .join(loaded.selectExpr("line_no", "true AS gets_in"), "line_no", "left")
+        .selectExpr(*lines.columns, "id_assigned", f"CASE {outcome} END AS outcome", f"CASE {reason} END AS reason")
+    )
 
 
 def quarantined(lines: DataFrame, outcome: Column, reason: Column) -> DataFrame:
@@ -76,19 +104,13 @@ def quarantined(lines: DataFrame, outcome: Column, reason: Column) -> DataFrame:
     return lines.select(*LOAD_ROW.columns, outcome.alias("outcome"), reason.alias("reason"))
 
 
-def outcome_writes(db: Database, judged: Mapping[Table, DataFrame], strays: DataFrame | None = None) -> list[Write]:
-    """The writes that carry out the ``outcome`` of screened lines. ``strays`` are more ``quarantined`` lines."""
-    writes, refused = [], [] if strays is None else [strays]
+def outcome_writes(db: Database, judged: Mapping[Table, DataFrame], *also_quarantined: DataFrame) -> list[Write]:
+    """The writes that carry out each table's lines from ``with_outcomes``."""
+    writes, refused = [], list(also_quarantined)
     outcome = F.col("outcome")
     for table, lines in judged.items():
         loaded = lines.where(outcome == LOADED)
         writes.append(db.append(journal(table), loaded.select("line_no", *table.columns, "id_assigned")))
         writes += [db.append(into.name, loaded.select(*into.columns)) for into in (table, *mirrors_of(table.name))]
-        reason = (
-            F.when(outcome == "invalid", F.col("broken_rules"))
-            .when(outcome == "orphan", F.concat(F.lit("unknown "), missing_parents(table)))
-            .when(outcome == "duplicate_id", f"repeated {table.id_column}")
-            .otherwise(f"repeated {', '.join(table.unique_key)}")
-        )
-        refused.append(quarantined(lines.where(outcome != LOADED), outcome, reason))
+        refused.append(quarantined(lines.where(outcome != LOADED), outcome, F.col("reason")))
     return [*writes, db.append(QUARANTINE, reduce(DataFrame.union, refused))]

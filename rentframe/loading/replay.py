@@ -1,14 +1,19 @@
 """Replaying the load script with the result of running its lines one after the other.
 
-A line sees exactly the lines that were loaded before it: their rows can be its parents and hold its keys,
-and a line without an id gets the one above the highest so far. Nothing is run in sequence, though. The
-tables are taken parents first, and the id counter of a table is two running aggregates over its lines.
+A line sees exactly the lines that were loaded before it: their rows can be its parents and hold its keys.
+Each table has an id counter. A valid line with known parents moves it, either by taking the next id or by
+bringing a higher one, and as with a database sequence a line that is then refused for a repeated key doesn't
+move it back.
+
+Nothing is run in sequence, though. The tables are taken parents first, and a table's counter is two running
+aggregates over its lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,88 +21,100 @@ from pyspark.sql import functions as F
 from rentframe.loading.intake import (
     LOADED,
     QUARANTINE,
-    flag_held_earlier,
+    claims_of,
     journal,
+    missing_parents,
     outcome_writes,
-    own_fault,
     quarantined,
-    screened_lines,
+    typed_lines,
+    with_outcomes,
     without_lines_in,
 )
+from rentframe.operators.claims import admit_in_order
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import SplitWindow, max_before, running_count, skew_sample
 from rentframe.plans.keys import highest_id
-from rentframe.schema import LOADABLE, TABLES, Table, keys_from
+from rentframe.schema import LOADABLE, Table, keys_from
 from rentframe.session import side_by_side
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin, pin_counted
 
 
+class _Prepared(NamedTuple):
+    """What is known about a table's lines before any other table's lines are decided."""
+
+    table: Table
+    lines: DataFrame
+    claims: DataFrame
+    script_order: SplitWindow
+    counter: int
+
+
 def replay_load_script(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Run the script over all four tables in one commit, and return each line's outcome and the id it got."""
     db = Database(spark, data_dir, target)
-    script_order = SplitWindow(skew_sample(db["load_row"]), [], ["line_no"])
-    screened = side_by_side(spark, (partial(_screen, db, table) for table in LOADABLE))
+    loaded: dict[str, DataFrame] = {}
+    outcomes = []
+    for prepared in side_by_side(spark, (partial(_prepare, db, table) for table in LOADABLE)):
+        table = prepared.table
+        claims = pin(_with_ids(_with_new_parents(prepared.claims, table, loaded), prepared))
+        id_not_stored = claims.where(missing_parents(table).isNull() & ~F.col("id_taken"))
+        loaded[table.name] = admit_in_order(id_not_stored.where("NOT key_taken"), table.unique_keys, "line_no")
+        id_free = _id_not_loaded_earlier(id_not_stored, table, loaded[table.name])
+        outcomes.append(with_outcomes(table, prepared.lines, claims, id_free, loaded[table.name]))
+
+    judged = side_by_side(spark, (partial(pin, lines) for lines in outcomes))
+    db.commit(*outcome_writes(db, dict(zip(LOADABLE, judged)), _lines_for_unknown_tables(db)))
 
-    judged: dict[Table, DataFrame] = {}
-    for table, (lines, counter) in zip(LOADABLE, screened):
-        judged[table] = _judge(_admit_new_parents(lines, table, judged), table, counter, script_order)
-
-    strays = db["load_row"].where(~F.col("target_table").isin([table.name for table in LOADABLE]))
-    strays = without_lines_in(strays, db, QUARANTINE).dropDuplicates(["line_no"])
-    db.commit(*outcome_writes(db, judged, quarantined(strays, F.lit("invalid"), F.lit("*: shape"))))
-
-    loaded = (
+    refused = db[QUARANTINE].selectExpr("line_no", "target_table", "outcome", "bigint(NULL) AS row_id")
+    journals = (
         db[journal(table)].select("line_no", F.lit(table.name), F.lit(LOADED), table.id_column) for table in LOADABLE
     )
-    refused = db[QUARANTINE].selectExpr("line_no", "target_table", "outcome", "bigint(NULL) AS row_id")
-    return reduce(DataFrame.union, loaded, refused)
+    return reduce(DataFrame.union, journals, refused)
 
 
-def _screen(db: Database, table: Table) -> tuple[DataFrame, int]:
-    """A table's screened lines, and where its id counter stands before the script."""
-    return pin(screened_lines(db, table)), max(highest_id(db[table.name], table) or 0, 0)
+def _prepare(db: Database, table: Table) -> _Prepared:
+    lines = pin(typed_lines(db, table))
+    claims, count = pin_counted(claims_of(db, table, lines))
+    script_order = SplitWindow(skew_sample(claims, count), [], ["line_no"])
+    return _Prepared(table, lines, claims, script_order, counter=max(highest_id(table, db[table.name]), 0))
 
 
-def _admit_new_parents(lines: DataFrame, table: Table, judged: Mapping[Table, DataFrame]) -> DataFrame:
+def _with_new_parents(claims: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """Count a foreign key as known if an earlier line loaded its parent."""
-    for key in keys_from(table.name):
-        if (parents := judged.get(TABLES[key.parent])) is not None:
-            born = parents.where(F.col("outcome") == LOADED).select(key.parent_column, "line_no").toDF(key.column, "born")
-            known = F.expr(f"known_{key.column} OR coalesce(born < line_no, false)")
-            lines = lines.join(born, key.column, "left").withColumn(f"known_{key.column}", known).drop("born")
-    return lines
+    keys = [key for key in keys_from(table.name) if key.parent in loaded]
+    revised = claims
+    for key in keys:
+        parents = loaded[key.parent].select(key.parent_column, "line_no").toDF(key.column, "parent_line")
+        known = F.expr(f"known_{key.column} OR coalesce(parent_line < line_no, false)")
+        revised = join_lookup(revised, parents, key.column, "left", spread_by="line_no", keys_like=claims)
+        revised = revised.withColumn(f"known_{key.column}", known).drop("parent_line")
+    return pin(revised) if keys else claims
 
 
-def _judge(lines: DataFrame, table: Table, counter: int, script_order: SplitWindow) -> DataFrame:
-    """Decide a table's lines, starting from the guess that all are loaded which could be.
+def _with_ids(claims: DataFrame, prepared: _Prepared) -> DataFrame:
+    """Give each claim that asks for an id the one above the counter as the earlier lines left it.
 
-    With one key, a refused line changes nothing for the others, so one pass is final. With two, refusing a
-    line frees its other key for a later one. Each pass then settles at least the earliest wrong guess, and
-    the passes end when none is left.
+    The nth new id is n above the counter's start. A line that brings its own id after n new ones has the
+    same effect as if the counter had started at that id minus n, or stayed where it started if that is higher.
     """
-    lines = lines.withColumn("fault", own_fault(table)).selectExpr(
-        "*",
-        f"{table.id_column} IS NULL AS id_assigned",
-        f"if(fault IS NULL AND NOT id_taken AND NOT key_taken, '{LOADED}', 'refused') AS outcome",
-    )
-    while True:
-        revised = _revise(lines.withColumn("guessed", F.col("outcome") == LOADED), table, counter, script_order)
-        lines, wrong = pin_counted(revised, F.col("guessed") != (F.col("outcome") == LOADED))
-        if not (wrong and table.unique_key):
-            return lines
-
-
-def _revise(lines: DataFrame, table: Table, counter: int, script_order: SplitWindow) -> DataFrame:
-    """Each line's id and outcome, if the lines before it were loaded as ``guessed``."""
-    key, guessed = table.id_column, F.col("guessed")
-    # The nth new id is n above the counter's start, or above whatever a given id has raised that start to.
-    counted = script_order.scan(lines, nth=running_count(guessed & F.col("id_assigned")))
-    raised = script_order.scan(counted, start=max_before(F.expr(f"if(guessed AND NOT id_assigned, {key} - nth, NULL)")))
-    numbered = raised.withColumn(key, F.expr(f"if(id_assigned, greatest(start, {counter}L) + nth, {key})"))
-
-    checked = flag_held_earlier(pin(numbered), [key], guessed, "id_held")
-    outcome = F.when(F.expr("id_taken OR (id_held AND NOT id_assigned)"), "duplicate_id")
-    if table.unique_key:
-        checked = flag_held_earlier(checked, table.unique_key, guessed, "key_held")
-        outcome = outcome.when(F.expr("key_taken OR key_held"), f"duplicate_{table.name}")
-    return checked.withColumn("outcome", F.coalesce("fault", outcome.otherwise(LOADED))).select(*lines.columns)
+    key, has_parents = prepared.table.id_column, missing_parents(prepared.table).isNull()
+    marked = claims.withColumn("id_assigned", has_parents & F.col(key).isNull())
+    counted = prepared.script_order.scan(marked, new_ids=running_count(F.col("id_assigned")))
+    raised = prepared.script_order.scan(counted, start=max_before(F.when(has_parents, F.col(key) - F.col("new_ids"))))
+    new_id = F.greatest("start", F.lit(prepared.counter)) + F.col("new_ids")
+    return raised.withColumn(key, F.when(F.col("id_assigned"), new_id).otherwise(F.col(key))).select(*marked.columns)
+
+
+def _id_not_loaded_earlier(claims: DataFrame, table: Table, loaded: DataFrame) -> DataFrame:
+    if not table.unique_key:
+        return loaded
+    holders = loaded.select(table.id_column, F.col("line_no").alias("holder_line"))
+    held = join_lookup(claims, holders, table.id_column, "left", spread_by="line_no")
+    return held.where("holder_line IS NULL OR holder_line >= line_no")
+
+
+def _lines_for_unknown_tables(db: Database) -> DataFrame:
+    strays = db["load_row"].where(~F.col("target_table").isin([table.name for table in LOADABLE]))
+    new = without_lines_in(strays.dropDuplicates(["line_no"]), db, QUARANTINE)
+    return quarantined(new, F.lit("invalid"), F.lit("*: shape"))

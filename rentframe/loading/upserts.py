@@ -21,7 +21,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, *, target: str | None =
     Invalid lines and lines without an id are quarantined.
     """
     db = Database(spark, data_dir, target)
-    lines = pin(typed_lines(db["load_row"], RENTER))
+    lines = pin(typed_lines(db, RENTER, only_new=False))
     usable = F.expr("broken_rules IS NULL AND customer_id IS NOT NULL")
 
     stated = lines.where(usable).withColumn("last_update", F.col("received_at")).select("line_no", *RENTER.columns)

@@ -41,11 +41,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str, *, target: str | None
     )
     waiting = pin(lines.distinct()).where("valid")
 
-    tables = {
-        table.name: db[table.name].select(*columns).union(waiting.where(F.col("target_table") == table.name).select(*columns))
-        for table, columns in keys.items()
-    }
-    return db.store(REPEATED_KEYS, repeated_key_report({**tables, STAFF.name: db[STAFF.name].select(*STAFF.unique_key)}))
+    tables = {STAFF.name: db[STAFF.name].select(*STAFF.unique_key)}
+    for table, columns in keys.items():
+        incoming = waiting.where(F.col("target_table") == table.name)
+        tables[table.name] = db[table.name].select(*columns).union(incoming.select(*columns))
+    return db.store(REPEATED_KEYS, repeated_key_report(tables))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

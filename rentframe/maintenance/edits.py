@@ -86,11 +86,12 @@ def rekey_customers_cascade(
     db = Database(spark, data_dir, target)
     if key_map is None:
         long_standing = db["renter"].where(F.col("create_date") < time_literal(created_before))
-        key_map = long_standing.select("customer_id", F.try_add("customer_id", F.lit(offset))).toDF("old_key", "new_key")
+        moved = F.try_add("customer_id", F.lit(offset))
+        key_map = long_standing.select(F.col("customer_id").alias("old_key"), moved.alias("new_key"))
     renters = db["renter"].selectExpr("'renter' AS table_name", "customer_id AS row_id", "customer_id")
     try:
-        change_keys(db, "renter", key_map)
-        renters = replace_keys(renters, "customer_id", key_map.select("old_key", "new_key").distinct())
+        applied = change_keys(db, "renter", key_map)
+        renters = replace_keys(renters, "customer_id", applied, ["row_id"])
     except Refused as refusal:
         log.warning("No customer id was changed: %s", refusal)
     rentals = db["rental"].selectExpr("'rental'", "rental_id", "customer_id")
@@ -112,4 +113,5 @@ def refund_double_charges(
     records = SplitWindow(skew_sample(payments), [*charge, "size"], ["amount", "payment_id"])
     surplus = records.scan(payments, net=running_sum(F.expr("int(sign(amount))"))).where("net > 1")
     refunds = surplus.selectExpr(*charge, "-amount AS amount", "payment_id AS refunded_id")
-    return insert_into(db, "payment", refunds, id_order=["refunded_id"], now=now)
+    # A refund has the references of its charge, and is due even if those are orphaned.
+    return insert_into(db, "payment", refunds, id_order=["refunded_id"], now=now, checked=False)

@@ -95,13 +95,15 @@ def film_key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     leaving = db["film_change"].where(
         "op = 'delete' AND old_film_id IS NOT NULL OR op = 'update' AND old_film_id != new_film_id"
     )
-    departures, count = pin_counted(
-        leaving.selectExpr("seq", "old_film_id AS film_id", "if(op = 'update', new_film_id, NULL) AS moved_to").distinct()
-    )
+    leaving = leaving.selectExpr("seq", "old_film_id AS film_id", "if(op = 'update', new_film_id, NULL) AS moved_to")
+    departures, count = pin_counted(leaving.distinct())
+
+    # A move departs from one id and arrives at another. Going back in time finds each arrival's next departure.
     visits = departures.selectExpr(
         "seq", "~seq AS backwards", "stack(2, film_id, seq, moved_to, NULL) AS (film_id, departure)"
     ).where("film_id IS NOT NULL")
-    onward = SplitWindow(skew_sample(visits, 2 * count), ["film_id"], ["backwards"]).scan(visits, next=running_min("departure"))
+    latest_first = SplitWindow(skew_sample(visits, 2 * count), ["film_id"], ["backwards"])
+    onward = latest_first.scan(visits, next=running_min("departure"))
     chains = follow_chains(onward.where("departure IS NULL AND next IS NOT NULL").selectExpr("seq AS node", "next"))
 
     fates = (

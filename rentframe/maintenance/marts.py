@@ -8,17 +8,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentframe.functions.dates import month_start, months_from, time_literal
+from rentframe.functions.dates import in_months, month_start, months_from, time_literal
 from rentframe.functions.numbers import money, sum_prices
 from rentframe.functions.text import full_name
-from rentframe.plans.charges import (
-    account_entries,
-    account_totals,
-    charged_rentals,
-    copies_with_film,
-    days_kept,
-    days_late,
-)
+from rentframe.operators.joins import join_lookup
+from rentframe.plans.charges import account_entries, account_totals, charged_rentals, days_kept, days_late
+from rentframe.plans.links import customer_contacts, with_film
 from rentframe.plans.sales import merged_totals, sales_by_category
 from rentframe.sources.buckets import rewrite_touched
 from rentframe.sources.database import Database
@@ -37,39 +32,44 @@ def rental_fact_table(
     The table has one folder per month. Given ``months``, only those are rebuilt.
     """
     db = Database(spark, data_dir, target)
-    customers = db["renter"].join(db["address"], "address_id", "left")
-    paid = db["payment"].groupBy("rental_id").agg(sum_prices("amount").alias("paid"))
-    facts = (
-        db["rental"]
-        .join(paid, "rental_id", "left")
-        .join(copies_with_film(db, "title", "rental_duration", how="left"), "inventory_id", "left")
-        .join(customers.select("customer_id", full_name().alias("customer_name"), "city", "country"), "customer_id", "left")
-        .join(db["staff"].select("staff_id", full_name().alias("staff_name")), "staff_id", "left")
-        .select(
-            "rental_id",
-            month_start("rental_date").alias("rental_month"),
-            "rental_date",
-            "store_id",
-            "film_id",
-            "title",
-            "customer_id",
-            "customer_name",
-            "city",
-            "country",
-            "staff_name",
-            days_kept().alias("days_kept"),
-            F.when(days_late() < 0, 0).otherwise(days_late()).alias("late_days"),
-            money("paid").alias("paid"),
-        )
-    )
+    rentals = db["rental"].withColumn("rental_month", month_start("rental_date"))
     if months is None:
-        db.commit(db.replace(RENTAL_FACTS, facts, "rental_month"))
+        db.commit(db.replace(RENTAL_FACTS, _rental_facts(db, rentals), "rental_month"))
     else:
         months = [month.replace(day=1) for month in months]
-        db.commit(db.replace_partitions(RENTAL_FACTS, facts.where(F.col("rental_month").isin(months)), "rental_month", months))
+        facts = _rental_facts(db, rentals.where(in_months("rental_date", months)))
+        db.commit(db.replace_partitions(RENTAL_FACTS, facts, "rental_month", months))
     return db[RENTAL_FACTS]
 
 
+def _rental_facts(db: Database, rentals: DataFrame) -> DataFrame:
+    # The joins that add only numbers come first, so that the texts pass through the fewest shuffles.
+    paid = db["payment"].groupBy("rental_id").agg(sum_prices("amount").alias("paid"))
+    facts = rentals.join(paid, "rental_id", "left")
+    facts = with_film(db, facts, "title", "rental_duration", how="left", keys_like=rentals)
+    for key, people in (
+        ("customer_id", customer_contacts(db, "city", "country")),
+        ("staff_id", db["staff"].select("staff_id", full_name().alias("staff_name"))),
+    ):
+        facts = join_lookup(facts, people, key, "left", spread_by="rental_id", keys_like=rentals)
+    return facts.select(
+        "rental_id",
+        "rental_month",
+        "rental_date",
+        "store_id",
+        "film_id",
+        "title",
+        "customer_id",
+        "customer_name",
+        "city",
+        "country",
+        "staff_name",
+        days_kept().alias("days_kept"),
+        F.when(days_late() < 0, 0).otherwise(days_late()).alias("late_days"),
+        money("paid").alias("paid"),
+    )
+
+
 def monthly_statements(
     spark: SparkSession,
     data_dir: str,

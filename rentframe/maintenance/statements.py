@@ -1,11 +1,12 @@
 """Insert, update, delete and change of key on any declared table.
 
-Each is one commit that also carries out the foreign keys' actions and keeps ``film_text`` in step.
+Each is one commit that also carries out the foreign keys' actions and keeps ``film_text`` in step. A statement
+that would break a key raises ``Refused`` and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -13,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
-from rentframe.operators.integrity import key_usage, repeated_keys
+from rentframe.operators.integrity import count_violations, key_usage, repeated_keys
 from rentframe.operators.mutations import (
     Expression,
     apply_defaults,
-    as_expression,
     assign_ids,
     clear_keys,
     delete_rows,
@@ -25,15 +25,15 @@ from rentframe.operators.mutations import (
     replace_keys,
     update_rows,
 )
-from rentframe.plans.keys import highest_id
+from rentframe.plans.keys import highest_id, orphans_of
 from rentframe.plans.mirror import reaches_mirror
-from rentframe.schema import TABLES, Table, keys_to, mirrors_of
+from rentframe.schema import TABLES, Table, keys_from, keys_to, mirrors_of
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin, pin_counted
 
 
 class Refused(ValueError):
-    """A statement would break a key, so no table was changed. ``findings`` holds the keys in the way."""
+    """A statement would break a rule, so no table was changed. ``findings`` holds what is in the way."""
 
     def __init__(self, message: str, findings: DataFrame):
         super().__init__(message)
@@ -48,24 +48,33 @@ def insert_into(
     by_position: bool = False,
     id_order: Sequence[str] = (),
     now: datetime | None = None,
+    checked: bool = True,
 ) -> DataFrame:
     """Append typed rows, such as a query's result, and return them as stored.
 
     Columns are matched by name or by position, and absent ones get their defaults. Given an ``id_order``,
-    which may use extra columns, rows without an id get the next ones in that order. The rows are trusted;
-    the checks report any that break a rule.
+    which may use extra columns, rows without an id get the next ones in that order. If ``checked``, one row
+    that breaks a column rule, repeats a key or lacks a parent refuses them all.
     """
     table = TABLES[name]
     if by_position:
         rows = rows.toDF(*table.columns[: len(rows.columns)])
-    if unknown := sorted(set(rows.columns) - {*table.columns, *id_order}):
-        raise ValueError(f"{name} has no column {', '.join(unknown)}")
+    _require_columns(table, set(rows.columns) - set(id_order))
+
     rows, count = pin_counted(apply_defaults(rows, table, time_literal(now)))
     if id_order:
-        after = highest_id(db[name].union(rows.select(*table.columns)), table) or 0
-        rows = pin(assign_ids(rows, table.id_column, id_order, after, count=count))
+        rows = pin(assign_ids(rows, table.id_column, id_order, highest_id(table, db[name], rows), count=count))
+    rows = rows.select(*table.columns)
+
+    if checked:
+        _refuse_any(count_violations(rows, table).where("violations > 0"), f"the rows break column rules of {name}")
+        for key in table.unique_keys:
+            asked = rows.select(*key)
+            held = db[name].select(*key).join(asked.distinct(), list(key), "left_semi")
+            _refuse_repeats(name, held.union(asked), key)
+        _refuse_orphans(db, {name: db[name].union(rows)}, name, rows, table.columns)
     db.commit(*(db.append(into.name, rows.select(*into.columns)) for into in (table, *_stored_mirrors(db, name))))
-    return rows.select(*table.columns)
+    return rows
 
 
 def update_table(
@@ -77,25 +86,29 @@ def update_table(
 ) -> DataFrame:
     """Assign on the matching rows, or on all, and return every row with the flags ``matched`` and ``changed``.
 
-    ``last_update`` moves to ``now`` only where a value changed. An assigned key is checked and cascades as
-    in ``change_keys``.
+    ``last_update`` moves to ``now`` only where a value changed. An assigned key must stay unique and cascades
+    to the rows that refer to it, and an assigned foreign key must find its parent.
     """
     table, before = TABLES[name], db[name]
-    old_images = before.selectExpr("*", *(f"{column} AS old_{column}" for column in table.columns))
-    updated = _keep_types(update_rows(old_images, assignments, where, time_literal(now)), before)
+    _require_columns(table, assignments)
+    # The clock is read once, because the stored rows and the returned ones are computed separately.
+    now = now or db.spark.sql("SELECT localtimestamp()").first()[0]
+    with_old_values = before.selectExpr("*", *(f"{column} AS old_{column}" for column in table.columns))
+    updated = _keep_types(update_rows(with_old_values, assignments, where, time_literal(now)), before)
     tables = {name: updated.select(*table.columns)}
 
-    for key in (table.primary_key, table.unique_key):
+    for key in table.unique_keys:
         if assignments.keys() & set(key):
-            _refuse_any(repeated_keys(updated, key), f"{name} would repeat its key ({', '.join(key)})")
+            _refuse_repeats(name, updated, key)
     for column in assignments.keys() & {key.parent_column for key in keys_to(name)}:
-        key_map = before.where(holds(where)).select(column, as_expression(assignments[column]))
-        tables = _cascade(db, tables, name, column, key_map.toDF("old_key", "new_key"))
+        moves = updated.selectExpr(f"old_{column} AS old_key", f"{column} AS new_key")
+        key_map = _checked_key_map(name, moves.where("old_key IS NOT NULL AND NOT old_key <=> new_key"))
+        tables = _cascade(db, tables, name, column, key_map)
+    for column in assignments:
+        _refuse_orphans(db, tables, name, updated.where(f"NOT old_{column} <=> {column}"), [column])
     for mirror in _stored_mirrors(db, name):
-        images = updated.selectExpr("*", "'update' AS op", *(f"{column} AS new_{column}" for column in mirror.columns))
-        copied = images.where(reaches_mirror())
-        moved = copied.selectExpr(f"old_{mirror.id_column} AS {mirror.id_column}")
-        tables[mirror.name] = db[mirror.name].join(moved, mirror.id_column, "left_anti").union(copied.select(*mirror.columns))
+        if assignments.keys() & set(mirror.columns):
+            tables[mirror.name] = _updated_mirror(db, mirror, updated)
 
     _replace_all(db, tables)
     return updated.select(*table.columns, "matched", "changed")
@@ -111,12 +124,12 @@ def delete_from(db: Database, name: str, where: Expression | None = None) -> dic
     tables = {name: delete_rows(db[name], where)}
     blockers, cleared = [], {}
     for key in keys_to(name):
-        child, keys = tables.get(key.child, db[key.child]), doomed.selectExpr(f"{key.parent_column} AS key")
+        children, doomed_keys = tables.get(key.child, db[key.child]), doomed.selectExpr(f"{key.parent_column} AS key")
         if key.on_delete == "set null":
-            cleared[key.child] = clear_keys(child, key.column, keys)
+            cleared[key.child] = clear_keys(children, key.column, doomed_keys, TABLES[key.child].primary_key)
             tables[key.child] = cleared[key.child].drop("detached")
         else:
-            used = key_usage(child, key.column).join(keys, "key", "left_semi")
+            used = key_usage(children, key.column).join(doomed_keys, "key", "left_semi")
             blockers.append(used.selectExpr("key", f"'{key.child}' AS child_table", "rows AS child_rows"))
     if blockers:
         _refuse_any(reduce(DataFrame.union, blockers), f"other rows still point at rows of {name}")
@@ -126,27 +139,32 @@ def delete_from(db: Database, name: str, where: Expression | None = None) -> dic
     return cleared
 
 
-def change_keys(db: Database, name: str, key_map: DataFrame, column: str | None = None) -> None:
+def change_keys(db: Database, name: str, key_map: DataFrame, column: str | None = None) -> DataFrame:
     """Map a table's id, or another ``column`` that foreign keys point at, from ``old_key`` to ``new_key``.
 
-    All keys change at once, in the table and in every foreign key to it. Keys that the table doesn't hold
-    are ignored. It is refused if a key has several new values or a null one, or if two rows would share one.
+    All keys change at once, in the table and in every foreign key to it. It is refused if a key has several
+    new values or a null one, or if two rows would share one. Keys that the table doesn't hold are ignored, and
+    the map is returned without them.
     """
-    column = column or TABLES[name].id_column
-    held = db[name].selectExpr(f"{column} AS old_key")
-    key_map = pin(key_map.join(held, "old_key", "left_semi").select("old_key", "new_key").distinct())
-    parent = replace_keys(db[name], column, key_map)
-    problems = (
-        repeated_keys(parent, [column]).selectExpr(f"{column} AS key", "'shared by several rows' AS problem"),
-        repeated_keys(key_map, ["old_key"]).selectExpr("old_key", "'mapped to several keys'"),
-        key_map.where("new_key IS NULL").selectExpr("old_key", "'mapped to null'"),
-    )
-    _refuse_any(reduce(DataFrame.union, problems), f"the new keys of {name} clash")
-
-    tables = _cascade(db, {name: parent}, name, column, key_map)
+    table = TABLES[name]
+    column = column or table.id_column
+    key_map = _checked_key_map(name, key_map.join(db[name].selectExpr(f"{column} AS old_key"), "old_key", "left_semi"))
+    rekeyed = replace_keys(db[name], column, key_map, table.primary_key)
+    _refuse_repeats(name, rekeyed, [column])
+
+    tables = _cascade(db, {name: rekeyed}, name, column, key_map)
     for mirror in _stored_mirrors(db, name):
-        tables[mirror.name] = replace_keys(db[mirror.name], column, key_map)
+        tables[mirror.name] = replace_keys(db[mirror.name], column, key_map, mirror.primary_key)
     _replace_all(db, tables)
+    return key_map
+
+
+def _checked_key_map(name: str, key_map: DataFrame) -> DataFrame:
+    """The distinct pairs of a key map that gives every old key exactly one new one."""
+    key_map = pin(key_map.select("old_key", "new_key").distinct())
+    targets = key_map.groupBy("old_key").agg(F.count("*").alias("entries"), F.count("new_key").alias("new_keys"))
+    _refuse_any(targets.where("entries > 1 OR new_keys = 0"), f"keys of {name} are mapped to several keys or to null")
+    return key_map
 
 
 def _cascade(
@@ -156,15 +174,24 @@ def _cascade(
     tables = dict(tables)
     for key in keys_to(parent):
         if key.parent_column == column:
-            tables[key.child] = replace_keys(tables.get(key.child, db[key.child]), key.column, key_map)
+            children = tables.get(key.child, db[key.child])
+            tables[key.child] = replace_keys(children, key.column, key_map, TABLES[key.child].primary_key)
     return tables
 
 
+def _updated_mirror(db: Database, mirror: Table, updated: DataFrame) -> DataFrame:
+    """A mirror after an update of its table, given the updated rows with their ``old_`` values."""
+    changes = updated.selectExpr("*", "'update' AS op", *(f"{column} AS new_{column}" for column in mirror.columns))
+    copied = changes.where(reaches_mirror())
+    replaced = copied.selectExpr(f"old_{mirror.id_column} AS {mirror.id_column}")
+    return db[mirror.name].join(replaced, mirror.id_column, "left_anti").union(copied.select(*mirror.columns))
+
+
 def _keep_types(updated: DataFrame, before: DataFrame) -> DataFrame:
     """Cast the columns that arithmetic has widened back to their types, unless a value wouldn't fit."""
     for column, kind in set(before.dtypes) - set(updated.dtypes):
         narrowed = F.col(column).try_cast(kind)
-        if updated.where(F.col(column).isNotNull() & narrowed.isNull()).isEmpty():
+        if not updated.where(F.col(column).isNotNull() & narrowed.isNull()).count():
             updated = updated.withColumn(column, narrowed)
     return updated
 
@@ -174,6 +201,25 @@ def _stored_mirrors(db: Database, name: str) -> list[Table]:
     return [mirror for mirror in mirrors_of(name) if mirror.name in db]
 
 
+def _require_columns(table: Table, columns: Collection[str]) -> None:
+    if unknown := sorted(set(columns) - set(table.columns)):
+        raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
+
+
+def _refuse_repeats(name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    _refuse_any(repeated_keys(rows, key), f"{name} would repeat its key ({', '.join(key)})")
+
+
+def _refuse_orphans(
+    db: Database, tables: Mapping[str, DataFrame], name: str, rows: DataFrame, columns: Sequence[str]
+) -> None:
+    """Check the foreign keys among ``columns`` against the parents as they will be: changed ``tables``, or stored."""
+    for key in keys_from(name):
+        if key.column in columns:
+            parents = tables.get(key.parent, db[key.parent])
+            _refuse_any(orphans_of(key, rows, parents), f"{name}.{key.column} would point at no row of {key.parent}")
+
+
 def _refuse_any(findings: DataFrame, message: str) -> None:
     findings, count = pin_counted(findings)
     if count:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.operators.groups import join_aggregate
+from rentframe.operators.joins import join_lookup
 from rentframe.session import shuffle_partitions
 from rentframe.sources.scratch import pin
 
@@ -31,10 +31,10 @@ def repeated_pairs(entries: DataFrame, basket: Sequence[str], item: str, block:
     else:
         pairs = _count_with_large_baskets(entries, pin(sizes.where(F.col("size") > block)), block)
 
-    pairs = pairs.where("baskets >= 2")
-    for side in ("a", "b"):
+    pairs = repeated = pin(pairs.where("baskets >= 2"))
+    for side, partner in (("a", "item_b"), ("b", "item_a")):
         own = entries.groupBy("item").count().toDF(f"item_{side}", f"baskets_{side}")
-        pairs = join_aggregate(pairs, own, [f"item_{side}"], "inner")
+        pairs = join_lookup(pairs, own, f"item_{side}", spread_by=partner, keys_like=repeated)
     lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select("item_a", "item_b", "baskets", lift.alias("lift"))
 

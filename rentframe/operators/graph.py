@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentframe.sources.scratch import pin, pin_counted
+from rentframe.functions import ColumnOrName
+from rentframe.operators.joins import join_lookup
+from rentframe.session import shuffle_partitions
+from rentframe.sources.scratch import pin, pin_counted, pin_measured
+from rentframe.sources.sizes import fits_broadcast
 
-JUMPS_PER_PASS = 3
+# While the links can be broadcast, a pass costs mostly its start and takes several jumps.
+JUMPS_PER_SMALL_PASS = 3
+# A search merges its levels into one table at least this often, so that the final union stays small.
 LEVELS_PER_TABLE = 16
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """For links (``node``, ``next``), where each node's chain ``ends`` and after how many ``steps``.
 
-    A node has at most one link, and there are no cycles. Each pass replaces a link by several in a row,
+    A node has at most one link, and there are no cycles. Each pass replaces a link by two or more in a row,
     so the number of passes is logarithmic in the longest chain.
     """
     state, unfinished = pin_counted(links.selectExpr("node", "next AS ends", "1L AS steps", "false AS done"))
     while unfinished:
         onward = state.toDF("ends", "further", "more_steps", "then_done")
         moving = state.where("NOT done")
-        for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(onward, "ends", "left").selectExpr(
+        # Chains converge, so large tables take one jump per pass and find their hot nodes afresh.
+        for _ in range(JUMPS_PER_SMALL_PASS if fits_broadcast(state) else 1):
+            moving = join_lookup(moving, onward, "ends", "left", spread_by="node", keys_like=state).selectExpr(
                 "node",
                 "coalesce(further, ends) AS ends",
                 "steps + coalesce(more_steps, 0) AS steps",
@@ -34,6 +42,19 @@ def follow_chains(links: DataFrame) -> DataFrame:
     return state.drop("done")
 
 
+def link_by_key(rows: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all values of ``node`` that share a key: one edge per row, not all pairs.
+
+    Rows that are the same but for their node are salted into parts, and each is linked to the lowest node of its
+    part. Only those lowest nodes meet under the key, which may be a looser expression such as a collated text.
+    """
+    salt = F.pmod(F.xxhash64("node"), F.lit(shuffle_partitions(rows.sparkSession)))
+    part = Window.partitionBy(*rows.drop("node").columns, salt)
+    led = rows.withColumn("leader", F.min("node").over(part))
+    leaders = led.where("node = leader").withColumn("leader", F.min("node").over(Window.partitionBy(*key)))
+    return led.union(leaders).where("node != leader").selectExpr("node AS a", "leader AS b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (``a``, ``b``), each ``node`` with the lowest node of its ``component``.
 
@@ -45,11 +66,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
         merged.append(follow_chains(hooks).select("node", "ends"))
-        edges, remaining = pin_counted(_downhill(_relabel(_relabel(edges, "a", merged[-1]), "b", merged[-1])))
+        edges, remaining = pin_counted(_downhill(_relabel(edges, ["a", "b"], merged[-1])))
 
     components = merged.pop() if merged else edges
     for earlier in reversed(merged):
-        components = pin(_relabel(earlier, "ends", components).union(components))
+        components = pin(_relabel(earlier, ["ends"], components).union(components))
     return components.toDF("node", "component")
 
 
@@ -58,9 +79,14 @@ def _downhill(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, columns: Sequence[str], roots: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their ``roots``, a table of node and root."""
+    relabelled, whole_row = rows, F.struct(*rows.columns)
+    for column in columns:
+        lookup = roots.toDF(column, "_root")
+        joined = join_lookup(relabelled, lookup, column, "left", spread_by=whole_row, keys_like=rows)
+        relabelled = joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+    return relabelled
 
 
 def distances_through_groups(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -69,19 +95,24 @@ def distances_through_groups(memberships: DataFrame, sources: DataFrame) -> Data
     ``memberships`` has ``member`` and ``group``. The search goes from members to groups and back, so a
     large group is never expanded into pairs.
     """
-    memberships = pin(memberships)
+    members = F.approx_count_distinct("member")
+    memberships, left = pin_measured(memberships, members=members)
     frontier, size = pin_counted(sources.select("member").distinct().withColumn("distance", F.lit(0)))
-    finished, recent, distance = [], [frontier], 0
+    finished, recent, passed, distance = [], [frontier], 0, 0
     while size:
-        distance += 1
-        groups = memberships.join(frontier, "member", "left_semi").select("group").distinct()
-        reached = memberships.join(groups, "group", "left_semi").select("member").distinct()
+        passed, distance = passed + size, distance + 1
+        groups = join_lookup(memberships, frontier, "member", "left_semi", spread_by="group").select("group")
+        reached = join_lookup(memberships, groups.distinct(), "group", "left_semi", spread_by="member")
         # A neighbour of the frontier is new unless it lies on one of the last two levels.
-        new = reached.join(reduce(DataFrame.union, recent[-2:]), "member", "left_anti")
+        new = reached.select("member").distinct().join(reduce(DataFrame.union, recent[-2:]), "member", "left_anti")
         frontier, size = pin_counted(new.withColumn("distance", F.lit(distance)))
-        if len(recent) == LEVELS_PER_TABLE:
-            # Long, thin branches are all that is left by now: stop scanning the members already passed.
+
+        half_done = 2 * passed > left["members"] and not fits_broadcast(memberships)
+        if size and (half_done or len(recent) == LEVELS_PER_TABLE):
+            # The search has left these levels behind, so the remaining ones needn't read their members again.
             finished.append(pin(reduce(DataFrame.union, recent)))
-            memberships, recent = pin(memberships.join(finished[-1], "member", "left_anti")), []
+            ahead = join_lookup(memberships, finished[-1], "member", "left_anti", spread_by="group")
+            memberships, left = pin_measured(ahead, members=members)
+            recent, passed = [], 0
         recent.append(frontier)
     return reduce(DataFrame.union, [*finished, *recent])

@@ -33,32 +33,23 @@ def with_child_count(parent: DataFrame, child: DataFrame, on: Sequence[str], nam
     return parent.join(counts, list(on), "left").fillna(0, subset=[name])
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, among which a key may be hot, to an aggregate with one row per key. Null keys match.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate on the join
-    key doesn't. Joining on a struct of the keys gives it one.
-    """
-    keyed = aggregate.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
-
-
 def concat_other_values(rows: DataFrame, column: str, keys: Sequence[str], name: str) -> DataFrame:
     """For each row, its group's values that differ from its own, sorted and joined by commas.
 
-    The text is null if there is no other value or the row's own is null. Every text lists nearly the
-    whole group, so the writing of a large group's texts is shared out among tasks.
+    The text is null if there is no other value or the row's own is null. A group's sorted list is no larger
+    than one row of the result, but there is a text for every member, so a large group's texts are shared out
+    among tasks.
     """
-    groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(column)))[column].alias("_all"))
-    shares = groups.withColumn("_from", F.explode(F.expr(f"sequence(0, size(_all), {MEMBERS_PER_TASK})")))
-    own = F.explode(F.slice("_all", F.col("_from") + 1, MEMBERS_PER_TASK))
-    return (
-        shares.repartition(shuffle_partitions(rows.sparkSession), *keys, "_from")
-        .select(*keys, own.alias(column), "_all")
-        .select(*keys, column, F.array_remove("_all", F.col(column)).cast("array<string>").alias("_others"))
-        .select(
-            *keys,
-            column,
-            F.when(F.try_element_at("_others", F.lit(-1)).isNotNull(), F.array_join("_others", ",")).alias(name),
-        )
+    # Collecting structs keeps the null values, which get a row of their own.
+    members = F.sort_array(F.collect_list(F.struct(column)))[column]
+    shares = (
+        rows.groupBy(*keys)
+        .agg(members.alias("_members"))
+        .withColumn("_from", F.explode(F.expr(f"sequence(1, size(_members), {MEMBERS_PER_TASK})")))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_from")
     )
+    own = F.explode(F.slice("_members", F.col("_from"), MEMBERS_PER_TASK))
+    others = F.array_remove("_members", F.col(column)).cast("array<string>")
+    # Nulls sort first, so there is another value exactly if the last entry is one.
+    text = F.when(F.try_element_at("_others", F.lit(-1)).isNotNull(), F.array_join("_others", ","))
+    return shares.withColumn(column, own).withColumn("_others", others).select(*keys, column, text.alias(name))

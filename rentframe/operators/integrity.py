@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.schema import Field, Table
-from rentframe.sources.sizes import fits_broadcast
 
 
 def count_violations(rows: DataFrame, table: Table) -> DataFrame:
@@ -49,17 +48,3 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def key_usage(child: DataFrame, column: str) -> DataFrame:
     """Each non-null ``key`` in a column with its number of ``rows``, so that a hot key joins as one row."""
     return child.where(f"{column} IS NOT NULL").groupBy(column).count().toDF("key", "rows")
-
-
-def flag_present(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
-    """Add a flag for each named lookup, a table of distinct values of some columns: whether the row is in it.
-
-    A few rows are first used to filter a large lookup, which is then scanned but not shuffled.
-    """
-    flagged = rows
-    for name, keys in lookups.items():
-        asked = rows.select(*keys.columns)
-        if not fits_broadcast(keys) and fits_broadcast(asked):
-            keys = keys.join(asked, keys.columns, "left_semi")
-        flagged = flagged.join(keys.selectExpr("*", f"true AS {name}"), keys.columns, "left")
-    return flagged.selectExpr(*rows.columns, *(f"{name} IS NOT NULL AS {name}" for name in lookups))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions import ColumnOrName, as_column
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import with_positions
 from rentframe.sources.sizes import literal_table
 
@@ -29,7 +30,7 @@ def distinct_keys(spark: SparkSession, key: str, ids: Sequence[int]) -> DataFram
 
 def gather(rows: DataFrame, key: str, keys: KeyList) -> DataFrame:
     """One row per list entry, in list order, repeats kept. Unknown keys drop out."""
-    return _as_table(rows, key, keys).join(rows, key).orderBy(POSITION)
+    return join_lookup(_as_table(rows, key, keys), rows, key, spread_by=POSITION).orderBy(POSITION)
 
 
 def order_by_first_mention(rows: DataFrame, key: str, keys: KeyList) -> DataFrame:

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import SplitWindow, running_count, skew_sample
 from rentframe.schema import NOW, Field, Table
 
@@ -50,7 +51,8 @@ def assign_ids(
     """
     marked = rows.withColumn("id_assigned", F.col(key).isNull() if wanted is None else wanted)
     counted = SplitWindow(skew_sample(rows, count), [], order).scan(marked, _nth=running_count(F.col("id_assigned")))
-    return counted.withColumn(key, F.when(F.col("id_assigned"), F.col("_nth") + after).otherwise(F.col(key))).drop("_nth")
+    final_id = F.when(F.col("id_assigned"), F.col("_nth") + after).otherwise(F.col(key))
+    return counted.withColumn(key, final_id).drop("_nth")
 
 
 def update_rows(
@@ -89,14 +91,15 @@ def upsert_effects(stored: DataFrame, incoming: DataFrame, key: str, ignore: Seq
     return compared.select(*stored.columns, action.alias("action")).where("action IS NOT NULL")
 
 
-def replace_keys(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
-    """Map a column from ``old_key`` to ``new_key``, all at once. Other values stay."""
-    joined = rows.join(key_map, F.col(column) == F.col("old_key"), "left")
+def replace_keys(rows: DataFrame, column: str, key_map: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Map a column from ``old_key`` to ``new_key``, all at once. Other values stay. ``row_key`` identifies a row."""
+    new_keys = key_map.select(F.col("old_key").alias(column), "new_key")
+    joined = join_lookup(rows, new_keys, column, "left", spread_by=F.struct(*row_key))
     return joined.withColumn(column, F.coalesce("new_key", column)).select(*rows.columns)
 
 
-def clear_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def clear_keys(rows: DataFrame, column: str, keys: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Set a column to null where it holds one of some distinct keys, and flag those rows as ``detached``."""
-    joined = rows.join(keys.toDF("_gone"), F.col(column) == F.col("_gone"), "left")
-    detached = F.col("_gone").isNotNull()
-    return joined.withColumns({column: F.when(~detached, F.col(column)), "detached": detached}).drop("_gone")
+    gone = keys.toDF(column).withColumn("detached", F.lit(True))
+    joined = join_lookup(rows, gone, column, "left", spread_by=F.struct(*row_key)).fillna(False, subset=["detached"])
+    return joined.withColumn(column, F.when(~F.col("detached"), F.col(column))).select(*rows.columns, "detached")

@@ -4,6 +4,11 @@ Spark evaluates a window key by key, so an account with a third of all rows, or
 all, runs on one core. ``SplitWindow`` finds such keys in a sample and cuts each into consecutive slices.
 It evaluates the window inside every slice and corrects the result with a summary of the key's other
 slices. The sample only decides where to cut: results are exact whatever it holds.
+
+A running balance per customer, for example::
+
+    window = SplitWindow(skew_sample(entries), keys=["customer_id"], order=["entry_time", "entry_id"])
+    ledger = window.scan(entries, balance=running_sum("amount"))
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentframe.functions import ColumnOrName, as_column
@@ -98,7 +103,7 @@ def _fold(aggregate: Callable, value: ColumnOrName, frame: tuple[int, int], comb
 
 
 def _neighbour(shift: Callable, at_edge: Callable, value: ColumnOrName) -> Scan:
-    # The box tells a neighbour whose value is null from no neighbour in this slice.
+    # The struct tells a neighbour whose value is null from no neighbour in this slice.
     boxed = F.struct(as_column(value).alias("value"))
     return Scan(
         within=lambda window: shift(boxed).over(window),
@@ -134,57 +139,61 @@ class SplitWindow:
         if " collate " in self._cut_type:
             raise ValueError("A split window compares text byte by byte and can't use a collated column.")
 
-        slices = _slice_count(sample)
-        quantiles = (
-            sample.agg(F.sort_array(F.collect_list(self._position)).alias("ranked"))
-            .selectExpr(
-                f"inline(array_distinct(transform(sequence(1L, {slices - 1}),"
-                f" step -> get(ranked, int(step * size(ranked) div {slices})))))",
-                "size(ranked) > 0 AS _sampled",
-            )
-            .where("_sampled")
-            .select(self._key_hash, F.to_json(self._position, _EXACT_TIMES))
-            .collect()
-        )
         # A key that holds fewer than two quantiles is no larger than two slices and stays whole.
-        held = Counter(key for key, _ in quantiles)
-        self._hot = [key for key, count in held.items() if count > 1]
-        self._cuts = [cut for key, cut in quantiles if held[key] > 1]
+        quantiles = self._quantiles(sample)
+        held = Counter(quantile.key_hash for quantile in quantiles)
+        self._hot = [key_hash for key_hash, count in held.items() if count > 1]
+        self._cuts = [quantile.position for quantile in quantiles if held[quantile.key_hash] > 1]
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each named scan."""
         if not self._cuts:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return rows.withColumns(
-                {name: scan.combine(scan.within(window), F.lit(None)) for name, scan in scans.items()}
-            )
+            nothing = F.lit(None)
+            return rows.withColumns({name: scan.combine(scan.within(window), nothing) for name, scan in scans.items()})
 
-        hot = self._key_hash.isin(self._hot)
-        sliced = rows.withColumn("_slice", F.when(hot, self._slice_number()))
+        is_hot = self._key_hash.isin(self._hot)
+        sliced = self._with_slice(rows, is_hot)
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
         # A key gains a slice only through a cut, so there are at most 2 * MAX_SLICES carries.
-        carries = F.broadcast(self._carries(sliced.where(hot), scans))
+        carries = F.broadcast(self._carries(sliced.where(is_hot), scans))
+        results = (
+            scan.combine(F.col(f"_own_{name}"), F.col(f"_carry_{name}")).alias(name) for name, scan in scans.items()
+        )
         return (
             sliced.withColumns({f"_own_{name}": scan.within(window) for name, scan in scans.items()})
             .join(carries, F.struct(*self._keys, "_slice") == F.col("_carry_to"), "left")
-            .withColumns(
-                {name: scan.combine(F.col(f"_own_{name}"), F.col(f"_carry_{name}")) for name, scan in scans.items()}
-            )
-            .select(*rows.columns, *scans)
+            .select(*rows.columns, *results)
         )
 
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before the row's position, found by binary search."""
-        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), self._cut_type, _EXACT_TIMES)
-        strides = ", ".join(str(2**power) for power in reversed(range(len(self._cuts).bit_length())))
+    def _quantiles(self, sample: DataFrame) -> list[Row]:
+        """The positions, as JSON and in order, that divide the sample into equal slices, with their keys' hashes."""
+        slices = _slice_count(sample)
+        evenly_spaced = f"transform(sequence(1L, {slices - 1}), n -> get(sorted, int(n * size(sorted) div {slices})))"
+        return (
+            sample.agg(F.sort_array(F.collect_list(self._position)).alias("sorted"))
+            .where("size(sorted) > 0")
+            .selectExpr(f"inline(array_distinct({evenly_spaced}))")
+            .select(self._key_hash.alias("key_hash"), F.to_json(self._position, _EXACT_TIMES).alias("position"))
+            .collect()
+        )
 
-        def advance(passed: Column, stride: Column) -> Column:
-            ahead = passed + stride
-            return F.when(self._position >= F.try_element_at(cuts, ahead), ahead).otherwise(passed)
+    def _with_slice(self, rows: DataFrame, is_hot: Column) -> DataFrame:
+        """Add ``_slice``: for a hot key's row, the number of cuts at or before its position; else null.
 
-        return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+        This is a binary search with one projection for each bit of the result, which keeps it in generated
+        code. The bits found so far pick the pivot that decides the next.
+        """
+        sliced = rows.withColumns({"_position": self._position, "_slice": F.when(is_hot, 0)})
+        found, position = F.col("_slice"), F.col("_position")
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivots = self._cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            pivot = F.get(F.from_json(F.lit(f"[{','.join(pivots)}]"), self._cut_type, _EXACT_TIMES), found)
+            sliced = sliced.withColumn("_slice", found * 2 + F.when(position >= pivot, 1).otherwise(0))
+        return sliced.drop("_position")
 
     def _carries(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """One row per slice with what each scan needs from the key's other slices."""
         summaries = sliced.groupBy(*self._keys, "_slice").agg(
             *(scan.summary(F.struct(*self._order)).alias(f"_summary_{name}") for name, scan in scans.items())
         )

@@ -12,15 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.numbers import money, sum_prices
+from rentframe.plans.links import with_film
 from rentframe.sources.database import Database
 
 
-def copies_with_film(db: Database, *film_columns: str, how: str = "inner") -> DataFrame:
-    """Each copy with its store and some columns of its film."""
-    copies = db["inventory"].select("inventory_id", "film_id", "store_id")
-    return copies.join(db["film"].select("film_id", *film_columns), "film_id", how)
-
-
 def days_kept() -> Column:
     """The calendar days from checkout to return; null while the rental is open."""
     return F.datediff("return_date", "rental_date").cast("bigint")
@@ -33,16 +28,15 @@ def days_late() -> Column:
 
 def charged_rentals(db: Database, rentals: DataFrame, how: str = "inner") -> DataFrame:
     """``rentals`` with their ``rental_rate`` and the ``late_days`` that they are charged for."""
-    priced = rentals.join(copies_with_film(db, "rental_rate", "rental_duration"), "inventory_id", how)
+    priced = with_film(db, rentals, "rental_rate", "rental_duration", how=how)
     return priced.withColumn("late_days", F.greatest(days_late(), F.lit(0)))
 
 
 def account_entries(charged: DataFrame, payments: DataFrame) -> DataFrame:
     """Charges and payments as one table, dated ``booked_at``, so that one aggregation settles both."""
     charges = charged.selectExpr("customer_id", "rental_date AS booked_at", "rental_rate", "late_days")
-    return charges.unionByName(
-        payments.selectExpr("customer_id", "payment_date AS booked_at", "amount"), allowMissingColumns=True
-    )
+    receipts = payments.selectExpr("customer_id", "payment_date AS booked_at", "amount")
+    return charges.unionByName(receipts, allowMissingColumns=True)
 
 
 def account_totals(entries: DataFrame, keys: Sequence[str | Column] = ("customer_id",)) -> DataFrame:

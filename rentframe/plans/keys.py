@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import format_time
@@ -17,9 +17,10 @@ ORPHANS = "orphans"
 REPEATED_KEYS = "repeated_keys"
 
 
-def highest_id(rows: DataFrame, table: Table) -> int | None:
-    """The highest id among rows of a table; None if there are none."""
-    return rows.agg(F.max(table.id_column)).first()[0]
+def highest_id(table: Table, *row_sets: DataFrame) -> int:
+    """The highest id among some sets of rows of a table; 0 if there is none."""
+    ids = reduce(DataFrame.union, (rows.select(table.id_column) for rows in row_sets))
+    return ids.agg(F.max(table.id_column)).first()[0] or 0
 
 
 def parent_keys(db: Database, key: ForeignKey) -> DataFrame:
@@ -28,27 +29,34 @@ def parent_keys(db: Database, key: ForeignKey) -> DataFrame:
     return values if TABLES[key.parent].primary_key == (key.parent_column,) else values.distinct()
 
 
-def orphan_report(db: Database, keys: Iterable[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """Each value of a foreign key that its parent lacks, with the number of rows that hold it."""
-    reports = (
-        key_usage(db[key.child], key.column)
-        .join(db[key.parent].selectExpr(f"{key.parent_column} AS key"), "key", "left_anti")
-        .selectExpr(
-            f"'{key.child}' AS child_table", f"'{key.column}' AS child_column", "key AS missing_id", "rows AS orphan_rows"
-        )
-        for key in keys
+def orphans_of(key: ForeignKey, children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each value of a foreign key that the parents lack, with the number of children that hold it."""
+    known = parents.selectExpr(f"{key.parent_column} AS key")
+    missing = key_usage(children, key.column).join(known, "key", "left_anti")
+    return missing.selectExpr(
+        f"'{key.child}' AS child_table", f"'{key.column}' AS child_column", "key AS missing_id", "rows AS orphan_rows"
     )
-    return reduce(DataFrame.union, reports)
+
+
+def orphan_report(db: Database) -> DataFrame:
+    """``orphans_of`` every foreign key in the database."""
+    return reduce(DataFrame.union, (orphans_of(key, db[key.child], db[key.parent]) for key in FOREIGN_KEYS))
 
 
 def repeated_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each value of a primary or unique key that several rows hold, as text, with their number."""
+    """Each value of a primary or unique key that several rows hold, as text, with their number.
+
+    A key is checked if the rows that are given for its table have all its columns.
+    """
     reports = []
     for name, rows in tables.items():
-        table, types = TABLES[name], dict(rows.dtypes)
-        for key_name, key in (("primary", table.primary_key), ("unique", table.unique_key)):
-            if key and all(column in types for column in key):
-                parts = (format_time(column) if types[column] == TIME else F.col(column).cast("string") for column in key)
-                repeats = repeated_keys(rows, key).select(F.concat_ws("|", *parts).alias("key_value"), "row_count")
+        for key_name, key in (("primary", TABLES[name].primary_key), ("unique", TABLES[name].unique_key)):
+            if key and set(key) <= set(rows.columns):
+                repeats = repeated_keys(rows, key).select(_as_text(rows, key).alias("key_value"), "row_count")
                 reports.append(repeats.selectExpr(f"'{name}' AS table_name", f"'{key_name}' AS key_name", "*"))
     return reduce(DataFrame.union, reports)
+
+
+def _as_text(rows: DataFrame, key: Sequence[str]) -> Column:
+    types = dict(rows.dtypes)
+    return F.concat_ws("|", *(format_time(name) if types[name] == TIME else F.col(name).cast("string") for name in key))

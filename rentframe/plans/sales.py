@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.domains import distinct_entries
 from rentframe.functions.numbers import sum_prices, sum_totals
+from rentframe.plans.links import copies, with_rented_copy
 from rentframe.sources.database import Database
 
 
@@ -21,12 +22,11 @@ def merged_totals() -> list[Column]:
 
 def sales_by_copy(db: Database, payments: DataFrame, **periods: Column) -> DataFrame:
     """Totals per known copy and the named ``periods`` of the payment, with the copy's film and store."""
-    dated = payments.select("rental_id", "amount", *(period.alias(name) for name, period in periods.items()))
     return (
-        dated.join(db["rental"].select("rental_id", "inventory_id"), "rental_id")
-        .groupBy("inventory_id", *periods)
+        with_rented_copy(db, payments)
+        .groupBy("inventory_id", *(period.alias(name) for name, period in periods.items()))
         .agg(F.count("*").alias("num_payments"), sum_prices("amount").alias("total_sales"))
-        .join(db["inventory"].select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .join(copies(db), "inventory_id")
     )
 
 

@@ -29,8 +29,3 @@ def rental_periods(db: Database) -> DataFrame:
     """The rentals that lasted some time, as periods of their copy."""
     lasting = db["rental"].where("return_date IS NULL OR return_date > rental_date")
     return lasting.selectExpr("inventory_id", "rental_id AS period_id", "rental_date AS starts", "return_date AS ends")
-
-
-def rentals_with_copy(db: Database) -> DataFrame:
-    """The rentals of known copies, with the copy's film and store."""
-    return db["rental"].join(db["inventory"].select("inventory_id", *SHELF), "inventory_id")

@@ -29,12 +29,14 @@ def get_customer_balance(
     and has no business owes 0.00.
     """
     db = Database(spark, data_dir)
-    entries = account_entries(charged_rentals(db, db["rental"]), db["payment"])
-    entries = entries.where(F.col("booked_at") <= time_literal(effective))
     customers = db["renter"].select("customer_id")
+    rentals = db["rental"].where(F.col("rental_date") <= time_literal(effective))
+    payments = db["payment"].where(F.col("payment_date") <= time_literal(effective))
     if customer_ids is not None:
         customers = distinct_keys(spark, "customer_id", customer_ids)
-        entries = entries.where(F.col("customer_id").isin(*customer_ids))
+        asked_for = F.col("customer_id").isin(list(customer_ids))
+        rentals, payments = rentals.where(asked_for), payments.where(asked_for)
+    entries = account_entries(charged_rentals(db, rentals), payments)
     return customers.join(account_totals(entries), "customer_id", "left").select(
         "customer_id",
         *(money(name).alias(name) for name in ("rent_fees", "late_fees", "paid")),
@@ -49,19 +51,26 @@ def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     fees, then payments.
     """
     db = Database(spark, data_dir)
+    # Amounts are whole cents, which a window adds up much faster than decimals. ``turn`` orders the three kinds.
     charges = charged_rentals(db, db["rental"]).selectExpr(
         "customer_id",
         "rental_id AS source_id",
-        "stack(2, 1, rental_date, bigint(rental_rate * 100), 2, return_date, nullif(late_days, 0) * 100)"
-        " AS (turn, entry_time, cents)",
+        """stack(2,
+                 1, rental_date, bigint(rental_rate * 100),
+                 2, return_date, nullif(late_days, 0) * 100) AS (turn, entry_time, cents)""",
     )
     payments = db["payment"].selectExpr(
-        "customer_id", "payment_id AS source_id", "3 AS turn", "payment_date AS entry_time", "bigint(amount * -100) AS cents"
+        "customer_id",
+        "payment_id AS source_id",
+        "3 AS turn",
+        "payment_date AS entry_time",
+        "bigint(amount * -100) AS cents",
     )
+    entries = charges.where("cents IS NOT NULL").union(payments)
+
     # The rentals stand in for their charges, which spares the sample the joins that price them.
     unpriced = db["rental"].selectExpr("customer_id", "rental_id", "1", "rental_date", "0L")
     window = SplitWindow(skew_sample(payments.union(unpriced)), ["customer_id"], ["entry_time", "turn", "source_id"])
-    entries = charges.where("cents IS NOT NULL").union(payments)
     return window.scan(entries, balance=running_sum("cents")).selectExpr(
         "customer_id",
         "elt(turn, 'rental', 'late_fee', 'payment') AS kind",

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import month_start, whole_seconds
-from rentframe.plans.charges import copies_with_film
-from rentframe.plans.shelves import rentals_with_copy
+from rentframe.plans.links import with_copy, with_film
 from rentframe.sources.database import Database
 
 CUSTOMER_SKETCHES = "active_customer_sketches"
@@ -28,7 +27,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, *, target: str |
     """
     db = Database(spark, data_dir, target)
     sketches = (
-        rentals_with_copy(db)
+        with_copy(db, db["rental"])
         .groupBy("store_id", month_start("rental_date").alias("rental_month"))
         .agg(F.count("*").alias("rentals"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
     )
@@ -53,9 +52,7 @@ def approx_rental_time_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     db = Database(spark, data_dir)
     kept = F.percentile_approx(whole_seconds("rental_date", "return_date"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        db["rental"]
-        .where("return_date >= rental_date")
-        .join(copies_with_film(db, "rental_duration"), "inventory_id")
+        with_film(db, db["rental"].where("return_date >= rental_date"), "rental_duration")
         .groupBy("rental_duration")
         .agg(F.count("*").alias("rentals"), *(kept[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
@@ -67,10 +64,11 @@ def approx_popular_films(spark: SparkSession, data_dir: str, *, share: float = 0
     A frequent-items sketch keeps each count within a quarter of that share. Films at three quarters of it
     are reported, so none at the full share is missed and none below half of it appears.
     """
+    db = Database(spark, data_dir)
     reported = 0.75 * share
     # The sketch's error is below three times the number of rows over the number of tracked items.
     tracked = ceil(3 / (share / 4))
-    summary = rentals_with_copy(Database(spark, data_dir)).selectExpr(
+    summary = with_copy(db, db["rental"]).selectExpr(
         "count(*) AS all_rentals", f"approx_top_k(film_id, {ceil(2 / share)}, {tracked}) AS frequent"
     )
     films = summary.selectExpr("all_rentals", "inline(frequent) AS (film_id, rentals)")

@@ -10,6 +10,7 @@ from rentframe.functions.domains import distinct_entries, members, ordinal
 from rentframe.functions.text import capitalize, full_name, loose
 from rentframe.operators.graph import distances_through_groups
 from rentframe.operators.groups import concat_other_values
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.ranges import Axis, join_ranges
 from rentframe.plans.views import named_view
 from rentframe.schema import FEATURES, RATINGS
@@ -36,13 +37,14 @@ def nicer_film_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalogue(db: Database, actor_name: Column) -> DataFrame:
+    names = db["actor"].select("actor_id", actor_name.alias("name"))
     casts = (
-        db["film_actor"]
-        .join(db["actor"].select("actor_id", actor_name.alias("name")), "actor_id")
+        join_lookup(db["film_actor"], names, "actor_id", spread_by="film_id")
         .groupBy("film_id")
         .agg(group_concat("name", ", ").alias("actors"))
     )
-    return db["film"].join(casts, "film_id", "left").select(
+    films = db["film"].join(casts, "film_id", "left")
+    return films.select(
         F.col("film_id").alias("FID"),
         "title",
         "description",
@@ -57,9 +59,9 @@ def _catalogue(db: Database, actor_name: Column) -> DataFrame:
 def actor_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's filmography in one alphabetical text, such as ``Fable: T1, T2; Noir: T3``."""
     db = Database(spark, data_dir)
+    films = db["film"].select("film_id", "title", "categories")
     sections = (
-        db["film_actor"]
-        .join(db["film"].select("film_id", "title", "categories"), "film_id")
+        join_lookup(db["film_actor"], films, "film_id", spread_by="actor_id")
         .select("actor_id", "title", F.explode(distinct_entries("categories")).alias("category"))
         .groupBy("actor_id", "category")
         .agg(group_concat("title", ", ", order_by=[loose("title")]).alias("titles"))
@@ -94,16 +96,18 @@ def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared films separate each actor from the one with the most roles; null if no chain does."""
     db = Database(spark, data_dir)
     actors = db["actor"].select("actor_id")
-    roles = db["film_actor"].join(actors, "actor_id", "left_semi").selectExpr("actor_id AS member", "film_id AS group")
-    busiest = roles.groupBy("member").count().orderBy(F.desc("count"), "member").limit(1)
-    return actors.join(distances_through_groups(roles, busiest).toDF("actor_id", "distance"), "actor_id", "left")
+    role_counts = db["film_actor"].groupBy("actor_id").count().join(actors, "actor_id")
+    busiest = role_counts.orderBy(F.desc("count"), "actor_id").limit(1).selectExpr("actor_id AS member")
+    roles = join_lookup(db["film_actor"], actors, "actor_id", "left_semi", spread_by="film_id")
+    distances = distances_through_groups(roles.selectExpr("actor_id AS member", "film_id AS group"), busiest)
+    return actors.join(distances.withColumnRenamed("member", "actor_id"), "actor_id", "left")
 
 
 def films_sharing_rating(spark: SparkSession, data_dir: str, *, pattern: str = "%PET%") -> DataFrame:
     """The films that are rated like any film whose title matches a ``LIKE`` pattern, in either case."""
-    films = Database(spark, data_dir)["film"].select("title", "rating")
-    ratings = films.where(F.col("title").ilike(pattern)).select("rating").distinct()
-    return films.join(local_if_few(ratings), "rating", "left_semi").select("title", "rating")
+    films = Database(spark, data_dir)["film"]
+    ratings = local_if_few(films.where(F.col("title").ilike(pattern)).select("rating").distinct())
+    return join_lookup(films, ratings, "rating", "left_semi", spread_by="film_id").select("title", "rating")
 
 
 def films_of_category(
@@ -141,8 +145,9 @@ def rating_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of films for every declared rating and special feature, in their declared order."""
     every_pair = [(rating, feature, 0) for rating in RATINGS for feature in FEATURES]
     films = Database(spark, data_dir)["film"].where(F.col("rating").isin(*RATINGS))
+    feature = F.explode(members("special_features", FEATURES))
     return (
-        films.select("rating", F.explode(members("special_features", FEATURES)).alias("feature"), F.lit(1).alias("films"))
+        films.select("rating", feature.alias("feature"), F.lit(1).alias("films"))
         .union(literal_table(spark, every_pair, "rating string, feature string, films int"))
         .groupBy(
             "rating",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import SplitWindow, over_group, skew_sample
 from rentframe.plans.filters import where_given
 from rentframe.sources.database import Database
@@ -31,11 +32,12 @@ def index_listing(spark: SparkSession, data_dir: str, *, schema: str = "head_off
     A name with no index anywhere gives a row of nulls.
     """
     catalog = Database(spark, data_dir)["index_catalog"]
-    names = catalog.where(IS_BASE_TABLE).where(F.col("table_schema") == schema).select("table_name")
-    indexed = catalog.where("index_name IS NOT NULL").select("table_name", "index_name")
-    # An outer join would say the same, but Spark can't split a common name on its optional side.
-    bare = names.distinct().join(indexed.select("table_name").distinct(), "table_name", "left_anti")
-    return indexed.join(names, "table_name", "left_semi").union(bare.selectExpr("NULL", "NULL"))
+    names = catalog.where(IS_BASE_TABLE).where(F.col("table_schema") == schema).select("table_name").distinct()
+    indexed = catalog.where("index_name IS NOT NULL")
+    # An outer join would say the same, but a common name couldn't be split on its optional side.
+    listed = join_lookup(indexed, names, "table_name", "left_semi", spread_by=F.struct(*INDEX, "seq_in_index"))
+    bare = names.join(indexed.select("table_name").distinct(), "table_name", "left_anti")
+    return listed.select("table_name", "index_name").union(bare.selectExpr("NULL", "NULL"))
 
 
 def index_ddl_fragments(

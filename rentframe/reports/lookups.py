@@ -16,6 +16,7 @@ from rentframe.operators.lists import (
     reveal_if_member,
 )
 from rentframe.sources.database import Database
+from rentframe.sources.scratch import pin
 
 NAMED = ("customer_id", "first_name", "last_name")
 
@@ -28,7 +29,7 @@ def gather_by_keys(spark: SparkSession, data_dir: str, *, keys: Sequence[int] |
     """
     db = Database(spark, data_dir)
     if keys is None:
-        keys = list_from_table(db["payment"], "customer_id", ["payment_date", "payment_id"])
+        keys = pin(list_from_table(db["payment"], "customer_id", ["payment_date", "payment_id"]))
     return gather(db["renter"], "customer_id", keys).select(F.col(POSITION).alias("sortby"), *NAMED)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.text import full_name, loose
-from rentframe.operators.graph import connected_components
+from rentframe.operators.graph import connected_components, link_by_key
 from rentframe.operators.groups import with_child_count
 from rentframe.operators.windows import SplitWindow, group_size, skew_sample
+from rentframe.plans.links import with_address
 from rentframe.plans.views import named_view
 from rentframe.sources.database import Database
 
@@ -28,8 +29,8 @@ def staff_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _directory(db: Database, table: str, key: str, *more: Column) -> DataFrame:
     """People whose address is known down to its city and country."""
-    addresses = db["address"].where("city IS NOT NULL AND country IS NOT NULL")
-    return db[table].join(addresses, "address_id").select(
+    people = with_address(db, db[table], key, "address", "postal_code", "phone", "city", "country")
+    return people.where("city IS NOT NULL AND country IS NOT NULL").select(
         F.col(key).alias("ID"),
         full_name().alias("name"),
         "address",
@@ -62,9 +63,10 @@ def above_cohort_max(
 ) -> DataFrame:
     """The customers who rented more often than the busiest customer in some countries."""
     db = Database(spark, data_dir)
-    counts = db["rental"].where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("rental_count"))
-    addresses = db["address"].where(loose("country").isin(*countries))
-    cohort = db["renter"].join(addresses, "address_id", "left_semi")
+    # The join below implies this filter. With it on both uses of the counts, they share one scan and shuffle.
+    rentals = db["rental"].where("customer_id IS NOT NULL")
+    counts = rentals.groupBy("customer_id").agg(F.count("*").alias("rental_count"))
+    cohort = with_address(db, db["renter"], "customer_id", "country").where(loose("country").isin(list(countries)))
     bar = counts.join(cohort, "customer_id", "left_semi").agg(F.max("rental_count"))
     return counts.where(F.col("rental_count") > bar.scalar())
 
@@ -73,7 +75,7 @@ def customers_with_rental_count(spark: SparkSession, data_dir: str, *, counts: S
     """The customers whose number of rentals is one of ``counts``; 0 finds those who never rented."""
     db = Database(spark, data_dir)
     counted = with_child_count(db["renter"], db["rental"], ["customer_id"], "rental_count")
-    return counted.where(F.col("rental_count").isin(*counts))
+    return counted.where(F.col("rental_count").isin(list(counts)))
 
 
 def collation_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,21 +94,15 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Text is compared without outer spaces, case or accents. A group is named after its lowest id.
     """
     renters = Database(spark, data_dir)["renter"]
-    traits = (
-        renters.selectExpr(
-            "customer_id",
-            "stack(2, 'email', 0L, nullif(trim(email), ''), '',"
-            " 'name', address_id, trim(first_name), trim(last_name)) AS (kind, place, first, second)",
-        )
-        .where("first IS NOT NULL")
-        .withColumns({"first": loose("first"), "second": loose("second")})
+    traits = renters.selectExpr(
+        "customer_id AS node",
+        """stack(2,
+                 'email', 0L, nullif(trim(email), ''), '',
+                 'name', address_id, trim(first_name), trim(last_name)) AS (kind, place, first, second)""",
     )
-    trait = ["kind", "place", "first", "second"]
-    # Linking everyone with a trait to its lowest id connects them with one link each instead of all pairs.
-    shared = traits.groupBy(*trait).agg(F.min("customer_id").alias("lowest"), F.count("*").alias("accounts"))
-    links = traits.join(shared.where("accounts > 1"), trait).selectExpr("customer_id AS a", "lowest AS b")
-
-    grouped = renters.join(connected_components(links), F.col("customer_id") == F.col("node"), "left").selectExpr(
-        "customer_id", "coalesce(component, customer_id) AS group_id"
+    links = link_by_key(traits.where("first IS NOT NULL"), ["kind", "place", loose("first"), loose("second")])
+    groups = connected_components(links).toDF("customer_id", "group_id")
+    accounts = renters.join(groups, "customer_id", "left").selectExpr(
+        "customer_id", "coalesce(group_id, customer_id) AS group_id"
     )
-    return SplitWindow(skew_sample(grouped), ["group_id"], ["customer_id"]).scan(grouped, group_size=group_size())
+    return SplitWindow(skew_sample(groups), ["group_id"], ["customer_id"]).scan(accounts, group_size=group_size())

@@ -9,7 +9,7 @@ from rentframe.functions.numbers import is_finite
 from rentframe.functions.text import lower_bytes
 from rentframe.operators.nearest import nearest_site
 from rentframe.operators.ranges import Axis, join_ranges
-from rentframe.plans.stores import stores_with_address
+from rentframe.plans.links import stores_with_address, with_address
 from rentframe.sources.database import Database
 
 
@@ -41,7 +41,8 @@ def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Database(spark, data_dir)
     known = "x != 0 OR y != 0"
     stores = _located(stores_with_address(db).withColumnRenamed("store_id", "site_id"), "site_id").where(known)
-    customers = _located(db["renter"].join(db["address"], "address_id"), "customer_id", "store_id").where(known)
+    homes = with_address(db, db["renter"], "customer_id", "location")
+    customers = _located(homes, "customer_id", "store_id").where(known)
     return nearest_site(customers, stores).selectExpr(
         "customer_id", "site_id AS nearest_store_id", "distance", "site_id = store_id AS is_home_store"
     )

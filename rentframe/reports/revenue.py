@@ -12,8 +12,8 @@ from rentframe.functions.domains import distinct_entries
 from rentframe.functions.numbers import MONEY, is_finite, money, rounded_ratio, sum_prices, sum_totals
 from rentframe.functions.text import loose
 from rentframe.operators.groups import top_per_group
+from rentframe.plans.links import copies, stores_with_address, with_rented_copy
 from rentframe.plans.sales import merged_totals, sales_by_category, sales_by_film_and_category, sales_by_store_id
-from rentframe.plans.stores import stores_with_address
 from rentframe.plans.views import named_view
 from rentframe.sources.database import Database
 
@@ -49,7 +49,8 @@ def top_films_by_category(spark: SparkSession, data_dir: str, *, size: int = 10)
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue by month, with subtotals per year and per store, and a grand total."""
     db = Database(spark, data_dir)
-    months = sales_by_store_id(db, db["payment"], sales_year=F.year("payment_date"), sales_month=F.month("payment_date"))
+    year, month = F.year("payment_date"), F.month("payment_date")
+    months = sales_by_store_id(db, db["payment"], sales_year=year, sales_month=month)
     level = F.expr("array('month', 'year', 'store', 'all')[bit_count(grouping_id())] AS level")
     rolled = months.rollup("store_id", "sales_year", "sales_month").agg(level, *merged_totals())
     return rolled.select("level", *months.columns)
@@ -61,7 +62,9 @@ def monthly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     months = payments.groupBy(F.month("payment_date").alias("month")).agg(sum_prices("amount").alias("month_total"))
     # This window holds at most twelve rows.
     share = rounded_ratio(F.col("month_total") * 100, F.sum("month_total").over(Window.partitionBy()), 2)
-    return months.select(month_name("month").alias("payment_month"), "month_total", share.cast(MONEY).alias("pct_of_total"))
+    return months.select(
+        month_name("month").alias("payment_month"), "month_total", share.cast(MONEY).alias("pct_of_total")
+    )
 
 
 def payment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +112,16 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     rest. ``counted_again`` is what the category report adds for films in several categories.
     """
     db = Database(spark, data_dir)
-    merged = [F.sum("payments").alias("payments"), F.max("largest").alias("largest"), sum_totals("total").alias("total")]
+    largest, total = F.max("largest").alias("largest"), sum_totals("total").alias("total")
+    films = db["film"].select("film_id", F.size(distinct_entries("categories")).alias("categories"))
     by_film = (
-        db["payment"]
-        .join(db["rental"].select("rental_id", "inventory_id"), "rental_id", "left")
+        with_rented_copy(db, db["payment"], "left")
         .groupBy(F.expr("rental_id IS NOT NULL AS has_rental"), "inventory_id")
         .agg(F.count("*").alias("payments"), F.max("amount").alias("largest"), sum_prices("amount").alias("total"))
-        .join(db["inventory"], "inventory_id", "left")
+        .join(copies(db), "inventory_id", "left")
         .groupBy("has_rental", "film_id")
-        .agg(*merged)
-        .join(db["film"].select("film_id", F.size(distinct_entries("categories")).alias("categories")), "film_id", "left")
+        .agg(F.sum("payments").alias("payments"), largest, total)
+        .join(films, "film_id", "left")
     )
     parts = {
         "no_rental": "NOT has_rental",
@@ -129,7 +132,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_film.agg(
         F.expr("coalesce(sum(payments), 0) AS num_payments"),
         F.expr("coalesce(sum(payments) FILTER (WHERE has_rental), 0) AS with_rental"),
-        *merged[1:],
+        largest,
+        total,
         *(money(F.expr(f"sum(total) FILTER (WHERE {test})")).alias(name) for name, test in parts.items()),
         money(F.expr("sum(total * greatest(categories - 1, 0))")).alias("counted_again"),
     )

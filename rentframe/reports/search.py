@@ -75,15 +75,14 @@ def _term_postings(db: Database, terms: Sequence[str]) -> DataFrame:
 
 
 def _postings(films: DataFrame, film_words: Column) -> DataFrame:
-    """Count each film's words inside its row, as runs of the sorted words, which needs no shuffle."""
+    """Count each film's words inside its row, as the lengths of the runs in its sorted words. That needs no shuffle."""
+    # The places where a run starts, followed by the end of the list.
+    starts = "filter(sequence(0, size(sorted)), at -> NOT get(sorted, at - 1) <=> get(sorted, at))"
+    runs = "transform(starts, (at, run) -> (get(sorted, at) AS word, bigint(get(starts, run + 1) - at) AS hits))"
     return (
         films.select("film_id", F.sort_array(film_words).alias("sorted"))
-        .selectExpr("*", "filter(sequence(0, size(sorted)), at -> NOT get(sorted, at - 1) <=> get(sorted, at)) AS edges")
-        .selectExpr(
-            "film_id",
-            "inline(transform(edges, (at, run) ->"
-            " named_struct('word', get(sorted, at), 'hits', bigint(get(edges, run + 1) - at))))",
-        )
+        .selectExpr("*", f"{starts} AS starts")
+        .selectExpr("film_id", f"inline({runs})")
         .where("word IS NOT NULL")
         .select("word", "film_id", "hits")
     )

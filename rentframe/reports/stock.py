@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.functions.text import full_name
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.lists import distinct_keys
 from rentframe.operators.windows import SplitWindow, group_size, skew_sample
-from rentframe.plans.charges import copies_with_film
 from rentframe.plans.filters import where_given
+from rentframe.plans.links import copies, customer_contacts, with_film
 from rentframe.plans.shelves import SHELF, copies_out, open_rentals
 from rentframe.sources.database import Database
 
@@ -23,18 +23,18 @@ class SeveralHolders(ValueError):
 
 def inventory_in_stock(spark: SparkSession, data_dir: str, *, inventory_ids: Sequence[int] | None = None) -> DataFrame:
     """Whether each copy is on the shelf. An id that is asked for and was never rented is in stock."""
-    copies = _copies_with_loans(Database(spark, data_dir), inventory_ids)
-    return copies.selectExpr("inventory_id", "open_rentals IS NULL AS in_stock")
+    loans = _copies_with_loans(Database(spark, data_dir), inventory_ids)
+    return loans.selectExpr("inventory_id", "open_rentals IS NULL AS in_stock")
 
 
 def inventory_held_by_customer(
     spark: SparkSession, data_dir: str, *, inventory_ids: Sequence[int] | None = None, strict: bool = False
 ) -> DataFrame:
     """Which customer has each copy. Several open rentals are a ``conflict``, or an error if ``strict``."""
-    copies = _copies_with_loans(Database(spark, data_dir), inventory_ids)
-    if strict and (copy := copies.where("open_rentals > 1").first()):
+    loans = _copies_with_loans(Database(spark, data_dir), inventory_ids)
+    if strict and (copy := loans.where("open_rentals > 1").first()):
         raise SeveralHolders(f"copy {copy.inventory_id} has {copy.open_rentals} open rentals")
-    return copies.selectExpr(
+    return loans.selectExpr(
         "inventory_id",
         "holder_id AS customer_id",
         "CASE WHEN open_rentals IS NULL THEN 'free' WHEN open_rentals = 1 THEN 'held' ELSE 'conflict' END AS status",
@@ -44,7 +44,7 @@ def inventory_held_by_customer(
 def _copies_with_loans(db: Database, inventory_ids: Sequence[int] | None) -> DataFrame:
     if inventory_ids is None:
         return db["inventory"].join(copies_out(db), "inventory_id", "left")
-    loans = copies_out(db).where(F.col("inventory_id").isin(*inventory_ids))
+    loans = copies_out(db).where(F.col("inventory_id").isin(list(inventory_ids)))
     return distinct_keys(db.spark, "inventory_id", inventory_ids).join(loans, "inventory_id", "left")
 
 
@@ -68,12 +68,12 @@ def count_copies(db: Database, film_id: int | None, store_id: int | None, *, in_
 
 
 def _copies(db: Database, in_stock: bool, film_id: int | None, store_id: int | None) -> DataFrame:
-    owned = where_given(db["inventory"].select("inventory_id", *SHELF), film_id=film_id, store_id=store_id)
+    owned = where_given(copies(db), film_id=film_id, store_id=store_id)
     return owned.join(copies_out(db), "inventory_id", "left_anti" if in_stock else "left_semi")
 
 
 def _listed_copies(db: Database, in_stock: bool, film_id: int | None, store_id: int | None) -> DataFrame:
-    sample = skew_sample(where_given(db["inventory"], film_id=film_id, store_id=store_id))
+    sample = skew_sample(where_given(copies(db), film_id=film_id, store_id=store_id))
     shelves = SplitWindow(sample, SHELF, ["inventory_id"])
     return shelves.scan(_copies(db, in_stock, film_id, store_id), film_count=group_size())
 
@@ -81,21 +81,20 @@ def _listed_copies(db: Database, in_stock: bool, film_id: int | None, store_id:
 def overdue_rentals(spark: SparkSession, data_dir: str, *, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """The call list of overdue rentals. A copy overdue by more than twice its allowed days must be paid for."""
     db = Database(spark, data_dir)
-    contacts = db["renter"].join(db["address"], "address_id", "left")
+    still_out = open_rentals(db)
     days_overdue = F.datediff(F.lit(as_of), "rental_date").cast("bigint") - F.col("rental_duration")
-    return (
-        open_rentals(db)
-        .join(copies_with_film(db, "title", "rental_duration", "replacement_cost"), "inventory_id")
+    overdue = (
+        with_film(db, still_out, "title", "rental_duration", "replacement_cost")
         .withColumn("days_overdue", days_overdue)
         .where("days_overdue > 0")
-        .join(contacts.select("customer_id", full_name().alias("customer_name"), "phone"), "customer_id", "left")
-        .selectExpr(
-            "rental_id",
-            "customer_id",
-            "customer_name",
-            "phone",
-            "title",
-            "days_overdue",
-            "if(days_overdue > 2L * rental_duration, replacement_cost, 0.00) AS replacement_due",
-        )
+    )
+    contacts = customer_contacts(db, "phone")
+    return join_lookup(overdue, contacts, "customer_id", "left", spread_by="rental_id", keys_like=still_out).selectExpr(
+        "rental_id",
+        "customer_id",
+        "customer_name",
+        "phone",
+        "title",
+        "days_overdue",
+        "if(days_overdue > 2L * rental_duration, replacement_cost, 0.00) AS replacement_due",
     )

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe.operators.baskets import repeated_pairs
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.periods import coverage_changes, overlapping_pairs
 from rentframe.operators.windows import SplitWindow, next_value, running_sum, skew_sample
-from rentframe.plans.shelves import SHELF, rental_periods, rentals_with_copy
+from rentframe.plans.links import copies, with_copy
+from rentframe.plans.shelves import SHELF, rental_periods
 from rentframe.sources.database import Database
+from rentframe.sources.scratch import pin_counted
 
 
 def copy_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +25,7 @@ def copy_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("return_date").isNull()).alias("open_rentals"),
         F.max("rental_date").alias("last_rental_date"),
     )
-    copies = db["inventory"].select("inventory_id", *SHELF)
-    return copies.join(usage, "inventory_id", "left").fillna(0, subset=["rentals", "open_rentals"])
+    return copies(db).join(usage, "inventory_id", "left").fillna(0, subset=["rentals", "open_rentals"])
 
 
 def daily_rentals_out(
@@ -37,7 +39,7 @@ def daily_rentals_out(
     db = Database(spark, data_dir)
     first, last = F.lit(first_day), F.lit(last_day)
     changes = (
-        rentals_with_copy(db)
+        with_copy(db, db["rental"])
         .where("return_date IS NULL OR date(return_date) > date(rental_date)")
         .selectExpr("store_id", "stack(2, date(rental_date), 1, date(return_date), -1) AS (stock_date, change)")
         .where(F.col("stock_date") <= last)
@@ -64,19 +66,23 @@ def overlapping_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which all of a store's copies of a film were out."""
+    """The periods in which all of a store's copies of a film were out.
+
+    Each copy's rentals are merged into the moments at which it leaves the shelf and comes back. A running
+    sum of those moves then tells how many copies of the shelf are out.
+    """
     db = Database(spark, data_dir)
-    inventory = db["inventory"].select("inventory_id", *SHELF)
     periods = rental_periods(db)
-    sample = skew_sample(periods)
-
-    # At one moment checkouts come before returns. A shelf that they empty only in passing is dropped below.
-    moves = coverage_changes(periods, "inventory_id", sample).join(inventory, "inventory_id")
-    moves = moves.withColumn("is_return", F.col("change") < 0)
-    stocked = inventory.groupBy(*SHELF).agg(F.count("*").alias("owned"))
-    checkouts = sample.join(inventory, "inventory_id").selectExpr("*", "starts AS at", "false AS is_return")
-    swept = SplitWindow(checkouts, SHELF, ["at", "is_return", "inventory_id"]).scan(
-        moves.unionByName(stocked, allowMissingColumns=True),
+    moves = coverage_changes(periods, "inventory_id", skew_sample(periods))
+    checkouts = periods.withColumnRenamed("starts", "at")
+    moves = join_lookup(moves, copies(db), "inventory_id", spread_by="at", keys_like=checkouts)
+    moves, count = pin_counted(moves.withColumn("is_return", F.col("change") < 0))
+
+    # A shelf's number of copies enters as a row without a time, which sorts before all its moves.
+    shelves = copies(db).groupBy(*SHELF).agg(F.count("*").alias("owned"))
+    # At one moment checkouts come before returns, so periods that touch stay one period.
+    swept = SplitWindow(skew_sample(moves, count), SHELF, ["at", "is_return", "inventory_id"]).scan(
+        moves.unionByName(shelves, allowMissingColumns=True),
         copies=running_sum("owned"),
         out=running_sum("change"),
         out_until=next_value("at"),
@@ -87,5 +93,6 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of films that left in the same checkout at least twice, and how much more often than by chance."""
-    pairs = repeated_pairs(rentals_with_copy(Database(spark, data_dir)), ["customer_id", "rental_date"], "film_id")
+    db = Database(spark, data_dir)
+    pairs = repeated_pairs(with_copy(db, db["rental"]), ["customer_id", "rental_date"], "film_id")
     return pairs.toDF("film_id_a", "film_id_b", "checkouts", "lift")

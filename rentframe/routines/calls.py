@@ -16,7 +16,8 @@ CUSTOMER_TABLE = {"table": "renter"}
 
 MISSING_COPIES = """
     SELECT inventory_id, holder_id,
-           if(holder_id IS NULL, NULL, get_customer_balance(holder_id, CAST(:effective AS TIMESTAMP_NTZ))) AS holder_balance
+           CASE WHEN holder_id IS NOT NULL
+                THEN get_customer_balance(holder_id, CAST(:effective AS TIMESTAMP_NTZ)) END AS holder_balance
     FROM (SELECT inventory_id, inventory_held_by_customer(inventory_id) AS holder_id
           FROM inventory
           WHERE NOT inventory_in_stock(inventory_id))

@@ -53,6 +53,11 @@ class Table:
     def line_fields(self) -> list[Field]:
         return [field for field in self.fields if field.in_lines]
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The primary key and the unique key, as far as the table has them."""
+        return [key for key in (self.primary_key, self.unique_key) if key]
+
     @property
     def id_column(self) -> str:
         (column,) = self.primary_key

@@ -1,13 +1,12 @@
 """A database: named Parquet tables that change together or not at all.
 
-Written folders are never changed or removed. A commit writes new folders and then publishes one small
-numbered file that lists the folders of every table. Readers follow the highest-numbered file, so a job
-that stops half way leaves the earlier tables in place.
+Written folders are never changed or removed. A commit has Spark write new folders and then publishes a
+manifest that lists them, so a job that stops half way leaves the earlier tables in place.
 """
 
 from __future__ import annotations
 
-import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,17 +21,23 @@ from rentframe.schema import TABLES
 from rentframe.session import side_by_side
 from rentframe.sources.export import export_path
 from rentframe.sources.files import Location
+from rentframe.sources.manifest import Manifest, StoredTable, latest_manifest, publish_manifest
 from rentframe.sources.scratch import new_folder
 from rentframe.sources.sizes import literal_table
 
+log = logging.getLogger(__name__)
 
-class CommitConflict(RuntimeError):
-    """Another job changed the database after this one opened it. Nothing was changed; run it again."""
+# When appends have left a table with this many folders, the next one merges the smaller half of them.
+MAX_APPENDED_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class Write:
-    """The next version of a table: the folders that it keeps, and new rows."""
+    """The next version of a table: the folders that it keeps, and new rows.
+
+    The rows get one folder per value of ``partition_by``. Without ``show_partition``, that column only names
+    the folders and is no part of the table.
+    """
 
     table: str
     rows: DataFrame
@@ -52,25 +57,40 @@ class Database:
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         self.spark = spark
         self._target = Location(spark, target).uri if target else None
-        self._version, state = self._latest(target) if target else (0, None)
-        origin = self._latest(source)[1] or {"export": Location(spark, source).uri, "tables": {}, "marks": {}}
-        self.export_dir: str = origin["export"]
-        self._tables: dict[str, dict] = (state or origin)["tables"]
         self._declared: dict[str, str] = {}
-        self.marks: Mapping[str, object] = (state or origin)["marks"]
+
+        origin = latest_manifest(spark, source) or Manifest(Location(spark, source).uri)
+        own = latest_manifest(spark, target) if target else None
+        current = own or origin
+        self._open(Manifest(origin.export_dir, own.version if own else 0, current.tables, current.marks))
 
     @property
     def target(self) -> str:
         """The folder that commits go to."""
-        self._target = self._target or new_folder(self.spark, "database")
+        if self._target is None:
+            self._target = new_folder(self.spark, "dry-run")
+            log.info("No target was given, so this run writes its tables to %s", self._target)
         return self._target
 
+    @property
+    def export_dir(self) -> str:
+        """The folder of the export that the database came from, where the feeds arrive."""
+        return self._manifest.export_dir
+
+    @property
+    def marks(self) -> Mapping[str, object]:
+        """What jobs have recorded about how far they got."""
+        return self._manifest.marks
+
     def __contains__(self, table: str) -> bool:
         """Whether a commit has written the table."""
-        return table in self._tables
+        return table in self._manifest.tables
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.read(table, self.folders(table))
+        """The table's current rows. Its files are listed once per version."""
+        if table not in self._opened:
+            self._opened[table] = self.read(table, self.folders(table))
+        return self._opened[table]
 
     def declare(self, table: str, ddl: str) -> None:
         """State the columns of a job's own table, which reads as empty until a commit writes it."""
@@ -78,42 +98,47 @@ class Database:
 
     def table_names(self) -> list[str]:
         """All tables that can be read: the stored ones, the declared ones in the export, and their mirrors."""
-        exported = {name.removesuffix(".parquet") for name in Location(self.spark, self.export_dir).names("*.parquet")}
-        names = {*self._tables, *(exported & TABLES.keys())}
+        files = Location(self.spark, self.export_dir).names("*.parquet")
+        exported = {name.removesuffix(".parquet") for name in files} & TABLES.keys()
+        names = exported | self._manifest.tables.keys()
         return sorted(names | {table.name for table in TABLES.values() if table.mirrors in names})
 
     def refresh(self) -> None:
         """Catch up with the commits that other jobs have made to the target."""
-        version, state = self._latest(self.target)
-        if state:
-            self._version, self._tables, self.marks = version, state["tables"], state["marks"]
+        latest = latest_manifest(self.spark, self.target) or self._manifest
+        self._open(Manifest(self.export_dir, latest.version, latest.tables, latest.marks))
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current rows lie."""
         if table in self:
-            return self._tables[table]["folders"]
+            return self._manifest.tables[table].folders
         if table in self._declared:
             return []
+        if table not in TABLES:
+            raise KeyError(f"No job has stored the table {table} in this database.")
         mirrored = TABLES[table].mirrors
         return self.folders(mirrored) if mirrored else [export_path(self.export_dir, table)]
 
     def fingerprint(self, table: str) -> str:
-        """A digest of the names, sizes and times of the table's files, which changes when its rows do."""
-        stamps = [Location(self.spark, folder).stamp() for folder in self.folders(table)]
-        return sha256(json.dumps(stamps).encode()).hexdigest()
+        """A digest of the names, sizes and times of the table's folders, which changes when its rows do."""
+        folders = (Location(self.spark, folder) for folder in self.folders(table))
+        stamps = [(folder.uri, folder.size(), folder.changed_at()) for folder in folders]
+        return sha256(repr(stamps).encode()).hexdigest()
 
     def read(self, table: str, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
-        entry = self._tables.get(table, {})
-        stored = ", ".join(f"`{name}` {kind}" for name, kind in entry.get("columns", {}).items())
-        ddl = stored or self._declared.get(table) or TABLES[table].ddl
+        stored = self._manifest.tables.get(table)
+        ddl = stored.ddl if stored else self._declared.get(table) or TABLES[table].ddl
         if not folders:
             return literal_table(self.spark, [], ddl)
-        reader = self.spark.read.schema(ddl)
-        if "partition_column" not in entry:
-            return reader.parquet(*folders)
-        writes = (reader.option("basePath", base).parquet(*own) for base, own in groupby(sorted(folders), dirname))
-        return reduce(DataFrame.union, writes).select(*entry["columns"])
+        if stored is None or stored.partition_column is None:
+            return self.spark.read.schema(ddl).parquet(*folders)
+        # Spark takes partition values from the folder names below one base path, and each write has its own.
+        writes = (
+            self.spark.read.schema(ddl).option("basePath", base).parquet(*partitions)
+            for base, partitions in groupby(sorted(folders), dirname)
+        )
+        return reduce(DataFrame.union, writes).select(*stored.columns)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
         """A write that makes ``rows`` the whole table, optionally in one folder per value of a column."""
@@ -123,7 +148,14 @@ class Database:
         """A write that adds ``rows``, matched by column name, without copying those already there."""
         if table not in self and table not in TABLES:
             return Write(table, rows)
-        return Write(table, rows.to(self[table].schema), keep=self.folders(table))
+        rows, keep = rows.to(self[table].schema), self.folders(table)
+        if table in self and (partition_column := self._manifest.tables[table].partition_column):
+            return Write(table, rows, keep, partition_column)
+        if len(keep) >= MAX_APPENDED_FOLDERS:
+            by_size = sorted(keep, key=lambda folder: Location(self.spark, folder).size())
+            merged, keep = by_size[: len(keep) // 2], by_size[len(keep) // 2 :]
+            rows = rows.union(self.read(table, merged))
+        return Write(table, rows, keep)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Iterable) -> Write:
         """A write that replaces the folders of some values of ``column`` and leaves the others."""
@@ -137,19 +169,18 @@ class Database:
         ``marks`` are JSON values that record how far a job got; they become visible with the rows.
         ``afresh`` leaves out all earlier tables and marks.
         """
-        stores = [partial(self._store, write, f"{self.target}/tables/{write.table}/{uuid4().hex}") for write in writes]
-        written = dict(side_by_side(self.spark, stores))
-        state = {
-            "export": self.export_dir,
-            "tables": {**({} if afresh else self._tables), **written},
-            "marks": {**({} if afresh else self.marks), **(marks or {})},
-        }
-        listing = Location(self.spark, f"{self.target}/commits/{self._version + 1:012}.json")
-        try:
-            listing.publish_text(json.dumps(state, indent=1))
-        except FileExistsError as error:
-            raise CommitConflict(f"{self.target} has moved past version {self._version}") from error
-        self._version, self._tables, self.marks = self._version + 1, state["tables"], state["marks"]
+        steps = [partial(self._write, write, f"{self.target}/tables/{write.table}/{uuid4().hex}") for write in writes]
+        written = {write.table: stored for write, stored in zip(writes, side_by_side(self.spark, steps))}
+        earlier = Manifest(self.export_dir) if afresh else self._manifest
+        manifest = Manifest(
+            self.export_dir,
+            self._manifest.version + 1,
+            tables={**earlier.tables, **written},
+            marks={**earlier.marks, **(marks or {})},
+        )
+        publish_manifest(self.spark, self.target, manifest)
+        self._open(manifest)
+        log.info("Committed version %d of %s: %s", manifest.version, self.target, ", ".join(written))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as a whole table, and return it as stored."""
@@ -158,7 +189,8 @@ class Database:
 
     def unused_folders(self) -> list[str]:
         """Folders of the target that only older versions or stopped jobs use, for a retention job to clear."""
-        used = {path for table in self._tables for folder in self.folders(table) for path in (folder, dirname(folder))}
+        used = {folder for stored in self._manifest.tables.values() for folder in stored.folders}
+        used |= {dirname(folder) for folder in used}
         root = f"{self.target}/tables"
         written = (
             f"{root}/{table}/{name}"
@@ -167,23 +199,19 @@ class Database:
         )
         return [folder for folder in written if folder not in used]
 
-    def _store(self, write: Write, folder: str) -> tuple[str, dict]:
-        column = write.partition_by
-        shown = write.rows if write.show_partition else write.rows.drop(column)
-        entry = {"columns": dict(shown.dtypes)}
+    def _open(self, manifest: Manifest) -> None:
+        self._manifest = manifest
+        self._opened: dict[str, DataFrame] = {}
+
+    def _write(self, write: Write, folder: str) -> StoredTable:
+        rows, column = write.rows, write.partition_by
         if column is None:
-            write.rows.write.parquet(folder)
-            return write.table, {**entry, "folders": [*write.keep, folder]}
+            rows.write.parquet(folder)
+            return StoredTable(dict(rows.dtypes), [*write.keep, folder])
+
         # Rebalancing gathers each value into few files and splits a large value over several tasks.
-        write.rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
-        parts = [f"{folder}/{name}" for name in Location(self.spark, folder).names(f"{column}=*")]
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        folders = [*write.keep, *(f"{folder}/{name}" for name in Location(self.spark, folder).names(f"{column}=*"))]
         if write.show_partition:
-            entry["partition_column"] = column
-        return write.table, {**entry, "folders": [*write.keep, *parts]}
-
-    def _latest(self, folder: str) -> tuple[int, dict | None]:
-        name = Location(self.spark, f"{folder}/commits").last_name("*.json")
-        if name is None:
-            return 0, None
-        listing = Location(self.spark, f"{folder}/commits/{name}").read_text()
-        return int(name.removesuffix(".json")), json.loads(listing)
+            return StoredTable(dict(rows.dtypes), folders, column)
+        return StoredTable(dict(rows.drop(column).dtypes), folders)

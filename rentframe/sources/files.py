@@ -11,10 +11,9 @@ class Location:
     """A file or folder, local or on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
@@ -24,10 +23,13 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def stamp(self) -> tuple[str, int, int]:
-        """The path, the bytes in or under it, and the time of its last change."""
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return self.uri, self._system.getContentSummary(self._path).getLength(), changed
+    def size(self) -> int:
+        """The bytes in this file or under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def changed_at(self) -> int:
+        """The time of the last change, in milliseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern; none if the folder is missing."""
@@ -56,3 +58,10 @@ class Location:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(self.uri)
+
+    def make_temporary_subfolder(self, label: str) -> str:
+        """Create a folder with a new name inside this one. Only that folder is removed when the application ends."""
+        subfolder = self._path.suffix(f"/{label}-{uuid4().hex}")
+        self._system.mkdirs(subfolder)
+        self._system.deleteOnExit(subfolder)
+        return subfolder.toString()

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rentframe.sources.files import Location
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rentframe-"))
     return context.getCheckpointDir()
@@ -30,15 +31,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+    """Compute ``rows`` once into a scratch table, which lasts as long as the application, and return it.
 
     This cuts the lineage, and it tells the planner the real size of the rows, so that later joins
     broadcast them only if they are small.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "pinned")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = Location(spark, f"{shared_folder(spark)}/rentframe").make_temporary_subfolder("pinned")
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def pin_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.operators.changes import apply_events
@@ -32,15 +34,17 @@ def film_text_stream(
     """
     db = Database(spark, data_dir, target)
     db.declare(APPLIED, "film_id bigint, applied_seq bigint")
+    changes = stream_export(spark, db.export_dir, FILM_CHANGE, files_per_batch)
+    run_stream(db, "film_text", changes, partial(_fold_changes, db, null_safe), every)
+    return db["film_text"]
 
-    def fold(changes: DataFrame) -> list[Write]:
-        events = mirror_events(changes, null_safe).join(db[APPLIED], "film_id", "left")
-        newer = pin(events.where("applied_seq IS NULL OR seq > applied_seq"))
-        touched, positions = newer.select("film_id"), newer.selectExpr("film_id", "true AS present", "seq AS applied_seq")
-        return [
-            rewrite_touched(db, "film_text", touched, lambda stored: apply_events(stored, newer, "film_id")),
-            rewrite_touched(db, APPLIED, touched, lambda stored: apply_events(stored, positions, "film_id")),
-        ]
 
-    run_stream(db, "film_text", stream_export(spark, db.export_dir, FILM_CHANGE, files_per_batch), fold, every)
-    return db["film_text"]
+def _fold_changes(db: Database, null_safe: bool, changes: DataFrame) -> list[Write]:
+    events = mirror_events(changes, null_safe).join(db[APPLIED], "film_id", "left")
+    newer = pin(events.where("applied_seq IS NULL OR seq > applied_seq"))
+    positions = newer.selectExpr("film_id", "true AS present", "seq AS applied_seq")
+    touched = newer.select("film_id")
+    return [
+        rewrite_touched(db, "film_text", touched, lambda stored: apply_events(stored, newer, "film_id")),
+        rewrite_touched(db, APPLIED, touched, lambda stored: apply_events(stored, positions, "film_id")),
+    ]

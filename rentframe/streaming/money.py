@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.numbers import money, sum_totals
+from rentframe.operators.joins import join_lookup, within_range_of
 from rentframe.plans.charges import account_entries, account_totals, charged_rentals
 from rentframe.plans.sales import merged_totals, sales_by_store_id
 from rentframe.schema import PAYMENT, RENTAL
 from rentframe.sources.buckets import rewrite_touched
 from rentframe.sources.database import Database, Write
 from rentframe.sources.export import stream_export
+from rentframe.sources.scratch import pin
 from rentframe.streaming.runner import run_stream
 
 STORE_SALES = "daily_store_sales"
@@ -31,18 +35,20 @@ def stream_store_sales(
     """Keep the daily revenue per store current as payments arrive. A late payment corrects its own day."""
     db = Database(spark, data_dir, target)
     db.declare(STORE_SALES, "store_id bigint, sales_date date, num_payments bigint, total_sales decimal(18,2)")
-    day = F.col("payment_date").cast("date")
+    payments = stream_export(spark, db.export_dir, PAYMENT, files_per_batch)
+    used = payments.select("payment_id", "rental_id", "amount", "payment_date")
+    run_stream(db, STORE_SALES, used, partial(_fold_sales, db), every)
+    return db[STORE_SALES]
+
 
-    def fold(payments: DataFrame) -> list[Write]:
-        def add_to(stored: DataFrame) -> DataFrame:
-            added = sales_by_store_id(db, payments, sales_date=day)
-            return stored.union(added).groupBy("store_id", "sales_date").agg(*merged_totals())
+def _fold_sales(db: Database, payments: DataFrame) -> list[Write]:
+    day = F.col("payment_date").cast("date")
+    added = sales_by_store_id(db, payments, sales_date=day)
 
-        return [rewrite_touched(db, STORE_SALES, payments.select(day.alias("sales_date")), add_to)]
+    def add_to(stored: DataFrame) -> DataFrame:
+        return stored.union(added).groupBy("store_id", "sales_date").agg(*merged_totals())
 
-    payments = stream_export(spark, db.export_dir, PAYMENT, files_per_batch)
-    run_stream(db, STORE_SALES, payments.select("rental_id", "amount", "payment_date"), fold, every)
-    return db[STORE_SALES]
+    return [rewrite_touched(db, STORE_SALES, payments.select(day.alias("sales_date")), add_to)]
 
 
 def stream_customer_balance(
@@ -56,27 +62,27 @@ def stream_customer_balance(
     """Keep every customer's charges, payments and balance current as rentals and payments arrive."""
     db = Database(spark, data_dir, target)
     db.declare(BALANCES, "customer_id bigint, charges decimal(18,2), paid decimal(18,2), balance decimal(18,2)")
-
-    def fold(batch: DataFrame) -> list[Write]:
-        def add_to(stored: DataFrame) -> DataFrame:
-            entries = account_entries(charged_rentals(db, batch.where("is_rental"), "left"), batch.where("NOT is_rental"))
-            added = account_totals(entries).select("customer_id", money(F.expr("rent_fees + late_fees")), "paid")
-            return (
-                stored.drop("balance")
-                .union(added)
-                .groupBy("customer_id")
-                .agg(sum_totals("charges").alias("charges"), sum_totals("paid").alias("paid"))
-                .withColumn("balance", money(F.expr("charges - paid")))
-            )
-
-        return [rewrite_touched(db, BALANCES, batch.select("customer_id"), add_to)]
-
-    both = _rentals_and_payments(db, files_per_batch)
-    used = ("is_rental", "customer_id", "inventory_id", "rental_date", "return_date", "amount", "payment_date")
-    run_stream(db, BALANCES, both.select(*used), fold, every)
+    used = _rentals_and_payments(db, files_per_batch).drop("payment_id", "staff_id", "last_update")
+    run_stream(db, BALANCES, used, partial(_fold_balances, db), every)
     return db[BALANCES]
 
 
+def _fold_balances(db: Database, batch: DataFrame) -> list[Write]:
+    entries = account_entries(charged_rentals(db, batch.where("is_rental"), "left"), batch.where("NOT is_rental"))
+    added = account_totals(entries).select("customer_id", money(F.expr("rent_fees + late_fees")), "paid")
+
+    def add_to(stored: DataFrame) -> DataFrame:
+        return (
+            stored.select("customer_id", "charges", "paid")
+            .union(added)
+            .groupBy("customer_id")
+            .agg(sum_totals("charges").alias("charges"), sum_totals("paid").alias("paid"))
+            .withColumn("balance", money(F.expr("charges - paid")))
+        )
+
+    return [rewrite_touched(db, BALANCES, batch.select("customer_id"), add_to)]
+
+
 def stream_unpaid_rentals(
     spark: SparkSession,
     data_dir: str,
@@ -93,30 +99,35 @@ def stream_unpaid_rentals(
     """
     db = Database(spark, data_dir, target)
     db.declare(UNPAID, "rental_id bigint, customer_id bigint, rental_date timestamp_ntz")
-    db.declare(UNMATCHED, "rental_id bigint, payment_date timestamp_ntz")
-    in_time = F.expr(f"payment_date BETWEEN rental_date AND rental_date + INTERVAL {within_hours:d} HOURS")
+    db.declare(UNMATCHED, "rental_id bigint, payment_id bigint, payment_date timestamp_ntz")
+    both = _rentals_and_payments(db, files_per_batch).where("is_rental OR (amount > 0 AND rental_id IS NOT NULL)")
+    used = both.select("is_rental", "rental_id", "customer_id", "rental_date", "payment_id", "payment_date")
+    run_stream(db, UNPAID, used, partial(_fold_unpaid, db, within_hours), every)
+    return db[UNPAID]
 
-    def fold(batch: DataFrame) -> list[Write]:
-        rentals = batch.where("is_rental").select("rental_id", "customer_id", "rental_date")
-        payments = batch.where("NOT is_rental").select("rental_id", "payment_date")
 
-        def strike_off(stored: DataFrame) -> DataFrame:
-            listed = stored.union(rentals)
-            settled = db[UNMATCHED].union(payments).join(listed, "rental_id").where(in_time)
-            return listed.join(settled.select("rental_id").distinct(), "rental_id", "left_anti")
+def _fold_unpaid(db: Database, within_hours: int, batch: DataFrame) -> list[Write]:
+    rentals = batch.where("is_rental").select(*db[UNPAID].columns)
+    new = batch.where("NOT is_rental").select(*db[UNMATCHED].columns, F.lit(True).alias("is_new"))
+    waiting = within_range_of(db[UNMATCHED], rentals, "rental_id").withColumn("is_new", F.lit(False))
 
-        unmatched = payments.join(db[UNPAID].union(rentals), "rental_id", "left_anti")
-        return [rewrite_touched(db, UNPAID, batch.select("rental_id"), strike_off), db.append(UNMATCHED, unmatched)]
+    # ``in_time`` is null for a payment that meets no unpaid rental.
+    in_time = F.expr(f"payment_date BETWEEN rental_date AND rental_date + INTERVAL {within_hours:d} HOURS")
+    matched = join_lookup(waiting.union(new), db[UNPAID].union(rentals), "rental_id", "left", spread_by="payment_id")
+    payments = pin(matched.select(*new.columns, in_time.alias("in_time")))
+    settled = payments.where("in_time").select("rental_id").distinct()
 
-    both = _rentals_and_payments(db, files_per_batch).where("is_rental OR (amount > 0 AND rental_id IS NOT NULL)")
-    run_stream(db, UNPAID, both.select("is_rental", "rental_id", "customer_id", "rental_date", "payment_date"), fold, every)
-    return db[UNPAID]
+    def strike_off(stored: DataFrame) -> DataFrame:
+        return stored.union(rentals).join(settled, "rental_id", "left_anti")
+
+    return [
+        rewrite_touched(db, UNPAID, batch.select("rental_id"), strike_off),
+        db.append(UNMATCHED, payments.where("is_new AND in_time IS NULL")),
+    ]
 
 
 def _rentals_and_payments(db: Database, files_per_batch: int | None) -> DataFrame:
     """Both streams as one, told apart by ``is_rental``, so that one checkpoint and one commit cover them."""
-    rentals, payments = (
-        stream_export(db.spark, db.export_dir, table, files_per_batch).withColumn("is_rental", F.lit(table is RENTAL))
-        for table in (RENTAL, PAYMENT)
-    )
+    rentals = stream_export(db.spark, db.export_dir, RENTAL, files_per_batch).withColumn("is_rental", F.lit(True))
+    payments = stream_export(db.spark, db.export_dir, PAYMENT, files_per_batch).withColumn("is_rental", F.lit(False))
     return rentals.unionByName(payments, allowMissingColumns=True)

@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from rentframe.sources.database import CommitConflict, Database, Write
+from rentframe.sources.database import Database, Write
 from rentframe.sources.files import Location
+from rentframe.sources.manifest import CommitConflict
 
 COMMIT_ATTEMPTS = 5
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentframe.operators.joins import within_range_of
+from rentframe.plans.links import copies
 from rentframe.plans.shelves import SHELF
 from rentframe.schema import RENTAL
 from rentframe.sources.buckets import rewrite_touched
 from rentframe.sources.database import Database, Write
 from rentframe.sources.export import stream_export
+from rentframe.sources.scratch import pin
 from rentframe.streaming.runner import run_stream
 
 STOCK_LEVELS = "stock_levels"
@@ -33,26 +38,35 @@ def stream_stock_levels(
     db = Database(spark, data_dir, target)
     db.declare(CHECKOUTS, "rental_id bigint, inventory_id bigint")
     db.declare(RETURNS, "rental_id bigint")
-    inventory = db["inventory"].select("inventory_id", *SHELF)
-    shelves = inventory.groupBy(*SHELF).agg(F.count("*").alias("copies"))
-
-    def levels(shelves: DataFrame, checkouts: DataFrame) -> DataFrame:
-        out = inventory.join(checkouts.select("inventory_id").distinct(), "inventory_id").groupBy(*SHELF).count()
-        return shelves.join(out, SHELF, "left").selectExpr(
-            *SHELF, "copies", "coalesce(count, 0) AS copies_out", "copies - coalesce(count, 0) AS copies_in_stock"
-        )
-
-    def fold(rentals: DataFrame) -> list[Write]:
-        returns = rentals.where("returned").select("rental_id")
-        checkouts = db[CHECKOUTS].union(rentals.where("NOT returned").drop("returned"))
-        still_open = checkouts.join(db[RETURNS].union(returns), "rental_id", "left_anti")
-        touched = rentals.join(inventory, "inventory_id").select(*SHELF)
-        return [
-            rewrite_touched(db, STOCK_LEVELS, touched, lambda stored: levels(stored, still_open), initial=shelves),
-            db.replace(CHECKOUTS, still_open),
-            db.append(RETURNS, returns),
-        ]
-
     rentals = stream_export(spark, db.export_dir, RENTAL, files_per_batch)
-    run_stream(db, STOCK_LEVELS, rentals.selectExpr("rental_id", "inventory_id", "return_date IS NOT NULL AS returned"), fold, every)
-    return db[STOCK_LEVELS] if STOCK_LEVELS in db else db.store(STOCK_LEVELS, levels(shelves, db[CHECKOUTS]))
+    events = rentals.selectExpr("rental_id", "inventory_id", "return_date IS NOT NULL AS returned")
+    run_stream(db, STOCK_LEVELS, events, partial(_fold_rentals, db), every)
+
+    if STOCK_LEVELS not in db:
+        db.store(STOCK_LEVELS, _levels(db, db[CHECKOUTS], _shelves(db)))
+    return db[STOCK_LEVELS]
+
+
+def _fold_rentals(db: Database, rentals: DataFrame) -> list[Write]:
+    checkouts = rentals.where("NOT returned").drop("returned")
+    returns = rentals.where("returned").select("rental_id")
+    early_returns = within_range_of(db[RETURNS], checkouts, "rental_id")
+    still_open = pin(db[CHECKOUTS].union(checkouts).join(early_returns.union(returns), "rental_id", "left_anti"))
+    touched = rentals.select("inventory_id").distinct().join(copies(db), "inventory_id").select(*SHELF)
+    return [
+        rewrite_touched(db, STOCK_LEVELS, touched, partial(_levels, db, still_open), initial=_shelves(db)),
+        db.replace(CHECKOUTS, still_open),
+        db.append(RETURNS, returns),
+    ]
+
+
+def _shelves(db: Database) -> DataFrame:
+    return copies(db).groupBy(*SHELF).agg(F.count("*").alias("copies"))
+
+
+def _levels(db: Database, open_checkouts: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Some shelves with their numbers of copies out and in stock."""
+    copies_out = copies(db).join(open_checkouts.select("inventory_id").distinct(), "inventory_id")
+    return shelves.join(copies_out.groupBy(*SHELF).count(), SHELF, "left").selectExpr(
+        *SHELF, "copies", "coalesce(count, 0) AS copies_out", "copies - coalesce(count, 0) AS copies_in_stock"
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentframe.operators.joins import within_range_of
 from rentframe.operators.lines import is_valid, typed_row, validate_lines
 from rentframe.schema import LOAD_ROW, LOADABLE, Table
 from rentframe.sources.database import Database, Write
@@ -37,21 +38,8 @@ def stream_load_rows(
     """
     db = Database(spark, data_dir, target)
     db.declare(QUARANTINE, f"{LOAD_ROW.ddl}, violations array<struct<column_name:string,rule:string,bad_value:string>>")
-
-    def fold(batch: DataFrame) -> list[Write]:
-        new = batch.dropDuplicates(["line_no"])
-        if db.folders(QUARANTINE):
-            # Line numbers mostly rise, so the batch's range lets the scan skip nearly all earlier files.
-            low, high = batch.agg(F.min("line_no"), F.max("line_no")).first()
-            new = new.join(_receipts(db).where(F.col("line_no").between(low, high)), "line_no", "left_anti")
-        lines = pin(validate_lines(new))
-        writes = [db.append(QUARANTINE, lines.where(~is_valid()).drop("cells"))]
-        for table in LOADABLE:
-            staged = lines.where(is_valid() & (F.col("target_table") == table.name))
-            writes.append(db.append(staging_table(table), staged.select(*RECEIPT, *typed_row(table))))
-        return writes
-
-    run_stream(db, "staging", stream_export(spark, db.export_dir, LOAD_ROW, files_per_batch), fold, every)
+    lines = stream_export(spark, db.export_dir, LOAD_ROW, files_per_batch)
+    run_stream(db, "staging", lines, partial(_fold_lines, db), every)
     return (
         _receipts(db)
         .groupBy("target_table", F.col("received_at").cast("date").alias("received_date"))
@@ -59,7 +47,18 @@ def stream_load_rows(
     )
 
 
+def _fold_lines(db: Database, batch: DataFrame) -> list[Write]:
+    written = within_range_of(_receipts(db).select("line_no"), batch, "line_no")
+    lines = pin(validate_lines(batch.dropDuplicates(["line_no"]).join(written, "line_no", "left_anti")))
+    writes = [db.append(QUARANTINE, lines.where(~is_valid()).drop("cells"))]
+    for table in LOADABLE:
+        staged = lines.where(is_valid() & (F.col("target_table") == table.name))
+        writes.append(db.append(staging_table(table), staged.select(*RECEIPT, *typed_row(table))))
+    return writes
+
+
 def _receipts(db: Database) -> DataFrame:
-    """One row for every line that has been written."""
-    names = [name for name in (QUARANTINE, *map(staging_table, LOADABLE)) if name in db]
-    return reduce(DataFrame.union, (db[name].select(*RECEIPT, F.lit(name != QUARANTINE).alias("staged")) for name in names))
+    """One row for every line that has been written, which tells whether it was ``staged``."""
+    refused = db[QUARANTINE].selectExpr(*RECEIPT, "false AS staged")
+    staged = (db[name].selectExpr(*RECEIPT, "true") for name in map(staging_table, LOADABLE) if name in db)
+    return reduce(DataFrame.union, staged, refused)

@@ -4,10 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rentframe.definitions import definition, has_definition
 from rentframe.jobs import all_jobs
-from rentframe.plans.audit import hazards, plan_text
-from rentframe.plans.definitions import definition, has_definition
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import hazards, plan_text
 
 JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
