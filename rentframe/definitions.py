@@ -16,8 +16,10 @@ _PACKAGE = Path(__file__).parent
 def definition(name: str) -> str:
     """The SQL that states the result of a job."""
     (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    return re.sub(r"\$\{(\w+)\}", lambda part: definition(part[1]), file.read_text(encoding="utf-8"))
+    text = re.sub(r"(?m)^--.*\n", "", file.read_text(encoding="utf-8"))
+    return re.sub(r"\$\{(\w+)\}", lambda part: definition(part[1]), text)
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL states the job's result. Estimates and learned results have none."""
     return any(_PACKAGE.glob(f"*/sql/{name}.sql"))

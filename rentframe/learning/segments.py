@@ -68,7 +68,8 @@ def assign_segments(db: Database, activity: DataFrame) -> DataFrame:
 def _fit_centres(activity: DataFrame, scaling: Mapping[str, tuple[float, float]], segments: int) -> list[list[float]]:
     point = F.array(*(_scaled(name, *scaling[name]) for name in MEASURES))
     points = activity.select(array_to_vector(point).alias("features"))
-    starts = (KMeans(k=segments, seed=seed, tol=0.01, maxIter=50) for seed in range(STARTS))
+    # The block solver fails when there are fewer distinct points than segments.
+    starts = (KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row") for seed in range(STARTS))
     fits = side_by_side(activity.sparkSession, (partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

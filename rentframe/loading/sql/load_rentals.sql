@@ -1,12 +1,15 @@
 WITH valid AS (
-    SELECT line_no, try_cast(cell['rental_id'] AS BIGINT) AS rental_id, try_cast(cell['rental_date'] AS TIMESTAMP) AS rental_date,
-           try_cast(cell['inventory_id'] AS BIGINT) AS inventory_id, try_cast(cell['customer_id'] AS BIGINT) AS customer_id,
+    SELECT line_no, try_cast(cell['rental_id'] AS BIGINT) AS rental_id,
+           try_cast(cell['rental_date'] AS TIMESTAMP) AS rental_date,
+           try_cast(cell['inventory_id'] AS BIGINT) AS inventory_id,
+           try_cast(cell['customer_id'] AS BIGINT) AS customer_id,
            try_cast(cell['staff_id'] AS BIGINT) AS staff_id
     FROM (${valid_lines})
     WHERE target_table = 'rental'
 ),
 sound AS (
-    FROM valid SEMI JOIN inventory USING (inventory_id) SEMI JOIN renter USING (customer_id) SEMI JOIN staff USING (staff_id)
+    FROM valid SEMI JOIN inventory USING (inventory_id) SEMI JOIN renter USING (customer_id)
+    SEMI JOIN staff USING (staff_id)
 ),
 free_id AS (
     FROM sound ANTI JOIN rental USING (rental_id)

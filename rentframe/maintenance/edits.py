@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
-from rentframe.maintenance.statements import Refused, change_keys, delete_from, insert_into, update_table
+from rentframe.maintenance.statements import Refused, change_keys, delete_from, insert_into, merge_rows, update_table
+from rentframe.operators.groups import with_child_count
 from rentframe.operators.mutations import Expression, replace_keys
 from rentframe.operators.windows import SplitWindow, running_sum, skew_sample
+from rentframe.plans.duplicates import later_accounts
 from rentframe.sources.database import Database
 from rentframe.sources.sizes import literal_table
 
@@ -98,6 +100,19 @@ def rekey_customers_cascade(
     return renters.union(rentals).union(db["payment"].selectExpr("'payment'", "payment_id", "customer_id"))
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Fold each group of ``duplicate_customer_groups`` into its lowest id, with all its rentals and payments.
+
+    Returns each account that was closed, the one it was ``merged_into``, and the rows that moved.
+    """
+    db = Database(spark, data_dir, target)
+    closed = later_accounts(db["renter"]).withColumnRenamed("group_id", "merged_into")
+    report = with_child_count(closed, db["rental"], ["customer_id"], "rentals_moved")
+    report = with_child_count(report, db["payment"], ["customer_id"], "payments_moved")
+    merge_rows(db, "renter", closed.toDF("old_key", "new_key"))
+    return report
+
+
 def refund_double_charges(
     spark: SparkSession, data_dir: str, *, now: datetime | None = datetime(2025, 1, 1), target: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,8 @@ WITH used (child_table, child_column, missing_id) AS (
     SELECT 'film_actor', * FROM (UNPIVOT (SELECT actor_id, film_id FROM film_actor) ON COLUMNS(*))
     UNION ALL SELECT 'inventory', * FROM (UNPIVOT (SELECT film_id, store_id FROM inventory) ON COLUMNS(*))
     UNION ALL SELECT 'renter', * FROM (UNPIVOT (SELECT store_id, address_id FROM renter) ON COLUMNS(*))
-    UNION ALL SELECT 'staff', * FROM (UNPIVOT (SELECT store_id, address_id, managed_address_id FROM staff) ON COLUMNS(*))
+    UNION ALL SELECT 'staff', * FROM (UNPIVOT (SELECT store_id, address_id, managed_address_id FROM staff)
+        ON COLUMNS(*))
     UNION ALL SELECT 'rental', * FROM (UNPIVOT (SELECT inventory_id, customer_id, staff_id FROM rental) ON COLUMNS(*))
     UNION ALL SELECT 'payment', * FROM (UNPIVOT (SELECT customer_id, staff_id, rental_id FROM payment) ON COLUMNS(*))
 ),

@@ -13,9 +13,11 @@ held (table_name, key_name, key_value) AS (
     UNION ALL SELECT 'payment', 'primary', payment_id::VARCHAR FROM payment
     UNION ALL SELECT 'staff', 'unique', managed_store_id::VARCHAR FROM staff
     UNION ALL
-    SELECT 'rental', 'unique', concat_ws('|', strftime(rental_date, '%Y-%m-%d %H:%M:%S.%f'), inventory_id, customer_id) FROM loan
+    SELECT 'rental', 'unique', concat_ws('|', strftime(rental_date, '%Y-%m-%d %H:%M:%S.%f'), inventory_id,
+           customer_id) FROM loan
     UNION ALL
-    SELECT target_table, 'primary', try_cast(cell[replace(target_table, 'renter', 'customer') || '_id'] AS BIGINT)::VARCHAR
+    SELECT target_table, 'primary', try_cast(cell[replace(target_table, 'renter', 'customer') || '_id']
+           AS BIGINT)::VARCHAR
     FROM line
 )
 SELECT *, count(*) AS row_count FROM held WHERE key_value IS NOT NULL GROUP BY ALL HAVING row_count > 1

@@ -2,7 +2,8 @@ WITH surplus AS (
     FROM payment
     WINDOW charge AS (PARTITION BY payment_date, customer_id, staff_id, rental_id, abs(amount))
     QUALIFY amount > 0
-        AND count(*) FILTER (amount > 0) OVER (charge ORDER BY payment_id) > 1 + count(*) FILTER (amount < 0) OVER charge
+        AND count(*) FILTER (amount > 0) OVER (charge ORDER BY payment_id)
+            > 1 + count(*) FILTER (amount < 0) OVER charge
 )
 SELECT (SELECT max(payment_id) FROM payment) + row_number() OVER (ORDER BY surplus.payment_id) AS payment_id,
        customer_id, staff_id, rental_id, -amount AS amount, payment_date, TIMESTAMP '2025-01-01' AS last_update

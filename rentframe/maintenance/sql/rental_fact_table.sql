@@ -1,4 +1,5 @@
-SELECT rental_id, date_trunc('month', rental_date)::DATE AS rental_month, rental_date, inventory.store_id, film_id, title,
+SELECT rental_id, date_trunc('month', rental_date)::DATE AS rental_month, rental_date, inventory.store_id, film_id,
+       title,
        customer_id, renter.first_name || ' ' || renter.last_name AS customer_name, city, country,
        staff.first_name || ' ' || staff.last_name AS staff_name,
        return_date::DATE - rental_date::DATE AS days_kept,

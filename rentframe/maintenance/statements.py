@@ -1,4 +1,4 @@
-"""Insert, update, delete and change of key on any declared table.
+"""Insert, update, delete, change of key and merging of rows on any declared table.
 
 Each is one commit that also carries out the foreign keys' actions and keeps ``film_text`` in step. A statement
 that would break a key raises ``Refused`` and changes nothing.
@@ -159,6 +159,23 @@ def change_keys(db: Database, name: str, key_map: DataFrame, column: str | None
     return key_map
 
 
+def merge_rows(db: Database, name: str, key_map: DataFrame) -> None:
+    """Delete the rows whose id is an ``old_key``, and hand all that refers to them to the row with the ``new_key``.
+
+    It is refused unless every new key is the id of a row that stays.
+    """
+    column = TABLES[name].id_column
+    key_map = _checked_key_map(name, key_map)
+    merged = key_map.selectExpr(f"old_key AS {column}")
+    tables = {
+        table.name: db[table.name].join(merged, column, "left_anti")
+        for table in (TABLES[name], *_stored_mirrors(db, name))
+    }
+    heirs = key_map.selectExpr(f"new_key AS {column}").distinct()
+    _refuse_any(heirs.join(tables[name], column, "left_anti"), f"rows of {name} would be merged into missing ones")
+    _replace_all(db, _cascade(db, tables, name, column, key_map))
+
+
 def _checked_key_map(name: str, key_map: DataFrame) -> DataFrame:
     """The distinct pairs of a key map that gives every old key exactly one new one."""
     key_map = pin(key_map.select("old_key", "new_key").distinct())

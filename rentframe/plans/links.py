@@ -49,13 +49,14 @@ def copies(db: Database) -> DataFrame:
     return db["inventory"].select("inventory_id", "film_id", "store_id")
 
 
-def stores_with_address(db: Database) -> DataFrame:
-    """Each store whose address is known: its id, its manager, and its city, country and location.
-
-    The export has no table of stores. A store is folded into the staff row of its manager.
-    """
+def stores(db: Database) -> DataFrame:
+    """Every store with its manager and its ``address_id``. The export folds a store into its manager's staff row."""
     managers = db["staff"].where("managed_store_id IS NOT NULL").withColumn("manager", full_name())
-    stores = managers.selectExpr(
-        "managed_store_id AS store_id", "managed_address_id AS address_id", "staff_id AS manager_staff_id", "manager"
+    return managers.selectExpr(
+        "managed_store_id AS store_id", "staff_id AS manager_staff_id", "manager", "managed_address_id AS address_id"
     )
-    return with_address(db, stores, "manager_staff_id", "city", "country", "location")
+
+
+def stores_with_address(db: Database) -> DataFrame:
+    """The ``stores`` whose address is known, with its city, country and location."""
+    return with_address(db, stores(db), "manager_staff_id", "city", "country", "location")

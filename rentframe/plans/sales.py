@@ -20,32 +20,32 @@ def merged_totals() -> list[Column]:
     return [F.sum("num_payments").alias("num_payments"), sum_totals("total_sales").alias("total_sales")]
 
 
-def sales_by_copy(db: Database, payments: DataFrame, **periods: Column) -> DataFrame:
-    """Totals per known copy and the named ``periods`` of the payment, with the copy's film and store."""
+def sales_by_copy(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
+    """Totals per known copy and the named ``groups`` of payments, such as their day, with the copy's film and store."""
     return (
         with_rented_copy(db, payments)
-        .groupBy("inventory_id", *(period.alias(name) for name, period in periods.items()))
+        .groupBy("inventory_id", *(value.alias(name) for name, value in groups.items()))
         .agg(F.count("*").alias("num_payments"), sum_prices("amount").alias("total_sales"))
         .join(copies(db), "inventory_id")
     )
 
 
-def sales_by_store_id(db: Database, payments: DataFrame, **periods: Column) -> DataFrame:
-    """Totals per period and store that owns the rented copy, known store or not."""
-    return sales_by_copy(db, payments, **periods).groupBy("store_id", *periods).agg(*merged_totals())
+def sales_by_store_id(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
+    """Totals per group and store that owns the rented copy, known store or not."""
+    return sales_by_copy(db, payments, **groups).groupBy("store_id", *groups).agg(*merged_totals())
 
 
-def sales_by_film_and_category(db: Database, payments: DataFrame, **periods: Column) -> DataFrame:
-    """Totals per period and known film, repeated in full for each of the film's categories."""
+def sales_by_film_and_category(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
+    """Totals per group and known film, repeated in full for each of the film's categories."""
     return (
-        sales_by_copy(db, payments, **periods)
-        .groupBy("film_id", *periods)
+        sales_by_copy(db, payments, **groups)
+        .groupBy("film_id", *groups)
         .agg(*merged_totals())
         .join(db["film"].select("film_id", "title", "categories"), "film_id")
         .withColumn("category", F.explode(distinct_entries("categories")))
     )
 
 
-def sales_by_category(db: Database, payments: DataFrame, **periods: Column) -> DataFrame:
-    """Totals per period and category."""
-    return sales_by_film_and_category(db, payments, **periods).groupBy("category", *periods).agg(*merged_totals())
+def sales_by_category(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
+    """Totals per group and category."""
+    return sales_by_film_and_category(db, payments, **groups).groupBy("category", *groups).agg(*merged_totals())

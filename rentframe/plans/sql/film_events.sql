@@ -1,3 +1,4 @@
+-- The exported films and every removal and setting by the feed, ordered by place.
 WITH judged AS (
     SELECT DISTINCT *,
            op <> 'update' OR coalesce(

@@ -1,3 +1,4 @@
+-- Each column of each load line of the right shape, with its text and the first rule that it breaks.
 WITH declared (target_table, place, column_name, kind, nullable, has_default, low, high) AS (VALUES
     ('film', 1, 'film_id', 'integer', true, false, 1, NULL),
     ('film', 2, 'title', 'text', false, false, NULL, 128),
@@ -39,7 +40,8 @@ WITH declared (target_table, place, column_name, kind, nullable, has_default, lo
 named AS (
     SELECT DISTINCT load_row.*, all_names, coalesce(column_names, all_names) AS given_names
     FROM load_row
-    JOIN (SELECT target_table, list(column_name ORDER BY place) AS all_names FROM declared GROUP BY 1) USING (target_table)
+    JOIN (SELECT target_table, list(column_name ORDER BY place) AS all_names FROM declared GROUP BY 1)
+        USING (target_table)
 ),
 cell AS (
     SELECT line_no, received_at, declared.*, list_contains(given_names, column_name) AS given,
@@ -58,10 +60,12 @@ SELECT line_no, target_table, received_at, column_name, given, text,
            WHEN kind = 'time' AND NOT (
                regexp_full_match(text, '[1-9][0-9]{3}-[0-9][0-9]?-[0-9][0-9]? ([01][0-9]|2[0-3])(:[0-5][0-9]){2}')
                AND try_cast(text AS TIMESTAMP) IS NOT NULL) THEN 'format'
-           WHEN kind IN ('integer', 'decimal') AND try_cast(text AS DECIMAL(20, 2)) NOT BETWEEN low AND high THEN 'range'
+           WHEN kind IN ('integer', 'decimal') AND try_cast(text AS DECIMAL(20, 2)) NOT BETWEEN low AND high
+               THEN 'range'
            WHEN kind = 'text' AND length(text) > high THEN 'length'
            WHEN kind = 'rating' AND text NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17') THEN 'domain'
            WHEN kind = 'features' AND text <> '' AND NOT list_has_all(
-               ['Trailers', 'Commentaries', 'Deleted Scenes', 'Behind the Scenes'], string_split(text, ',')) THEN 'domain'
+               ['Trailers', 'Commentaries', 'Deleted Scenes', 'Behind the Scenes'], string_split(text, ','))
+                   THEN 'domain'
        END AS rule
 FROM cell

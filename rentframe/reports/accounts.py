@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
-from rentframe.functions.numbers import MONEY, money
+from rentframe.functions.numbers import MONEY, money, sum_prices
 from rentframe.operators.lists import distinct_keys
 from rentframe.operators.windows import SplitWindow, running_sum, skew_sample
 from rentframe.plans.charges import account_entries, account_totals, charged_rentals
 from rentframe.sources.database import Database
 
+# The bands of a debt's age in days, each without its lower end. A last band holds all that is older.
+AGE_BANDS = ((0, 30), (30, 60), (60, 90))
+OLDEST_AGE = AGE_BANDS[-1][1]
+
 
 def get_customer_balance(
     spark: SparkSession,
@@ -44,6 +48,33 @@ def get_customer_balance(
     )
 
 
+def receivables_aging(spark: SparkSession, data_dir: str, *, as_of: date = date(2025, 1, 1)) -> DataFrame:
+    """The customers who owe money at the start of a day, with their debt split by the age of the unpaid charges.
+
+    Payments settle the oldest charges first. So what is unpaid of the charges over some age is their sum less
+    all payments, and no payment has to be matched to a rental.
+    """
+    db = Database(spark, data_dir)
+    rentals = db["rental"].where(F.col("rental_date") < time_literal(as_of))
+    payments = db["payment"].where(F.col("payment_date") < time_literal(as_of))
+
+    def unpaid_after(days: int) -> Column:
+        is_older = F.datediff(F.lit(as_of), "booked_at") > days
+        charged = money(F.sum(F.when(is_older, F.col("rental_rate") + F.col("late_days"))))
+        return money(F.greatest(charged - money(sum_prices("amount")), F.lit(0)))
+
+    return (
+        account_entries(charged_rentals(db, rentals), payments)
+        .groupBy("customer_id")
+        .agg(
+            unpaid_after(0).alias("balance"),
+            *(money(unpaid_after(low) - unpaid_after(high)).alias(f"days_{low + 1}_{high}") for low, high in AGE_BANDS),
+            unpaid_after(OLDEST_AGE).alias(f"days_over_{OLDEST_AGE}"),
+        )
+        .where("balance > 0")
+    )
+
+
 def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every charge and payment of every customer, with the balance after it.
 

@@ -17,6 +17,8 @@ from rentframe.schema import FEATURES, RATINGS
 from rentframe.sources.database import Database
 from rentframe.sources.sizes import literal_table, local_if_few
 
+SET_ASIDE = "films_with_several_categories"
+
 # The name of each band of actors, with its lowest and highest number of roles.
 ACTOR_LEVELS = (("newcomer", 0, 19), ("prolific actor", 20, 29), ("hollywood star", 30, 99999))
 
@@ -123,7 +125,7 @@ def films_of_category(
     several = films.where("size(categories) > 1").select("film_id", "title", "categories")
     if strict and (film := several.first()):
         raise SeveralCategories(f"film {film.film_id} is in {', '.join(film.categories)}")
-    db.commit(db.replace("films_with_several_categories", several))
+    db.commit(db.replace(SET_ASIDE, several))
     only = F.expr("if(size(categories) = 1, categories[0], NULL)")
     return films.where(loose(only) == category).drop("categories")
 

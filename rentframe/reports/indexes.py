@@ -40,6 +40,36 @@ def index_listing(spark: SparkSession, data_dir: str, *, schema: str = "head_off
     return listed.select("table_name", "index_name").union(bare.selectExpr("NULL", "NULL"))
 
 
+def index_drift(spark: SparkSession, data_dir: str, *, standard: str = "head_office") -> DataFrame:
+    """The index columns in which other schemas differ from a ``standard`` one, for the base tables that both have.
+
+    The ``problem`` of a place in an index is ``missing``, ``extra`` or ``other column``.
+    """
+    catalog = Database(spark, data_dir)["index_catalog"].where(IS_BASE_TABLE)
+    is_standard, place = F.col("table_schema") == standard, [*INDEX, "seq_in_index"]
+    model, others = catalog.where(is_standard).drop("table_schema"), catalog.where(~is_standard)
+
+    tables = others.select("table_schema", "table_name").distinct()
+    expected = join_lookup(tables, model, "table_name", spread_by="table_schema")
+    shared_names = model.select("table_name").distinct()
+    found = join_lookup(others, shared_names, "table_name", "left_semi", spread_by=F.struct(*place))
+    problem = """CASE WHEN bool_and(is_expected) THEN 'missing'
+                      WHEN NOT bool_or(is_expected) THEN 'extra'
+                      WHEN NOT max(expected_column) <=> max(found_column) THEN 'other column' END"""
+    return (
+        expected.selectExpr(*place, "true AS is_expected", "column_name AS expected_column", "NULL AS found_column")
+        .union(found.selectExpr(*place, "false", "NULL", "column_name"))
+        .where("index_name IS NOT NULL")
+        .groupBy(*place)
+        .agg(
+            F.expr(problem).alias("problem"),
+            F.max("expected_column").alias("expected_column"),
+            F.max("found_column").alias("found_column"),
+        )
+        .where("problem IS NOT NULL")
+    )
+
+
 def index_ddl_fragments(
     spark: SparkSession, data_dir: str, *, schema: str | None = None, table: str | None = None
 ) -> DataFrame:

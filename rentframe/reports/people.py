@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentframe.functions.dates import month_number, month_start
 from rentframe.functions.text import full_name, loose
-from rentframe.operators.graph import connected_components, link_by_key
 from rentframe.operators.groups import with_child_count
 from rentframe.operators.windows import SplitWindow, group_size, skew_sample
+from rentframe.plans.duplicates import later_accounts
 from rentframe.plans.links import with_address
 from rentframe.plans.views import named_view
 from rentframe.sources.database import Database
@@ -78,6 +79,21 @@ def customers_with_rental_count(spark: SparkSession, data_dir: str, *, counts: S
     return counted.where(F.col("rental_count").isin(list(counts)))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the customers who first rented in a month, how many of them rented in each month since."""
+    active = Database(spark, data_dir)["rental"].select("customer_id", month_start("rental_date").alias("month"))
+    # A customer, and later a cohort, has one row per calendar month here, so neither window is large.
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("customers").over(Window.partitionBy("first_month"))
+    return (
+        active.distinct()
+        .withColumn("first_month", first_month)
+        .groupBy("first_month", (month_number("month") - month_number("first_month")).alias("months_since"))
+        .agg(F.count("*").alias("customers"))
+        .withColumn("retained_share", F.col("customers") / cohort_size)
+    )
+
+
 def collation_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer surnames grouped without regard to case or accents, with the number of spellings of each."""
     spellings = Database(spark, data_dir)["renter"].groupBy("last_name").count()
@@ -94,14 +110,7 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Text is compared without outer spaces, case or accents. A group is named after its lowest id.
     """
     renters = Database(spark, data_dir)["renter"]
-    traits = renters.selectExpr(
-        "customer_id AS node",
-        """stack(2,
-                 'email', 0L, nullif(trim(email), ''), '',
-                 'name', address_id, trim(first_name), trim(last_name)) AS (kind, place, first, second)""",
-    )
-    links = link_by_key(traits.where("first IS NOT NULL"), ["kind", "place", loose("first"), loose("second")])
-    groups = connected_components(links).toDF("customer_id", "group_id")
+    groups = later_accounts(renters)
     accounts = renters.join(groups, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id"
     )

@@ -12,6 +12,7 @@ from rentframe.functions.domains import distinct_entries
 from rentframe.functions.numbers import MONEY, is_finite, money, rounded_ratio, sum_prices, sum_totals
 from rentframe.functions.text import loose
 from rentframe.operators.groups import top_per_group
+from rentframe.operators.joins import join_lookup
 from rentframe.plans.links import copies, stores_with_address, with_rented_copy
 from rentframe.plans.sales import merged_totals, sales_by_category, sales_by_film_and_category, sales_by_store_id
 from rentframe.plans.views import named_view
@@ -56,6 +57,19 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.select("level", *months.columns)
 
 
+def store_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store owes each other store: the money that its staff took for copies that the other owns."""
+    db = Database(spark, data_dir)
+    takings = sales_by_store_id(db, db["payment"], staff_id=F.col("staff_id"))
+    workplaces = db["staff"].selectExpr("staff_id", "store_id AS taking_store_id")
+    return (
+        join_lookup(takings, workplaces, "staff_id", spread_by="store_id")
+        .where("taking_store_id != store_id")
+        .groupBy("taking_store_id", F.col("store_id").alias("owning_store_id"))
+        .agg(*merged_totals())
+    )
+
+
 def monthly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month of the year, all years merged, and its percentage of all revenue."""
     payments = Database(spark, data_dir)["payment"]

@@ -4,5 +4,6 @@ WITH used AS (
     GROUP BY 1
 )
 SELECT category, films,
-       nullif(array_to_string([r FOR r IN ['G', 'PG', 'PG-13', 'R', 'NC-17'] IF list_contains(found, r)], ', '), '') AS ratings
+       nullif(array_to_string([r FOR r IN ['G', 'PG', 'PG-13', 'R', 'NC-17'] IF list_contains(found, r)], ', '), '')
+           AS ratings
 FROM used

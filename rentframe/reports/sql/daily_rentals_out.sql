@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT store_id, DATE '2023-01-01' + unnest(range(731))::INTEGER AS stock_date FROM (SELECT DISTINCT store_id FROM inventory)
+    SELECT store_id, DATE '2023-01-01' + unnest(range(731))::INTEGER AS stock_date
+    FROM (SELECT DISTINCT store_id FROM inventory)
 )
 SELECT calendar.*, count(rental_id) AS rentals_out
 FROM calendar

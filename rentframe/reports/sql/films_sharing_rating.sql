@@ -1,3 +1,4 @@
 SELECT title, rating
 FROM film
-WHERE EXISTS (SELECT 1 FROM film matching WHERE contains(lower(matching.title), 'pet') AND matching.rating = film.rating)
+WHERE EXISTS (SELECT 1 FROM film matching WHERE contains(lower(matching.title), 'pet')
+    AND matching.rating = film.rating)

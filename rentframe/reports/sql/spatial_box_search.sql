@@ -1,4 +1,6 @@
-WITH point AS (SELECT address_id, location.x, location.y FROM address WHERE isfinite(location.x) AND isfinite(location.y))
+WITH point AS (
+    SELECT address_id, location.x, location.y FROM address WHERE isfinite(location.x) AND isfinite(location.y)
+)
 SELECT staff_id AS manager_staff_id, managed_store_id AS store_id, point.address_id
 FROM staff
 JOIN point centre ON centre.address_id = managed_address_id

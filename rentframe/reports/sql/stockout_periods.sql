@@ -15,6 +15,7 @@ turn AS (
     SELECT * FROM state QUALIFY bare <> lag(bare, 1, false) OVER (PARTITION BY film_id, store_id ORDER BY instant)
 )
 SELECT film_id, store_id, instant AS out_from,
-       nullif(lead(instant) OVER (PARTITION BY film_id, store_id ORDER BY instant), TIMESTAMP 'infinity') AS out_until, copies
+       nullif(lead(instant) OVER (PARTITION BY film_id, store_id ORDER BY instant), TIMESTAMP 'infinity')
+           AS out_until, copies
 FROM turn
 QUALIFY bare

@@ -8,7 +8,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.routines.registration import register_scalar_routines, register_table_routines, register_tables
+from rentframe.routines.registration import (
+    register_database,
+    register_normalized_tables,
+    register_scalar_routines,
+    register_table_routines,
+    register_tables,
+)
 from rentframe.sources.database import Database
 
 NAMES_IN_A_TABLE = "SELECT customer_id, first_name, last_name FROM IDENTIFIER(:table)"
@@ -36,10 +42,26 @@ REWARDS_AND_STOCK = """
 
 
 def parameterized_query(
-    spark: SparkSession, data_dir: str, *, text: str = NAMES_IN_A_TABLE, values: Mapping[str, object] = CUSTOMER_TABLE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = NAMES_IN_A_TABLE,
+    values: Mapping[str, object] = CUSTOMER_TABLE,
+    routines: bool = False,
+    normalized: bool = False,
 ) -> DataFrame:
-    """Run SQL text against the tables. ``values`` are bound to its ``:name`` markers and never read as SQL."""
-    register_tables(Database(spark, data_dir))
+    """Run SQL text against the tables. ``values`` are bound to its ``:name`` markers and never read as SQL.
+
+    With ``routines`` the text can also use the report views and the routines, and with ``normalized`` it sees the
+    normalised schema.
+    """
+    db = Database(spark, data_dir)
+    if routines:
+        register_database(spark, data_dir)
+    else:
+        register_tables(db)
+    if normalized:
+        register_normalized_tables(db)
     return spark.sql(text, args=dict(values))
 
 

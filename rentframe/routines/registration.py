@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from rentframe.maintenance.dimensions import normalized_tables
 from rentframe.plans.charges import account_entries, charged_rentals
 from rentframe.reports.films import actor_info, film_list, nicer_film_list
 from rentframe.reports.people import customer_list, staff_list
@@ -68,7 +69,9 @@ TABLE_ROUTINES = (
                  AND date(payment_date) < trunc(as_of, 'month')
                GROUP BY customer_id
                HAVING count(*) > min_purchases AND sum(amount) > min_amount) USING (customer_id)
-           WHERE assert_true(min_purchases != 0 AND min_amount != 0, 'A minimum cannot be zero.') IS NULL
+           -- As a subquery over a table of its own, the check runs even if no customer qualifies.
+           WHERE (SELECT count(assert_true(min_purchases != 0 AND min_amount != 0, 'A minimum cannot be zero.'))
+                  FROM range(1)) = 0
     """,
     """
     offset_pair(value BIGINT) RETURNS TABLE (Res1 BIGINT, Res2 BIGINT)
@@ -84,6 +87,12 @@ def register_tables(db: Database, names: Iterable[str] | None = None) -> None:
         db[name].createOrReplaceTempView(name)
 
 
+def register_normalized_tables(db: Database) -> None:
+    """Show the tables as the normalised schema has them. The database must hold ``build_lookup_tables``' result."""
+    for name, rows in normalized_tables(db).items():
+        rows.createOrReplaceTempView(name)
+
+
 def register_scalar_routines(db: Database) -> None:
     """Define ``inventory_in_stock``, ``inventory_held_by_customer`` and ``get_customer_balance``."""
     register_tables(db, ["inventory", "rental"])

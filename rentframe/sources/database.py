@@ -146,7 +146,7 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> Write:
         """A write that adds ``rows``, matched by column name, without copying those already there."""
-        if table not in self and table not in TABLES:
+        if not (table in self or table in self._declared or table in TABLES):
             return Write(table, rows)
         rows, keep = rows.to(self[table].schema), self.folders(table)
         if table in self and (partition_column := self._manifest.tables[table].partition_column):

@@ -4,23 +4,50 @@ from pathlib import Path
 import pytest
 
 from rentframe import build_session
+from rentframe.sources import database
 from tests.support.awkward import AwkwardExport
 from tests.support.exports import write_export
 
 pytest.register_assert_rewrite("tests.support.compare")
 
 
+class Stopped(Exception):
+    """Stands for the loss of the machine that runs a job."""
+
+
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.log.level": "FATAL",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     return build_session("local[*]", settings)
 
 
+@pytest.fixture
+def cluster(spark):
+    """A session that plans as on a cluster, where no table is small and Spark merges or splits no tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_export() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_export() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("awkward"), files=3, **AwkwardExport(1).tables())
@@ -40,3 +67,19 @@ def export(tmp_path):
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "database")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Run a job until it has written all its files, and stop it just before they would become visible."""
+
+    def stop(*_):
+        raise Stopped("stopped by the test")
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(database, "publish_manifest", stop)
+            with pytest.raises(Exception, match="stopped by the test"):
+                job()
+
+    return run

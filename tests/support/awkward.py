@@ -60,6 +60,7 @@ DOUBTFUL_TEXTS = [
     "9" * 19, "true", "g", "Trailers,", "trailers", "é" * 46, "𝄞" * 129, "2023-02-29 00:00:00", "2024-01-01 24:00:00",
     "2024-01-01 1:00:00", "2024-01-01 00:00:60", "0999-01-01 00:00:00", "2024-01-01", "2024-01-01 00:00:00.0",
 ]
+MISSHAPEN = [([], []), ([None], ["1"]), (["categories"], ["x"]), (["title", "title"], ["a", "b"])]
 
 
 class AwkwardExport(Random):
@@ -72,6 +73,12 @@ class AwkwardExport(Random):
 
     def tables(self) -> dict[str, list[dict]]:
         roles = {(self.link("actor"), self.link("film")) for _ in range(130)}
+        rentals = [self.rental(key) for key in self.ids("rental")]
+        # One regular customer has exactly twenty rentals, and one has none.
+        for rental in rentals:
+            rental["customer_id"] = 1 if rental["customer_id"] in (5, 6) else rental["customer_id"]
+        for rental in rentals[-20:]:
+            rental["customer_id"] = 5
         return {
             "actor": [{"actor_id": key, **self.person()} for key in self.ids("actor")],
             "address": [self.address(key) for key in self.ids("address")],
@@ -80,7 +87,7 @@ class AwkwardExport(Random):
             "inventory": [{"inventory_id": key, **self.links("film", "store")} for key in self.ids("inventory")],
             "renter": [self.renter(key) for key in self.ids("customer")],
             "staff": [self.employee(key) for key in self.ids("staff")],
-            "rental": (rentals := [self.rental(key) for key in self.ids("rental")]),
+            "rental": rentals,
             "payment": self.payments(rentals),
             "film_change": self.redelivered([self.change(seq) for seq in range(-50, 400, 3)]),
             "load_row": self.redelivered([self.line(number) for number in range(500)]),
@@ -130,6 +137,8 @@ class AwkwardExport(Random):
             "title": self.choice(TITLES),
             "description": self.choice(DESCRIPTIONS),
             "release_year": self.choice([None, 1800, 1999, 2000]),
+            "language_name": [None, "Mirish", "mirish", "Zelan"][key % 4],
+            "original_language_name": [None, None, "Zelan", "Abrian", ""][key % 5],
             "rental_duration": self.choice([-1, 0, 1, 3, 3, 9, 2**31 - 1]),
             "rental_rate": self.choice(RATES),
             "length": self.choice([None, -4, 120, 121, 2**31 - 1]),
@@ -212,9 +221,7 @@ class AwkwardExport(Random):
             names = [field.name for field in fields]
         values = [self.text(field, field.name == table.id_column) for field in fields]
         if self.random() < 0.05:
-            names, values = self.choice(
-                [(names, values[1:]), ([], []), ([None], ["1"]), (["categories"], ["x"]), (["title", "title"], ["a", "b"])]
-            )
+            names, values = self.choice([(names, values[1:]), *MISSHAPEN])
         target = table.name if self.random() < 0.97 else self.choice(["Film", "", "staff"])
         return {
             "line_no": number, "target_table": target, "column_names": names, "field_values": values,
@@ -228,14 +235,17 @@ class AwkwardExport(Random):
             kind = field.name.removesuffix("_id")
             # Ids just above the stored ones clash with each other and with the ids that a load gives out.
             near_the_top = is_own_id or (kind in ("customer", "rental") and self.random() < 0.3)
-            return str(self.SIZES[kind] + self.randrange(-3, 25) if near_the_top else self.choice([1, 1, 2, self.link(kind)]))
+            if near_the_top:
+                return str(self.SIZES[kind] + self.randrange(-3, 25))
+            return str(self.choice([1, 1, 2, self.link(kind)]))
         return self.choice(GOOD_TEXTS.get(field.name) or GOOD_TEXTS[field.type.partition("(")[0]])
 
     def catalog(self) -> list[dict]:
         rows = {}
         for _ in range(150):
             index = self.choice([None, "PRIMARY", "by_%s", "BY_%S"])
-            schema, table = self.choice(["head_office", "Head_Office", "branch"]), self.choice(["shelf", "Shelf", "till"])
+            schema = self.choice(["head_office", "Head_Office", "branch"])
+            table = self.choice(["shelf", "Shelf", "till"])
             place = self.maybe(self.randrange(1, 5), 0.1) if index else None
             rows[schema, table if index else f"{table}_{self.randrange(3)}", index, place] = self.maybe("code")
         rows |= {("branch", "wide", "all", place): f"c{place}" for place in range(1, 50)}

@@ -37,7 +37,8 @@ def in_order(rows: Iterable) -> list[tuple]:
     """Rows sorted with nulls first, and by their floats last, since those may differ in the last digits."""
 
     def place(row: tuple) -> list:
-        return [(value is not None, _sortable(value)) for value in sorted(row, key=lambda value: isinstance(value, float))]
+        floats_last = sorted(row, key=lambda value: isinstance(value, float))
+        return [(value is not None, _sortable(value)) for value in floats_last]
 
     return sorted(map(tuple, rows), key=place)
 
@@ -51,5 +52,9 @@ def assert_same_rows(found: Iterable, expected: Iterable) -> None:
     found, expected = in_order(found), in_order(expected)
     for row, wanted in zip(found, expected):
         if row != wanted:
-            assert row == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert row == tuple(map(_up_to_rounding, wanted))
     assert len(found) == len(expected)
+
+
+def _up_to_rounding(value: object) -> object:
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value

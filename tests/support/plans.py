@@ -1,10 +1,11 @@
-"""Finding the steps of a physical plan that don't scale."""
+"""Looking at how Spark runs a DataFrame."""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HAZARDS = {
     "compares every row with every other": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -18,5 +19,23 @@ def plan_text(rows: DataFrame) -> str:
 
 
 def hazards(plan: str) -> list[str]:
-    """What is wrong with a plan, in words; nothing for a sound one."""
+    """The steps of a plan that don't scale, in words; none for a sound one."""
     return [description for description, pattern in HAZARDS.items() if re.search(pattern, plan)]
+
+
+def scanned_columns(rows: DataFrame) -> set[str]:
+    """The top-level columns that the plan reads from any file."""
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_text(rows))
+    return {name for schema in schemas for name in re.findall(r"(?:^|,)(\w+):", re.sub(r"<.*?>", "", schema))}
+
+
+def pushed_filters(rows: DataFrame) -> str:
+    """The filters that the plan hands to the Parquet reader."""
+    return ", ".join(re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan_text(rows)))
+
+
+def largest_task_share(rows: DataFrame, computed: str) -> float:
+    """The share of the rows that the busiest task produces. Counting a ``computed`` column keeps it in the plan."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max(computed))
+    sizes = [size for _, size, _ in tasks.collect()]
+    return max(sizes) / sum(sizes)

@@ -1,0 +1,212 @@
+"""Insert, update and delete keep the declared keys and the film text mirror."""
+
+from datetime import datetime
+from decimal import Decimal
+
+import pytest
+
+from rentframe import Database
+from rentframe.maintenance import checks, edits
+from rentframe.maintenance.statements import Refused, change_keys, delete_from, insert_into, merge_rows, update_table
+from rentframe.sources.sizes import literal_table
+from tests.support.compare import rows_of
+
+THEN, NOW = datetime(2023, 1, 1), datetime(2025, 5, 5)
+KEY_MAP = "old_key bigint, new_key bigint"
+
+
+@pytest.fixture
+def shop(export):
+    """One store with two films, a customer with a paid rental, and a second account of theirs with nothing."""
+    return export(
+        address=[{}],
+        staff=[{"managed_store_id": 1, "managed_address_id": 1}],
+        film=[
+            {"film_id": 1, "title": "First", "length": 130, "last_update": THEN},
+            {"film_id": 2, "title": "Second", "last_update": THEN},
+        ],
+        inventory=[{}],
+        renter=[{"customer_id": 1, "create_date": THEN}, {"customer_id": 2, "active": False}],
+        rental=[{"return_date": THEN}],
+        payment=[{"rental_id": 1}],
+    )
+
+
+@pytest.fixture
+def db(spark, shop, target):
+    return Database(spark, shop, target)
+
+
+@pytest.fixture
+def mirrored(db):
+    db.store("film_text", db["film_text"])
+    return db
+
+
+def test_insert_fills_defaults_and_ids_but_keeps_explicit_nulls(spark, mirrored):
+    films = [(None, "B", None), (7, "C", "R"), (None, "A", "R")]
+    rows = literal_table(spark, films, "film_id int, title string, rating string")
+    inserted = insert_into(mirrored, "film", rows, id_order=["title"], now=NOW)
+    assert rows_of(inserted, "film_id", "title", "rating") == [(7, "C", "R"), (8, "A", "R"), (9, "B", None)]
+    assert set(rows_of(inserted, "rental_rate", "last_update")) == {(Decimal("4.99"), NOW)}
+    assert rows_of(mirrored["film_text"]) == rows_of(mirrored["film"], "film_id", "title", "description")
+
+
+def test_insert_by_position(spark, db):
+    insert_into(db, "actor", literal_table(spark, [(4, "JO", "DAY")], "a int, b string, c string"), by_position=True)
+    assert rows_of(db["actor"], "actor_id", "last_name") == [(4, "DAY")]
+
+
+@pytest.mark.parametrize(
+    ("rows", "message"),
+    [
+        ([(1, 1, 1)], "repeat its key"),
+        ([(5, 1, 1), (5, 2, 1)], "repeat its key"),
+        ([(5, 9, 1)], "no row of film"),
+        ([(5, None, 1)], "column rules"),
+    ],
+)
+def test_insert_is_refused_as_a_whole(spark, db, rows, message):
+    with pytest.raises(Refused, match=message):
+        insert_into(db, "inventory", literal_table(spark, [(6, 1, 1), *rows], "a int, b int, c int"), by_position=True)
+    assert "inventory" not in db
+
+
+def test_unknown_columns_are_refused(spark, db):
+    with pytest.raises(ValueError, match="no column id"):
+        insert_into(db, "actor", spark.range(1))
+    with pytest.raises(ValueError, match="no column colour"):
+        update_table(db, "film", {"colour": "'red'"})
+
+
+@pytest.mark.parametrize(
+    ("assignments", "where", "expected"),
+    [
+        ({"length": "130"}, None, [(1, 130, 3, THEN), (2, 130, 3, NOW)]),
+        ({"length": "0"}, "length > 100", [(1, 0, 3, NOW), (2, None, 3, THEN)]),
+        ({"length": "5", "rental_duration": "length"}, "film_id = 1", [(1, 5, 130, NOW), (2, None, 3, THEN)]),
+    ],
+)
+def test_update_stamps_only_the_rows_that_change(db, assignments, where, expected):
+    types = db["film"].dtypes
+    update_table(db, "film", assignments, where, NOW)
+    assert rows_of(db["film"], "film_id", "length", "rental_duration", "last_update") == expected
+    assert db["film"].dtypes == types
+
+
+def test_update_of_a_key_reaches_children_and_mirror(mirrored):
+    update_table(mirrored, "film", {"film_id": "3 - film_id"})
+    assert rows_of(mirrored["inventory"], "film_id") == [(2,)]
+    assert rows_of(mirrored["film_text"], "film_id", "title") == [(1, "Second"), (2, "First")]
+
+
+def test_the_mirror_passes_over_a_change_of_case(mirrored):
+    update_table(mirrored, "film", {"title": "if(film_id = 1, upper(title), 'Other')"})
+    assert rows_of(mirrored["film_text"], "title") == [("First",), ("Other",)]
+
+
+@pytest.mark.parametrize(
+    ("table", "assignments", "message"),
+    [
+        ("film", {"film_id": "1L"}, "repeat its key"),
+        ("inventory", {"inventory_id": "bigint(NULL)"}, "to null"),
+        ("rental", {"customer_id": "9L"}, "no row of renter"),
+    ],
+)
+def test_update_that_breaks_a_key_is_refused(db, table, assignments, message):
+    with pytest.raises(Refused, match=message):
+        update_table(db, table, assignments)
+    assert table not in db
+
+
+def test_delete_is_restricted_by_children(mirrored):
+    with pytest.raises(Refused) as refusal:
+        delete_from(mirrored, "film")
+    assert rows_of(refusal.value.findings) == [(1, "inventory", 1)]
+    delete_from(mirrored, "film", "film_id = 2")
+    assert rows_of(mirrored["film"], "film_id") == rows_of(mirrored["film_text"], "film_id") == [(1,)]
+
+
+def test_inactive_customers_go_only_if_nothing_blocks(spark, shop, target):
+    blockers = edits.delete_customers_restrict(spark, shop, where=None, target=target)
+    assert rows_of(blockers) == [(1, "payment", 1), (1, "rental", 1)]
+    assert "renter" not in Database(spark, shop, target)
+    assert edits.delete_customers_restrict(spark, shop, target=target).isEmpty()
+    assert rows_of(Database(spark, target)["renter"], "customer_id") == [(1,)]
+
+
+def test_delete_without_a_condition_keeps_the_schema(spark, shop, db):
+    remaining = edits.delete_old_payments(spark, shop, where=None)
+    assert (remaining.count(), remaining.dtypes) == (0, db["payment"].dtypes)
+
+
+def test_purge_changes_rentals_and_payments_together(spark, shop, target, stop_before_commit):
+    def links():
+        db = Database(spark, shop, target)
+        return rows_of(db["rental"], "rental_id"), rows_of(db["payment"], "rental_id")
+
+    stop_before_commit(lambda: edits.purge_rentals_set_null(spark, shop, target=target))
+    assert links() == ([(1,)], [(1,)])
+    edits.purge_rentals_set_null(spark, shop, target=target)
+    assert links() == ([], [(None,)])
+
+
+def test_rekeying_stores_all_three_tables(spark, shop, target):
+    edits.rekey_customers_cascade(spark, shop, created_before=datetime(2023, 6, 1), offset=100, target=target)
+    db = Database(spark, target)
+    found = [rows_of(db[table], "customer_id") for table in ("renter", "rental", "payment")]
+    assert found == [[(2,), (101,)], [(101,)], [(101,)]]
+
+
+def test_a_clash_leaves_every_key_as_it_was(spark, shop):
+    result = edits.rekey_customers_cascade(spark, shop, key_map=literal_table(spark, [(1, 2)], KEY_MAP))
+    assert rows_of(result) == [("payment", 1, 1), ("rental", 1, 1), ("renter", 1, 1), ("renter", 2, 2)]
+
+
+@pytest.mark.parametrize("pairs", [[(1, 5), (1, 6)], [(1, None)], [(1, 5), (2, 5)]])
+def test_ambiguous_key_maps_are_refused(spark, db, pairs):
+    with pytest.raises(Refused):
+        change_keys(db, "renter", literal_table(spark, pairs, KEY_MAP))
+
+
+def test_a_store_id_cascades_through_the_cycle_with_staff(spark, db):
+    change_keys(db, "staff", literal_table(spark, [(1, 8)], KEY_MAP), "managed_store_id")
+    assert rows_of(db["staff"], "store_id", "managed_store_id") == [(8, 8)]
+    assert rows_of(db["inventory"], "store_id") == [(8,)]
+
+
+def test_merged_rows_hand_over_their_children(spark, db):
+    with pytest.raises(Refused, match="missing"):
+        merge_rows(db, "renter", literal_table(spark, [(1, 2), (2, 1)], KEY_MAP))
+    merge_rows(db, "renter", literal_table(spark, [(1, 2)], KEY_MAP))
+    assert [rows_of(db[table], "customer_id") for table in ("renter", "rental", "payment")] == [[(2,)]] * 3
+
+
+def test_a_second_price_update_changes_nothing(spark, awkward_export, target):
+    assert not edits.update_film_rates(spark, awkward_export, target=target).where("changed").isEmpty()
+    assert edits.update_film_rates(spark, awkward_export, target=target).where("changed").isEmpty()
+    stored, exported = (Database(spark, folder)["film"] for folder in (target, awkward_export))
+    assert rows_of(stored.drop("rental_rate", "last_update")) == rows_of(exported.drop("rental_rate", "last_update"))
+
+
+def test_a_double_charge_is_refunded_once(spark, awkward_export, target):
+    assert not edits.refund_double_charges(spark, awkward_export, target=target).isEmpty()
+    assert edits.refund_double_charges(spark, awkward_export, target=target).isEmpty()
+
+
+def test_stored_columns_are_checked_against_every_rule(spark, export):
+    films = [
+        {"film_id": 1, "title": "é" * 128, "release_year": 1901, "special_features": []},
+        {"film_id": 0, "title": "é" * 129, "release_year": 2156, "rating": "g", "special_features": ["Bloopers"]},
+        {"film_id": 3, "title": None},
+    ]
+    report = checks.check_stored_columns(spark, export(film=films)).where("violations > 0")
+    assert rows_of(report, "column_name", "rule") == [
+        ("film_id", "range"),
+        ("rating", "domain"),
+        ("release_year", "range"),
+        ("special_features", "domain"),
+        ("title", "length"),
+        ("title", "required"),
+    ]
+    assert set(rows_of(report, "table_name", "row_count", "violations")) == {("film", 3, 1)}
