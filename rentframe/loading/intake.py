@@ -58,7 +58,8 @@ def claims_of(db: Database, table: Table, lines: DataFrame) -> DataFrame:
     lookups = {f"known_{key.column}": parent_keys(db, key) for key in foreign_keys}
     lookups["id_taken"] = db[table.name].select(table.id_column)
     if table.unique_key:
-        lookups["key_taken"] = db[table.name].select(*table.unique_key).distinct()
+        stored, asked = (rows.select(*table.unique_key).distinct() for rows in (db[table.name], claims))
+        lookups["key_taken"] = stored.join(asked, asked.columns, "left_semi")
     else:
         claims = claims.withColumn("key_taken", F.lit(False))
     return flag_present(claims, "line_no", **lookups)

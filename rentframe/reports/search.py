@@ -39,8 +39,12 @@ def fulltext_search(
 ) -> DataFrame:
     """The films that contain any of the terms as a whole word, with the number of hits."""
     db = Database(spark, data_dir)
-    hits = _term_postings(db, terms).groupBy("film_id").agg(F.sum("hits").alias("hits"))
-    return db["film"].select("film_id", "title").join(hits, "film_id")
+    if _index_is_current(db):
+        hits = _term_postings(db, terms).groupBy("film_id").agg(F.sum("hits").alias("hits"))
+        return db["film"].select("film_id", "title").join(hits, "film_id")
+    # Behind a generator the count is computed once. A plain column would be computed again for the filter.
+    hits = F.explode_outer(F.array(F.size(_matching_words(terms)).cast("bigint")))
+    return db["film"].select("film_id", "title", hits.alias("hits")).where("hits > 0")
 
 
 def fulltext_ranked(
@@ -67,11 +71,23 @@ def fulltext_ranked(
     return best.select("search_text", "search_rank", "film_id", "score")
 
 
+def _index_is_current(db: Database) -> bool:
+    return WORD_INDEX in db and db.marks.get(WORD_INDEX) == db.fingerprint("film")
+
+
+def _is_one_of(word: Column, terms: Sequence[str]) -> Column:
+    return word.isin(sorted({term.lower() for term in terms}))
+
+
+def _matching_words(terms: Sequence[str]) -> Column:
+    return F.filter(words(*TEXT_COLUMNS), lambda word: _is_one_of(word, terms))
+
+
 def _term_postings(db: Database, terms: Sequence[str]) -> DataFrame:
-    wanted = sorted({term.lower() for term in terms})
-    if WORD_INDEX in db and db.marks.get(WORD_INDEX) == db.fingerprint("film"):
-        return db[WORD_INDEX].where(F.col("word").isin(wanted)).drop("film_count")
-    return _postings(db["film"], F.filter(words(*TEXT_COLUMNS), lambda word: word.isin(wanted)))
+    """The ``hits`` of each term in each film that contains it."""
+    if _index_is_current(db):
+        return db[WORD_INDEX].where(_is_one_of(F.col("word"), terms)).drop("film_count")
+    return _postings(db["film"], _matching_words(terms))
 
 
 def _postings(films: DataFrame, film_words: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from rentframe.plans.charges import account_entries, charged_rentals
 from rentframe.reports.films import actor_info, film_list, nicer_film_list
 from rentframe.reports.people import customer_list, staff_list
 from rentframe.reports.revenue import sales_by_film_category, sales_by_store
+from rentframe.schema import RENTER
 from rentframe.session import side_by_side
 from rentframe.sources.database import Database
 
@@ -60,7 +61,7 @@ _COPIES_ON_A_SHELF = """
 TABLE_ROUTINES = (
     _COPIES_ON_A_SHELF.format(name="film_in_stock", state="available", join="ANTI"),
     _COPIES_ON_A_SHELF.format(name="film_not_in_stock", state="out", join="SEMI"),
-    """
+    f"""
     rewards_report(min_purchases INT, min_amount DECIMAL(10, 2), as_of DATE DEFAULT current_date()) RETURNS TABLE
     COMMENT 'The customers who exceeded both minimums in the month before a date.'
     RETURN SELECT * FROM renter SEMI JOIN (
@@ -69,9 +70,10 @@ TABLE_ROUTINES = (
                  AND date(payment_date) < trunc(as_of, 'month')
                GROUP BY customer_id
                HAVING count(*) > min_purchases AND sum(amount) > min_amount) USING (customer_id)
-           -- As a subquery over a table of its own, the check runs even if no customer qualifies.
-           WHERE (SELECT count(assert_true(min_purchases != 0 AND min_amount != 0, 'A minimum cannot be zero.'))
-                  FROM range(1)) = 0
+           -- This branch never has a row. It reads no table, so its check runs even if no customer qualifies.
+           UNION ALL
+           SELECT {", ".join(["NULL"] * len(RENTER.fields))}
+           WHERE if(min_purchases = 0 OR min_amount = 0, raise_error('A minimum cannot be zero.'), false)
     """,
     """
     offset_pair(value BIGINT) RETURNS TABLE (Res1 BIGINT, Res2 BIGINT)

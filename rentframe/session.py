@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and streams run the same plans again and again, and have more stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -58,7 +58,7 @@ def test_offset_pair_routine(registered):
 
 @pytest.mark.parametrize("data", ["awkward_export", "empty_export"])
 def test_the_rewards_routine_refuses_a_minimum_of_zero(request, spark, data):
-    with pytest.raises(PySparkException, match="cannot be zero"):
+    with pytest.raises(PySparkException, match=r"^\[USER_RAISED_EXCEPTION\] A minimum cannot be zero"):
         sql_table_routines(spark.newSession(), request.getfixturevalue(data), min_purchases=0).collect()
 
 
@@ -73,7 +73,7 @@ def test_a_bound_value_is_never_read_as_sql(spark, awkward_export):
     # The attempted injection is made up for the test.
     session, attack = spark.newSession(), "renter WHERE '' = ''"
     assert rows_of(parameterized_query(session, awkward_export, text="SELECT :x", values={"x": attack})) == [(attack,)]
-    with pytest.raises(PySparkException):
+    with pytest.raises(PySparkException, match="PARSE_SYNTAX_ERROR"):
         parameterized_query(session, awkward_export, values={"table": attack})
 
 
