@@ -9,4 +9,14 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the one that a text names."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for a ``select`` that a filter follows.
+
+    Spark copies a plain column's expression into the filter and so computes it twice, but it doesn't do that
+    with a generator. This one yields exactly one row.
+    """
+    return F.explode_outer(F.array(value))

@@ -7,7 +7,7 @@ towards zero while they have few rentals, so a new customer counts as average.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +20,7 @@ from rentframe.operators.joins import join_lookup
 from rentframe.plans.charges import days_kept, days_late
 from rentframe.plans.links import with_film
 from rentframe.sources.database import Database
-from rentframe.sources.scratch import pin_measured
+from rentframe.sources.scratch import pin, pin_measured
 from rentframe.sources.sizes import literal_table
 
 WEIGHTS = "late_return_weights"
@@ -33,6 +33,7 @@ FEATURES = ("allowance", *HABIT_NAMES)
 # A habit counts half after this many rentals.
 SHRINKAGE = 4
 FOLDS = 5
+FEATURE_DIGITS = 2
 RISK_BINS = 1000
 
 
@@ -56,7 +57,7 @@ def train_late_returns(db: Database, returned: DataFrame) -> None:
     """Fit and store the model from returned rentals with their ``rental_duration`` and ``late``."""
     stretch = F.log1p(F.greatest(days_kept(), F.lit(0))) - _allowance()
     fold = F.pmod(F.xxhash64("rental_date"), F.lit(FOLDS))
-    # Rentals with the same features become one weighted example, so even the largest account has few rows.
+    # Even the largest account has only one cell per fold and allowance.
     cells, overall = pin_measured(
         returned.groupBy("customer_id", fold.alias("fold"), _allowance().alias("allowance")).agg(
             F.count("*").alias("rentals"), F.count_if("late").alias("lateness"), F.sum(stretch).alias("stretch")
@@ -64,28 +65,38 @@ def train_late_returns(db: Database, returned: DataFrame) -> None:
         **{name: F.coalesce(F.sum(name) / F.sum("rentals"), F.lit(0.0)) for name in HABIT_NAMES},
     )
 
-    def habits(total: Callable[[str], Column]) -> list[Column]:
-        rentals = total("rentals")
-        return [((total(name) - rentals * overall[name]) / (rentals + SHRINKAGE)).alias(name) for name in HABIT_NAMES]
+    def in_other_folds(name: str) -> Column:
+        customer, own_fold = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "fold")
+        return F.sum(name).over(customer) - F.sum(name).over(own_fold)
 
     # A rental is explained by the customer's other folds, as its own outcome would give the answer away.
-    customer, own_fold = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "fold")
-    features = F.array("allowance", *habits(lambda name: F.sum(name).over(customer) - F.sum(name).over(own_fold)))
-    examples = cells.select(features.alias("features"), "lateness", "rentals")
-    # One made-up rental of each outcome keeps the fit finite when the history has only one, or none.
-    prior = literal_table(db.spark, [([0.0] * len(FEATURES), 1, 2)], examples.schema.toDDL())
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(
-        examples.union(prior).select(
-            array_to_vector(F.col("features")).alias("features"),
-            F.expr("stack(2, 1, lateness, 0, rentals - lateness) AS (label, weight)"),
-        )
+    examples = cells.select("allowance", *_habits(in_other_folds, overall), F.col("lateness").alias("late"), "rentals")
+    weights = literal_table(db.spark, _fit_weights(examples), "feature string, weight double")
+    db.commit(
+        db.replace(WEIGHTS, weights),
+        db.replace(HABITS, cells.groupBy("customer_id").agg(*_habits(F.sum, overall))),
     )
 
-    weights = [("intercept", model.intercept), *zip(FEATURES, model.coefficients.toArray().tolist())]
-    db.commit(
-        db.replace(WEIGHTS, literal_table(db.spark, weights, "feature string, weight double").coalesce(1)),
-        db.replace(HABITS, cells.groupBy("customer_id").agg(*habits(F.sum))),
+
+def _habits(total: Callable[[str], Column], overall: Mapping[str, float]) -> list[Column]:
+    """A customer's habits, given a way to ``total`` a column of their cells and the ``overall`` means per rental."""
+    rentals = total("rentals")
+    return [((total(name) - rentals * overall[name]) / (rentals + SHRINKAGE)).alias(name) for name in HABIT_NAMES]
+
+
+def _fit_weights(examples: DataFrame) -> list[tuple[str, float]]:
+    """The intercept and each feature's weight, from rows of the features and how many ``rentals`` were ``late``."""
+    # One made-up rental of each outcome keeps the fit finite when the history has only one, or none.
+    prior = literal_table(examples.sparkSession, [(*[0.0] * len(FEATURES), 1, 2)], examples.schema.toDDL())
+    # The fit reads its input many times. On a fine grid, that input stops growing with the history.
+    on_grid = (F.round(name, FEATURE_DIGITS).alias(name) for name in FEATURES)
+    merged = examples.union(prior).groupBy(*on_grid).agg(F.sum("late").alias("late"), F.sum("rentals").alias("rentals"))
+    weighted = pin(merged).select(
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        F.expr("stack(2, 1, late, 0, rentals - late) AS (label, weight)"),
     )
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(weighted)
+    return [("intercept", model.intercept), *zip(FEATURES, model.coefficients.toArray().tolist())]
 
 
 def score_rentals(db: Database, rentals: DataFrame) -> DataFrame:

@@ -60,14 +60,10 @@ def film_recommendations(
 def suggest_films(history: DataFrame, size: int) -> DataFrame:
     """Rank up to ``size`` unseen films per customer, from rows of customer, film, store and the film's one category."""
     # The chain's aisle has neither a store nor a category.
-    visits = pin(
-        history.selectExpr(
-            "customer_id", "film_id", "stack(2, store_id, coalesce(category, ''), NULL, NULL) AS (store_id, category)"
-        )
-        .distinct()
-        .select("customer_id", "film_id", F.struct("store_id", "category").alias("aisle"))
-    )
-    seen = visits.where("aisle.store_id IS NULL").select("customer_id", "film_id", F.lit(True).alias("seen"))
+    both_aisles = "stack(2, store_id, coalesce(category, ''), NULL, NULL) AS (store_id, category)"
+    visits = history.selectExpr("customer_id", "film_id", both_aisles).distinct()
+    visits = pin(visits.withColumn("aisle", F.xxhash64("store_id", "category")))
+    seen = visits.where("store_id IS NULL").select("customer_id", "film_id", F.lit(True).alias("seen"))
 
     wanted = expand_ranges(_tastes(visits), F.lit(1).cast("bigint"), F.col("ranks_seen") + size, "rank")
     offers = join_lookup(wanted, _ranked_aisles(visits), ["aisle", "rank"], spread_by="customer_id")
@@ -96,7 +92,7 @@ def _tastes(visits: DataFrame) -> DataFrame:
     # A customer has one row per aisle here, and the chain's aisle holds all their films.
     own_share = F.col("count") / F.max("count").over(Window.partitionBy("customer_id"))
     # A film of the category that was seen at another store can also take up a rank of this aisle.
-    in_category = F.sum("count").over(Window.partitionBy("customer_id", "aisle.category"))
-    affinity = F.when(F.col("aisle.store_id").isNull(), CHAIN_AFFINITY).otherwise(own_share)
-    films_per_aisle = visits.groupBy("customer_id", "aisle").count()
+    in_category = F.sum("count").over(Window.partitionBy("customer_id", "category"))
+    affinity = F.when(F.col("store_id").isNull(), CHAIN_AFFINITY).otherwise(own_share)
+    films_per_aisle = visits.groupBy("customer_id", "aisle", "store_id", "category").count()
     return films_per_aisle.select("customer_id", "aisle", affinity.alias("affinity"), in_category.alias("ranks_seen"))

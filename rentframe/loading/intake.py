@@ -38,11 +38,10 @@ def without_lines_in(lines: DataFrame, db: Database, *tables: str) -> DataFrame:
 
 def typed_lines(db: Database, table: Table, *, only_new: bool = True) -> DataFrame:
     """A table's lines, each once, with their typed columns and the ``broken_rules``, null for a valid line."""
-    lines = db["load_row"].where(F.col("target_table") == table.name).dropDuplicates(["line_no"])
+    lines = validate_lines(db["load_row"].where(F.col("target_table") == table.name))
     if only_new:
         lines = without_lines_in(lines, db, journal(table), QUARANTINE)
-    broken_rules = describe_violations().alias("broken_rules")
-    return validate_lines(lines).select(*LOAD_ROW.columns, broken_rules, *typed_row(table))
+    return lines.select(*LOAD_ROW.columns, describe_violations().alias("broken_rules"), *typed_row(table))
 
 
 def claims_of(db: Database, table: Table, lines: DataFrame) -> DataFrame:

@@ -8,27 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.operators.integrity import count_violations
-from rentframe.operators.lines import is_valid, typed_value, validate_lines
+from rentframe.operators.lines import find_violations, typed_value, with_cells
 from rentframe.plans.keys import ORPHANS, REPEATED_KEYS, orphan_report, repeated_key_report
 from rentframe.schema import EXPORTED, LOADABLE, STAFF
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin
 
+LINE_VIOLATIONS = "line_violations"
+COLUMN_VIOLATIONS = "column_violations"
+
 
 def check_column_rules(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Every column of a waiting load line that breaks a rule, with the first rule it breaks and its text."""
     db = Database(spark, data_dir, target)
-    # A plain inline would make Spark validate each line twice, once to drop those without violations.
-    findings = validate_lines(db["load_row"]).select("line_no", "target_table", F.inline_outer("violations"))
-    report = findings.where("rule IS NOT NULL").select("line_no", "column_name", "target_table", "rule", "bad_value")
-    return db.store("line_violations", report.distinct())
+    return db.store(LINE_VIOLATIONS, find_violations(db["load_row"]).drop("place"))
 
 
 def check_stored_columns(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """For every rule of every stored column, the number of rows checked and of rows that break it."""
     db = Database(spark, data_dir, target)
     report = reduce(DataFrame.union, (count_violations(db[table.name], table) for table in EXPORTED))
-    return db.store("column_violations", report)
+    return db.store(COLUMN_VIOLATIONS, report)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -36,10 +36,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str, *, target: str | None
     db = Database(spark, data_dir, target)
     keys = {table: [*table.primary_key, *table.unique_key] for table in LOADABLE}
     fields = {field.name: field for table in LOADABLE for field in table.fields if field.name in keys[table]}
-    lines = validate_lines(db["load_row"]).select(
-        "line_no", "target_table", is_valid().alias("valid"), *map(typed_value, fields.values())
-    )
-    waiting = pin(lines.distinct()).where("valid")
+    typed = with_cells(db["load_row"]).select("line_no", "target_table", *map(typed_value, fields.values()))
+    waiting = pin(typed.distinct().join(find_violations(db["load_row"]), "line_no", "left_anti"))
 
     tables = {STAFF.name: db[STAFF.name].select(*STAFF.unique_key)}
     for table, columns in keys.items():

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentframe.functions.dates import in_months, month_start, months_from, time_literal
+from rentframe.functions.dates import in_months, month_number, month_start, months_from, time_literal
 from rentframe.functions.numbers import money, sum_prices
 from rentframe.functions.text import full_name
 from rentframe.operators.joins import join_lookup
@@ -85,31 +85,43 @@ def monthly_statements(
     """
     db = Database(spark, data_dir, target)
     months = months_from(first_month, last_month)
-    first, last = F.lit(months[0]), F.lit(months[-1])
-    # All earlier business is booked on the month before the first, where it forms the opening balance.
-    brought_forward = F.add_months(first, -1)
+    db.commit(db.replace_partitions(STATEMENTS, _statements(db, months), "statement_month", months))
+    return db[STATEMENTS]
+
+
+def _statements(db: Database, months: Sequence[date]) -> DataFrame:
+    """Balance each customer's active months, and then repeat each balance over the idle months that follow it."""
+    first, last_day = F.lit(months[0]), F.last_day(F.lit(months[-1]))
     entries = account_entries(charged_rentals(db, db["rental"]), db["payment"])
-    entries = entries.where(F.col("booked_at").cast("date") <= F.last_day(last))
-    month = F.greatest(month_start("booked_at"), brought_forward).alias("month")
-    activity = (
-        account_totals(entries, ["customer_id", month])
-        .groupBy("customer_id")
-        .agg(F.expr("map_from_entries(collect_list((month, (rent_fees + late_fees AS charges, paid)))) AS activity"))
+    # Months are counted from 0. All earlier business is booked on month -1, and month -2 opens a known account.
+    month = F.greatest(month_number("booked_at") - month_number(first), F.lit(-1)).alias("month")
+    totals = account_totals(entries.where(F.col("booked_at").cast("date") <= last_day), ["customer_id", month])
+    active = totals.select("customer_id", "month", money(F.expr("rent_fees + late_fees")).alias("charges"), "paid")
+    openings = db["renter"].selectExpr("customer_id", "-2", "0", "0")
+
+    # A customer has at most one row per month here, so no window is large.
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    balanced = active.union(openings).withColumns(
+        {
+            "is_known": F.min("month").over(by_month) == -2,
+            "closing_balance": money(F.sum(F.expr("charges - paid")).over(by_month)),
+            "next_month": F.lead("month", default=len(months)).over(by_month),
+        }
     )
-    # A customer has one row per month here, so no window is large.
-    closing = F.sum(F.expr("charges - paid")).over(Window.partitionBy("customer_id").orderBy("statement_month"))
-    statements = (
-        db["renter"]
-        .join(activity, "customer_id", "left")
-        .withColumn("statement_month", F.explode(F.sequence(brought_forward, last, F.expr("INTERVAL 1 MONTH"))))
-        .withColumns({name: money(F.expr(f"activity[statement_month].{name}")) for name in ("charges", "paid")})
-        .withColumn("closing_balance", money(closing))
-        .where(F.col("statement_month") >= first)
-        .withColumn("opening_balance", money(F.expr("closing_balance - charges + paid")))
-        .select("customer_id", "statement_month", "opening_balance", "charges", "paid", "closing_balance")
+    return (
+        balanced.where("is_known")
+        .withColumn("number", F.explode(F.expr("sequence(month, next_month - 1)")))
+        .where("number >= 0")
+        .withColumns({name: money(F.expr(f"if(number = month, {name}, NULL)")) for name in ("charges", "paid")})
+        .select(
+            "customer_id",
+            F.add_months(first, "number").alias("statement_month"),
+            money(F.expr("closing_balance - charges + paid")).alias("opening_balance"),
+            "charges",
+            "paid",
+            "closing_balance",
+        )
     )
-    db.commit(db.replace_partitions(STATEMENTS, statements, "statement_month", months))
-    return db[STATEMENTS]
 
 
 def refresh_daily_sales(

@@ -17,7 +17,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.functions.dates import TIME_PATTERN
+from rentframe.functions import computed_once
+from rentframe.functions.dates import parse_time
 from rentframe.functions.domains import parse_members
 from rentframe.operators.mutations import default_value
 from rentframe.schema import ID, LOADABLE, TIME, Field, Table
@@ -25,44 +26,65 @@ from rentframe.schema import ID, LOADABLE, TIME, Field, Table
 INTEGER_PATTERN = r"\A-?[0-9]{1,18}\z"
 DECIMAL_PATTERN = r"\A-?[0-9]{1,18}(\.[0-9]{1,2})?\z"
 
-# The rules are data, so one small expression checks the lines of all tables in a single scan.
+# The rules are a constant of the plan, so one small expression checks the lines of all tables in a single scan.
 _RULES_TYPE = """map<string, array<struct<
     name: string, kind: string, may_be_null: boolean, may_be_omitted: boolean,
     low: double, high: double, max_length: int, domain: array<string>>>>"""
 
-_CELLS = """
-    CASE WHEN array_size(names) = array_size(field_values)
-          AND array_size(names) = array_size(array_intersect(names, rules.name))
-         THEN map_from_arrays(names, field_values) END"""
-
-_BROKEN_RULE = f"""
-    CASE WHEN text IS NULL THEN
-             if(rule.may_be_null OR (rule.may_be_omitted AND NOT array_contains(names, rule.name)), NULL, 'required')
-         WHEN NOT CASE rule.kind
-             WHEN 'integer' THEN text RLIKE r'{INTEGER_PATTERN}'
-             WHEN 'time' THEN text RLIKE r'{TIME_PATTERN}' AND try_cast(text AS {TIME}) IS NOT NULL
-             WHEN 'decimal' THEN text RLIKE r'{DECIMAL_PATTERN}'
-             WHEN 'boolean' THEN text IN ('0', '1')
-             ELSE true END THEN 'format'
-         WHEN rule.low > try_cast(text AS double) OR rule.high < try_cast(text AS double) THEN 'range'
-         WHEN rule.max_length < char_length(text) THEN 'length'
-         WHEN rule.kind = 'text' AND NOT array_contains(rule.domain, text) THEN 'domain'
-         WHEN rule.kind = 'set' AND text != '' AND array_size(array_except(split(text, ','), rule.domain)) > 0
-             THEN 'domain'
-    END"""
-
-_VIOLATIONS = f"""
-    if(cells IS NULL,
-       array(named_struct('column_name', '*', 'rule', 'shape', 'bad_value', string(NULL))),
-       filter(
-           zip_with(rules, transform(rules, rule -> cells[rule.name]), (rule, text) ->
-               named_struct('column_name', rule.name, 'rule', {_BROKEN_RULE}, 'bad_value', text)),
-           finding -> finding.rule IS NOT NULL))"""
-
 _KINDS = {ID: "integer", "int": "integer", TIME: "time", "boolean": "boolean", "string": "text", "array<string>": "set"}
 
 
-def _rule(table: Table, field: Field) -> dict:
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Add each line's ``cells``, a map from column name to text. A line of the wrong shape has none."""
+    declared = _target_rules()["name"]
+    names = F.coalesce("column_names", declared)
+    all_known = F.isnull("column_names") | (F.array_size(F.array_intersect(names, declared)) == F.array_size(names))
+    has_shape = (F.array_size(names) == F.array_size("field_values")) & all_known
+    return lines.withColumn("cells", F.when(has_shape, F.map_from_arrays(names, "field_values")))
+
+
+def find_violations(lines: DataFrame) -> DataFrame:
+    """One row for each ``line_no`` and ``column_name`` that breaks a ``rule``, the first one, with its ``bad_value``.
+
+    ``place`` is the column's position in its table. A line of the wrong shape has one row, for column ``*``.
+    """
+    rules, text = F.col("rules"), F.col("text")
+    per_column = F.posexplode_outer(F.when(F.isnotnull("cells"), _target_rules())).alias("place", "rules")
+    return (
+        with_cells(lines)
+        .select("line_no", "target_table", "cells", per_column)
+        .withColumn("text", F.col("cells")[rules["name"]])
+        .select(
+            "line_no",
+            F.coalesce(rules["name"], F.lit("*")).alias("column_name"),
+            "target_table",
+            computed_once(F.when(rules.isNull(), "shape").otherwise(_broken_rule(rules, text))).alias("rule"),
+            text.alias("bad_value"),
+            "place",
+        )
+        .where("rule IS NOT NULL")
+        .distinct()
+    )
+
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, however often it was delivered, with its ``cells`` and its ``violations``.
+
+    Those are structs of ``place``, ``column_name``, ``rule`` and ``bad_value``, or null for a valid line.
+    """
+    violation = F.struct("place", "column_name", "rule", "bad_value")
+    # A line has at most one violation per column of its table.
+    by_line = find_violations(lines).groupBy("line_no").agg(F.sort_array(F.collect_list(violation)).alias("violations"))
+    return with_cells(lines.dropDuplicates(["line_no"]).join(by_line, "line_no", "left"))
+
+
+def _target_rules() -> Column:
+    """The rules for each column of a line's target; null if lines can't load such a table."""
+    rules = {table.name: [_column_rules(table, field) for field in table.line_fields] for table in LOADABLE}
+    return F.from_json(F.lit(json.dumps(rules, default=float)), _RULES_TYPE)[F.col("target_table")]
+
+
+def _column_rules(table: Table, field: Field) -> dict:
     may_be_null = field.nullable or field.name == table.id_column
     return {
         "name": field.name,
@@ -76,35 +98,36 @@ def _rule(table: Table, field: Field) -> dict:
     }
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``violations`` and its ``cells``, a map from column name to text.
-
-    A violation is a struct of ``column_name``, the first ``rule`` that the column breaks, and ``bad_value``.
-    A line of the wrong shape has one violation, on column ``*``, and no cells.
-    """
-    rules = {table.name: [_rule(table, field) for field in table.line_fields] for table in LOADABLE}
-    by_table = F.from_json(F.lit(json.dumps(rules, default=float)), _RULES_TYPE)
+def _broken_rule(rules: Column, text: Column) -> Column:
+    """The first of a column's ``rules`` that its text breaks; null if none. A null bound or domain allows anything."""
+    kind, number = rules["kind"], text.try_cast("double")
+    is_omitted = ~F.array_contains(F.map_keys("cells"), rules["name"])
+    may_be_absent = rules["may_be_null"] | (rules["may_be_omitted"] & is_omitted)
+    well_formed = (
+        F.when(kind == "integer", text.rlike(INTEGER_PATTERN))
+        .when(kind == "time", parse_time(text).isNotNull())
+        .when(kind == "decimal", text.rlike(DECIMAL_PATTERN))
+        .when(kind == "boolean", text.isin("0", "1"))
+    )
+    undeclared_members = F.array_except(F.split(text, ","), rules["domain"])
     return (
-        lines.withColumn("rules", by_table[F.col("target_table")])
-        .selectExpr("*", "coalesce(column_names, rules.name) AS names")
-        .selectExpr("*", f"{_CELLS} AS cells")
-        .selectExpr(*lines.columns, "cells", f"{_VIOLATIONS} AS violations")
+        F.when(text.isNull(), F.when(~may_be_absent, "required"))
+        .when(~well_formed, "format")
+        .when((rules["low"] > number) | (rules["high"] < number), "range")
+        .when(rules["max_length"] < F.char_length(text), "length")
+        .when((kind == "text") & ~F.array_contains(rules["domain"], text), "domain")
+        .when((kind == "set") & (text != "") & (F.array_size(undeclared_members) > 0), "domain")
     )
 
 
-def is_valid() -> Column:
-    """Whether a line from ``validate_lines`` breaks no rule."""
-    return F.expr("array_size(violations) = 0")
-
-
 def describe_violations() -> Column:
     """A validated line's violations as text, such as ``title: length, rating: domain``; null if it has none."""
-    texts = "zip_with(violations.column_name, violations.rule, (name, rule) -> concat(name, ': ', rule))"
-    return F.expr(f"if(array_size(violations) = 0, NULL, array_join({texts}, ', '))")
+    texts = F.transform("violations", lambda found: F.concat_ws(": ", found["column_name"], found["rule"]))
+    return F.array_join(texts, ", ")
 
 
 def typed_value(field: Field) -> Column:
-    """A validated line's value for a column: its default if omitted, and null if it can't be read."""
+    """The value of a column in a line's ``cells``: its default if omitted, and null if it can't be read."""
     text = f"cells['{field.name}']"
     if field.type.startswith("array"):
         return parse_members(F.expr(text), field.domain).alias(field.name)

@@ -60,4 +60,6 @@ def overlapping_pairs(periods: DataFrame, key: str, sample: DataFrame) -> DataFr
     )
     earlier = ranked.selectExpr(key, "period AS earlier", "rank + 1 AS first_rank", "last_rank")
     wanted = expand_ranges(earlier, F.col("first_rank"), F.col("last_rank"), "rank")
-    return wanted.join(ranked.selectExpr(key, "rank", "period AS later"), [key, "rank"]).select(key, "earlier", "later")
+    # The planner can't see how much the ranges expand, and might try to broadcast them.
+    later = ranked.selectExpr(key, "rank", "period AS later").hint("merge")
+    return wanted.join(later, [key, "rank"]).select(key, "earlier", "later")

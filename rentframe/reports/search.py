@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentframe.functions import computed_once
 from rentframe.functions.text import words
 from rentframe.operators.groups import top_per_group
 from rentframe.operators.windows import SplitWindow, group_size, skew_sample
@@ -42,8 +43,7 @@ def fulltext_search(
     if _index_is_current(db):
         hits = _term_postings(db, terms).groupBy("film_id").agg(F.sum("hits").alias("hits"))
         return db["film"].select("film_id", "title").join(hits, "film_id")
-    # Behind a generator the count is computed once. A plain column would be computed again for the filter.
-    hits = F.explode_outer(F.array(F.size(_matching_words(terms)).cast("bigint")))
+    hits = computed_once(F.size(_matching_words(terms)).cast("bigint"))
     return db["film"].select("film_id", "title", hits.alias("hits")).where("hits > 0")
 
 

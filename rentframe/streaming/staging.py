@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.operators.joins import within_range_of
-from rentframe.operators.lines import is_valid, typed_row, validate_lines
+from rentframe.operators.lines import typed_row, validate_lines
 from rentframe.schema import LOAD_ROW, LOADABLE, Table
 from rentframe.sources.database import Database, Write
 from rentframe.sources.export import stream_export
@@ -49,10 +49,11 @@ def stream_load_rows(
 
 def _fold_lines(db: Database, batch: DataFrame) -> list[Write]:
     written = within_range_of(_receipts(db).select("line_no"), batch, "line_no")
-    lines = pin(validate_lines(batch.dropDuplicates(["line_no"]).join(written, "line_no", "left_anti")))
-    writes = [db.append(QUARANTINE, lines.where(~is_valid()).drop("cells"))]
+    lines = pin(validate_lines(batch).join(written, "line_no", "left_anti"))
+    is_valid = F.isnull("violations")
+    writes = [db.append(QUARANTINE, lines.where(~is_valid))]
     for table in LOADABLE:
-        staged = lines.where(is_valid() & (F.col("target_table") == table.name))
+        staged = lines.where(is_valid & (F.col("target_table") == table.name))
         writes.append(db.append(staging_table(table), staged.select(*RECEIPT, *typed_row(table))))
     return writes
 

@@ -4,16 +4,17 @@ from datetime import datetime
 
 import pytest
 
+from rentframe import Database
 from rentframe.definitions import definition
 from rentframe.sources import database
 from rentframe.sources.buckets import BUCKET_BYTES
 from rentframe.streaming.film_text import film_text_stream
 from rentframe.streaming.money import stream_customer_balance, stream_store_sales, stream_unpaid_rentals
 from rentframe.streaming.shelves import stream_stock_levels
-from rentframe.streaming.staging import stream_load_rows
+from rentframe.streaming.staging import QUARANTINE, stream_load_rows
 from tests.support.awkward import AwkwardExport
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.exports import deliver
+from tests.support.exports import deliver, line
 
 FEEDS = {
     film_text_stream: ["film_change"],
@@ -64,6 +65,14 @@ def test_one_file_per_batch_gives_the_same_result(spark, awkward_export):
     assert_same_rows(sales.collect(), sql_rows(awkward_export, definition("stream_store_sales")))
 
 
+def test_lines_are_staged_with_defaults_or_quarantined_with_their_rule(spark, export, target):
+    stream_load_rows(spark, export(load_row=[line(1, "film", title="New"), line(2, "film", length=-1)]), target=target)
+    db = Database(spark, target)
+    assert rows_of(db["staged_film"], "line_no", "film_id", "title", "rental_duration") == [(1, None, "New", 3)]
+    violations = [("title", "required", None), ("length", "range", "-1")]
+    assert rows_of(db[QUARANTINE], "line_no", "violations") == [(2, violations)]
+
+
 def test_a_return_frees_its_copy_whether_it_comes_early_or_late(spark, export, target):
     def event(number, returned):
         return {"rental_id": number, "inventory_id": number, "return_date": datetime(2024, 2, 1) if returned else None}
