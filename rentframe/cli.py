@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir = options.pop("job"), options.pop("data_dir")
     output, shown_rows = options.pop("output"), options.pop("show")
 
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("rentframe").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, data_dir, **{name: _load(spark, value) for name, value in options.items()})
     if output:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.domains import distinct_entries
 from rentframe.functions.text import words
+from rentframe.learning.quality import report_quality
 from rentframe.operators.joins import join_lookup
 from rentframe.plans.mirror import TEXT_COLUMNS
 from rentframe.sources.database import Database
@@ -47,7 +48,7 @@ def film_category_suggestions(
     suggestions = db.store(SUGGESTIONS, known.join(suggest_categories(db, asked), "film_id", "left"))
     held_out = suggestions.where("actual_category IS NOT NULL")
     accuracy = F.expr("avg(int(actual_category <=> suggested_category))")
-    db.store(QUALITY, held_out.agg(F.count("*").alias("held_out"), accuracy.alias("accuracy")))
+    report_quality(db, QUALITY, held_out.agg(F.count("*").alias("held_out"), accuracy.alias("accuracy")))
     return suggestions
 
 

@@ -14,6 +14,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentframe.learning.quality import report_quality
 from rentframe.plans.links import with_copy
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin
@@ -75,7 +76,7 @@ def store_demand_forecast(
         ),
     )
     errors = (f"avg(pow({name} - actual_rentals, 2)) AS {name}_error" for name in ("forecast", "store_mean"))
-    db.store(QUALITY, forecasts.selectExpr(*errors))
+    report_quality(db, QUALITY, forecasts.selectExpr(*errors))
     return forecasts.drop("store_mean")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
+from rentframe.learning.quality import report_quality
 from rentframe.operators.joins import join_lookup
 from rentframe.plans.charges import days_kept, days_late
 from rentframe.plans.links import with_film
@@ -49,7 +50,7 @@ def late_return_risk(
     earlier = F.col("rental_date") < time_literal(cutoff)
     train_late_returns(db, rentals.where(earlier & (F.col("return_date") < time_literal(cutoff))))
     risks = db.store(RISKS, score_rentals(db, rentals.where(~earlier)).select("rental_id", "late", "risk"))
-    db.store(QUALITY, _quality(risks.where("late IS NOT NULL")))
+    report_quality(db, QUALITY, _quality(risks.where("late IS NOT NULL")))
     return risks
 
 

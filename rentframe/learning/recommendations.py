@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
+from rentframe.learning.quality import report_quality
 from rentframe.operators.groups import top_per_group
 from rentframe.operators.joins import join_lookup
 from rentframe.operators.ranges import expand_ranges
@@ -53,7 +54,7 @@ def film_recommendations(
 
     later = with_film(db, db["rental"].where(~earlier)).selectExpr("customer_id", "film_id", "true AS hit").distinct()
     outcomes = suggestions.join(later, ["customer_id", "film_id"], "left")
-    db.store(QUALITY, outcomes.selectExpr("count(*) AS suggestions", "count(hit) AS hits"))
+    report_quality(db, QUALITY, outcomes.selectExpr("count(*) AS suggestions", "count(hit) AS hits"))
     return suggestions
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from rentframe.functions.dates import in_months, month_number, month_start, months_from, time_literal
 from rentframe.functions.numbers import money, sum_prices
 from rentframe.functions.text import full_name
-from rentframe.operators.joins import join_lookup
+from rentframe.operators.joins import join_lookup, within_range_of
 from rentframe.plans.charges import account_entries, account_totals, charged_rentals, days_kept, days_late
 from rentframe.plans.links import customer_contacts, with_film
-from rentframe.plans.sales import merged_totals, sales_by_category
+from rentframe.plans.sales import merged_totals, new_daily_sales, per_film_and_category, sales_date, totals_by
 from rentframe.sources.buckets import rewrite_touched
-from rentframe.sources.database import Database
+from rentframe.sources.database import Database, Write
 
 RENTAL_FACTS = "rental_facts"
 STATEMENTS = "monthly_statements"
@@ -34,17 +34,18 @@ def rental_fact_table(
     db = Database(spark, data_dir, target)
     rentals = db["rental"].withColumn("rental_month", month_start("rental_date"))
     if months is None:
-        db.commit(db.replace(RENTAL_FACTS, _rental_facts(db, rentals), "rental_month"))
+        db.commit(db.replace(RENTAL_FACTS, _rental_facts(db, rentals, db["payment"]), "rental_month"))
     else:
         months = [month.replace(day=1) for month in months]
-        facts = _rental_facts(db, rentals.where(in_months("rental_date", months)))
+        rentals = rentals.where(in_months("rental_date", months))
+        facts = _rental_facts(db, rentals, within_range_of(db["payment"], rentals, "rental_id"))
         db.commit(db.replace_partitions(RENTAL_FACTS, facts, "rental_month", months))
     return db[RENTAL_FACTS]
 
 
-def _rental_facts(db: Database, rentals: DataFrame) -> DataFrame:
+def _rental_facts(db: Database, rentals: DataFrame, payments: DataFrame) -> DataFrame:
     # The joins that add only numbers come first, so that the texts pass through the fewest shuffles.
-    paid = db["payment"].groupBy("rental_id").agg(sum_prices("amount").alias("paid"))
+    paid = payments.groupBy("rental_id").agg(sum_prices("amount").alias("paid"))
     facts = rentals.join(paid, "rental_id", "left")
     facts = with_film(db, facts, "title", "rental_duration", how="left", keys_like=rentals)
     for key, people in (
@@ -145,35 +146,36 @@ def refresh_daily_sales(
 def merge_new_payments(db: Database, written_before: datetime | None = None) -> None:
     """Add the payments that were written since the last run, and before a cutoff, to the daily revenue.
 
-    The commit records the ``last_update`` that it reached. Payments without one are taken by runs with no
+    The commit records the last ``last_update`` that it covers. Payments without one are taken by runs with no
     cutoff, and are remembered by id.
     """
     payments, written = db["payment"], F.col("last_update")
-    reached = datetime.fromisoformat(db.marks[DAILY_SALES]) if DAILY_SALES in db.marks else datetime.min
-    if written_before is not None and written_before <= reached:
-        return
-    until = written_before or max(reached, _just_after_last_write(payments))
-    new = payments.where((written >= time_literal(reached)) & (written < time_literal(until)))
+    covered = datetime.fromisoformat(db.marks[DAILY_SALES]) if DAILY_SALES in db.marks else None
+    new = payments.where(written > time_literal(covered) if covered else written.isNotNull())
 
     writes = []
     if written_before is None:
+        reached = new.agg(F.max(written)).first()[0]
         db.declare(COUNTED_UNDATED, "payment_id bigint")
         undated = payments.where(written.isNull()).join(db[COUNTED_UNDATED], "payment_id", "left_anti")
-        writes.append(db.append(COUNTED_UNDATED, undated.select("payment_id")))
+        writes.append(db.append(COUNTED_UNDATED, undated))
         new = new.union(undated)
+    else:
+        reached = written_before - timedelta(microseconds=1)
+        if covered and reached <= covered:
+            return
+        new = new.where(written < time_literal(written_before))
+
+    writes.append(_with_sales_added(db, new))
+    db.commit(*writes, marks={DAILY_SALES: reached.isoformat()} if reached else None)
+
 
-    day = F.col("payment_date").cast("date")
-    added = sales_by_category(db, new, sales_date=day).withColumn("revised", F.lit(False))
+def _with_sales_added(db: Database, payments: DataFrame) -> Write:
+    by_film = per_film_and_category(db, new_daily_sales(db, payments), "sales_date")
+    added = totals_by(by_film, "category", "sales_date").withColumn("revised", F.lit(False))
 
     def add_to(stored: DataFrame) -> DataFrame:
         revised = F.expr("count(*) > 1 OR any(revised) AS revised")
         return stored.union(added).groupBy("category", "sales_date").agg(*merged_totals(), revised)
 
-    touched = new.select(day.alias("sales_date"))
-    writes.append(rewrite_touched(db, DAILY_SALES, touched, add_to, initial=added.limit(0)))
-    db.commit(*writes, marks={DAILY_SALES: until.isoformat()})
-
-
-def _just_after_last_write(payments: DataFrame) -> datetime:
-    latest = payments.agg(F.max("last_update")).first()[0]
-    return latest + timedelta(microseconds=1) if latest else datetime.min
+    return rewrite_touched(db, DAILY_SALES, payments.select(sales_date()), add_to, initial=added.limit(0))

@@ -18,6 +18,7 @@ Expression = Column | str
 
 
 def as_expression(value: Expression) -> Column:
+    """The column itself, or the one that SQL text states."""
     return F.expr(value) if isinstance(value, str) else value
 
 

@@ -13,10 +13,9 @@ from rentframe.operators.joins import join_lookup
 from rentframe.sources.database import Database
 
 
-def with_rented_copy(db: Database, payments: DataFrame, how: str = "inner") -> DataFrame:
+def with_rented_copy(payments: DataFrame, rentals: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``inventory_id`` of each payment's rental."""
-    rentals = db["rental"].select("rental_id", "inventory_id")
-    return join_lookup(payments, rentals, "rental_id", how, spread_by="payment_id")
+    return join_lookup(payments, rentals.select("rental_id", "inventory_id"), "rental_id", how, spread_by="payment_id")
 
 
 def with_copy(db: Database, rentals: DataFrame) -> DataFrame:

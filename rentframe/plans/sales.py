@@ -9,43 +9,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.functions import ColumnOrName
 from rentframe.functions.domains import distinct_entries
 from rentframe.functions.numbers import sum_prices, sum_totals
+from rentframe.operators.joins import within_range_of
 from rentframe.plans.links import copies, with_rented_copy
 from rentframe.sources.database import Database
 
 
-def merged_totals() -> list[Column]:
-    """The aggregates that merge rows of ``num_payments`` and ``total_sales``."""
-    return [F.sum("num_payments").alias("num_payments"), sum_totals("total_sales").alias("total_sales")]
+def sales_date() -> Column:
+    """The day on which a payment counts."""
+    return F.col("payment_date").cast("date").alias("sales_date")
+
+
+def sales_by_copy(db: Database, *also_by: ColumnOrName) -> DataFrame:
+    """``num_payments`` and ``total_sales`` per known copy, with its film and store.
+
+    ``also_by`` splits them further by values of the payment, such as its year.
+    """
+    return _sum_per_copy(db, with_rented_copy(db["payment"], db["rental"]), *also_by)
+
+
+def new_daily_sales(db: Database, payments: DataFrame) -> DataFrame:
+    """``sales_by_copy`` per ``sales_date`` for a batch of payments, without reading the rentals long before theirs."""
+    rentals = within_range_of(db["rental"], payments, "rental_id")
+    return _sum_per_copy(db, with_rented_copy(payments, rentals), sales_date())
 
 
-def sales_by_copy(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
-    """Totals per known copy and the named ``groups`` of payments, such as their day, with the copy's film and store."""
+def _sum_per_copy(db: Database, payments: DataFrame, *also_by: ColumnOrName) -> DataFrame:
     return (
-        with_rented_copy(db, payments)
-        .groupBy("inventory_id", *(value.alias(name) for name, value in groups.items()))
+        payments.groupBy("inventory_id", *also_by)
         .agg(F.count("*").alias("num_payments"), sum_prices("amount").alias("total_sales"))
         .join(copies(db), "inventory_id")
     )
 
 
-def sales_by_store_id(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
-    """Totals per group and store that owns the rented copy, known store or not."""
-    return sales_by_copy(db, payments, **groups).groupBy("store_id", *groups).agg(*merged_totals())
+def merged_totals() -> list[Column]:
+    """The aggregates that merge rows of ``num_payments`` and ``total_sales``."""
+    return [F.sum("num_payments").alias("num_payments"), sum_totals("total_sales").alias("total_sales")]
+
 
+def totals_by(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Sales merged into one row per value of some keys."""
+    return sales.groupBy(*keys).agg(*merged_totals())
 
-def sales_by_film_and_category(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
-    """Totals per group and known film, repeated in full for each of the film's categories."""
+
+def per_film_and_category(db: Database, sales: DataFrame, *also_by: str) -> DataFrame:
+    """Sales merged per known film, with its title, and repeated in full for each ``category`` of the film."""
     return (
-        sales_by_copy(db, payments, **groups)
-        .groupBy("film_id", *groups)
-        .agg(*merged_totals())
+        totals_by(sales, "film_id", *also_by)
         .join(db["film"].select("film_id", "title", "categories"), "film_id")
         .withColumn("category", F.explode(distinct_entries("categories")))
     )
-
-
-def sales_by_category(db: Database, payments: DataFrame, **groups: Column) -> DataFrame:
-    """Totals per group and category."""
-    return sales_by_film_and_category(db, payments, **groups).groupBy("category", *groups).agg(*merged_totals())

@@ -12,6 +12,7 @@ SHELF = ["film_id", "store_id"]
 
 
 def open_rentals(db: Database) -> DataFrame:
+    """The rentals that haven't come back."""
     return db["rental"].where("return_date IS NULL")
 
 

@@ -12,9 +12,8 @@ from rentframe.functions.domains import distinct_entries
 from rentframe.functions.numbers import MONEY, is_finite, money, rounded_ratio, sum_prices, sum_totals
 from rentframe.functions.text import loose
 from rentframe.operators.groups import top_per_group
-from rentframe.operators.joins import join_lookup
 from rentframe.plans.links import copies, stores_with_address, with_rented_copy
-from rentframe.plans.sales import merged_totals, sales_by_category, sales_by_film_and_category, sales_by_store_id
+from rentframe.plans.sales import merged_totals, per_film_and_category, sales_by_copy, totals_by
 from rentframe.plans.views import named_view
 from rentframe.sources.database import Database
 
@@ -24,7 +23,7 @@ def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Database(spark, data_dir)
     stores = stores_with_address(db).where("city IS NOT NULL AND country IS NOT NULL")
     report = (
-        sales_by_store_id(db, db["payment"])
+        totals_by(sales_by_copy(db), "store_id")
         .join(stores, "store_id")
         .orderBy(loose("country"), loose("city"))
         .select(F.concat_ws(",", "city", "country").alias("store"), "manager", "total_sales")
@@ -35,14 +34,14 @@ def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_film_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of each category, largest first. A film in several categories counts in full in each."""
     db = Database(spark, data_dir)
-    report = sales_by_category(db, db["payment"]).select("category", "total_sales").orderBy(F.desc("total_sales"))
-    return named_view("sales_by_film_category", report)
+    totals = totals_by(per_film_and_category(db, sales_by_copy(db)), "category")
+    return named_view("sales_by_film_category", totals.select("category", "total_sales").orderBy(F.desc("total_sales")))
 
 
 def top_films_by_category(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """The best-earning films of each category."""
     db = Database(spark, data_dir)
-    films = sales_by_film_and_category(db, db["payment"])
+    films = per_film_and_category(db, sales_by_copy(db))
     best = top_per_group(films, ["category"], [F.desc("total_sales"), F.asc("film_id")], size, "sales_rank")
     return best.select("category", "sales_rank", "film_id", "title", "total_sales")
 
@@ -50,8 +49,8 @@ def top_films_by_category(spark: SparkSession, data_dir: str, *, size: int = 10)
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue by month, with subtotals per year and per store, and a grand total."""
     db = Database(spark, data_dir)
-    year, month = F.year("payment_date"), F.month("payment_date")
-    months = sales_by_store_id(db, db["payment"], sales_year=year, sales_month=month)
+    sales = sales_by_copy(db, F.year("payment_date").alias("sales_year"), F.month("payment_date").alias("sales_month"))
+    months = totals_by(sales, "store_id", "sales_year", "sales_month")
     level = F.expr("array('month', 'year', 'store', 'all')[bit_count(grouping_id())] AS level")
     rolled = months.rollup("store_id", "sales_year", "sales_month").agg(level, *merged_totals())
     return rolled.select("level", *months.columns)
@@ -60,14 +59,10 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store owes each other store: the money that its staff took for copies that the other owns."""
     db = Database(spark, data_dir)
-    takings = sales_by_store_id(db, db["payment"], staff_id=F.col("staff_id"))
     workplaces = db["staff"].selectExpr("staff_id", "store_id AS taking_store_id")
-    return (
-        join_lookup(takings, workplaces, "staff_id", spread_by="store_id")
-        .where("taking_store_id != store_id")
-        .groupBy("taking_store_id", F.col("store_id").alias("owning_store_id"))
-        .agg(*merged_totals())
-    )
+    takings = totals_by(sales_by_copy(db, "staff_id"), "staff_id", F.col("store_id").alias("owning_store_id"))
+    foreign = takings.join(workplaces, "staff_id").where("taking_store_id != owning_store_id")
+    return totals_by(foreign, "taking_store_id", "owning_store_id")
 
 
 def monthly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +124,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     largest, total = F.max("largest").alias("largest"), sum_totals("total").alias("total")
     films = db["film"].select("film_id", F.size(distinct_entries("categories")).alias("categories"))
     by_film = (
-        with_rented_copy(db, db["payment"], "left")
+        with_rented_copy(db["payment"], db["rental"], "left")
         .groupBy(F.expr("rental_id IS NOT NULL AS has_rental"), "inventory_id")
         .agg(F.count("*").alias("payments"), F.max("amount").alias("largest"), sum_prices("amount").alias("total"))
         .join(copies(db), "inventory_id", "left")

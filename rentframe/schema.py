@@ -51,6 +51,7 @@ class Table:
 
     @property
     def line_fields(self) -> list[Field]:
+        """The columns that a load line can set, in the order of a line that names none."""
         return [field for field in self.fields if field.in_lines]
 
     @property
@@ -60,11 +61,13 @@ class Table:
 
     @property
     def id_column(self) -> str:
+        """The primary key, for a table in which it is one column."""
         (column,) = self.primary_key
         return column
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
 

@@ -21,7 +21,7 @@ from rentframe.schema import TABLES
 from rentframe.session import side_by_side
 from rentframe.sources.export import export_path
 from rentframe.sources.files import Location
-from rentframe.sources.manifest import Manifest, StoredTable, latest_manifest, publish_manifest
+from rentframe.sources.manifest import Manifest, StoredTable, latest_manifest, manifest_file, publish_manifest
 from rentframe.sources.scratch import new_folder
 from rentframe.sources.sizes import literal_table
 
@@ -104,8 +104,10 @@ class Database:
         return sorted(names | {table.name for table in TABLES.values() if table.mirrors in names})
 
     def refresh(self) -> None:
-        """Catch up with the commits that other jobs have made to the target."""
-        latest = latest_manifest(self.spark, self.target) or self._manifest
+        """Catch up with other jobs' commits to the target, and with new files in the export."""
+        latest = self._manifest
+        if manifest_file(self.spark, self.target, latest.version + 1).is_file():
+            latest = latest_manifest(self.spark, self.target)
         self._open(Manifest(self.export_dir, latest.version, latest.tables, latest.marks))
 
     def folders(self, table: str) -> list[str]:

@@ -13,6 +13,7 @@ class SchemaMismatch(ValueError):
 
 
 def export_path(data_dir: str, name: str) -> str:
+    """The file or folder of an exported table."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -29,9 +30,7 @@ def verify_export(spark: SparkSession, data_dir: str, table: Table) -> None:
         raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
 
 
-def stream_export(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_export(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A table's files as a stream with the declared schema. Files added to its folder become new batches."""
     path = export_path(data_dir, table.name)
     if Location(spark, path).is_file():

@@ -21,6 +21,7 @@ class Location:
         return self._system.makeQualified(self._path).toString()
 
     def is_file(self) -> bool:
+        """False for a folder, and for a path that doesn't exist."""
         return self._system.isFile(self._path)
 
     def size(self) -> int:
@@ -42,6 +43,7 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -59,9 +61,16 @@ class Location:
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
-    def make_temporary_subfolder(self, label: str) -> str:
-        """Create a folder with a new name inside this one. Only that folder is removed when the application ends."""
-        subfolder = self._path.suffix(f"/{label}-{uuid4().hex}")
-        self._system.mkdirs(subfolder)
-        self._system.deleteOnExit(subfolder)
-        return subfolder.toString()
+
+class TemporaryFolder(Location):
+    """A folder with a new name that this application creates, and that is removed at the latest when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -44,6 +44,11 @@ class Manifest:
     marks: dict[str, object] = field(default_factory=dict)
 
 
+def manifest_file(spark: SparkSession, folder: str, version: int) -> Location:
+    """Where a version's manifest lies. The names sort by version."""
+    return Location(spark, f"{folder}/commits/{version:012}.json")
+
+
 def latest_manifest(spark: SparkSession, folder: str) -> Manifest | None:
     """The current version of the database in a folder; None if the folder holds none."""
     name = Location(spark, f"{folder}/commits").last_name("*.json")
@@ -56,8 +61,7 @@ def latest_manifest(spark: SparkSession, folder: str) -> Manifest | None:
 
 def publish_manifest(spark: SparkSession, folder: str, manifest: Manifest) -> None:
     """Make a manifest the current version, unless another job has taken its number."""
-    file = Location(spark, f"{folder}/commits/{manifest.version:012}.json")
     try:
-        file.publish_text(json.dumps(asdict(manifest), indent=1))
+        manifest_file(spark, folder, manifest.version).publish_text(json.dumps(asdict(manifest), indent=1))
     except FileExistsError as error:
         raise CommitConflict(f"{folder} already has a version {manifest.version}") from error

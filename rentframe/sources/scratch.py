@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.sources.files import Location
+from rentframe.sources.files import TemporaryFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without one."""
@@ -30,16 +35,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rentframe/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block at whose end the tables that it has pinned are removed, so that an endless job doesn't pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which lasts as long as the application, and return it.
+    """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, and it tells the planner the real size of the rows, so that later joins
-    broadcast them only if they are small.
+    broadcast them only if they are small. The table lasts until its ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    folder = Location(spark, f"{shared_folder(spark)}/rentframe").make_temporary_subfolder("pinned")
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/rentframe", "pinned")
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    path = f"{folder.uri}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def pin_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

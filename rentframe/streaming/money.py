@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentframe.functions.numbers import money, sum_totals
 from rentframe.operators.joins import join_lookup, within_range_of
 from rentframe.plans.charges import account_entries, account_totals, charged_rentals
-from rentframe.plans.sales import merged_totals, sales_by_store_id
+from rentframe.plans.sales import new_daily_sales, sales_date, totals_by
 from rentframe.schema import PAYMENT, RENTAL
 from rentframe.sources.buckets import rewrite_touched
 from rentframe.sources.database import Database, Write
@@ -42,13 +42,12 @@ def stream_store_sales(
 
 
 def _fold_sales(db: Database, payments: DataFrame) -> list[Write]:
-    day = F.col("payment_date").cast("date")
-    added = sales_by_store_id(db, payments, sales_date=day)
+    added = new_daily_sales(db, payments)
 
     def add_to(stored: DataFrame) -> DataFrame:
-        return stored.union(added).groupBy("store_id", "sales_date").agg(*merged_totals())
+        return totals_by(stored.union(added.select(*stored.columns)), "store_id", "sales_date")
 
-    return [rewrite_touched(db, STORE_SALES, payments.select(day.alias("sales_date")), add_to)]
+    return [rewrite_touched(db, STORE_SALES, payments.select(sales_date()), add_to)]
 
 
 def stream_customer_balance(

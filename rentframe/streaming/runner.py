@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from rentframe.sources.database import Database, Write
 from rentframe.sources.files import Location
 from rentframe.sources.manifest import CommitConflict
+from rentframe.sources.scratch import scratch_scope
 
+# How often a batch is folded before the stream gives way to other jobs that keep committing first.
 COMMIT_ATTEMPTS = 5
 
+# Turns a batch into the writes that add it to the stored tables.
+Fold = Callable[[DataFrame], Sequence[Write]]
 
-def run_stream(
-    db: Database, name: str, rows: DataFrame, fold: Callable[[DataFrame], Sequence[Write]], every: str | None = None
-) -> None:
+
+def run_stream(db: Database, name: str, rows: DataFrame, fold: Fold, every: str | None = None) -> None:
     """Commit the writes that ``fold`` makes of each batch, going on from where the last run stopped.
 
     It returns when the files that are there have been read. Given an interval such as ``"1 minute"``, it
@@ -31,17 +34,16 @@ def run_stream(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         query_id = json.loads(Location(db.spark, f"{checkpoint}/metadata").read_text())["id"]
-        for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
+        for attempt in range(1, COMMIT_ATTEMPTS + 1):
             db.refresh()
-            done = db.marks.get(name, {"query": query_id, "batch": -1})
-            if done["query"] != query_id:
-                raise RuntimeError(f"{name} was fed under another checkpoint; going on would count rows twice.")
-            if number <= done["batch"]:
+            if number <= _last_batch(db, name, query_id):
                 return
             try:
-                return db.commit(*fold(batch), marks={name: {"query": query_id, "batch": number}})
+                with scratch_scope():
+                    db.commit(*fold(batch), marks={name: {"query": query_id, "batch": number}})
+                return
             except CommitConflict:
-                if not attempts_left:
+                if attempt == COMMIT_ATTEMPTS:
                     raise
 
     writer = rows.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
@@ -50,3 +52,11 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _last_batch(db: Database, name: str, query_id: str) -> int:
+    """The number of the last batch that a stream has committed; -1 before the first."""
+    mark = db.marks.get(name, {"query": query_id, "batch": -1})
+    if mark["query"] != query_id:
+        raise RuntimeError(f"{name} was fed under another checkpoint; going on would count rows twice.")
+    return mark["batch"]

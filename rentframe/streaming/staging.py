@@ -20,6 +20,7 @@ RECEIPT = ("line_no", "target_table", "received_at")
 
 
 def staging_table(table: Table) -> str:
+    """The name of the table in which valid lines for ``table`` wait."""
     return f"staged_{table.name}"
 
 

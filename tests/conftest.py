@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Lets the tests' many sessions share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.log.level": "FATAL",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rentframe import Database
 from rentframe.sources import database
 from rentframe.sources.buckets import BUCKET_BYTES, rewrite_touched
+from rentframe.sources.files import Location
 from rentframe.sources.manifest import CommitConflict
-from rentframe.sources.scratch import SHARED_FOLDER, pin_counted, shared_folder
+from rentframe.sources.scratch import SHARED_FOLDER, pin, pin_counted, scratch_scope, shared_folder
 from tests.support.compare import rows_of
 
 
@@ -101,6 +102,14 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(SHARED_FOLDER) in file for file in pinned.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_pinned_inside_it(spark):
+    before = pin(spark.range(1))
+    with scratch_scope():
+        inside = pin(spark.range(1))
+    after = pin(spark.range(1))
+    assert [Location(spark, rows.inputFiles()[0]).is_file() for rows in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):

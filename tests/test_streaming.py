@@ -1,5 +1,7 @@
 """The streams give the batch result however their files arrive, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -9,7 +11,7 @@ from rentframe.definitions import definition
 from rentframe.sources import database
 from rentframe.sources.buckets import BUCKET_BYTES
 from rentframe.streaming.film_text import film_text_stream
-from rentframe.streaming.money import stream_customer_balance, stream_store_sales, stream_unpaid_rentals
+from rentframe.streaming.money import STORE_SALES, stream_customer_balance, stream_store_sales, stream_unpaid_rentals
 from rentframe.streaming.shelves import stream_stock_levels
 from rentframe.streaming.staging import QUARANTINE, stream_load_rows
 from tests.support.awkward import AwkwardExport
@@ -84,6 +86,31 @@ def test_a_return_frees_its_copy_whether_it_comes_early_or_late(spark, export, t
     assert rows_of(stream_stock_levels(spark, folder, target=target), "copies_out") == [(1,)]
 
 
+def test_a_running_stream_picks_up_new_files_and_other_jobs_commits(spark, export, target):
+    session = spark.newSession()
+    folder = export(inventory=[{}], rental=[{}], payment=[{"rental_id": 1}])
+
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while Database(spark, folder, target).marks.get(STORE_SALES, {}).get("batch") != number:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_store_sales, session, folder, target=target, every="1 second")
+        try:
+            await_batch(0)
+            Database(spark, folder, target).store("notes", spark.range(1))
+            deliver(folder, "payment", [{"payment_id": 2, "rental_id": 1}])
+            await_batch(1)
+            session.streams.active[0].processAllAvailable()
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "num_payments") == [(2,)]
+    assert "notes" in Database(spark, target)
+
+
 def test_a_table_is_not_fed_again_under_a_new_checkpoint(spark, export, target, tmp_path):
     stream_store_sales(spark, export(payment=[{}]), target=target)
     with pytest.raises(Exception, match="count rows twice"):
