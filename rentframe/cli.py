@@ -36,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rentframe").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, data_dir, **{name: _load(spark, value) for name, value in options.items()})
+    try:
+        result = job(spark, data_dir, **{name: _load(spark, value) for name, value in options.items()})
+    except ValueError as refusal:
+        raise SystemExit(f"{job.__name__}: {refusal}") from refusal
     if output:
         result.write.parquet(output)
     else:

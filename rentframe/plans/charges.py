@@ -34,8 +34,10 @@ def charged_rentals(db: Database, rentals: DataFrame, how: str = "inner") -> Dat
 
 def account_entries(charged: DataFrame, payments: DataFrame) -> DataFrame:
     """Charges and payments as one table, dated ``booked_at``, so that one aggregation settles both."""
-    charges = charged.selectExpr("customer_id", "rental_date AS booked_at", "rental_rate", "late_days")
-    receipts = payments.selectExpr("customer_id", "payment_date AS booked_at", "amount")
+    charges = charged.selectExpr(
+        "customer_id", "rental_id AS source_id", "rental_date AS booked_at", "rental_rate", "late_days"
+    )
+    receipts = payments.selectExpr("customer_id", "payment_id AS source_id", "payment_date AS booked_at", "amount")
     return charges.unionByName(receipts, allowMissingColumns=True)
 
 

@@ -135,12 +135,13 @@ def film_copies(
 ) -> DataFrame:
     """Every physical copy with the title of its film, optionally for a range of film ids, ends included."""
     db = Database(spark, data_dir)
-    copies = db["film"].join(db["inventory"], "film_id").select("film_id", "title", "inventory_id")
+    copies = db["inventory"]
     if first_film is not None:
         copies = copies.where(F.col("film_id") >= first_film)
     if last_film is not None:
         copies = copies.where(F.col("film_id") <= last_film)
-    return copies
+    titles = db["film"].select("film_id", "title")
+    return join_lookup(copies, titles, "film_id", spread_by="inventory_id").select("film_id", "title", "inventory_id")
 
 
 def rating_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Making a database's tables, report views and routines available to SQL by name.
 
 The routines are Spark SQL functions. Spark turns their subqueries into joins, so calling one on every row
-of a table costs one pass and not one lookup per row. Everything is registered for the session, and
-registering again replaces it.
+of a table costs one pass and not one lookup per row. They read the helper views ``copy_out`` and
+``account_entry``, and so follow the same rules as the jobs.
+
+Everything is registered for the session, and registering again replaces it. A view shows the tables as they
+were when it was registered.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from rentframe.maintenance.dimensions import normalized_tables
 from rentframe.plans.charges import account_entries, charged_rentals
+from rentframe.plans.shelves import copies_out
 from rentframe.reports.films import actor_info, film_list, nicer_film_list
 from rentframe.reports.people import customer_list, staff_list
 from rentframe.reports.revenue import sales_by_film_category, sales_by_store
@@ -30,13 +34,12 @@ SCALAR_ROUTINES = (
     """
     inventory_in_stock(copy_id BIGINT) RETURNS BOOLEAN
     COMMENT 'True unless the copy has an open rental.'
-    RETURN NOT EXISTS (SELECT 1 FROM rental WHERE inventory_id = copy_id AND return_date IS NULL)
+    RETURN NOT EXISTS (SELECT 1 FROM copy_out WHERE inventory_id = copy_id)
     """,
     """
     inventory_held_by_customer(copy_id BIGINT) RETURNS BIGINT
     COMMENT 'The customer of the one open rental of the copy; null if it has none or several.'
-    RETURN SELECT if(count(*) = 1, max(customer_id), NULL) FROM rental
-           WHERE inventory_id = copy_id AND return_date IS NULL
+    RETURN SELECT max(holder_id) FROM copy_out WHERE inventory_id = copy_id
     """,
     f"""
     get_customer_balance(account_id BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2)
@@ -45,7 +48,7 @@ SCALAR_ROUTINES = (
         SELECT sum(coalesce(rental_rate + late_days, -amount))
         FROM (SELECT *, explode(sequence(0, {ACCOUNT_PARTS - 1})) AS part
               FROM (SELECT account_id AS customer_id, effective AS cutoff))
-        JOIN (SELECT *, pmod(hash(booked_at), {ACCOUNT_PARTS}) AS part FROM account_entry) USING (customer_id, part)
+        JOIN (SELECT *, pmod(hash(source_id), {ACCOUNT_PARTS}) AS part FROM account_entry) USING (customer_id, part)
         WHERE booked_at <= cutoff), 0)
     """,
 )
@@ -53,8 +56,7 @@ SCALAR_ROUTINES = (
 _COPIES_ON_A_SHELF = """
     {name}(wanted_film BIGINT, wanted_store BIGINT) RETURNS TABLE (inventory_id BIGINT)
     COMMENT 'The copies of a film at a store that are {state}.'
-    RETURN SELECT inventory_id
-           FROM inventory {join} JOIN (SELECT inventory_id FROM rental WHERE return_date IS NULL) USING (inventory_id)
+    RETURN SELECT inventory_id FROM inventory {join} JOIN copy_out USING (inventory_id)
            WHERE film_id = wanted_film AND store_id = wanted_store
     """
 
@@ -97,14 +99,16 @@ def register_normalized_tables(db: Database) -> None:
 
 def register_scalar_routines(db: Database) -> None:
     """Define ``inventory_in_stock``, ``inventory_held_by_customer`` and ``get_customer_balance``."""
-    register_tables(db, ["inventory", "rental"])
+    register_tables(db, ["inventory"])
+    copies_out(db).createOrReplaceTempView("copy_out")
     account_entries(charged_rentals(db, db["rental"]), db["payment"]).createOrReplaceTempView("account_entry")
     _define(db.spark, SCALAR_ROUTINES)
 
 
 def register_table_routines(db: Database) -> None:
     """Define ``film_in_stock``, ``film_not_in_stock``, ``rewards_report`` and ``offset_pair``."""
-    register_tables(db, ["inventory", "payment", "rental", "renter"])
+    register_tables(db, ["inventory", "payment", "renter"])
+    copies_out(db).createOrReplaceTempView("copy_out")
     _define(db.spark, TABLE_ROUTINES)
 
 

@@ -61,7 +61,7 @@ def stream_customer_balance(
     """Keep every customer's charges, payments and balance current as rentals and payments arrive."""
     db = Database(spark, data_dir, target)
     db.declare(BALANCES, "customer_id bigint, charges decimal(18,2), paid decimal(18,2), balance decimal(18,2)")
-    used = _rentals_and_payments(db, files_per_batch).drop("payment_id", "staff_id", "last_update")
+    used = _rentals_and_payments(db, files_per_batch).drop("staff_id", "last_update")
     run_stream(db, BALANCES, used, partial(_fold_balances, db), every)
     return db[BALANCES]
 

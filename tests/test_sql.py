@@ -115,6 +115,11 @@ def test_options_get_the_types_of_the_parameters():
     assert options("film_text_sync", "x", "--null-safe") == {"null_safe": True}
 
 
+def test_the_command_line_explains_a_refusal(spark, empty_export):
+    with pytest.raises(SystemExit, match="rewards_report: min_amount can't be zero"):
+        cli.main(["rewards_report", empty_export, "--min-amount", "0"])
+
+
 def test_the_command_line_runs_a_job_and_writes_its_result(spark, awkward_export, tmp_path):
     query = "SELECT inventory_in_stock(int(:copy)) AS free"
     arguments = ["--text", query, "--values", "copy=404", "--routines", "--output", str(tmp_path / "out")]
