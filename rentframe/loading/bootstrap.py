@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,35 @@ from rentframe.sources.database import Database
 from rentframe.sources.export import verify_export
 
 
-def load_database(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def load_database(
+    spark: SparkSession, data_dir: str, *, sort_by: Mapping[str, str] | None = None, target: str | None = None
+) -> DataFrame:
     """Store an export as a database that replaces any earlier one, and count the rows and nulls of each column.
 
     Every row is stored as it is. Keys are checked afterwards, which also copes with staff and stores that
     point at each other, and the findings go to the tables ``repeated_keys`` and ``orphans``. The tables,
     report views and routines are then available to SQL by name.
+
+    ``sort_by`` names a column for some tables, such as ``{"payment": "payment_date"}``. That costs a shuffle
+    now and works like an index later: a filter on the column skips nearly all files.
     """
+    tables, sort_by = (*EXPORTED, FILM_TEXT), sort_by or {}
+    if unknown := sort_by.keys() - {table.name for table in tables}:
+        raise ValueError(f"There is no table {', '.join(sorted(unknown))} to sort.")
     side_by_side(spark, (partial(verify_export, spark, data_dir, table) for table in EXPORTED))
     export, db = Database(spark, data_dir), Database(spark, data_dir, target)
-    tables = (*EXPORTED, FILM_TEXT)
-    db.commit(*(db.replace(table.name, export[table.name]) for table in tables), afresh=True)
+    writes = (db.replace(table.name, _sorted(export[table.name], table, sort_by.get(table.name))) for table in tables)
+    db.commit(*writes, afresh=True)
 
     side_by_side(spark, [partial(_report_keys, db), partial(register_database, spark, db.target)])
     return reduce(DataFrame.union, (_null_counts(db, table) for table in tables))
 
 
+def _sorted(rows: DataFrame, table: Table, column: str | None) -> DataFrame:
+    # The primary key lets a frequent value span several files.
+    return rows.orderBy(column, *table.primary_key) if column else rows
+
+
 def _report_keys(db: Database) -> None:
     repeats = repeated_key_report({table.name: db[table.name] for table in EXPORTED})
     db.commit(db.replace(REPEATED_KEYS, repeats), db.replace(ORPHANS, orphan_report(db)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
-from rentframe.maintenance.statements import Refused, change_keys, delete_from, insert_into, merge_rows, update_table
+from rentframe.maintenance.dml import Refused, change_keys, delete_from, insert_into, merge_rows, update_table
 from rentframe.operators.groups import with_child_count
 from rentframe.operators.mutations import Expression, replace_keys
 from rentframe.operators.windows import SplitWindow, running_sum, skew_sample

@@ -12,6 +12,8 @@ from rentframe.session import shuffle_partitions
 from rentframe.sources.scratch import pin
 
 BLOCK = 64
+# Each side of a pair, with the column of the other.
+SIDES = (("a", "item_b"), ("b", "item_a"))
 
 
 def repeated_pairs(entries: DataFrame, basket: Sequence[str], item: str, block: int = BLOCK) -> DataFrame:
@@ -27,12 +29,12 @@ def repeated_pairs(entries: DataFrame, basket: Sequence[str], item: str, block:
     all_baskets, largest = sizes.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
 
     if largest <= block:
-        pairs = _count(_pairs_inside(entries.groupBy("basket").agg(F.collect_list("item").alias("items"))))
+        pairs = _count(_pairs_inside(entries))
     else:
         pairs = _count_with_large_baskets(entries, pin(sizes.where(F.col("size") > block)), block)
 
     pairs = repeated = pin(pairs.where("baskets >= 2"))
-    for side, partner in (("a", "item_b"), ("b", "item_a")):
+    for side, partner in SIDES:
         own = entries.groupBy("item").count().toDF(f"item_{side}", f"baskets_{side}")
         pairs = join_lookup(pairs, own, f"item_{side}", spread_by=partner, keys_like=repeated)
     lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
@@ -40,39 +42,44 @@ def repeated_pairs(entries: DataFrame, basket: Sequence[str], item: str, block:
 
 
 def _count_with_large_baskets(entries: DataFrame, large: DataFrame, block: int) -> DataFrame:
-    in_large = entries.join(large, "basket")
+    in_small = join_lookup(entries, large, "basket", "left_anti", spread_by="item")
+    in_large = pin(join_lookup(entries, large, "basket", spread_by="item"))
     sat_out = pin(in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("sat_out")))
     thinned = in_large.join(sat_out.select("item", "sat_out.basket"), ["item", "basket"], "left_anti")
-    blocks = thinned.groupBy("basket", F.expr(f"pmod(xxhash64(item), ceil(size / {block})) AS block")).agg(
-        F.collect_list("item").alias("items"), F.ceil(F.max("size") / block).alias("blocks")
-    )
-    small = entries.join(large, "basket", "left_anti").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    met = _count(_pairs_inside(small).union(_pairs_across(pin(blocks))))
+    pairs = met = pin(_count(_pairs_inside(in_small).union(_pairs_across_blocks(thinned, block))))
 
+    for side, partner in SIDES:
+        own = sat_out.toDF(f"item_{side}", f"out_{side}")
+        pairs = join_lookup(pairs, own, f"item_{side}", "left", spread_by=partner, keys_like=met)
     # Only the smaller of the two baskets that were sat out can hold the other item as well.
-    missed = F.expr(
-        "CASE WHEN out_a <= out_b THEN named_struct('basket', out_a.basket, 'item', item_b)"
-        " WHEN out_b < out_a THEN named_struct('basket', out_b.basket, 'item', item_a) END"
-    )
-    return (
-        met.join(sat_out.toDF("item_a", "out_a"), "item_a", "left")
-        .join(sat_out.toDF("item_b", "out_b"), "item_b", "left")
+    missed = F.expr("struct(least(out_a, out_b).basket AS basket, if(out_a <= out_b, item_b, item_a) AS item)")
+    both_sat_out = F.expr("out_a IS NOT NULL AND out_b IS NOT NULL")
+    restored = (
+        pairs.where(both_sat_out)
         .join(in_large.selectExpr("struct(basket, item) AS entry"), missed == F.col("entry"), "left")
         .selectExpr("item_a", "item_b", "baskets + int(entry IS NOT NULL) AS baskets")
     )
+    return pairs.where(~both_sat_out).select(*met.columns).union(restored)
 
 
-def _pairs_inside(baskets: DataFrame) -> DataFrame:
+def _pairs_inside(entries: DataFrame) -> DataFrame:
+    """Pair the entries of baskets that are known to be no larger than a block."""
+    baskets = entries.groupBy("basket").agg(F.collect_list("item").alias("items"))
     return _pairs(baskets.selectExpr("items", "items AS partners"))
 
 
-def _pairs_across(blocks: DataFrame) -> DataFrame:
-    """Pair what is left of the large baskets, with every two blocks of a basket as one unit of work."""
-    other = "explode(sequence(0, blocks - 1))"
+def _pairs_across_blocks(entries: DataFrame, block: int) -> DataFrame:
+    """Pair the entries of large baskets. Each is hashed into blocks, and every two blocks are one unit of work."""
+    blocks = pin(
+        entries.withColumn("blocks", F.ceil(F.col("size") / block))
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.collect_list("item").alias("items"))
+    )
+    every_block = "explode(sequence(0, blocks - 1))"
     unit = ["basket", "own", "other"]
-    left = blocks.selectExpr("basket", "block AS own", f"{other} AS other", "items")
-    right = blocks.selectExpr("basket", f"{other} AS own", "block AS other", "items AS partners")
-    return _pairs(left.join(right, unit).repartition(shuffle_partitions(blocks.sparkSession), *unit))
+    left = blocks.selectExpr("basket", "block AS own", f"{every_block} AS other", "items")
+    right = blocks.selectExpr("basket", f"{every_block} AS own", "block AS other", "items AS partners")
+    return _pairs(left.join(right.hint("merge"), unit).repartition(shuffle_partitions(blocks.sparkSession), *unit))
 
 
 def _pairs(units: DataFrame) -> DataFrame:

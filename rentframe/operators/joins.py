@@ -36,7 +36,8 @@ def join_lookup(
     next to an aggregation on the key, and on narrow rows that compress too well to look large.
 
     ``keys_like`` is a cheaper table to find the hot keys in, such as the scan that ``rows`` come from. The
-    choice of keys affects only the balance of the tasks, never the result.
+    table used must give the same rows each time it is read. Which keys it yields affects only the balance of
+    the tasks, never the result.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"A lookup join is one of {', '.join(LOOKUP_JOINS)}, not {how}.")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import with_positions
 from rentframe.sources.scratch import pin, pin_counted
 
@@ -35,13 +37,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, fan_out: int = FAN_OUT) ->
     top = F.from_json(F.lit(json.dumps([box.asDict() for box in outermost])), f"array<{_BOX}>")
     opened = points.where(F.lit(bool(outermost))).withColumn("contents", top)
     for level in reversed(levels):
-        best_seen = F.min(F.array_min(F.transform("contents", _to_site))).over(Window.partitionBy(*points.columns))
-        promising = F.filter("contents", lambda box: _to_edge(box) <= F.col("best_seen"))
-        opened = (
-            opened.withColumn("best_seen", best_seen)
-            .select(*points.columns, F.explode(promising["box"]).alias("box"))
-            .join(level.select("box", "contents"), "box")
-        )
+        promising = pin(_promising_boxes(opened, points.columns))
+        opened = join_lookup(promising, level.select("box", "contents"), "box", spread_by=F.struct(*points.columns))
 
     best = F.array_min(F.transform("contents", lambda box: F.struct(_to_site(box).alias("square"), box["box"])))
     found = opened.select(*points.columns, best.cast("struct<square:double,site_id:bigint>").alias("best"))
@@ -50,6 +47,13 @@ def nearest_site(points: DataFrame, sites: DataFrame, fan_out: int = FAN_OUT) ->
     return found.select(*points.columns, "best.site_id", F.sqrt("best.square").alias("distance"))
 
 
+def _promising_boxes(opened: DataFrame, point: Sequence[str]) -> DataFrame:
+    """Each point with every ``box`` among its opened ``contents`` that is no farther than its best site so far."""
+    best_seen = F.min(F.array_min(F.transform("contents", _to_site))).over(Window.partitionBy(*point))
+    promising = F.filter("contents", lambda box: _to_edge(box) <= F.col("best_seen"))
+    return opened.withColumn("best_seen", best_seen).select(*point, F.explode(promising["box"]).alias("box"))
+
+
 def _one_per_place(sites: DataFrame) -> DataFrame:
     """Of the sites in one place, only the lowest id can win."""
     return sites.groupBy(*sites.columns[1:]).agg(F.min("box").alias("box")).select(*sites.columns)

@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.operators.joins import join_lookup
 from rentframe.session import shuffle_partitions
+from rentframe.sources.scratch import pin_measured
 
 NUMBERS_PER_TASK = 4096
 
@@ -22,7 +24,7 @@ class Axis(NamedTuple):
     high: str
 
 
-def join_ranges(points: DataFrame, ranges: DataFrame, *axes: Axis) -> DataFrame:
+def join_ranges(points: DataFrame, ranges: DataFrame, *axes: Axis, point_id: str) -> DataFrame:
     """Each point with every range that contains it on all axes. Nulls and NaNs match nothing.
 
     A plain ``between`` join tests every point against every range. Here a range is filed under the
@@ -30,20 +32,21 @@ def join_ranges(points: DataFrame, ranges: DataFrame, *axes: Axis) -> DataFrame:
     looks up its one cell in each grid in use. That is an equi-join, so both tables may be large.
     """
     ends = [(F.col(axis.low).cast("double"), F.col(axis.high).cast("double")) for axis in axes]
-    width = F.greatest(F.lit(0.0), *(high - low for low, high in ends))
+    cells = [f"_cell{number}" for number in range(len(axes))]
+    width, grid = F.greatest(F.lit(0.0), *(high - low for low, high in ends)), F.col("_grid")
+
     filed = ranges.where(reduce(and_, ((low <= high) & ~F.isnan(high) for low, high in ends)))
     filed = filed.withColumn("_grid", F.pow(2.0, F.coalesce(F.ceil(F.log2(width)), F.lit(0))))
+    for cell, (low, high) in zip(cells, ends):
+        filed = filed.withColumn(cell, F.explode(F.sequence(F.floor(low / grid), F.floor(high / grid))))
     # There are only about two thousand powers of two that a double can hold.
-    grids = [row[0] for row in filed.select("_grid").distinct().collect()]
-    probes = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<double>")))
+    filed, in_use = pin_measured(filed, grids=F.collect_set(grid))
 
-    grid = F.col("_grid")
-    cells = [f"_cell{number}" for number in range(len(axes))]
-    for cell, axis, (low, high) in zip(cells, axes, ends):
-        filed = filed.withColumn(cell, F.explode(F.sequence(F.floor(low / grid), F.floor(high / grid))))
+    probes = points.withColumn("_grid", F.explode(F.lit(list(in_use["grids"])).cast("array<double>")))
+    for cell, axis in zip(cells, axes):
         probes = probes.withColumn(cell, F.floor(F.col(axis.value).cast("double") / grid))
     inside = reduce(and_, (F.col(axis.value).between(F.col(axis.low), F.col(axis.high)) for axis in axes))
-    return probes.join(filed, ["_grid", *cells]).where(inside).drop("_grid", *cells)
+    return join_lookup(probes, filed, ["_grid", *cells], spread_by=point_id).where(inside).drop("_grid", *cells)
 
 
 def expand_ranges(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

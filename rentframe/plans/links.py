@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from rentframe.functions.text import full_name
 from rentframe.operators.joins import join_lookup
 from rentframe.sources.database import Database
+from rentframe.sources.sizes import fits_broadcast
 
 
 def with_rented_copy(payments: DataFrame, rentals: DataFrame, how: str = "inner") -> DataFrame:
@@ -28,6 +29,10 @@ def with_film(
 ) -> DataFrame:
     """Add the ``film_id`` and ``store_id`` of each rental's copy, and some columns of that film."""
     films = db["film"].select("film_id", *film_columns)
+    if fits_broadcast(copies(db)) and fits_broadcast(films):
+        # The planner would take the join of these two small tables for a large one.
+        return rentals.join(copies(db), "inventory_id", how).join(films, "film_id", how)
+    # Films join the copies first, so that the far larger rentals are shuffled only once.
     titled_copies = join_lookup(copies(db), films, "film_id", how, spread_by="inventory_id")
     return join_lookup(rentals, titled_copies, "inventory_id", how, spread_by="rental_id", keys_like=keys_like)
 

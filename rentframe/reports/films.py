@@ -85,7 +85,7 @@ def actor_levels(spark: SparkSession, data_dir: str, *, bands: DataFrame | None
     if bands is None:
         bands = literal_table(spark, ACTOR_LEVELS, "level string, min_roles bigint, max_roles bigint")
     roles = db["film_actor"].groupBy("actor_id").agg(F.count("*").alias("cnt")).join(db["actor"], "actor_id")
-    placed = join_ranges(roles, bands, Axis("cnt", "min_roles", "max_roles"))
+    placed = join_ranges(roles, bands, Axis("cnt", "min_roles", "max_roles"), point_id="actor_id")
     return placed.select("first_name", "last_name", "level", "cnt")
 
 

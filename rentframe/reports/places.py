@@ -32,8 +32,8 @@ def spatial_box_search(
         boxes = _located(stores_with_address(db), "manager_staff_id", "store_id").withColumns(edges).drop("x", "y")
     labels = boxes.drop("min_x", "max_x", "min_y", "max_y").columns
     addresses = _located(db["address"], "address_id")
-    inside = join_ranges(addresses, boxes, Axis("x", "min_x", "max_x"), Axis("y", "min_y", "max_y"))
-    return inside.select(*labels, "address_id")
+    axes = Axis("x", "min_x", "max_x"), Axis("y", "min_y", "max_y")
+    return join_ranges(addresses, boxes, *axes, point_id="address_id").select(*labels, "address_id")
 
 
 def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:

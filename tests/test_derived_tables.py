@@ -10,7 +10,7 @@ from rentframe import Database
 from rentframe.definitions import definition
 from rentframe.maintenance import film_feed, marts
 from rentframe.maintenance.dimensions import build_lookup_tables
-from rentframe.maintenance.statements import update_table
+from rentframe.maintenance.dml import update_table
 from rentframe.reports import search
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.exports import deliver

@@ -7,7 +7,7 @@ import pytest
 
 from rentframe import Database
 from rentframe.maintenance import checks, edits
-from rentframe.maintenance.statements import Refused, change_keys, delete_from, insert_into, merge_rows, update_table
+from rentframe.maintenance.dml import Refused, change_keys, delete_from, insert_into, merge_rows, update_table
 from rentframe.sources.sizes import literal_table
 from tests.support.compare import rows_of
 

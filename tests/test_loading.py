@@ -28,8 +28,10 @@ def test_a_loaded_database_replaces_the_earlier_one(spark, awkward_export, targe
     stop_before_commit(lambda: load_database(session, awkward_export, target=target))
     assert "rental" not in Database(session, target)
 
-    load_database(session, awkward_export, target=target)
+    load_database(session, awkward_export, sort_by={"payment": "amount"}, target=target)
     db = Database(session, target)
+    amounts = [amount for file in sorted(db["payment"].inputFiles()) for amount in pq.read_table(file)["amount"]]
+    assert amounts == sorted(amounts, key=pa.Decimal128Scalar.as_py)
     assert "leftover" not in db
     assert_same_rows(db["rental"].collect(), sql_rows(awkward_export, "FROM rental"))
     assert_same_rows(db[ORPHANS].collect(), sql_rows(awkward_export, definition("check_foreign_keys")))

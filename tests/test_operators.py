@@ -38,7 +38,7 @@ def test_bands_with_gaps_and_overlaps(spark):
     values = literal_table(spark, [(number,) for number in (0, 19, 20, 25, 30, 10**6, None)], "value bigint")
     bands = [("low", 0, 19), ("middle", 25, 30), ("high", 30, 99999), ("reversed", 5, 1), ("unknown", None, 50)]
     ranges = literal_table(spark, bands, "band string, low bigint, high bigint")
-    joined = join_ranges(values, ranges, Axis("value", "low", "high"))
+    joined = join_ranges(values, ranges, Axis("value", "low", "high"), point_id="value")
     assert rows_of(joined, "value", "band") == [(0, "low"), (19, "low"), (25, "middle"), (30, "high"), (30, "middle")]
 
 
@@ -57,6 +57,7 @@ def test_boxes_of_all_sizes(cluster):
         literal_table(cluster, boxes, "box int, west double, east double, south double, north double"),
         Axis("x", "west", "east"),
         Axis("y", "south", "north"),
+        point_id="point",
     )
     expected = [
         (point, box)
@@ -75,13 +76,13 @@ def test_expand_ranges_lists_every_number_once(spark):
 
 
 @pytest.mark.parametrize("site_count", [0, 3, 60])
-def test_nearest_site(spark, site_count):
+def test_nearest_site(cluster, site_count):
     random = Random(site_count)
     sites = [(number, float(random.randrange(9)), float(random.randrange(9))) for number in range(site_count)]
     points = [(number, random.randrange(-4, 24) / 2, random.randrange(-4, 24) / 2) for number in range(200)]
     found = nearest_site(
-        literal_table(spark, points, "point int, x double, y double"),
-        literal_table(spark, sites, "site_id bigint, x double, y double"),
+        literal_table(cluster, points, "point int, x double, y double"),
+        literal_table(cluster, sites, "site_id bigint, x double, y double"),
         fan_out=4,
     )
     expected = [
@@ -163,11 +164,11 @@ def test_coverage_changes(spark, periods):
 
 
 @pytest.mark.parametrize("block", [3, 64])
-def test_repeated_pairs(spark, block):
+def test_repeated_pairs(cluster, block):
     random = Random(4)
     baskets = [set(random.sample(range(30), size)) for size in [30, 12, 12, 9, 5, 4] + [1, 2, 3] * 10]
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = repeated_pairs(literal_table(spark, entries * 2, "basket int, item int"), ["basket"], "item", block)
+    found = repeated_pairs(literal_table(cluster, entries * 2, "basket int, item int"), ["basket"], "item", block)
 
     alone = Counter(item for _, item in entries)
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
