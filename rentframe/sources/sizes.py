@@ -1,4 +1,7 @@
-"""Size checks that decide whether rows may be broadcast or held in one place."""
+"""Size checks that decide whether rows may be broadcast or held in one place.
+
+PySpark has no public call for a plan's estimated size, so the first two functions ask the JVM for it.
+"""
 
 from __future__ import annotations
 

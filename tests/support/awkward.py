@@ -79,12 +79,18 @@ class AwkwardExport(Random):
             rental["customer_id"] = 1 if rental["customer_id"] in (5, 6) else rental["customer_id"]
         for rental in rentals[-20:]:
             rental["customer_id"] = 5
+        # One store has three copies of film 2 that were never rented, and three stores' only copies of it are out.
+        odd_shelves = [
+            {"inventory_id": key, "film_id": 2, "store_id": store} for key, store in enumerate([7, 7, 7, 8, 9, 10], 900)
+        ]
+        for rental, copy in zip(rentals[-3:], odd_shelves[3:]):
+            rental |= {"inventory_id": copy["inventory_id"], "return_date": None}
         return {
             "actor": [{"actor_id": key, **self.person()} for key in self.ids("actor")],
             "address": [self.address(key) for key in self.ids("address")],
             "film": [self.film(key) for key in self.ids("film")],
             "film_actor": [{"actor_id": actor, "film_id": film} for actor, film in sorted(roles)],
-            "inventory": [{"inventory_id": key, **self.links("film", "store")} for key in self.ids("inventory")],
+            "inventory": [self.copy(key) for key in self.ids("inventory")] + odd_shelves,
             "renter": [self.renter(key) for key in self.ids("customer")],
             "staff": [self.employee(key) for key in self.ids("staff")],
             "rental": rentals,
@@ -148,6 +154,9 @@ class AwkwardExport(Random):
             "categories": self.several(CATEGORIES),
         }
 
+    def copy(self, key: int) -> dict:
+        return {"inventory_id": key, **self.links("film", "store")}
+
     def renter(self, key: int) -> dict:
         mailbox = self.choice(["e{}@post.example", "É{}@POST.example ", "  ", ""]).format(self.randrange(15))
         return {
