@@ -147,7 +147,8 @@ def merge_new_payments(db: Database, written_before: datetime | None = None) ->
     """Add the payments that were written since the last run, and before a cutoff, to the daily revenue.
 
     The commit records the last ``last_update`` that it covers. Payments without one are taken by runs with no
-    cutoff, and are remembered by id.
+    cutoff, and are remembered by id. Payments must only ever be added, with the time of the write as their
+    ``last_update``: a backdated one would be missed, and an edited one counted again.
     """
     payments, written = db["payment"], F.col("last_update")
     covered = datetime.fromisoformat(db.marks[DAILY_SALES]) if DAILY_SALES in db.marks else None

@@ -6,9 +6,9 @@ manifest that lists them, so a job that stops half way leaves the earlier tables
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 from hashlib import sha256
 from itertools import groupby
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 MAX_APPENDED_FOLDERS = 32
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Write:
     """The next version of a table: the folders that it keeps, and new rows.
 
@@ -61,8 +61,7 @@ class Database:
 
         origin = latest_manifest(spark, source) or Manifest(Location(spark, source).uri)
         own = latest_manifest(spark, target) if target else None
-        current = own or origin
-        self._open(Manifest(origin.export_dir, own.version if own else 0, current.tables, current.marks))
+        self._open(dataclasses.replace(own or origin, export_dir=origin.export_dir, version=own.version if own else 0))
 
     @property
     def target(self) -> str:
@@ -108,7 +107,7 @@ class Database:
         latest = self._manifest
         if manifest_file(self.spark, self.target, latest.version + 1).is_file():
             latest = latest_manifest(self.spark, self.target)
-        self._open(Manifest(self.export_dir, latest.version, latest.tables, latest.marks))
+        self._open(dataclasses.replace(latest, export_dir=self.export_dir))
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current rows lie."""
@@ -121,6 +120,10 @@ class Database:
         mirrored = TABLES[table].mirrors
         return self.folders(mirrored) if mirrored else [export_path(self.export_dir, table)]
 
+    def checkpoint_folder(self, stream: str) -> str:
+        """Where a stream keeps its checkpoint. A database that is replaced as a whole gets new ones."""
+        return f"{self.target}/streams/{self._manifest.generation}/{stream}"
+
     def fingerprint(self, table: str) -> str:
         """A digest of the names, sizes and times of the table's folders, which changes when its rows do."""
         folders = (Location(self.spark, folder) for folder in self.folders(table))
@@ -153,11 +156,11 @@ class Database:
         rows, keep = rows.to(self[table].schema), self.folders(table)
         if table in self and (partition_column := self._manifest.tables[table].partition_column):
             return Write(table, rows, keep, partition_column)
-        if len(keep) >= MAX_APPENDED_FOLDERS:
-            by_size = sorted(keep, key=lambda folder: Location(self.spark, folder).size())
-            merged, keep = by_size[: len(keep) // 2], by_size[len(keep) // 2 :]
-            rows = rows.union(self.read(table, merged))
-        return Write(table, rows, keep)
+        appended = [folder for folder in keep if "=" not in basename(folder)]
+        if len(appended) < MAX_APPENDED_FOLDERS:
+            return Write(table, rows, keep)
+        merged = sorted(appended, key=lambda folder: Location(self.spark, folder).size())[: len(appended) // 2]
+        return Write(table, rows.union(self.read(table, merged)), [folder for folder in keep if folder not in merged])
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Iterable) -> Write:
         """A write that replaces the folders of some values of ``column`` and leaves the others."""
@@ -169,14 +172,14 @@ class Database:
         """Carry out the writes side by side, then make them visible at once.
 
         ``marks`` are JSON values that record how far a job got; they become visible with the rows.
-        ``afresh`` leaves out all earlier tables and marks.
+        ``afresh`` leaves out all earlier tables and marks, and makes streams start over.
         """
         steps = [partial(self._write, write, f"{self.target}/tables/{write.table}/{uuid4().hex}") for write in writes]
         written = {write.table: stored for write, stored in zip(writes, side_by_side(self.spark, steps))}
-        earlier = Manifest(self.export_dir) if afresh else self._manifest
-        manifest = Manifest(
-            self.export_dir,
-            self._manifest.version + 1,
+        earlier = Manifest(self.export_dir, generation=self._manifest.generation + 1) if afresh else self._manifest
+        manifest = dataclasses.replace(
+            earlier,
+            version=self._manifest.version + 1,
             tables={**earlier.tables, **written},
             marks={**earlier.marks, **(marks or {})},
         )

@@ -35,11 +35,12 @@ class Manifest:
     """One version of a database.
 
     A declared table that isn't among ``tables`` is still read from ``export_dir``. ``marks`` are JSON values
-    by which jobs record how far they got.
+    by which jobs record how far they got. ``generation`` counts the times that the database was replaced as a whole.
     """
 
     export_dir: str
     version: int = 0
+    generation: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     marks: dict[str, object] = field(default_factory=dict)
 

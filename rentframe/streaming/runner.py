@@ -30,13 +30,13 @@ def run_stream(db: Database, name: str, rows: DataFrame, fold: Fold, every: str
     It returns when the files that are there have been read. Given an interval such as ``"1 minute"``, it
     keeps looking for new files until the query is stopped.
     """
-    checkpoint = f"{db.target}/streams/{name}"
+    checkpoint = db.checkpoint_folder(name)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         query_id = json.loads(Location(db.spark, f"{checkpoint}/metadata").read_text())["id"]
         for attempt in range(1, COMMIT_ATTEMPTS + 1):
             db.refresh()
-            if number <= _last_batch(db, name, query_id):
+            if _is_committed(db, name, query_id, number):
                 return
             try:
                 with scratch_scope():
@@ -54,9 +54,11 @@ def run_stream(db: Database, name: str, rows: DataFrame, fold: Fold, every: str
         query.stop()
 
 
-def _last_batch(db: Database, name: str, query_id: str) -> int:
-    """The number of the last batch that a stream has committed; -1 before the first."""
+def _is_committed(db: Database, name: str, query_id: str, number: int) -> bool:
+    """Whether a batch is in the tables already. It is an error if they don't fit the checkpoint."""
     mark = db.marks.get(name, {"query": query_id, "batch": -1})
     if mark["query"] != query_id:
         raise RuntimeError(f"{name} was fed under another checkpoint; going on would count rows twice.")
-    return mark["batch"]
+    if number > mark["batch"] + 1:
+        raise RuntimeError(f"{name} lacks earlier batches, as the database was replaced. Start the stream again.")
+    return number <= mark["batch"]

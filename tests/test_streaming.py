@@ -8,10 +8,13 @@ import pytest
 
 from rentframe import Database
 from rentframe.definitions import definition
+from rentframe.schema import PAYMENT
 from rentframe.sources import database
 from rentframe.sources.buckets import BUCKET_BYTES
+from rentframe.sources.export import stream_export
 from rentframe.streaming.film_text import film_text_stream
 from rentframe.streaming.money import STORE_SALES, stream_customer_balance, stream_store_sales, stream_unpaid_rentals
+from rentframe.streaming.runner import run_stream
 from rentframe.streaming.shelves import stream_stock_levels
 from rentframe.streaming.staging import QUARANTINE, stream_load_rows
 from tests.support.awkward import AwkwardExport
@@ -111,6 +114,27 @@ def test_a_running_stream_picks_up_new_files_and_other_jobs_commits(spark, expor
     assert "notes" in Database(spark, target)
 
 
+def test_a_stream_starts_over_when_its_database_is_replaced(spark, export, target):
+    folder = export(inventory=[{}], rental=[{}], payment=[{"rental_id": 1}])
+    stream_store_sales(spark, folder, target=target)
+    Database(spark, folder, target).commit(afresh=True)
+    assert rows_of(stream_store_sales(spark, folder, target=target), "num_payments") == [(1,)]
+
+
+def test_a_running_stream_stops_when_its_database_is_replaced(spark, awkward_export, target):
+    db, folded = Database(spark, awkward_export, target), []
+
+    def replace_during_second_batch(batch):
+        folded.append(batch)
+        if len(folded) == 2:
+            Database(spark, awkward_export, target).commit(afresh=True)
+        return []
+
+    payments = stream_export(spark, awkward_export, PAYMENT, files_per_batch=1)
+    with pytest.raises(Exception, match="RuntimeError: totals lacks earlier batches"):
+        run_stream(db, "totals", payments, replace_during_second_batch)
+
+
 def test_a_table_is_not_fed_again_under_a_new_checkpoint(spark, export, target, tmp_path):
     stream_store_sales(spark, export(payment=[{}]), target=target)
     with pytest.raises(Exception, match="count rows twice"):
