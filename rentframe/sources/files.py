@@ -50,12 +50,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. An existing file is an error."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):

@@ -63,6 +63,6 @@ def latest_manifest(spark: SparkSession, folder: str) -> Manifest | None:
 def publish_manifest(spark: SparkSession, folder: str, manifest: Manifest) -> None:
     """Make a manifest the current version, unless another job has taken its number."""
     try:
-        manifest_file(spark, folder, manifest.version).publish_text(json.dumps(asdict(manifest), indent=1))
+        manifest_file(spark, folder, manifest.version).publish(json.dumps(asdict(manifest), indent=1).encode())
     except FileExistsError as error:
         raise CommitConflict(f"{folder} already has a version {manifest.version}") from error
