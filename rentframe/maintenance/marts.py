@@ -1,27 +1,23 @@
-"""Stored reporting tables that are rebuilt month by month or refreshed with new rows."""
+"""Stored reporting tables that are rebuilt month by month."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentframe.functions.dates import in_months, month_number, month_start, months_from, time_literal
+from rentframe.functions.dates import in_months, month_number, month_start, months_from
 from rentframe.functions.numbers import money, sum_prices
 from rentframe.functions.text import full_name
 from rentframe.operators.joins import join_lookup, within_range_of
 from rentframe.plans.charges import account_entries, account_totals, charged_rentals, days_kept, days_late
 from rentframe.plans.links import customer_contacts, with_film
-from rentframe.plans.sales import merged_totals, new_daily_sales, per_film_and_category, sales_date, totals_by
-from rentframe.sources.buckets import rewrite_touched
-from rentframe.sources.database import Database, Write
+from rentframe.sources.database import Database
 
 RENTAL_FACTS = "rental_facts"
 STATEMENTS = "monthly_statements"
-DAILY_SALES = "daily_category_sales"
-COUNTED_UNDATED = "daily_category_sales_undated_payments"
 
 
 def rental_fact_table(
@@ -123,60 +119,3 @@ def _statements(db: Database, months: Sequence[date]) -> DataFrame:
             "closing_balance",
         )
     )
-
-
-def refresh_daily_sales(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    cutoffs: Sequence[datetime] = (datetime(2024, 7, 1),),
-    target: str | None = None,
-) -> DataFrame:
-    """Bring the stored daily revenue per category up to date, and return it.
-
-    A backlog is worked off in one run per cutoff, and a last run takes whatever is left. A row is ``revised``
-    once a later run has added to it.
-    """
-    db = Database(spark, data_dir, target)
-    for written_before in (*sorted(cutoffs), None):
-        merge_new_payments(db, written_before)
-    return db[DAILY_SALES]
-
-
-def merge_new_payments(db: Database, written_before: datetime | None = None) -> None:
-    """Add the payments that were written since the last run, and before a cutoff, to the daily revenue.
-
-    The commit records the last ``last_update`` that it covers. Payments without one are taken by runs with no
-    cutoff, and are remembered by id. Payments must only ever be added, with the time of the write as their
-    ``last_update``: a backdated one would be missed, and an edited one counted again.
-    """
-    payments, written = db["payment"], F.col("last_update")
-    covered = datetime.fromisoformat(db.marks[DAILY_SALES]) if DAILY_SALES in db.marks else None
-    new = payments.where(written > time_literal(covered) if covered else written.isNotNull())
-
-    writes = []
-    if written_before is None:
-        reached = new.agg(F.max(written)).first()[0]
-        db.declare(COUNTED_UNDATED, "payment_id bigint")
-        undated = payments.where(written.isNull()).join(db[COUNTED_UNDATED], "payment_id", "left_anti")
-        writes.append(db.append(COUNTED_UNDATED, undated))
-        new = new.union(undated)
-    else:
-        reached = written_before - timedelta(microseconds=1)
-        if covered and reached <= covered:
-            return
-        new = new.where(written < time_literal(written_before))
-
-    writes.append(_with_sales_added(db, new))
-    db.commit(*writes, marks={DAILY_SALES: reached.isoformat()} if reached else None)
-
-
-def _with_sales_added(db: Database, payments: DataFrame) -> Write:
-    by_film = per_film_and_category(db, new_daily_sales(db, payments), "sales_date")
-    added = totals_by(by_film, "category", "sales_date").withColumn("revised", F.lit(False))
-
-    def add_to(stored: DataFrame) -> DataFrame:
-        revised = F.expr("count(*) > 1 OR any(revised) AS revised")
-        return stored.union(added).groupBy("category", "sales_date").agg(*merged_totals(), revised)
-
-    return rewrite_touched(db, DAILY_SALES, payments.select(sales_date()), add_to, initial=added.limit(0))

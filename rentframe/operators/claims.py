@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.operators.joins import join_lookup
-from rentframe.sources.scratch import pin, pin_counted
+from rentframe.sources.scratch import pin, pin_counted, release
 
 
 def earliest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -39,5 +39,7 @@ def admit_in_order(rows: DataFrame, keys: Sequence[Sequence[str]], order: str) -
         for key in keys:
             taken = admitted[-1].select(*key)
             remaining = join_lookup(remaining, taken, key, "left_anti", spread_by=order, keys_like=waiting)
-        waiting, undecided = pin_counted(remaining)
+        superseded, (waiting, undecided) = waiting, pin_counted(remaining)
+        if superseded is not rows:
+            release(superseded)
     return reduce(DataFrame.union, admitted)

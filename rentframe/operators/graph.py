@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentframe.functions import ColumnOrName
 from rentframe.operators.joins import join_lookup
 from rentframe.session import shuffle_partitions
-from rentframe.sources.scratch import pin, pin_counted, pin_measured
+from rentframe.sources.scratch import pin, pin_counted, pin_measured, release
 from rentframe.sources.sizes import fits_broadcast
 
 # While the links can be broadcast, a pass costs mostly its start and takes several jumps.
@@ -38,7 +38,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "steps + coalesce(more_steps, 0) AS steps",
                 "coalesce(then_done, true) AS done",
             )
-        state, unfinished = pin_counted(moving.union(state.where("done")), ~F.col("done"))
+        superseded, (state, unfinished) = state, pin_counted(moving.union(state.where("done")), ~F.col("done"))
+        release(superseded)
     return state.drop("done")
 
 
@@ -66,7 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
         merged.append(follow_chains(hooks).select("node", "ends"))
-        edges, remaining = pin_counted(_downhill(_relabel(edges, ["a", "b"], merged[-1])))
+        superseded, (edges, remaining) = edges, pin_counted(_downhill(_relabel(edges, ["a", "b"], merged[-1])))
+        release(superseded)
 
     components = merged.pop() if merged else edges
     for earlier in reversed(merged):
@@ -112,7 +114,8 @@ def distances_through_groups(memberships: DataFrame, sources: DataFrame) -> Data
             # The search has left these levels behind, so the remaining ones needn't read their members again.
             finished.append(pin(reduce(DataFrame.union, recent)))
             ahead = join_lookup(memberships, finished[-1], "member", "left_anti", spread_by="group")
-            memberships, left = pin_measured(ahead, members=members)
+            superseded, (memberships, left) = memberships, pin_measured(ahead, members=members)
+            release(superseded)
             recent, passed = [], 0
         recent.append(frontier)
     return reduce(DataFrame.union, [*finished, *recent])

@@ -12,10 +12,10 @@ from rentframe.operators.graph import distances_through_groups
 from rentframe.operators.groups import concat_other_values
 from rentframe.operators.joins import join_lookup
 from rentframe.operators.ranges import Axis, join_ranges
-from rentframe.plans.views import named_view
 from rentframe.schema import FEATURES, RATINGS
 from rentframe.sources.database import Database
 from rentframe.sources.sizes import literal_table, local_if_few
+from rentframe.sources.views import live_view
 
 SET_ASIDE = "films_with_several_categories"
 
@@ -29,13 +29,13 @@ class SeveralCategories(ValueError):
 
 def film_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue: each film under each of its categories, with its price and its cast in one text."""
-    return named_view("film_list", _catalogue(Database(spark, data_dir), full_name()))
+    return live_view(Database(spark, data_dir), "film_list", lambda db: _catalogue(db, full_name()))
 
 
 def nicer_film_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue for display, with each actor's first and last name capitalised."""
     name = full_name(capitalize("first_name"), capitalize("last_name"))
-    return named_view("nicer_film_list", _catalogue(Database(spark, data_dir), name))
+    return live_view(Database(spark, data_dir), "nicer_film_list", lambda db: _catalogue(db, name))
 
 
 def _catalogue(db: Database, actor_name: Column) -> DataFrame:
@@ -60,7 +60,10 @@ def _catalogue(db: Database, actor_name: Column) -> DataFrame:
 
 def actor_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's filmography in one alphabetical text, such as ``Fable: T1, T2; Noir: T3``."""
-    db = Database(spark, data_dir)
+    return live_view(Database(spark, data_dir), "actor_info", _filmographies)
+
+
+def _filmographies(db: Database) -> DataFrame:
     films = db["film"].select("film_id", "title", "categories")
     sections = (
         join_lookup(db["film_actor"], films, "film_id", spread_by="actor_id")
@@ -73,7 +76,7 @@ def actor_info(spark: SparkSession, data_dir: str) -> DataFrame:
         group_concat(section, "; ", order_by=[loose("category"), "category"]).alias("film_info")
     )
     actors = db["actor"].select("actor_id", "first_name", "last_name")
-    return named_view("actor_info", actors.join(filmographies, "actor_id", "left"))
+    return actors.join(filmographies, "actor_id", "left")
 
 
 def actor_levels(spark: SparkSession, data_dir: str, *, bands: DataFrame | None = None) -> DataFrame:

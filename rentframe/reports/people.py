@@ -13,19 +13,19 @@ from rentframe.operators.groups import with_child_count
 from rentframe.operators.windows import SplitWindow, group_size, skew_sample
 from rentframe.plans.duplicates import later_accounts
 from rentframe.plans.links import with_address
-from rentframe.plans.views import named_view
 from rentframe.sources.database import Database
+from rentframe.sources.views import live_view
 
 
 def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer directory: name, full address, phone, whether active, and home store."""
-    notes = F.when(F.col("active"), "active").otherwise("").alias("notes")
-    return named_view("customer_list", _directory(Database(spark, data_dir), "renter", "customer_id", notes))
+    db, notes = Database(spark, data_dir), F.when(F.col("active"), "active").otherwise("").alias("notes")
+    return live_view(db, "customer_list", lambda db: _directory(db, "renter", "customer_id", notes))
 
 
 def staff_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff directory: name, full address, phone and workplace, former employees included."""
-    return named_view("staff_list", _directory(Database(spark, data_dir), "staff", "staff_id"))
+    return live_view(Database(spark, data_dir), "staff_list", lambda db: _directory(db, "staff", "staff_id"))
 
 
 def _directory(db: Database, table: str, key: str, *more: Column) -> DataFrame:

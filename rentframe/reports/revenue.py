@@ -14,28 +14,35 @@ from rentframe.functions.text import loose
 from rentframe.operators.groups import top_per_group
 from rentframe.plans.links import copies, stores_with_address, with_rented_copy
 from rentframe.plans.sales import merged_totals, per_film_and_category, sales_by_copy, totals_by
-from rentframe.plans.views import named_view
 from rentframe.sources.database import Database
+from rentframe.sources.views import live_view
 
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of each store, with its place and manager. The store that owns the rented copy is credited."""
-    db = Database(spark, data_dir)
+    return live_view(Database(spark, data_dir), "sales_by_store", store_revenue)
+
+
+def store_revenue(db: Database) -> DataFrame:
+    """The rows of ``sales_by_store``."""
     stores = stores_with_address(db).where("city IS NOT NULL AND country IS NOT NULL")
-    report = (
+    return (
         totals_by(sales_by_copy(db), "store_id")
         .join(stores, "store_id")
         .orderBy(loose("country"), loose("city"))
         .select(F.concat_ws(",", "city", "country").alias("store"), "manager", "total_sales")
     )
-    return named_view("sales_by_store", report)
 
 
 def sales_by_film_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of each category, largest first. A film in several categories counts in full in each."""
-    db = Database(spark, data_dir)
+    return live_view(Database(spark, data_dir), "sales_by_film_category", category_revenue)
+
+
+def category_revenue(db: Database) -> DataFrame:
+    """The rows of ``sales_by_film_category``."""
     totals = totals_by(per_film_and_category(db, sales_by_copy(db)), "category")
-    return named_view("sales_by_film_category", totals.select("category", "total_sales").orderBy(F.desc("total_sales")))
+    return totals.select("category", "total_sales").orderBy(F.desc("total_sales"))
 
 
 def top_films_by_category(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:

@@ -4,17 +4,20 @@ The routines are Spark SQL functions. Spark turns their subqueries into joins, s
 of a table costs one pass and not one lookup per row. They read the helper views ``copy_out`` and
 ``account_entry``, and so follow the same rules as the jobs.
 
-Everything is registered for the session, and registering again replaces it. A view shows the tables as they
-were when it was registered.
+Everything is registered for the session, and registering again replaces it. Views and routines follow every commit
+that this application makes to the database. After another application's, call ``sources.views.refresh_views``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
+from functools import lru_cache, partial
+from operator import itemgetter
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentframe.functions.dates import month_start
 from rentframe.maintenance.dimensions import normalized_tables
 from rentframe.plans.charges import account_entries, charged_rentals
 from rentframe.plans.shelves import copies_out
@@ -22,13 +25,15 @@ from rentframe.reports.films import actor_info, film_list, nicer_film_list
 from rentframe.reports.people import customer_list, staff_list
 from rentframe.reports.revenue import sales_by_film_category, sales_by_store
 from rentframe.schema import RENTER
-from rentframe.session import side_by_side
+from rentframe.session import shuffle_partitions, side_by_side
 from rentframe.sources.database import Database
+from rentframe.sources.views import live_view
 
 VIEWS = (actor_info, customer_list, film_list, nicer_film_list, sales_by_film_category, sales_by_store, staff_list)
 
-# The entries of one account are joined in this many parts, so that a huge account isn't one task's work.
-ACCOUNT_PARTS = 8
+# A balance adds up single entries for one month only. Even those of a huge account are so small a share of the history
+# that they need to be split into just one part for this many shuffle partitions.
+PARTITIONS_PER_ACCOUNT_PART = 32
 
 SCALAR_ROUTINES = (
     """
@@ -41,17 +46,18 @@ SCALAR_ROUTINES = (
     COMMENT 'The customer of the one open rental of the copy; null if it has none or several.'
     RETURN SELECT max(holder_id) FROM copy_out WHERE inventory_id = copy_id
     """,
-    f"""
+)
+
+_BALANCE = """
     get_customer_balance(account_id BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2)
     COMMENT 'Rental fees plus late fees minus payments, for the business up to a time.'
     RETURN coalesce((
-        SELECT sum(coalesce(rental_rate + late_days, -amount))
-        FROM (SELECT *, explode(sequence(0, {ACCOUNT_PARTS - 1})) AS part
+        SELECT sum(cents) * 0.01
+        FROM (SELECT *, explode(sequence(0, {parts} - 1)) AS part
               FROM (SELECT account_id AS customer_id, effective AS cutoff))
-        JOIN (SELECT *, pmod(hash(source_id), {ACCOUNT_PARTS}) AS part FROM account_entry) USING (customer_id, part)
-        WHERE booked_at <= cutoff), 0)
-    """,
-)
+        JOIN account_entry USING (customer_id, part)
+        WHERE if(is_total, month < trunc(cutoff, 'month'), month = trunc(cutoff, 'month') AND booked_at <= cutoff)), 0)
+    """
 
 _COPIES_ON_A_SHELF = """
     {name}(wanted_film BIGINT, wanted_store BIGINT) RETURNS TABLE (inventory_id BIGINT)
@@ -60,22 +66,39 @@ _COPIES_ON_A_SHELF = """
            WHERE film_id = wanted_film AND store_id = wanted_store
     """
 
+_COUNT_ON_A_SHELF = """
+    {name}_count(wanted_film BIGINT, wanted_store BIGINT) RETURNS BIGINT
+    COMMENT 'How many copies of a film at a store are {state}.'
+    RETURN SELECT count(*) FROM inventory {join} JOIN copy_out USING (inventory_id)
+           WHERE film_id = wanted_film AND store_id = wanted_store
+    """
+
+_REWARD_PARAMETERS = "min_purchases INT, min_amount DECIMAL(10, 2), as_of DATE DEFAULT current_date()"
+_REWARDED_IDS = """
+    SELECT customer_id FROM payment
+    WHERE date(payment_date) >= add_months(trunc(as_of, 'month'), -1) AND date(payment_date) < trunc(as_of, 'month')
+    GROUP BY customer_id
+    HAVING count(*) > min_purchases AND sum(amount) > min_amount"""
+_ZERO_MINIMUM = "min_purchases = 0 OR min_amount = 0, raise_error('A minimum cannot be zero.')"
+
 TABLE_ROUTINES = (
-    _COPIES_ON_A_SHELF.format(name="film_in_stock", state="available", join="ANTI"),
-    _COPIES_ON_A_SHELF.format(name="film_not_in_stock", state="out", join="SEMI"),
+    *(
+        routine.format(name=name, state=state, join=join)
+        for routine in (_COPIES_ON_A_SHELF, _COUNT_ON_A_SHELF)
+        for name, state, join in (("film_in_stock", "available", "ANTI"), ("film_not_in_stock", "out", "SEMI"))
+    ),
     f"""
-    rewards_report(min_purchases INT, min_amount DECIMAL(10, 2), as_of DATE DEFAULT current_date()) RETURNS TABLE
+    rewards_report({_REWARD_PARAMETERS}) RETURNS TABLE
     COMMENT 'The customers who exceeded both minimums in the month before a date.'
-    RETURN SELECT * FROM renter SEMI JOIN (
-               SELECT customer_id FROM payment
-               WHERE date(payment_date) >= add_months(trunc(as_of, 'month'), -1)
-                 AND date(payment_date) < trunc(as_of, 'month')
-               GROUP BY customer_id
-               HAVING count(*) > min_purchases AND sum(amount) > min_amount) USING (customer_id)
+    RETURN SELECT * FROM renter SEMI JOIN ({_REWARDED_IDS}) USING (customer_id)
            -- This branch never has a row. It reads no table, so its check runs even if no customer qualifies.
            UNION ALL
-           SELECT {", ".join(["NULL"] * len(RENTER.fields))}
-           WHERE if(min_purchases = 0 OR min_amount = 0, raise_error('A minimum cannot be zero.'), false)
+           SELECT {", ".join(["NULL"] * len(RENTER.fields))} WHERE if({_ZERO_MINIMUM}, false)
+    """,
+    f"""
+    rewards_report_count({_REWARD_PARAMETERS}) RETURNS BIGINT
+    COMMENT 'How many customer ids, known or not, exceeded both minimums in the month before a date.'
+    RETURN if({_ZERO_MINIMUM}, (SELECT count(*) FROM ({_REWARDED_IDS})))
     """,
     """
     offset_pair(value BIGINT) RETURNS TABLE (Res1 BIGINT, Res2 BIGINT)
@@ -88,27 +111,42 @@ TABLE_ROUTINES = (
 def register_tables(db: Database, names: Iterable[str] | None = None) -> None:
     """Make some tables, by default all, views under their own names."""
     for name in db.table_names() if names is None else names:
-        db[name].createOrReplaceTempView(name)
+        live_view(db, name, itemgetter(name))
 
 
 def register_normalized_tables(db: Database) -> None:
     """Show the tables as the normalised schema has them. The database must hold ``build_lookup_tables``' result."""
-    for name, rows in normalized_tables(db).items():
-        rows.createOrReplaceTempView(name)
+    tables_of = lru_cache(maxsize=1)(normalized_tables)
+    for name in tables_of(db):
+        live_view(db, name, lambda db, name=name: tables_of(db)[name])
 
 
 def register_scalar_routines(db: Database) -> None:
     """Define ``inventory_in_stock``, ``inventory_held_by_customer`` and ``get_customer_balance``."""
+    parts = -(-shuffle_partitions(db.spark) // PARTITIONS_PER_ACCOUNT_PART)
     register_tables(db, ["inventory"])
-    copies_out(db).createOrReplaceTempView("copy_out")
-    account_entries(charged_rentals(db, db["rental"]), db["payment"]).createOrReplaceTempView("account_entry")
-    _define(db.spark, SCALAR_ROUTINES)
+    live_view(db, "copy_out", copies_out)
+    live_view(db, "account_entry", partial(_entries_and_monthly_totals, parts))
+    _define(db.spark, [*SCALAR_ROUTINES, _BALANCE.format(parts=parts)])
+
+
+def _entries_and_monthly_totals(parts: int, db: Database) -> DataFrame:
+    """Every account's entries, salted into parts, and beside them each month's total as one more."""
+    entries = account_entries(charged_rentals(db, db["rental"]), db["payment"]).select(
+        "customer_id",
+        month_start("booked_at").alias("month"),
+        F.expr("bigint(100 * coalesce(rental_rate + late_days, -amount)) AS cents"),
+        F.pmod(F.hash("source_id"), F.lit(parts)).alias("part"),
+        "booked_at",
+        F.lit(False).alias("is_total"),
+    )
+    return entries.union(entries.groupBy("customer_id", "month").sum("cents").selectExpr("*", "0", "NULL", "true"))
 
 
 def register_table_routines(db: Database) -> None:
-    """Define ``film_in_stock``, ``film_not_in_stock``, ``rewards_report`` and ``offset_pair``."""
+    """Define ``film_in_stock``, ``film_not_in_stock``, ``rewards_report``, their counts, and ``offset_pair``."""
     register_tables(db, ["inventory", "payment", "renter"])
-    copies_out(db).createOrReplaceTempView("copy_out")
+    live_view(db, "copy_out", copies_out)
     _define(db.spark, TABLE_ROUTINES)
 
 

@@ -8,42 +8,46 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from copy import copy
 from functools import partial, reduce
 from hashlib import sha256
 from itertools import groupby
 from posixpath import basename, dirname
+from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.schema import TABLES
 from rentframe.session import side_by_side
+from rentframe.sources.deltas import PATCHES, SUMS, apply_deltas, as_patch, delta_ddl
 from rentframe.sources.export import export_path
 from rentframe.sources.files import Location
 from rentframe.sources.manifest import Manifest, StoredTable, latest_manifest, manifest_file, publish_manifest
 from rentframe.sources.scratch import new_folder
-from rentframe.sources.sizes import literal_table
+from rentframe.sources.sizes import literal_table, size_in_bytes
 
 log = logging.getLogger(__name__)
 
 # When appends have left a table with this many folders, the next one merges the smaller half of them.
 MAX_APPENDED_FOLDERS = 32
+# A table is rewritten once its deltas reach this share of its size, so a change costs a constant times its own size.
+MAX_DELTA_SHARE = 0.5
 
 
 @dataclasses.dataclass(frozen=True)
 class Write:
     """The next version of a table: the folders that it keeps, and new rows.
 
-    The rows get one folder per value of ``partition_by``. Without ``show_partition``, that column only names
-    the folders and is no part of the table.
+    The rows get one folder per value of ``partition_by``. Given ``delta_of``, they are further deltas of that table.
     """
 
     table: str
     rows: DataFrame
     keep: Sequence[str] = ()
     partition_by: str | None = None
-    show_partition: bool = True
+    delta_of: StoredTable | None = None
 
 
 class Database:
@@ -51,15 +55,19 @@ class Database:
 
     A target starts out sharing the source's files and holds only what commits add to it. Pass the same
     folder twice to change a stored database in place. Without a target, commits go to a new scratch
-    folder, which makes any job a dry run.
+    folder that lasts as long as the application, which makes any job a dry run.
     """
 
+    # Called after every commit, with its folder and the names of the tables that it changed.
+    after_commit: ClassVar[list[Callable[[str, Collection[str]], None]]] = []
+
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         self.spark = spark
+        self._source = Location(spark, source).uri
         self._target = Location(spark, target).uri if target else None
         self._declared: dict[str, str] = {}
 
-        origin = latest_manifest(spark, source) or Manifest(Location(spark, source).uri)
+        origin = latest_manifest(spark, source) or Manifest(self._source)
         own = latest_manifest(spark, target) if target else None
         self._open(dataclasses.replace(own or origin, export_dir=origin.export_dir, version=own.version if own else 0))
 
@@ -71,6 +79,11 @@ class Database:
             log.info("No target was given, so this run writes its tables to %s", self._target)
         return self._target
 
+    @property
+    def folder(self) -> str:
+        """The folder in which a reader finds the present tables: the source until the target has a commit."""
+        return self.target if self._manifest.version else self._source
+
     @property
     def export_dir(self) -> str:
         """The folder of the export that the database came from, where the feeds arrive."""
@@ -88,7 +101,11 @@ class Database:
     def __getitem__(self, table: str) -> DataFrame:
         """The table's current rows. Its files are listed once per version."""
         if table not in self._opened:
-            self._opened[table] = self.read(table, self.folders(table))
+            rows, stored = self.read(table, self.folders(table)), self._manifest.tables.get(table)
+            if stored and stored.delta_folders:
+                deltas = self._read_deltas(stored, stored.delta_folders)
+                rows = apply_deltas(stored.delta_kind, rows, deltas, stored.delta_key)
+            self._opened[table] = rows
         return self._opened[table]
 
     def declare(self, table: str, ddl: str) -> None:
@@ -110,7 +127,7 @@ class Database:
         self._open(dataclasses.replace(latest, export_dir=self.export_dir))
 
     def folders(self, table: str) -> list[str]:
-        """Where the table's current rows lie."""
+        """Where the table's rows lie, apart from any deltas."""
         if table in self:
             return self._manifest.tables[table].folders
         if table in self._declared:
@@ -126,7 +143,8 @@ class Database:
 
     def fingerprint(self, table: str) -> str:
         """A digest of the names, sizes and times of the table's folders, which changes when its rows do."""
-        folders = (Location(self.spark, folder) for folder in self.folders(table))
+        deltas = self._manifest.tables[table].delta_folders if table in self else []
+        folders = (Location(self.spark, folder) for folder in (*self.folders(table), *deltas))
         stamps = [(folder.uri, folder.size(), folder.changed_at()) for folder in folders]
         return sha256(repr(stamps).encode()).hexdigest()
 
@@ -156,11 +174,19 @@ class Database:
         rows, keep = rows.to(self[table].schema), self.folders(table)
         if table in self and (partition_column := self._manifest.tables[table].partition_column):
             return Write(table, rows, keep, partition_column)
-        appended = [folder for folder in keep if "=" not in basename(folder)]
-        if len(appended) < MAX_APPENDED_FOLDERS:
-            return Write(table, rows, keep)
-        merged = sorted(appended, key=lambda folder: Location(self.spark, folder).size())[: len(appended) // 2]
-        return Write(table, rows.union(self.read(table, merged)), [folder for folder in keep if folder not in merged])
+        if table in self and self._manifest.tables[table].delta_folders:
+            return Write(table, self[table].union(rows))
+        merged, keep = self._folders_to_merge(keep)
+        return Write(table, rows.union(self.read(table, merged)) if merged else rows, keep)
+
+    def add_to(self, table: str, key: Sequence[str], amounts: DataFrame) -> Write:
+        """A write that adds ``amounts`` to the other columns of the row with their ``key``, which it may create."""
+        return self._with_deltas(table, SUMS, key, amounts.to(self[table].schema))
+
+    def patch(self, table: str, touched: DataFrame, rows: DataFrame) -> Write:
+        """A write that removes all rows with one of the ``touched`` keys and adds ``rows``, which have such keys."""
+        deltas = as_patch(touched, rows.select(*self[table].columns), self._next_patch(table))
+        return self._with_deltas(table, PATCHES, touched.columns, deltas)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Iterable) -> Write:
         """A write that replaces the folders of some values of ``column`` and leaves the others."""
@@ -168,10 +194,17 @@ class Database:
         current = self.folders(table) if table in self else []
         return Write(table, rows, [folder for folder in current if basename(folder) not in replaced], column)
 
-    def commit(self, *writes: Write, marks: Mapping[str, object] | None = None, afresh: bool = False) -> None:
+    def commit(
+        self,
+        *writes: Write,
+        marks: Mapping[str, object] | None = None,
+        matching: Mapping[str, str] | None = None,
+        afresh: bool = False,
+    ) -> None:
         """Carry out the writes side by side, then make them visible at once.
 
-        ``marks`` are JSON values that record how far a job got; they become visible with the rows.
+        ``marks`` are JSON values that record how far a job got; they become visible with the rows. Each mark
+        in ``matching`` gets the ``fingerprint`` that the table named there has after the commit.
         ``afresh`` leaves out all earlier tables and marks, and makes streams start over.
         """
         steps = [partial(self._write, write, f"{self.target}/tables/{write.table}/{uuid4().hex}") for write in writes]
@@ -183,9 +216,14 @@ class Database:
             tables={**earlier.tables, **written},
             marks={**earlier.marks, **(marks or {})},
         )
+        after = copy(self)
+        after._open(manifest)
+        manifest.marks.update({mark: after.fingerprint(table) for mark, table in (matching or {}).items()})
         publish_manifest(self.spark, self.target, manifest)
         self._open(manifest)
         log.info("Committed version %d of %s: %s", manifest.version, self.target, ", ".join(written))
+        for notify in self.after_commit:
+            notify(self.target, TABLES if afresh else written)
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as a whole table, and return it as stored."""
@@ -208,15 +246,44 @@ class Database:
         self._manifest = manifest
         self._opened: dict[str, DataFrame] = {}
 
+    def _folders_to_merge(self, folders: Sequence[str]) -> tuple[list[str], list[str]]:
+        """The smaller half of some folders if there are too many, and the others."""
+        if len(folders) < MAX_APPENDED_FOLDERS:
+            return [], list(folders)
+        merged = sorted(folders, key=lambda folder: Location(self.spark, folder).size())[: len(folders) // 2]
+        return merged, [folder for folder in folders if folder not in merged]
+
+    def _read_deltas(self, stored: StoredTable, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(delta_ddl(stored.delta_kind, stored.ddl)).parquet(*folders)
+
+    def _next_patch(self, table: str) -> int:
+        return self._manifest.tables[table].deltas_written if table in self else 0
+
+    def _with_deltas(self, table: str, kind: str, key: Sequence[str], deltas: DataFrame) -> Write:
+        stored = self._manifest.tables.get(table)
+        if stored is None or (stored.delta_folders and self._is_due(table, stored, kind, key)):
+            return Write(table, apply_deltas(kind, self[table], deltas, key))
+        merged, keep = self._folders_to_merge(stored.delta_folders)
+        deltas = deltas.union(self._read_deltas(stored, merged)) if merged else deltas
+        changed = dataclasses.replace(stored, delta_kind=kind, delta_key=list(key), delta_folders=keep)
+        return Write(table, deltas.hint("rebalance"), delta_of=changed)
+
+    def _is_due(self, table: str, stored: StoredTable, kind: str, key: Sequence[str]) -> bool:
+        """Whether a table's deltas should be worked into it: they have grown large, or don't go with the next."""
+        limit = MAX_DELTA_SHARE * size_in_bytes(self.read(table, stored.folders))
+        is_large = size_in_bytes(self._read_deltas(stored, stored.delta_folders)) >= limit
+        return is_large or (stored.delta_kind, stored.delta_key) != (kind, list(key))
+
     def _write(self, write: Write, folder: str) -> StoredTable:
         rows, column = write.rows, write.partition_by
-        if column is None:
-            rows.write.parquet(folder)
-            return StoredTable(dict(rows.dtypes), [*write.keep, folder])
-
-        # Rebalancing gathers each value into few files and splits a large value over several tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
-        folders = [*write.keep, *(f"{folder}/{name}" for name in Location(self.spark, folder).names(f"{column}=*"))]
-        if write.show_partition:
-            return StoredTable(dict(rows.dtypes), folders, column)
-        return StoredTable(dict(rows.drop(column).dtypes), folders)
+        if column is not None:
+            # Rebalancing gathers each value into few files and splits a large value over several tasks.
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+            partitions = (f"{folder}/{name}" for name in Location(self.spark, folder).names(f"{column}=*"))
+            return StoredTable(dict(rows.dtypes), [*write.keep, *partitions], column)
+
+        rows.write.parquet(folder)
+        if stored := write.delta_of:
+            folders = [*stored.delta_folders, folder]
+            return dataclasses.replace(stored, delta_folders=folders, deltas_written=stored.deltas_written + 1)
+        return StoredTable(dict(rows.dtypes), [*write.keep, folder])

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def files_of(rows: DataFrame) -> set[str]:
+    """The paths of the files that a table reads, in the form that Spark's readers take."""
+    return set(map(unquote, rows.inputFiles()))
 
 
 class Location:

@@ -19,11 +19,18 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's column types by name and its folders. A ``partition_column`` has its values in the folder names."""
+    """A table's column types by name and its folders. A ``partition_column`` has its values in the folder names.
+
+    The ``delta_folders`` hold changes of one kind that readers apply by ``delta_key``; see ``sources.deltas``.
+    """
 
     columns: dict[str, str]
     folders: list[str]
     partition_column: str | None = None
+    delta_kind: str | None = None
+    delta_key: list[str] = field(default_factory=list)
+    delta_folders: list[str] = field(default_factory=list)
+    deltas_written: int = 0
 
     @property
     def ddl(self) -> str:

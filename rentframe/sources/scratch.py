@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from rentframe.sources.files import TemporaryFolder
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder that doesn't exist yet, inside the shared one."""
-    return f"{shared_folder(spark)}/rentframe/{label}-{uuid4().hex}"
+    """The path of a folder in the shared one that doesn't exist yet, and that is removed when the application ends."""
+    return f"{_temporary_folder(spark, label).uri}/files"
+
+
+def _temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/rentframe", label)
 
 
 @contextmanager
@@ -47,15 +52,23 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, and it tells the planner the real size of the rows, so that later joins
-    broadcast them only if they are small. The table lasts until its ``scratch_scope`` or the application ends.
+    broadcast them only if they are small. The table lasts until it is released, or until its ``scratch_scope`` or the
+    application ends.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/rentframe", "pinned")
+    folder = _temporary_folder(spark, "pinned")
     if cleanup := _scope.get():
         cleanup.callback(folder.remove)
     path = f"{folder.uri}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    pinned = spark.read.schema(rows.schema).parquet(path)
+    _folders[pinned] = folder
+    return pinned
+
+
+def release(pinned: DataFrame) -> None:
+    """Remove the scratch table that ``pin`` returned, once nothing will read it again."""
+    _folders.pop(pinned).remove()
 
 
 def pin_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -3,4 +3,7 @@
 Each takes a ``target`` for its tables and its checkpoint, and goes on where it stopped if it is given the
 same one again. ``files_per_batch`` bounds a batch. Without ``every`` a job reads the files that are there
 and returns its table; with an interval such as ``"1 minute"`` it keeps running.
+
+A batch writes only what it changes. Streams over rentals and payments also take in the rows that loads append to the
+database, and start over if a job rewrites those tables.
 """

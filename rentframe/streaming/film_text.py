@@ -6,10 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.operators.changes import apply_events
 from rentframe.plans.mirror import mirror_events
 from rentframe.schema import FILM_CHANGE
-from rentframe.sources.buckets import rewrite_touched
 from rentframe.sources.database import Database, Write
 from rentframe.sources.export import stream_export
 from rentframe.sources.scratch import pin
@@ -40,11 +38,11 @@ def film_text_stream(
 
 
 def _fold_changes(db: Database, null_safe: bool, changes: DataFrame) -> list[Write]:
-    events = mirror_events(changes, null_safe).join(db[APPLIED], "film_id", "left")
-    newer = pin(events.where("applied_seq IS NULL OR seq > applied_seq"))
-    positions = newer.selectExpr("film_id", "true AS present", "seq AS applied_seq")
+    events = pin(mirror_events(changes, null_safe))
+    outdated = db[APPLIED].join(events, "film_id").where("seq <= applied_seq")
+    newer = pin(events.join(outdated.select("film_id"), "film_id", "left_anti")) if APPLIED in db else events
     touched = newer.select("film_id")
     return [
-        rewrite_touched(db, "film_text", touched, lambda stored: apply_events(stored, newer, "film_id")),
-        rewrite_touched(db, APPLIED, touched, lambda stored: apply_events(stored, positions, "film_id")),
+        db.patch("film_text", touched, newer.where("present")),
+        db.patch(APPLIED, touched, newer.selectExpr("film_id", "seq AS applied_seq")),
     ]

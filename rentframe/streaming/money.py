@@ -7,21 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.functions.numbers import money, sum_totals
+from rentframe.functions.numbers import money
 from rentframe.operators.joins import join_lookup, within_range_of
 from rentframe.plans.charges import account_entries, account_totals, charged_rentals
-from rentframe.plans.sales import new_daily_sales, sales_date, totals_by
+from rentframe.plans.sales import new_daily_sales, totals_by
 from rentframe.schema import PAYMENT, RENTAL
-from rentframe.sources.buckets import rewrite_touched
 from rentframe.sources.database import Database, Write
-from rentframe.sources.export import stream_export
 from rentframe.sources.scratch import pin
-from rentframe.streaming.runner import run_stream
+from rentframe.streaming.runner import follow_tables
 
 STORE_SALES = "daily_store_sales"
 BALANCES = "customer_balances"
 UNPAID = "unpaid_rentals"
-UNMATCHED = "unmatched_payments"
 
 
 def stream_store_sales(
@@ -35,19 +32,16 @@ def stream_store_sales(
     """Keep the daily revenue per store current as payments arrive. A late payment corrects its own day."""
     db = Database(spark, data_dir, target)
     db.declare(STORE_SALES, "store_id bigint, sales_date date, num_payments bigint, total_sales decimal(18,2)")
-    payments = stream_export(spark, db.export_dir, PAYMENT, files_per_batch)
-    used = payments.select("payment_id", "rental_id", "amount", "payment_date")
-    run_stream(db, STORE_SALES, used, partial(_fold_sales, db), every)
-    return db[STORE_SALES]
-
 
-def _fold_sales(db: Database, payments: DataFrame) -> list[Write]:
-    added = new_daily_sales(db, payments)
+    def select(payments: DataFrame) -> DataFrame:
+        return payments.select("payment_id", "rental_id", "amount", "payment_date")
 
-    def add_to(stored: DataFrame) -> DataFrame:
-        return totals_by(stored.union(added.select(*stored.columns)), "store_id", "sales_date")
+    def fold(payments: DataFrame) -> list[Write]:
+        key = ["store_id", "sales_date"]
+        return [db.add_to(STORE_SALES, key, totals_by(new_daily_sales(db, payments), *key))]
 
-    return [rewrite_touched(db, STORE_SALES, payments.select(sales_date()), add_to)]
+    follow_tables(db, STORE_SALES, [PAYMENT], select, fold, partial(_emptied, db, STORE_SALES), files_per_batch, every)
+    return db[STORE_SALES]
 
 
 def stream_customer_balance(
@@ -61,25 +55,15 @@ def stream_customer_balance(
     """Keep every customer's charges, payments and balance current as rentals and payments arrive."""
     db = Database(spark, data_dir, target)
     db.declare(BALANCES, "customer_id bigint, charges decimal(18,2), paid decimal(18,2), balance decimal(18,2)")
-    used = _rentals_and_payments(db, files_per_batch).drop("staff_id", "last_update")
-    run_stream(db, BALANCES, used, partial(_fold_balances, db), every)
+    fold, initial = partial(_fold_balances, db), partial(_emptied, db, BALANCES)
+    follow_tables(db, BALANCES, [RENTAL, PAYMENT], _as_one, fold, initial, files_per_batch, every)
     return db[BALANCES]
 
 
 def _fold_balances(db: Database, batch: DataFrame) -> list[Write]:
     entries = account_entries(charged_rentals(db, batch.where("is_rental"), "left"), batch.where("NOT is_rental"))
-    added = account_totals(entries).select("customer_id", money(F.expr("rent_fees + late_fees")), "paid")
-
-    def add_to(stored: DataFrame) -> DataFrame:
-        return (
-            stored.select("customer_id", "charges", "paid")
-            .union(added)
-            .groupBy("customer_id")
-            .agg(sum_totals("charges").alias("charges"), sum_totals("paid").alias("paid"))
-            .withColumn("balance", money(F.expr("charges - paid")))
-        )
-
-    return [rewrite_touched(db, BALANCES, batch.select("customer_id"), add_to)]
+    added = account_totals(entries).withColumn("charges", money(F.expr("rent_fees + late_fees")))
+    return [db.add_to(BALANCES, ["customer_id"], added.withColumn("balance", money(F.expr("charges - paid"))))]
 
 
 def stream_unpaid_rentals(
@@ -93,40 +77,35 @@ def stream_unpaid_rentals(
 ) -> DataFrame:
     """Keep the table of rentals for which nothing was paid within a day of checkout.
 
-    A rental is listed as soon as it arrives and struck off when a payment settles it. A payment that finds
-    no unpaid rental is kept, because its rental may be yet to come.
+    A new rental is listed unless a payment that has come already settles it, and is struck off when a later one does.
+    Early payments are looked up among the payments themselves, so the list is all that the stream keeps.
     """
     db = Database(spark, data_dir, target)
     db.declare(UNPAID, "rental_id bigint, customer_id bigint, rental_date timestamp_ntz")
-    db.declare(UNMATCHED, "rental_id bigint, payment_id bigint, payment_date timestamp_ntz")
-    both = _rentals_and_payments(db, files_per_batch).where("is_rental OR (amount > 0 AND rental_id IS NOT NULL)")
-    used = both.select("is_rental", "rental_id", "customer_id", "rental_date", "payment_id", "payment_date")
-    run_stream(db, UNPAID, used, partial(_fold_unpaid, db, within_hours), every)
+    fold, initial = partial(_fold_unpaid, db, within_hours), partial(_emptied, db, UNPAID)
+    follow_tables(db, UNPAID, [RENTAL, PAYMENT], _as_one, fold, initial, files_per_batch, every)
     return db[UNPAID]
 
 
 def _fold_unpaid(db: Database, within_hours: int, batch: DataFrame) -> list[Write]:
-    rentals = batch.where("is_rental").select(*db[UNPAID].columns)
-    new = batch.where("NOT is_rental").select(*db[UNMATCHED].columns, F.lit(True).alias("is_new"))
-    waiting = within_range_of(db[UNMATCHED], rentals, "rental_id").withColumn("is_new", F.lit(False))
-
-    # ``in_time`` is null for a payment that meets no unpaid rental.
-    in_time = F.expr(f"payment_date BETWEEN rental_date AND rental_date + INTERVAL {within_hours:d} HOURS")
-    matched = join_lookup(waiting.union(new), db[UNPAID].union(rentals), "rental_id", "left", spread_by="payment_id")
-    payments = pin(matched.select(*new.columns, in_time.alias("in_time")))
-    settled = payments.where("in_time").select("rental_id").distinct()
-
-    def strike_off(stored: DataFrame) -> DataFrame:
-        return stored.union(rentals).join(settled, "rental_id", "left_anti")
-
-    return [
-        rewrite_touched(db, UNPAID, batch.select("rental_id"), strike_off),
-        db.append(UNMATCHED, payments.where("is_new AND in_time IS NULL")),
-    ]
-
-
-def _rentals_and_payments(db: Database, files_per_batch: int | None) -> DataFrame:
-    """Both streams as one, told apart by ``is_rental``, so that one checkpoint and one commit cover them."""
-    rentals = stream_export(db.spark, db.export_dir, RENTAL, files_per_batch).withColumn("is_rental", F.lit(True))
-    payments = stream_export(db.spark, db.export_dir, PAYMENT, files_per_batch).withColumn("is_rental", F.lit(False))
-    return rentals.unionByName(payments, allowMissingColumns=True)
+    def settled(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+        paid = payments.where("amount > 0").select("rental_id", "payment_id", "payment_date")
+        in_time = f"payment_date BETWEEN rental_date AND rental_date + INTERVAL {within_hours:d} HOURS"
+        matched = join_lookup(paid, rentals, "rental_id", spread_by="payment_id")
+        return matched.where(in_time).select("rental_id").distinct()
+
+    rentals, payments = pin(batch.where("is_rental").select(*db[UNPAID].columns)), batch.where("NOT is_rental")
+    paid_early = settled(rentals, within_range_of(db["payment"], rentals, "rental_id"))
+    listed = pin(rentals.join(paid_early, "rental_id", "left_anti"))
+    struck_off = settled(within_range_of(db[UNPAID], payments, "rental_id"), payments)
+    return [db.patch(UNPAID, listed.select("rental_id").union(struck_off), listed)]
+
+
+def _as_one(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Both tables as one, told apart by ``is_rental``, so that one checkpoint and one commit cover them."""
+    rentals, payments = rentals.withColumn("is_rental", F.lit(True)), payments.withColumn("is_rental", F.lit(False))
+    return rentals.unionByName(payments, allowMissingColumns=True).drop("staff_id", "last_update")
+
+
+def _emptied(db: Database, table: str) -> dict[str, DataFrame]:
+    return {table: db[table].limit(0)}

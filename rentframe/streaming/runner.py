@@ -8,55 +8,130 @@ batch that Spark replays after a stop is recognised by it and skipped.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from rentframe.schema import Table
 from rentframe.sources.database import Database, Write
+from rentframe.sources.export import export_path, stream_export
 from rentframe.sources.files import Location
 from rentframe.sources.manifest import CommitConflict
 from rentframe.sources.scratch import scratch_scope
 
 # How often a batch is folded before the stream gives way to other jobs that keep committing first.
 COMMIT_ATTEMPTS = 5
+# How often a running stream looks whether other jobs have changed the tables that it follows.
+POLL_SECONDS = 5
 
 # Turns a batch into the writes that add it to the stored tables.
 Fold = Callable[[DataFrame], Sequence[Write]]
 
 
-def run_stream(db: Database, name: str, rows: DataFrame, fold: Fold, every: str | None = None) -> None:
-    """Commit the writes that ``fold`` makes of each batch, going on from where the last run stopped.
+def follow_tables(
+    db: Database,
+    name: str,
+    sources: Sequence[Table],
+    select: Callable[..., DataFrame],
+    fold: Fold,
+    initial: Callable[[], Mapping[str, DataFrame]],
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> None:
+    """Fold every row of some tables once: the export's files as a stream, and each stored folder as it is committed.
+
+    ``select`` turns rows of each source into one batch. If a folder that was folded is no longer part of its table, the
+    stream's own tables go back to their ``initial`` rows and everything is folded again.
+    """
+    mark = f"{name}:sources"
+
+    def folders_in(view: Database) -> dict[str, list[str]]:
+        return {table.name: view.folders(table.name) for table in sources}
+
+    def catch_up() -> None:
+        state, present = db.marks.get(mark), folders_in(db)
+        if state and any(not set(folded) <= set(present[table]) for table, folded in state["folders"].items()):
+            state = {"start": state["start"] + 1, "folders": {}}
+            db.commit(*(db.replace(*table) for table in initial().items()), marks={mark: state, name: None})
+        state = state or {"start": 0, "folders": {}}
+        if state["folders"] != present:
+            done = {table: {export_path(db.export_dir, table), *state["folders"].get(table, ())} for table in present}
+            new = {table: sorted(set(folders) - done[table]) for table, folders in present.items()}
+            writes = fold(select(*(db.read(*table) for table in new.items()))) if any(new.values()) else []
+            db.commit(*writes, marks={mark: {**state, "folders": present}})
+
+    def exported(table: Table) -> DataFrame:
+        if export_path(db.export_dir, table.name) in db.folders(table.name):
+            return stream_export(db.spark, db.export_dir, table, files_per_batch)
+        return db.spark.readStream.schema(table.ddl).parquet(f"{db.target}/no-files-*")
+
+    def sources_changed() -> bool:
+        return folders_in(Database(db.spark, db.export_dir, db.target)) != db.marks.get(mark, {}).get("folders")
+
+    interrupted = True
+    while interrupted:
+        _until_committed(db, catch_up)
+        interrupted = run_stream(
+            db, name, select(*map(exported, sources)), fold, every, db.marks[mark]["start"], sources_changed
+        )
+
+
+def run_stream(
+    db: Database,
+    name: str,
+    rows: DataFrame,
+    fold: Fold,
+    every: str | None = None,
+    start: int = 0,
+    interrupt: Callable[[], bool] = bool,
+) -> bool:
+    """Commit the writes that ``fold`` makes of each batch, going on where the last run with this ``start`` ended.
 
     It returns when the files that are there have been read. Given an interval such as ``"1 minute"``, it
-    keeps looking for new files until the query is stopped.
+    keeps looking for new files until the query is stopped. The result tells whether ``interrupt`` ended it early.
     """
-    checkpoint = db.checkpoint_folder(name)
+    checkpoint = db.checkpoint_folder(f"{name}-{start}" if start else name)
+    folding = Lock()
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         query_id = json.loads(Location(db.spark, f"{checkpoint}/metadata").read_text())["id"]
-        for attempt in range(1, COMMIT_ATTEMPTS + 1):
-            db.refresh()
-            if _is_committed(db, name, query_id, number):
-                return
-            try:
-                with scratch_scope():
-                    db.commit(*fold(batch), marks={name: {"query": query_id, "batch": number}})
-                return
-            except CommitConflict:
-                if attempt == COMMIT_ATTEMPTS:
-                    raise
+
+        def attempt() -> None:
+            if not _is_committed(db, name, query_id, number):
+                db.commit(*fold(batch), marks={name: {"query": query_id, "batch": number}})
+
+        with folding:
+            _until_committed(db, attempt)
 
     writer = rows.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(POLL_SECONDS):
+            if not folding.locked() and interrupt():
+                return True
+        return False
     finally:
         query.stop()
+        # A batch that began at the last moment must end before the caller uses the database again.
+        folding.acquire()
+
+
+def _until_committed(db: Database, attempt: Callable[[], None]) -> None:
+    """Run a step on the latest version of the database, again if another job commits first."""
+    for number in range(1, COMMIT_ATTEMPTS + 1):
+        db.refresh()
+        try:
+            with scratch_scope():
+                return attempt()
+        except CommitConflict:
+            if number == COMMIT_ATTEMPTS:
+                raise
 
 
 def _is_committed(db: Database, name: str, query_id: str, number: int) -> bool:
     """Whether a batch is in the tables already. It is an error if they don't fit the checkpoint."""
-    mark = db.marks.get(name, {"query": query_id, "batch": -1})
+    mark = db.marks.get(name) or {"query": query_id, "batch": -1}
     if mark["query"] != query_id:
         raise RuntimeError(f"{name} was fed under another checkpoint; going on would count rows twice.")
     if number > mark["batch"] + 1:

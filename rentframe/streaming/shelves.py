@@ -11,15 +11,12 @@ from rentframe.operators.joins import within_range_of
 from rentframe.plans.links import copies
 from rentframe.plans.shelves import SHELF
 from rentframe.schema import RENTAL
-from rentframe.sources.buckets import rewrite_touched
 from rentframe.sources.database import Database, Write
-from rentframe.sources.export import stream_export
 from rentframe.sources.scratch import pin
-from rentframe.streaming.runner import run_stream
+from rentframe.streaming.runner import follow_tables
 
 STOCK_LEVELS = "stock_levels"
 CHECKOUTS = "stock_open_checkouts"
-RETURNS = "stock_returns"
 
 
 def stream_stock_levels(
@@ -37,36 +34,38 @@ def stream_stock_levels(
     """
     db = Database(spark, data_dir, target)
     db.declare(CHECKOUTS, "rental_id bigint, inventory_id bigint")
-    db.declare(RETURNS, "rental_id bigint")
-    rentals = stream_export(spark, db.export_dir, RENTAL, files_per_batch)
-    events = rentals.selectExpr("rental_id", "inventory_id", "return_date IS NOT NULL AS returned")
-    run_stream(db, STOCK_LEVELS, events, partial(_fold_rentals, db), every)
-
     if STOCK_LEVELS not in db:
-        db.store(STOCK_LEVELS, _levels(db, db[CHECKOUTS], _shelves(db)))
+        db.store(STOCK_LEVELS, _full_shelves(db))
+
+    def select(rentals: DataFrame) -> DataFrame:
+        return rentals.selectExpr("rental_id", "inventory_id", "return_date IS NOT NULL AS returned")
+
+    def initial() -> dict[str, DataFrame]:
+        return {STOCK_LEVELS: _full_shelves(db), CHECKOUTS: db[CHECKOUTS].limit(0)}
+
+    follow_tables(db, STOCK_LEVELS, [RENTAL], select, partial(_fold_rentals, db), initial, files_per_batch, every)
     return db[STOCK_LEVELS]
 
 
 def _fold_rentals(db: Database, rentals: DataFrame) -> list[Write]:
-    checkouts = rentals.where("NOT returned").drop("returned")
-    returns = rentals.where("returned").select("rental_id")
-    early_returns = within_range_of(db[RETURNS], checkouts, "rental_id")
-    still_open = pin(db[CHECKOUTS].union(checkouts).join(early_returns.union(returns), "rental_id", "left_anti"))
-    touched = rentals.select("inventory_id").distinct().join(copies(db), "inventory_id").select(*SHELF)
+    """Only the open checkouts are kept. A return that came before its checkout is looked up among the rentals."""
+    checkouts, stored = rentals.where("NOT returned").drop("returned"), db[CHECKOUTS]
+    returned = within_range_of(db["rental"], checkouts, "rental_id").where("return_date IS NOT NULL")
+    known = returned.select("rental_id").union(stored.select("rental_id")).join(checkouts, "rental_id", "left_semi")
+    opened = checkouts.distinct().join(known, "rental_id", "left_anti").withColumn("change", F.lit(1))
+    closed = stored.join(rentals.where("returned"), "rental_id", "left_semi").withColumn("change", F.lit(-1))
+    changes = pin(opened.union(closed))
+
+    earlier = stored.join(changes, "inventory_id", "left_semi").withColumn("change", F.lit(0))
+    moved = F.expr("bigint(count_if(change = 0) + sum(change) > 0) - bigint(count_if(change = 0) > 0) AS moved")
+    moves = earlier.unionByName(changes).groupBy("inventory_id").agg(moved).where("moved != 0")
+    shelves = copies(db).join(pin(moves), "inventory_id").groupBy(*SHELF).agg(F.sum("moved").alias("copies_out"))
     return [
-        rewrite_touched(db, STOCK_LEVELS, touched, partial(_levels, db, still_open), initial=_shelves(db)),
-        db.replace(CHECKOUTS, still_open),
-        db.append(RETURNS, returns),
+        db.add_to(STOCK_LEVELS, SHELF, shelves.selectExpr("*", "0L AS copies", "-copies_out AS copies_in_stock")),
+        db.patch(CHECKOUTS, changes.select("rental_id"), changes.where("change > 0")),
     ]
 
 
-def _shelves(db: Database) -> DataFrame:
-    return copies(db).groupBy(*SHELF).agg(F.count("*").alias("copies"))
-
-
-def _levels(db: Database, open_checkouts: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Some shelves with their numbers of copies out and in stock."""
-    copies_out = copies(db).join(open_checkouts.select("inventory_id").distinct(), "inventory_id")
-    return shelves.join(copies_out.groupBy(*SHELF).count(), SHELF, "left").selectExpr(
-        *SHELF, "copies", "coalesce(count, 0) AS copies_out", "copies - coalesce(count, 0) AS copies_in_stock"
-    )
+def _full_shelves(db: Database) -> DataFrame:
+    counts = copies(db).groupBy(*SHELF).agg(F.count("*").alias("copies"))
+    return counts.selectExpr("*", "0L AS copies_out", "copies AS copies_in_stock")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from rentframe import Database
 from rentframe.sources import database
-from rentframe.sources.buckets import BUCKET_BYTES, rewrite_touched
 from rentframe.sources.files import Location
 from rentframe.sources.manifest import CommitConflict
-from rentframe.sources.scratch import SHARED_FOLDER, pin, pin_counted, scratch_scope, shared_folder
+from rentframe.sources.scratch import SHARED_FOLDER, pin, pin_counted, release, scratch_scope, shared_folder
 from tests.support.compare import rows_of
 
 
@@ -78,22 +77,40 @@ def test_replacing_and_appending_to_partitions(spark, db):
     assert rows_of(db["t"]) == [(0, 9), (2, 2), (2, 5), (2, 7)]
 
 
-def test_an_update_of_one_key_rewrites_one_bucket(cluster, export, target):
-    cluster.conf.set(BUCKET_BYTES, "8000")
-    db = Database(cluster, export(), target)
-    db.store("totals", cluster.range(5000).selectExpr("id", "0 AS total"))
+def test_sums_are_added_beside_the_table_until_they_outgrow_it(spark, db, target):
+    def totals(*span):
+        return spark.range(*span).selectExpr("xxhash64(id) AS key", "1L AS total")
 
-    def add_one(key):
-        def update(stored):
-            return stored.selectExpr("id", f"total + int(id = {key}) AS total")
+    db.store("totals", totals(20_000))
+    whole = db.folders("totals")
+    for _ in range(3):
+        db.commit(db.add_to("totals", ["key"], totals(19_999, 20_001)))
+    assert db.folders("totals") == whole
+    assert rows_of(Database(spark, target)["totals"].groupBy("total").count()) == [(1, 19_999), (3, 1), (4, 1)]
 
-        before = set(db.folders("totals"))
-        db.commit(rewrite_touched(db, "totals", cluster.range(key, key + 1), update))
-        return len(set(db.folders("totals")) - before)
+    for _ in range(2):
+        db.commit(db.add_to("totals", ["key"], totals(19_999)))
+    assert db.folders("totals") != whole
+    assert rows_of(db["totals"].groupBy("total").count()) == [(3, 20_000), (4, 1)]
 
-    assert add_one(7) > 1
-    assert [add_one(7), add_one(8)] == [1, 1]
-    assert rows_of(db["totals"]) == [(key, {7: 2, 8: 1}.get(key, 0)) for key in range(5000)]
+
+def test_the_latest_patch_of_a_key_wins_also_after_patches_are_merged(spark, db, monkeypatch, tmp_path):
+    def patch(into, key, *values):
+        rows = spark.range(key, key + 1).select("id", F.explode(F.lit(list(values)).cast("array<long>")).alias("value"))
+        into.commit(into.patch("t", spark.range(key, key + 1), rows))
+
+    monkeypatch.setattr(database, "MAX_APPENDED_FOLDERS", 3)
+    db.store("t", spark.range(20_000).selectExpr("id", "if(id < 4, 0, xxhash64(id)) AS value"))
+    whole = db.folders("t")
+    for change in [(0, 1), (1,), (0, 2, 3), (2,), (1, 4)]:
+        patch(db, *change)
+    assert db.folders("t") == whole
+    assert rows_of(db["t"].where("id < 4")) == [(0, 2), (0, 3), (1, 4), (3, 0)]
+
+    copy = Database(spark, db.target, str(tmp_path / "copy"))
+    patch(copy, 1, 5)
+    copy.commit(copy.append("t", spark.range(2, 3).selectExpr("id", "6L AS value")))
+    assert rows_of(copy["t"].where("id < 4")) == [(0, 2), (0, 3), (1, 5), (2, 6), (3, 0)]
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
@@ -110,6 +127,12 @@ def test_a_scope_removes_only_what_was_pinned_inside_it(spark):
     assert [Location(spark, rows.inputFiles()[0]).is_file() for rows in (before, inside, after)] == [True, False, True]
 
 
+def test_a_released_table_is_removed_at_once(spark):
+    pinned = pin(spark.range(1))
+    release(pinned)
+    assert not Location(spark, pinned.inputFiles()[0]).is_file()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):

@@ -9,15 +9,16 @@ import pytest
 from rentframe import Database
 from rentframe.definitions import definition
 from rentframe.maintenance import film_feed, marts
+from rentframe.maintenance.daily_sales import refresh_daily_sales
 from rentframe.maintenance.dimensions import build_lookup_tables
-from rentframe.maintenance.dml import update_table
+from rentframe.maintenance.dml import delete_from, update_table
 from rentframe.reports import search
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.exports import deliver
 from tests.support.plans import pushed_filters
 
 
-@pytest.mark.parametrize("job", [film_feed.film_text_sync, film_feed.film_merge_changes, marts.refresh_daily_sales])
+@pytest.mark.parametrize("job", [film_feed.film_text_sync, film_feed.film_merge_changes, refresh_daily_sales])
 def test_running_again_after_a_stop_changes_nothing(spark, awkward_export, target, stop_before_commit, job):
     expected = sql_rows(awkward_export, definition(job.__name__))
     job(spark, awkward_export, target=target)
@@ -58,9 +59,9 @@ def test_a_late_payment_revises_its_own_day(spark, export, target):
 
     first = [payment(1, 1, datetime(2024, 1, 1)), payment(2, 2, None)]
     folder = export(film=[{"categories": ["Noir"]}], inventory=[{}], rental=[{}], payment=first)
-    marts.refresh_daily_sales(spark, folder, cutoffs=(), target=target)
+    refresh_daily_sales(spark, folder, cutoffs=(), target=target)
     deliver(folder, "payment", [payment(3, 1, datetime(2024, 2, 9)), payment(4, 3, None)])
-    sales = marts.refresh_daily_sales(spark, folder, cutoffs=(), target=target)
+    sales = refresh_daily_sales(spark, folder, cutoffs=(), target=target)
     assert rows_of(sales, "sales_date", "total_sales", "revised") == [
         (date(2024, 1, 1), Decimal(2), True),
         (date(2024, 1, 2), Decimal(1), False),
@@ -68,6 +69,30 @@ def test_a_late_payment_revises_its_own_day(spark, export, target):
     ]
 
 
+def test_daily_sales_miss_no_tied_backdated_edited_or_early_payment(spark, export, target):
+    def payment(number, amount, written, rental=1):
+        return {"payment_id": number, "rental_id": rental, "amount": Decimal(amount), "last_update": written}
+
+    def refreshed():
+        return rows_of(refresh_daily_sales(spark, folder, target=target), "num_payments", "total_sales")
+
+    august = datetime(2024, 8, 1)
+    folder = export(film=[{"categories": ["Noir"]}], inventory=[{}], rental=[{}], payment=[payment(1, 1, august)])
+    assert refreshed() == [(1, 1)]
+
+    deliver(folder, "payment", [payment(2, 2, august), payment(3, 4, datetime(2020, 1, 1)), payment(4, 8, None, 2)])
+    assert refreshed() == [(3, 7)]
+
+    deliver(folder, "rental", [{"rental_id": 2}])
+    assert refreshed() == [(4, 15)]
+
+    update_table(Database(spark, target, target), "payment", {"amount": "amount + 16"}, "payment_id = 1")
+    assert refreshed() == [(4, 31)]
+
+    delete_from(Database(spark, target, target), "payment")
+    assert refreshed() == []
+
+
 def test_lookup_ids_survive_new_and_vanished_names(spark, export, target):
     folder = export(film=[{"film_id": 1, "language_name": "Mirish"}, {"film_id": 2, "language_name": "Zelan"}])
     build_lookup_tables(spark, folder, target=target)

@@ -3,14 +3,17 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rentframe import Database
 from rentframe.definitions import definition
+from rentframe.maintenance.dml import insert_into, update_table
 from rentframe.schema import PAYMENT
 from rentframe.sources import database
-from rentframe.sources.buckets import BUCKET_BYTES
 from rentframe.sources.export import stream_export
 from rentframe.streaming.film_text import film_text_stream
 from rentframe.streaming.money import STORE_SALES, stream_customer_balance, stream_store_sales, stream_unpaid_rentals
@@ -35,7 +38,6 @@ FEEDS = {
 def test_a_stream_is_current_after_every_batch_and_survives_stops(
     cluster, export, target, stop_before_commit, monkeypatch, job
 ):
-    cluster.conf.set(BUCKET_BYTES, "4000")
     tables = AwkwardExport(2).tables()
     folder = export(**{name: rows for name, rows in tables.items() if name not in FEEDS[job]})
     publish = database.publish_manifest
@@ -89,6 +91,57 @@ def test_a_return_frees_its_copy_whether_it_comes_early_or_late(spark, export, t
     assert rows_of(stream_stock_levels(spark, folder, target=target), "copies_out") == [(1,)]
 
 
+@pytest.mark.parametrize("job", [stream_customer_balance, stream_unpaid_rentals, stream_stock_levels, film_text_stream])
+def test_a_small_batch_writes_a_small_share_of_the_table(spark, export, target, job):
+    def rows(numbers, *keys, **values):
+        return [dict.fromkeys(keys, number) | values for number in numbers]
+
+    def feeds(numbers):
+        return {
+            "rental": rows(numbers, "rental_id", "inventory_id", "customer_id"),
+            "film_change": rows(numbers, "seq", "new_film_id", op="insert", new_title="New"),
+        }
+
+    def rows_written():
+        job(spark, folder, target=target)
+        return sum(pq.read_metadata(file).num_rows for file in Path(target, "tables").rglob("*.parquet"))
+
+    folder = export(inventory=rows(range(10_100), "inventory_id", "film_id"), **feeds(range(10_000)))
+    at_first = rows_written()
+    for name, new in feeds(range(10_000, 10_100)).items():
+        deliver(folder, name, new)
+    assert 0 < rows_written() - at_first < 0.03 * at_first
+    assert_same_rows(job(spark, folder, target=target).collect(), sql_rows(folder, definition(job.__name__)))
+
+
+def test_a_running_stream_follows_inserts_and_updates(spark, export, target):
+    session = spark.newSession()
+    folder = export(inventory=[{}], rental=[{}], payment=[{"rental_id": 1}])
+
+    def await_total(total):
+        deadline = time.monotonic() + 120
+        while True:
+            db = Database(spark, folder, target)
+            if STORE_SALES in db and rows_of(db[STORE_SALES], "total_sales") == [(total,)]:
+                return db
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.3)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_store_sales, session, folder, target=target, every="1 second")
+        try:
+            db = await_total(1)
+            insert_into(db, "payment", db["payment"].withColumn("payment_id", F.lit(2)), checked=False)
+            update_table(await_total(2), "payment", {"amount": "amount * 4"})
+            await_total(8)
+        finally:
+            while not running.done():
+                for query in session.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+    assert rows_of(running.result(), "num_payments") == [(2,)]
+
+
 def test_a_running_stream_picks_up_new_files_and_other_jobs_commits(spark, export, target):
     session = spark.newSession()
     folder = export(inventory=[{}], rental=[{}], payment=[{"rental_id": 1}])
