@@ -7,7 +7,7 @@ from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions import ColumnOrName, as_column
@@ -16,6 +16,19 @@ from rentframe.schema import TIME
 # A written time: a year from 1000 on, a month and a day of one or two digits, and the time of day.
 TIME_PATTERN = r"\A[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# The time that a dry run stamps unless it is told another, so that its result is the same whenever it runs.
+DRY_RUN_TIME = datetime(2025, 1, 1)
+
+
+def clock(spark: SparkSession) -> datetime:
+    """The present time on the wall clock of the session's zone."""
+    return spark.sql("SELECT localtimestamp()").first()[0]
+
+
+def write_time(spark: SparkSession, now: datetime | None, target: str | None) -> datetime:
+    """The time that a job stamps on rows: the one given, else the clock, or without a target ``DRY_RUN_TIME``."""
+    return now or (clock(spark) if target else DRY_RUN_TIME)
+
 
 def time_literal(moment: datetime | date | None = None) -> Column:
     """A wall-clock time, by default the current one. ``lit`` would attach a time zone."""

@@ -1,7 +1,7 @@
 """Appending one table's script lines as a batch.
 
 Lines are checked against the tables as they were before the batch, and of two lines with one key the
-earlier wins. New ids lie above every id in the table or the batch, so they never clash.
+earlier wins. New ids lie above every id that the table has held or the batch names, so they never clash.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from rentframe.loading.intake import (
 )
 from rentframe.operators.claims import earliest_per_key
 from rentframe.operators.mutations import assign_ids
-from rentframe.plans.keys import highest_id
+from rentframe.plans.keys import highest_id, id_mark
 from rentframe.schema import FILM, PAYMENT, RENTAL, Table
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin, pin_counted
@@ -59,7 +59,8 @@ def append_lines(db: Database, table: Table) -> DataFrame:
     if table.unique_key:
         loaded = earliest_per_key(id_free.where("NOT key_taken"), table.unique_key, "line_no")
 
-    highest = highest_id(table, db[table.name], sound)
+    highest = highest_id(db, table, sound)
     numbered = assign_ids(claims, key, ["line_no"], highest, wanted=has_parents & F.col(key).isNull(), count=count)
-    db.commit(*outcome_writes(db, {table: pin(with_outcomes(table, lines, numbered, id_free, loaded))}))
+    judged = pin(with_outcomes(table, lines, numbered, id_free, loaded))
+    db.commit(*outcome_writes(db, {table: judged}), marks=id_mark(table, highest))
     return db[journal(table)]

@@ -14,6 +14,8 @@ from rentframe.session import side_by_side
 from rentframe.sources.database import Database
 from rentframe.sources.export import verify_export
 
+STORED = (*EXPORTED, FILM_TEXT)
+
 
 def load_database(
     spark: SparkSession, data_dir: str, *, sort_by: Mapping[str, str] | None = None, target: str | None = None
@@ -27,16 +29,23 @@ def load_database(
     ``sort_by`` names a column for some tables, such as ``{"payment": "payment_date"}``. That costs a shuffle
     now and works like an index later: a filter on the column skips nearly all files.
     """
-    tables, sort_by = (*EXPORTED, FILM_TEXT), sort_by or {}
-    if unknown := sort_by.keys() - {table.name for table in tables}:
+    db = Database(spark, data_dir, target)
+    store_export(Database(spark, data_dir), db, sort_by)
+    register_database(spark, db.target)
+    return reduce(DataFrame.union, (_null_counts(db, table) for table in STORED))
+
+
+def store_export(export: Database, db: Database, sort_by: Mapping[str, str] | None = None) -> None:
+    """Replace a database with the tables of an export, and then store what a check of their keys finds."""
+    sort_by = sort_by or {}
+    if unknown := sort_by.keys() - {table.name for table in STORED}:
         raise ValueError(f"There is no table {', '.join(sorted(unknown))} to sort.")
-    side_by_side(spark, (partial(verify_export, spark, data_dir, table) for table in EXPORTED))
-    export, db = Database(spark, data_dir), Database(spark, data_dir, target)
-    writes = (db.replace(table.name, _sorted(export[table.name], table, sort_by.get(table.name))) for table in tables)
+    side_by_side(db.spark, (partial(verify_export, db.spark, export.folder, table) for table in EXPORTED))
+    writes = (db.replace(table.name, _sorted(export[table.name], table, sort_by.get(table.name))) for table in STORED)
     db.commit(*writes, afresh=True)
 
-    side_by_side(spark, [partial(_report_keys, db), partial(register_database, spark, db.target)])
-    return reduce(DataFrame.union, (_null_counts(db, table) for table in tables))
+    repeats = repeated_key_report({table.name: db[table.name] for table in EXPORTED})
+    db.commit(db.replace(REPEATED_KEYS, repeats), db.replace(ORPHANS, orphan_report(db)))
 
 
 def _sorted(rows: DataFrame, table: Table, column: str | None) -> DataFrame:
@@ -44,11 +53,6 @@ def _sorted(rows: DataFrame, table: Table, column: str | None) -> DataFrame:
     return rows.orderBy(column, *table.primary_key) if column else rows
 
 
-def _report_keys(db: Database) -> None:
-    repeats = repeated_key_report({table.name: db[table.name] for table in EXPORTED})
-    db.commit(db.replace(REPEATED_KEYS, repeats), db.replace(ORPHANS, orphan_report(db)))
-
-
 def _null_counts(db: Database, table: Table) -> DataFrame:
     counts = ", ".join(f"'{table.name}', '{name}', count(*), count(*) - count({name})" for name in table.columns)
     return db[table.name].selectExpr(

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.operators.joins import flag_present
+from rentframe.operators.joins import flag_present, within_ranges_of
 from rentframe.operators.lines import describe_violations, typed_row, validate_lines
 from rentframe.plans.keys import parent_keys
 from rentframe.schema import LOAD_ROW, Table, keys_from, mirrors_of
@@ -38,9 +38,10 @@ def without_lines_in(lines: DataFrame, db: Database, *tables: str) -> DataFrame:
 
 def typed_lines(db: Database, table: Table, *, only_new: bool = True) -> DataFrame:
     """A table's lines, each once, with their typed columns and the ``broken_rules``, null for a valid line."""
-    lines = validate_lines(db["load_row"].where(F.col("target_table") == table.name))
+    lines = db["load_row"].where(F.col("target_table") == table.name)
     if only_new:
         lines = without_lines_in(lines, db, journal(table), QUARANTINE)
+    lines = validate_lines(lines)
     return lines.select(*LOAD_ROW.columns, describe_violations().alias("broken_rules"), *typed_row(table))
 
 
@@ -48,7 +49,8 @@ def claims_of(db: Database, table: Table, lines: DataFrame) -> DataFrame:
     """The number and the key columns of each valid typed line, looked up in the stored tables.
 
     ``known_<column>`` tells whether a foreign key has its parent, and ``id_taken`` and ``key_taken`` whether
-    a stored row holds the line's primary or unique key.
+    a stored row holds the line's primary or unique key. Only the range of keys that the lines span is read, and a batch
+    that is small enough to broadcast filters those rows where they lie.
     """
     foreign_keys = keys_from(table.name)
     columns = dict.fromkeys([table.id_column, *table.unique_key, *(key.column for key in foreign_keys)])
@@ -57,8 +59,12 @@ def claims_of(db: Database, table: Table, lines: DataFrame) -> DataFrame:
     lookups = {f"known_{key.column}": parent_keys(db, key) for key in foreign_keys}
     lookups["id_taken"] = db[table.name].select(table.id_column)
     if table.unique_key:
-        stored, asked = (rows.select(*table.unique_key).distinct() for rows in (db[table.name], claims))
-        lookups["key_taken"] = stored.join(asked, asked.columns, "left_semi")
+        lookups["key_taken"] = db[table.name].select(*table.unique_key)
+    lookups = within_ranges_of(lookups, claims)
+    if table.unique_key:
+        # The stored rows may repeat this key, so they are made distinct, but only those that the lines ask for.
+        asked = claims.select(*table.unique_key).distinct()
+        lookups["key_taken"] = lookups["key_taken"].join(asked, asked.columns, "left_semi").distinct()
     else:
         claims = claims.withColumn("key_taken", F.lit(False))
     return flag_present(claims, "line_no", **lookups)

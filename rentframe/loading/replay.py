@@ -33,7 +33,7 @@ from rentframe.loading.intake import (
 from rentframe.operators.claims import admit_in_order
 from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import SplitWindow, max_before, running_count, skew_sample
-from rentframe.plans.keys import highest_id
+from rentframe.plans.keys import highest_id, id_mark
 from rentframe.schema import LOADABLE, Table, keys_from
 from rentframe.session import side_by_side
 from rentframe.sources.database import Database
@@ -54,9 +54,10 @@ def replay_load_script(spark: SparkSession, data_dir: str, *, target: str | None
     """Run the script over all four tables in one commit, and return each line's outcome and the id it got."""
     db = Database(spark, data_dir, target)
     loaded: dict[str, DataFrame] = {}
-    outcomes = []
+    outcomes, marks = [], {}
     for prepared in side_by_side(spark, (partial(_prepare, db, table) for table in LOADABLE)):
         table = prepared.table
+        marks |= id_mark(table, prepared.counter)
         claims = pin(_with_ids(_with_new_parents(prepared.claims, table, loaded), prepared))
         id_not_stored = claims.where(missing_parents(table).isNull() & ~F.col("id_taken"))
         loaded[table.name] = admit_in_order(id_not_stored.where("NOT key_taken"), table.unique_keys, "line_no")
@@ -64,7 +65,7 @@ def replay_load_script(spark: SparkSession, data_dir: str, *, target: str | None
         outcomes.append(with_outcomes(table, prepared.lines, claims, id_free, loaded[table.name]))
 
     judged = side_by_side(spark, (partial(pin, lines) for lines in outcomes))
-    db.commit(*outcome_writes(db, dict(zip(LOADABLE, judged)), _lines_for_unknown_tables(db)))
+    db.commit(*outcome_writes(db, dict(zip(LOADABLE, judged)), _lines_for_unknown_tables(db)), marks=marks)
 
     refused = db[QUARANTINE].selectExpr("line_no", "target_table", "outcome", "bigint(NULL) AS row_id")
     journals = (
@@ -77,7 +78,7 @@ def _prepare(db: Database, table: Table) -> _Prepared:
     lines = pin(typed_lines(db, table))
     claims, count = pin_counted(claims_of(db, table, lines))
     script_order = SplitWindow(skew_sample(claims, count), [], ["line_no"])
-    return _Prepared(table, lines, claims, script_order, counter=max(highest_id(table, db[table.name]), 0))
+    return _Prepared(table, lines, claims, script_order, counter=max(highest_id(db, table), 0))
 
 
 def _with_new_parents(claims: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.loading.intake import QUARANTINE, quarantined, typed_lines, without_lines_in
+from rentframe.loading.intake import quarantined, typed_lines, without_lines_in
 from rentframe.operators.groups import latest_per_key
 from rentframe.operators.mutations import upsert_effects
 from rentframe.schema import RENTER
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin
 
+# A merge refuses lines that a load can take, so it keeps them apart from those that the loads have refused for good.
+MERGE_QUARANTINE = "merge_quarantine"
+
 
 def upsert_customers(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Merge the script's customer lines, and return the merged table with the ``action`` taken on each row.
@@ -30,10 +33,10 @@ def upsert_customers(spark: SparkSession, data_dir: str, *, target: str | None =
     merged = db["renter"].join(effects, "customer_id", "left_anti").union(effects.drop("action"))
 
     refused = quarantined(
-        without_lines_in(lines.where(~usable), db, QUARANTINE),
+        without_lines_in(lines.where(~usable), db, MERGE_QUARANTINE),
         F.expr("if(broken_rules IS NULL, 'no_id', 'invalid')"),
         F.expr("coalesce(broken_rules, 'a merge needs a customer_id')"),
     )
-    db.commit(db.replace("renter", merged), db.append(QUARANTINE, refused))
+    db.commit(db.replace("renter", merged), db.append(MERGE_QUARANTINE, refused))
     actions = effects.select("customer_id", "action")
     return db["renter"].join(actions, "customer_id", "left").fillna("kept", subset=["action"])

@@ -1,23 +1,25 @@
 """Insert, update, delete, change of key and merging of rows on any declared table.
 
 Each is one commit that also carries out the foreign keys' actions and keeps ``film_text`` in step. A statement
-that would break a key raises ``Refused`` and changes nothing.
+that would break a column rule or a key raises ``Refused`` and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.functions.dates import time_literal
-from rentframe.operators.integrity import count_violations, key_usage, repeated_keys
+from rentframe.functions.dates import clock, time_literal
+from rentframe.operators.integrity import count_violations, key_usage, repeated_keys, rule_tests
+from rentframe.operators.joins import join_lookup, within_range_of
 from rentframe.operators.mutations import (
     Expression,
     apply_defaults,
+    as_expression,
     assign_ids,
     clear_keys,
     delete_rows,
@@ -25,11 +27,12 @@ from rentframe.operators.mutations import (
     replace_keys,
     update_rows,
 )
-from rentframe.plans.keys import highest_id, orphans_of
+from rentframe.plans.keys import highest_id, id_mark, orphans_of
 from rentframe.plans.mirror import reaches_mirror
-from rentframe.schema import TABLES, Table, keys_from, keys_to, mirrors_of
-from rentframe.sources.database import Database
+from rentframe.schema import TABLES, ForeignKey, Table, keys_from, keys_to, mirrors_of
+from rentframe.sources.database import Database, Write
 from rentframe.sources.scratch import pin, pin_counted
+from rentframe.sources.sizes import literal_table
 
 
 class Refused(ValueError):
@@ -53,8 +56,8 @@ def insert_into(
     """Append typed rows, such as a query's result, and return them as stored.
 
     Columns are matched by name or by position, and absent ones get their defaults. Given an ``id_order``,
-    which may use extra columns, rows without an id get the next ones in that order. If ``checked``, one row
-    that breaks a column rule, repeats a key or lacks a parent refuses them all.
+    which may use extra columns, rows without an id get the next ones in that order, and never that of a deleted
+    row. If ``checked``, one row that breaks a column rule, repeats a key or lacks a parent refuses them all.
     """
     table = TABLES[name]
     if by_position:
@@ -63,14 +66,14 @@ def insert_into(
 
     rows, count = pin_counted(apply_defaults(rows, table, time_literal(now)))
     if id_order:
-        rows = pin(assign_ids(rows, table.id_column, id_order, highest_id(table, db[name], rows), count=count))
+        rows = pin(assign_ids(rows, table.id_column, id_order, highest_id(db, table, rows), count=count))
     rows = rows.select(*table.columns)
 
     if checked:
         _refuse_any(count_violations(rows, table).where("violations > 0"), f"the rows break column rules of {name}")
         for key in table.unique_keys:
             asked = rows.select(*key)
-            held = db[name].select(*key).join(asked.distinct(), list(key), "left_semi")
+            held = within_range_of(db[name], asked, key[0]).select(*key).join(asked.distinct(), list(key), "left_semi")
             _refuse_repeats(name, held.union(asked), key)
         _refuse_orphans(db, {name: db[name].union(rows)}, name, rows, table.columns)
     db.commit(*(db.append(into.name, rows.select(*into.columns)) for into in (table, *_stored_mirrors(db, name))))
@@ -83,18 +86,29 @@ def update_table(
     assignments: Mapping[str, Expression],
     where: Expression | None = None,
     now: datetime | None = None,
+    *,
+    using: DataFrame | None = None,
+    also: Sequence[Write] = (),
 ) -> DataFrame:
     """Assign on the matching rows, or on all, and return every row with the flags ``matched`` and ``changed``.
 
-    ``last_update`` moves to ``now`` only where a value changed. An assigned key must stay unique and cascades
-    to the rows that refer to it, and an assigned foreign key must find its parent.
+    New values are converted to their column's type and must keep its rules. ``last_update`` moves to ``now`` only
+    where a value changed. An assigned key must stay unique and cascades to the rows that refer to it, and an assigned
+    foreign key must find its parent.
+
+    ``using`` is a table with at most one row per primary key. Its other columns, which are null for the rows that it
+    lacks, may occur in the assignments and the condition. The writes in ``also`` join the same commit.
     """
-    table, before = TABLES[name], db[name]
+    table = TABLES[name]
     _require_columns(table, assignments)
+    rows = db[name].selectExpr("*", *(f"{column} AS old_{column}" for column in table.columns))
+    if using is not None:
+        _refuse_any(repeated_keys(using, table.primary_key), f"rows of {name} would get several new values")
+        rows = rows.join(using, list(table.primary_key), "left")
+    types = {field.name: field.type for field in table.fields}
+    converted = {column: as_expression(value).try_cast(types[column]) for column, value in assignments.items()}
     # The clock is read once, because the stored rows and the returned ones are computed separately.
-    now = now or db.spark.sql("SELECT localtimestamp()").first()[0]
-    with_old_values = before.selectExpr("*", *(f"{column} AS old_{column}" for column in table.columns))
-    updated = _keep_types(update_rows(with_old_values, assignments, where, time_literal(now)), before)
+    updated = update_rows(rows, converted, where, time_literal(now or clock(db.spark)))
     tables = {name: updated.select(*table.columns)}
 
     for key in table.unique_keys:
@@ -104,13 +118,14 @@ def update_table(
         moves = updated.selectExpr(f"old_{column} AS old_key", f"{column} AS new_key")
         key_map = _checked_key_map(name, moves.where("old_key IS NOT NULL AND NOT old_key <=> new_key"))
         tables = _cascade(db, tables, name, column, key_map)
+    _refuse_broken_rules(table, rows.where(holds(where)), assignments)
     for column in assignments:
         _refuse_orphans(db, tables, name, updated.where(f"NOT old_{column} <=> {column}"), [column])
     for mirror in _stored_mirrors(db, name):
         if assignments.keys() & set(mirror.columns):
             tables[mirror.name] = _updated_mirror(db, mirror, updated)
 
-    _replace_all(db, tables)
+    _replace_all(db, tables, *also, losing_ids=[name] if assignments.keys() & set(table.primary_key) else [])
     return updated.select(*table.columns, "matched", "changed")
 
 
@@ -135,7 +150,7 @@ def delete_from(db: Database, name: str, where: Expression | None = None) -> dic
         _refuse_any(reduce(DataFrame.union, blockers), f"other rows still point at rows of {name}")
     for mirror in _stored_mirrors(db, name):
         tables[mirror.name] = db[mirror.name].join(doomed, mirror.id_column, "left_anti")
-    _replace_all(db, tables)
+    _replace_all(db, tables, losing_ids=[name])
     return cleared
 
 
@@ -155,14 +170,18 @@ def change_keys(db: Database, name: str, key_map: DataFrame, column: str | None
     tables = _cascade(db, {name: rekeyed}, name, column, key_map)
     for mirror in _stored_mirrors(db, name):
         tables[mirror.name] = replace_keys(db[mirror.name], column, key_map, mirror.primary_key)
-    _replace_all(db, tables)
+    _replace_all(db, tables, losing_ids=[name])
     return key_map
 
 
-def merge_rows(db: Database, name: str, key_map: DataFrame) -> None:
+def merge_rows(
+    db: Database, name: str, key_map: DataFrame, combine: Mapping[str, Callable[[str], Column]] | None = None
+) -> None:
     """Delete the rows whose id is an ``old_key``, and hand all that refers to them to the row with the ``new_key``.
 
-    It is refused unless every new key is the id of a row that stays.
+    ``combine`` gives an aggregate for some columns, whose value over all merged rows the remaining one gets. Children
+    that would come to share a key, such as two roles in one film, are merged in turn into the first of them. It is
+    refused unless every new key is the id of a row that stays.
     """
     column = TABLES[name].id_column
     key_map = _checked_key_map(name, key_map)
@@ -173,7 +192,41 @@ def merge_rows(db: Database, name: str, key_map: DataFrame) -> None:
     }
     heirs = key_map.selectExpr(f"new_key AS {column}").distinct()
     _refuse_any(heirs.join(tables[name], column, "left_anti"), f"rows of {name} would be merged into missing ones")
-    _replace_all(db, _cascade(db, tables, name, column, key_map))
+
+    members = pin(key_map.union(heirs.select(column, column)))
+    if combine:
+        groups = db[name].join(members.toDF(column, "heir"), column).groupBy(F.col("heir").alias(column))
+        values = groups.agg(*(aggregate(field).alias(f"combined_{field}") for field, aggregate in combine.items()))
+        chosen = {field: F.coalesce(f"combined_{field}", field) for field in combine}
+        tables[name] = tables[name].join(values, column, "left").withColumns(chosen).select(*TABLES[name].columns)
+    for key in keys_to(name):
+        tables = _without_new_repeats(db, tables, key, members)
+    _replace_all(db, _cascade(db, tables, name, column, key_map), losing_ids=list(tables))
+
+
+def _without_new_repeats(
+    db: Database, tables: Mapping[str, DataFrame], key: ForeignKey, members: DataFrame
+) -> dict[str, DataFrame]:
+    """The tables without the children that a merge of their parents would make repeats of an earlier one.
+
+    ``members`` maps every parent in a merged group to the one that stays. Repeats that were there before are left.
+    """
+    tables, child = dict(tables), TABLES[key.child]
+    for unique in (unique for unique in child.unique_keys if key.column in unique):
+        rows = tables.get(child.name, db[child.name])
+        own = rows.select(*unique, F.struct(*child.primary_key).alias("id"))
+        moving = pin(join_lookup(own, members.toDF(key.column, "heir"), key.column, spread_by="id"))
+        after = ["heir", *(column for column in unique if column != key.column)]
+        firsts = moving.groupBy(*after).agg(F.min(F.struct("id", key.column)).alias("first"))
+        later = join_lookup(moving, firsts, after, spread_by="id").where(f"{key.column} != first.{key.column}")
+        repeats, count = pin_counted(later.select("id", F.col("first.id").alias("first")))
+        if count:
+            remaining = rows.join(repeats.select("id.*"), list(child.primary_key), "left_anti")
+            tables[child.name] = remaining.select(*child.columns)
+        if count and keys_to(child.name):
+            moves = repeats.select(f"id.{child.id_column}", f"first.{child.id_column}").toDF("old_key", "new_key")
+            tables = _cascade(db, tables, child.name, child.id_column, moves)
+    return tables
 
 
 def _checked_key_map(name: str, key_map: DataFrame) -> DataFrame:
@@ -204,13 +257,26 @@ def _updated_mirror(db: Database, mirror: Table, updated: DataFrame) -> DataFram
     return db[mirror.name].join(replaced, mirror.id_column, "left_anti").union(copied.select(*mirror.columns))
 
 
-def _keep_types(updated: DataFrame, before: DataFrame) -> DataFrame:
-    """Cast the columns that arithmetic has widened back to their types, unless a value wouldn't fit."""
-    for column, kind in set(before.dtypes) - set(updated.dtypes):
-        narrowed = F.col(column).try_cast(kind)
-        if not updated.where(F.col(column).isNotNull() & narrowed.isNull()).count():
-            updated = updated.withColumn(column, narrowed)
-    return updated
+def _refuse_broken_rules(table: Table, matched: DataFrame, assignments: Mapping[str, Expression]) -> None:
+    """Check the values that would change. A refusal lists each ``column_name`` and ``rule`` with its ``violations``."""
+    columns, counts = [], []
+    for field in (field for field in table.fields if field.name in assignments):
+        name, given = field.name, as_expression(assignments[field.name])
+        columns += [given.alias(f"given_{name}"), given.try_cast(field.type).alias(name), f"old_{name}"]
+        unfit = f"(given_{name} IS NOT NULL AND {name} IS NULL)"
+        counts.append(f"'{name}', 'type', count_if({unfit})")
+        counts += [
+            f"'{name}', '{rule}', count_if(NOT {unfit} AND NOT {name} <=> old_{name} AND ({broken}))"
+            for rule, broken in rule_tests(field).items()
+        ]
+    if not counts:
+        return
+    stacked = f"stack({len(counts)}, {', '.join(counts)}) AS (column_name, rule, violations)"
+    report = matched.select(*columns).selectExpr(stacked).where("violations > 0")
+    if found := report.collect():
+        broken = ", ".join(f"{column}: {rule} ({violations} rows)" for column, rule, violations in found)
+        findings = literal_table(matched.sparkSession, found, report.schema.toDDL())
+        raise Refused(f"the new values break column rules of {table.name}: {broken}", findings)
 
 
 def _stored_mirrors(db: Database, name: str) -> list[Table]:
@@ -243,5 +309,8 @@ def _refuse_any(findings: DataFrame, message: str) -> None:
         raise Refused(f"{message} ({count} found)", findings)
 
 
-def _replace_all(db: Database, tables: Mapping[str, DataFrame]) -> None:
-    db.commit(*(db.replace(name, rows) for name, rows in tables.items()))
+def _replace_all(db: Database, tables: Mapping[str, DataFrame], *also: Write, losing_ids: Sequence[str]) -> None:
+    """Commit whole tables. The highest ids of those that may be ``losing_ids`` are recorded first."""
+    numbered = (TABLES[name] for name in losing_ids if len(TABLES[name].primary_key) == 1)
+    marks = {mark: value for table in numbered for mark, value in id_mark(table, highest_id(db, table)).items()}
+    db.commit(*(db.replace(name, rows) for name, rows in tables.items()), *also, marks=marks)

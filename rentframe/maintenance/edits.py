@@ -9,13 +9,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.functions.dates import time_literal
+from rentframe.functions.dates import time_literal, write_time
 from rentframe.maintenance.dml import Refused, change_keys, delete_from, insert_into, merge_rows, update_table
 from rentframe.operators.groups import with_child_count
-from rentframe.operators.mutations import Expression, replace_keys
-from rentframe.operators.windows import SplitWindow, running_sum, skew_sample
+from rentframe.operators.joins import join_lookup
+from rentframe.operators.mutations import Expression, replace_keys, update_rows
+from rentframe.operators.windows import SplitWindow, running_count, skew_sample
 from rentframe.plans.duplicates import later_accounts
 from rentframe.sources.database import Database
+from rentframe.sources.scratch import pin, pin_counted
 from rentframe.sources.sizes import literal_table
 
 log = logging.getLogger(__name__)
@@ -31,15 +33,22 @@ def update_film_rates(
     *,
     assignments: Mapping[str, Expression] = RATE_CAP,
     where: Expression | None = LONG_OR_OLD,
-    now: datetime | None = datetime(2025, 1, 1),
+    now: datetime | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Update film prices, and tell for every film whether it matched and whether it changed.
 
-    By default, the long or old films that aren't rated G may cost at most a sixth of their replacement.
+    By default, the long or old films that aren't rated G may cost at most a sixth of their replacement. If a new
+    value breaks a rule of its column, nothing is written, and the rows show what the update would have done. ``now``
+    defaults to the clock, and in a dry run to 2025-01-01.
     """
-    films = update_table(Database(spark, data_dir, target), "film", assignments, where, now)
-    return films.select("film_id", F.col("rental_rate").cast("decimal(5,2)"), "matched", "changed", "last_update")
+    db, now = Database(spark, data_dir, target), write_time(spark, now, target)
+    try:
+        films = update_table(db, "film", assignments, where, now)
+    except Refused as refusal:
+        log.warning("No film was changed: %s", refusal)
+        films = update_rows(db["film"], assignments, where, time_literal(now))
+    return films.select("film_id", F.col("rental_rate").try_cast("decimal(5,2)"), "matched", "changed", "last_update")
 
 
 def delete_old_payments(
@@ -103,30 +112,44 @@ def rekey_customers_cascade(
 def merge_duplicate_customers(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Fold each group of ``duplicate_customer_groups`` into its lowest id, with all its rentals and payments.
 
+    The remaining account is active if any of the group was. A rental that several of them recorded becomes one.
     Returns each account that was closed, the one it was ``merged_into``, and the rows that moved.
     """
     db = Database(spark, data_dir, target)
     closed = later_accounts(db["renter"]).withColumnRenamed("group_id", "merged_into")
     report = with_child_count(closed, db["rental"], ["customer_id"], "rentals_moved")
     report = with_child_count(report, db["payment"], ["customer_id"], "payments_moved")
-    merge_rows(db, "renter", closed.toDF("old_key", "new_key"))
+    merge_rows(db, "renter", closed.toDF("old_key", "new_key"), combine={"active": F.bool_or})
     return report
 
 
 def refund_double_charges(
-    spark: SparkSession, data_dir: str, *, now: datetime | None = datetime(2025, 1, 1), target: str | None = None
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None, target: str | None = None
 ) -> DataFrame:
-    """Book a refund for every surplus record of a charge, and return the new payments.
+    """Book a refund for every surplus record of a charge that hasn't been paid back, and return the new payments.
 
-    A charge is recorded twice if two payments agree in all but their ids and ``last_update``. Its refund has
-    the same date, so that day's takings come out right and a second run finds nothing to refund.
+    A charge is recorded twice if two payments agree in customer, rental, amount and time, whoever took them. Each
+    refund of that rental and amount pays back one surplus record, whatever its date; dues count by their customer. A
+    new refund has the date of its charge, so that day's takings come out right. ``now`` becomes its ``last_update``,
+    and defaults to the clock, or in a dry run to 2025-01-01.
     """
     db = Database(spark, data_dir, target)
-    charge = ["payment_date", "customer_id", "staff_id", "rental_id"]
-    payments = db["payment"].withColumn("size", F.abs("amount"))
-    # With a charge's refunds put first, its running count passes one only on the records still to be refunded.
-    records = SplitWindow(skew_sample(payments), [*charge, "size"], ["amount", "payment_id"])
-    surplus = records.scan(payments, net=running_sum(F.expr("int(sign(amount))"))).where("net > 1")
-    refunds = surplus.selectExpr(*charge, "-amount AS amount", "payment_id AS refunded_id")
+    payments = db["payment"].selectExpr(
+        "*",
+        "(customer_id, rental_id, amount, payment_date) AS charge",
+        "(rental_id, if(rental_id IS NULL, customer_id, NULL) AS payer, abs(amount) AS size) AS debt",
+    )
+    charges = payments.where("amount > 0")
+    repeated = charges.groupBy("charge").agg(F.min("payment_id").alias("first_id"), F.count("*").alias("records"))
+    records = join_lookup(charges, pin(repeated.where("records > 1")), "charge", spread_by="payment_id")
+    surplus, count = pin_counted(records.where("payment_id > first_id"))
+
+    paid_back = payments.where("amount < 0").groupBy("debt").agg(F.count("*").alias("refunds"))
+    offset = join_lookup(surplus, paid_back, "debt", "left", spread_by="payment_id")
+    numbered = SplitWindow(skew_sample(surplus, count), ["debt"], ["payment_id"]).scan(offset, nth=running_count())
+    refunds = numbered.where("nth > coalesce(refunds, 0)").selectExpr(
+        "customer_id", "staff_id", "rental_id", "payment_date", "-amount AS amount", "payment_id AS refunded_id"
+    )
     # A refund has the references of its charge, and is due even if those are orphaned.
+    now = write_time(spark, now, target)
     return insert_into(db, "payment", refunds, id_order=["refunded_id"], now=now, checked=False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,10 @@ from rentframe.functions import ColumnOrName
 from rentframe.session import shuffle_partitions
 from rentframe.sources.sizes import fits_broadcast
 
-# This many of the most frequent keys are salted. Adaptive execution splits any lesser skew that remains.
+# At most this many of the most frequent keys are salted. Adaptive execution splits any lesser skew that remains.
 SALTED_KEYS = 64
+# A key that is sampled less often than this has too few rows to hold up a task.
+LEAST_SAMPLED = 5
 # The share of the rows from which those keys are found.
 SAMPLED_SHARE = 0.01
 
@@ -60,12 +62,13 @@ def join_lookup(
 
 
 def _frequent_values(rows: DataFrame, value: Column, sample_by: ColumnOrName) -> Column:
-    """A subquery for the array of the ``SALTED_KEYS`` most frequent values.
+    """A subquery for the array of the most frequent values, ``SALTED_KEYS`` at most.
 
     It samples by hash and breaks ties by value, so both sides of a join and every retry get the same array.
     """
     sample = rows.where(F.xxhash64(sample_by).between(0, int(SAMPLED_SHARE * 2**64)))
-    frequent = sample.groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value").limit(SALTED_KEYS)
+    counts = sample.groupBy(value.alias("value")).count().where(F.col("count") >= LEAST_SAMPLED)
+    frequent = counts.orderBy(F.desc("count"), "value").limit(SALTED_KEYS)
     return frequent.agg(F.collect_list("value")).scalar()
 
 
@@ -94,3 +97,11 @@ def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFr
         return history
     low, high = batch.agg(F.min(column), F.max(column)).first()
     return history.where(F.col(column).between(low, high))
+
+
+def within_ranges_of(histories: Mapping[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
+    """``within_range_of`` the batch for several named tables, each by its first column, in one pass."""
+    large = {name: rows.columns[0] for name, rows in histories.items() if not fits_broadcast(rows)}
+    spans = batch.agg(*(F.array(F.min(column), F.max(column)) for column in large.values())).first() if large else ()
+    near = {name: histories[name].where(F.col(large[name]).between(*span)) for name, span in zip(large, spans)}
+    return {**histories, **near}

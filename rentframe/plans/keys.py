@@ -17,10 +17,22 @@ ORPHANS = "orphans"
 REPEATED_KEYS = "repeated_keys"
 
 
-def highest_id(table: Table, *row_sets: DataFrame) -> int:
-    """The highest id among some sets of rows of a table; 0 if there is none."""
-    ids = reduce(DataFrame.union, (rows.select(table.id_column) for rows in row_sets))
-    return ids.agg(F.max(table.id_column)).first()[0] or 0
+def highest_id(db: Database, table: Table, *new_rows: DataFrame) -> int:
+    """The highest id that a table is known to have held, or that some new rows have; 0 if there is none.
+
+    Only ids above the one that ``id_mark`` last recorded are read, so the scan skips all older files.
+    """
+    recorded = db.marks.get(f"{table.name}:highest_id")
+    ids = reduce(DataFrame.union, (rows.select(table.id_column) for rows in (db[table.name], *new_rows)))
+    if recorded is not None:
+        ids = ids.where(F.col(table.id_column) > recorded)
+    found = ids.agg(F.max(table.id_column)).first()[0]
+    return (recorded or 0) if found is None else found
+
+
+def id_mark(table: Table, highest: int) -> dict[str, int]:
+    """The mark by which a commit records a table's ``highest_id``, so that no id is given out twice."""
+    return {f"{table.name}:highest_id": highest}
 
 
 def parent_keys(db: Database, key: ForeignKey) -> DataFrame:

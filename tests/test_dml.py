@@ -119,6 +119,43 @@ def test_update_that_breaks_a_key_is_refused(db, table, assignments, message):
     assert table not in db
 
 
+@pytest.mark.parametrize(
+    ("column", "value", "rule"),
+    [
+        ("title", "NULL", "required"),
+        ("title", "repeat('x', 129)", "length"),
+        ("rating", "'XXX'", "domain"),
+        ("rental_duration", "-5", "range"),
+        ("rental_rate", "rental_rate * 1000", "type"),
+    ],
+)
+def test_update_that_breaks_a_column_rule_is_refused(db, column, value, rule):
+    with pytest.raises(Refused, match=f"{column}: {rule}") as refusal:
+        update_table(db, "film", {column: value}, "film_id = 2")
+    assert rows_of(refusal.value.findings) == [(column, rule, 1)]
+    assert "film" not in db
+
+
+def test_a_rate_that_does_not_fit_is_shown_but_not_stored(spark, shop, target, caplog):
+    too_dear = {"rental_rate": "250"}
+    result = edits.update_film_rates(spark, shop, assignments=too_dear, where="film_id = 1", target=target)
+    assert rows_of(result, "film_id", "rental_rate", "changed") == [(1, 250, True), (2, Decimal("4.99"), False)]
+    assert "film" not in Database(spark, shop, target)
+    assert "No film was changed" in caplog.text
+
+
+def test_a_real_run_stamps_the_clock(spark, shop, target):
+    edits.update_film_rates(spark, shop, assignments={"rental_rate": "1"}, where=None, target=target)
+    stamps = Database(spark, target)["film"].selectExpr("last_update > localtimestamp() - INTERVAL 1 HOUR")
+    assert rows_of(stamps) == [(True,), (True,)]
+
+
+def test_the_id_of_a_deleted_row_is_not_given_out_again(spark, db):
+    delete_from(db, "film", "film_id = 2")
+    inserted = insert_into(db, "film", literal_table(spark, [("Third",)], "title string"), id_order=["title"])
+    assert rows_of(inserted, "film_id") == [(3,)]
+
+
 def test_delete_is_restricted_by_children(mirrored):
     with pytest.raises(Refused) as refusal:
         delete_from(mirrored, "film")
@@ -182,10 +219,46 @@ def test_merged_rows_hand_over_their_children(spark, db):
     assert [rows_of(db[table], "customer_id") for table in ("renter", "rental", "payment")] == [[(2,)]] * 3
 
 
-def test_a_second_price_update_changes_nothing(spark, awkward_export, target):
-    assert not edits.update_film_rates(spark, awkward_export, target=target).where("changed").isEmpty()
-    assert edits.update_film_rates(spark, awkward_export, target=target).where("changed").isEmpty()
-    stored, exported = (Database(spark, folder)["film"] for folder in (target, awkward_export))
+def test_merging_accounts_keeps_the_person_active_and_each_rental_once(spark, export, target):
+    accounts = [{"customer_id": number, "active": number == 2} for number in (1, 2, 3)]
+    rentals = [{"rental_id": number, "customer_id": owner} for number, owner in ((1, 2), (2, 1), (3, 2))]
+    rentals.append({"rental_id": 4, "customer_id": 3, "inventory_id": 2})
+    folder = export(renter=accounts, rental=rentals, payment=[{"rental_id": 2}])
+    edits.merge_duplicate_customers(spark, folder, target=target)
+    db = Database(spark, target)
+    assert rows_of(db["renter"], "customer_id", "active") == [(1, True)]
+    # Rentals 1 and 3 looked alike before the merge, so it leaves both.
+    assert rows_of(db["rental"], "rental_id", "customer_id") == [(1, 1), (3, 1), (4, 1)]
+    assert rows_of(db["payment"], "rental_id") == [(1,)]
+
+
+def test_merged_actors_have_one_role_in_a_film_that_both_played_in(spark, export):
+    roles = [{"actor_id": actor, "film_id": film} for actor, film in ((1, 1), (2, 1), (1, 2))]
+    db = Database(spark, export(actor=[{"actor_id": 1}, {"actor_id": 2}], film_actor=roles))
+    merge_rows(db, "actor", literal_table(spark, [(1, 2)], KEY_MAP))
+    assert rows_of(db["film_actor"], "actor_id", "film_id") == [(2, 1), (2, 2)]
+
+
+def test_double_charges_are_found_across_employees_and_net_of_earlier_refunds(spark, export):
+    taken = [
+        (1, 1, 5, THEN), (1, 2, 5, THEN),
+        (2, 1, 3, THEN), (2, 1, 3, THEN), (2, 3, -3, NOW),
+        (3, 1, 2, THEN), (3, 1, 2, THEN), (3, 2, 2, THEN), (3, 1, -2, NOW), (3, 1, -1, NOW),
+        (4, 1, 7, THEN), (4, 1, 7, NOW),
+        (None, 1, 9, THEN), (None, 2, 9, THEN),
+    ]
+    payments = [
+        {"payment_id": number, "rental_id": rental, "staff_id": staff, "amount": Decimal(amount), "payment_date": time}
+        for number, (rental, staff, amount, time) in enumerate(taken, 1)
+    ]
+    refunds = edits.refund_double_charges(spark, export(payment=payments))
+    assert rows_of(refunds, "payment_id", "rental_id", "amount") == [(15, 1, -5), (16, 3, -2), (17, None, -9)]
+
+
+def test_a_second_price_update_changes_nothing(spark, sample_export, target):
+    assert not edits.update_film_rates(spark, sample_export, target=target).where("changed").isEmpty()
+    assert edits.update_film_rates(spark, sample_export, target=target).where("changed").isEmpty()
+    stored, exported = (Database(spark, folder)["film"] for folder in (target, sample_export))
     assert rows_of(stored.drop("rental_rate", "last_update")) == rows_of(exported.drop("rental_rate", "last_update"))
 
 

@@ -13,7 +13,7 @@ from rentframe.loading.appends import load_films, load_payments, load_rentals
 from rentframe.loading.bootstrap import load_database
 from rentframe.loading.intake import QUARANTINE
 from rentframe.loading.replay import replay_load_script
-from rentframe.loading.upserts import upsert_customers
+from rentframe.loading.upserts import MERGE_QUARANTINE, upsert_customers
 from rentframe.plans.keys import ORPHANS
 from rentframe.routines.registration import VIEWS
 from rentframe.schema import ACTOR, EXPORTED, LOADABLE, TABLES, TIME, keys_from
@@ -88,7 +88,7 @@ def test_a_rerun_after_a_stop_appends_nothing_twice(spark, awkward_export, targe
 def test_merging_the_same_customers_again_changes_nothing(spark, awkward_export, target):
     def stored():
         db = Database(spark, target)
-        return rows_of(db["renter"]), rows_of(db[QUARANTINE], "outcome", "line_no")
+        return rows_of(db["renter"]), rows_of(db[MERGE_QUARANTINE], "outcome", "line_no")
 
     upsert_customers(spark, awkward_export, target=target)
     customers, refused = stored()
