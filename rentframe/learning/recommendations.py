@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
+from rentframe.functions.domains import distinct_entries
 from rentframe.learning.quality import report_quality
 from rentframe.operators.groups import top_per_group
 from rentframe.operators.joins import join_lookup
@@ -47,7 +48,8 @@ def film_recommendations(
     db = Database(spark, data_dir, target)
     earlier = F.col("rental_date") < time_literal(cutoff)
     before = db["rental"].where(earlier)
-    history = with_film(db, before, "categories").withColumn("category", F.array_min("categories"))
+    category = F.explode_outer(distinct_entries("categories"))
+    history = with_film(db, before, "categories").withColumn("category", category)
     customers = db["renter"].select("customer_id")
     history = join_lookup(history, customers, "customer_id", spread_by="rental_id", keys_like=before)
     suggestions = db.store(SUGGESTIONS, suggest_films(history, size))
@@ -59,15 +61,18 @@ def film_recommendations(
 
 
 def suggest_films(history: DataFrame, size: int) -> DataFrame:
-    """Rank up to ``size`` unseen films per customer, from rows of customer, film, store and the film's one category."""
+    """Rank up to ``size`` unseen films per customer, from rows of customer, film, store and each of its categories."""
     # The chain's aisle has neither a store nor a category.
     both_aisles = "stack(2, store_id, coalesce(category, ''), NULL, NULL) AS (store_id, category)"
     visits = history.selectExpr("customer_id", "film_id", both_aisles).distinct()
     visits = pin(visits.withColumn("aisle", F.xxhash64("store_id", "category")))
     seen = visits.where("store_id IS NULL").select("customer_id", "film_id", F.lit(True).alias("seen"))
 
-    wanted = expand_ranges(_tastes(visits), F.lit(1).cast("bigint"), F.col("ranks_seen") + size, "rank")
-    offers = join_lookup(wanted, _ranked_aisles(visits), ["aisle", "rank"], spread_by="customer_id")
+    aisles = _ranked_aisles(visits)
+    lengths = pin(aisles.groupBy("aisle").agg(F.count("*").alias("last_rank")))
+    tastes = pin(join_lookup(_tastes(visits), lengths, "aisle", spread_by="customer_id", keys_like=visits))
+    wanted = expand_ranges(tastes, F.lit(1).cast("bigint"), F.least(F.col("ranks_seen") + size, "last_rank"), "rank")
+    offers = join_lookup(wanted, aisles, ["aisle", "rank"], spread_by="customer_id")
     scores = (
         offers.selectExpr("customer_id", "film_id", "affinity * popularity AS score")
         .unionByName(seen, allowMissingColumns=True)

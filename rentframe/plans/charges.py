@@ -48,3 +48,20 @@ def account_totals(entries: DataFrame, keys: Sequence[str | Column] = ("customer
         money(F.sum("late_days")).alias("late_fees"),
         money(sum_prices("amount")).alias("paid"),
     )
+
+
+def ledger_entries(db: Database) -> DataFrame:
+    """Every booking as ``customer_id``, ``source_id``, ``turn``, ``entry_time`` and the ``cents`` owed.
+
+    ``turn`` is 1 for a rental, booked at checkout, 2 for its late fee, booked at return, and 3 for a payment. Whole
+    cents add up much faster than decimals.
+    """
+    charges = charged_rentals(db, db["rental"]).selectExpr(
+        "customer_id",
+        "rental_id AS source_id",
+        """stack(2,
+                 1, rental_date, bigint(rental_rate * 100),
+                 2, return_date, nullif(late_days, 0) * 100) AS (turn, entry_time, cents)""",
+    )
+    payments = db["payment"].selectExpr("customer_id", "payment_id", "3", "payment_date", "bigint(amount * -100)")
+    return charges.where("cents IS NOT NULL").union(payments)

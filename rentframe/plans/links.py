@@ -31,10 +31,12 @@ def with_film(
     films = db["film"].select("film_id", *film_columns)
     if fits_broadcast(copies(db)) and fits_broadcast(films):
         # The planner would take the join of these two small tables for a large one.
-        return rentals.join(copies(db), "inventory_id", how).join(films, "film_id", how)
-    # Films join the copies first, so that the far larger rentals are shuffled only once.
-    titled_copies = join_lookup(copies(db), films, "film_id", how, spread_by="inventory_id")
-    return join_lookup(rentals, titled_copies, "inventory_id", how, spread_by="rental_id", keys_like=keys_like)
+        joined = rentals.join(copies(db), "inventory_id", how).join(films, "film_id", how)
+    else:
+        # Films join the copies first, so that the far larger rentals are shuffled only once.
+        titled_copies = join_lookup(copies(db), films, "film_id", how, spread_by="inventory_id")
+        joined = join_lookup(rentals, titled_copies, "inventory_id", how, spread_by="rental_id", keys_like=keys_like)
+    return joined.select(*rentals.columns, "film_id", "store_id", *film_columns)
 
 
 def with_address(db: Database, people: DataFrame, key: str, *address_columns: str, how: str = "inner") -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.dates import time_literal
-from rentframe.functions.numbers import MONEY, money, sum_prices
+from rentframe.functions.numbers import MONEY, money
 from rentframe.operators.lists import distinct_keys
 from rentframe.operators.windows import SplitWindow, running_sum, skew_sample
-from rentframe.plans.charges import account_entries, account_totals, charged_rentals
+from rentframe.plans.charges import account_entries, account_totals, charged_rentals, ledger_entries
 from rentframe.sources.database import Database
+from rentframe.sources.scratch import pin_counted
 
 # The bands of a debt's age in days, each without its lower end. A last band holds all that is older.
 AGE_BANDS = ((0, 30), (30, 60), (60, 90))
@@ -51,20 +52,18 @@ def get_customer_balance(
 def receivables_aging(spark: SparkSession, data_dir: str, *, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """The customers who owe money at the start of a day, with their debt split by the age of the unpaid charges.
 
-    Payments settle the oldest charges first. So what is unpaid of the charges over some age is their sum less
-    all payments, and no payment has to be matched to a rental.
+    Charges are dated as in ``customer_ledger``: a late fee from the return, and money paid back from that day. Payments
+    settle the oldest charges first. So what is unpaid of the charges over some age is their sum less all payments, and
+    no payment has to be matched to a rental.
     """
-    db = Database(spark, data_dir)
-    rentals = db["rental"].where(F.col("rental_date") < time_literal(as_of))
-    payments = db["payment"].where(F.col("payment_date") < time_literal(as_of))
 
     def unpaid_after(days: int) -> Column:
-        is_older = F.datediff(F.lit(as_of), "booked_at") > days
-        charged = money(F.sum(F.when(is_older, F.col("rental_rate") + F.col("late_days"))))
-        return money(F.greatest(charged - money(sum_prices("amount")), F.lit(0)))
+        counts = (F.col("cents") < 0) | (F.datediff(F.lit(as_of), "entry_time") > days)
+        return money(F.greatest(F.sum(F.when(counts, F.col("cents"))), F.lit(0)) * F.expr("0.01"))
 
     return (
-        account_entries(charged_rentals(db, rentals), payments)
+        ledger_entries(Database(spark, data_dir))
+        .where(F.col("entry_time") < time_literal(as_of))
         .groupBy("customer_id")
         .agg(
             unpaid_after(0).alias("balance"),
@@ -81,27 +80,8 @@ def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     A rental is booked at checkout and its late fee at return. At one moment rentals come first, then late
     fees, then payments.
     """
-    db = Database(spark, data_dir)
-    # Amounts are whole cents, which a window adds up much faster than decimals. ``turn`` orders the three kinds.
-    charges = charged_rentals(db, db["rental"]).selectExpr(
-        "customer_id",
-        "rental_id AS source_id",
-        """stack(2,
-                 1, rental_date, bigint(rental_rate * 100),
-                 2, return_date, nullif(late_days, 0) * 100) AS (turn, entry_time, cents)""",
-    )
-    payments = db["payment"].selectExpr(
-        "customer_id",
-        "payment_id AS source_id",
-        "3 AS turn",
-        "payment_date AS entry_time",
-        "bigint(amount * -100) AS cents",
-    )
-    entries = charges.where("cents IS NOT NULL").union(payments)
-
-    # The rentals stand in for their charges, which spares the sample the joins that price them.
-    unpriced = db["rental"].selectExpr("customer_id", "rental_id", "1", "rental_date", "0L")
-    window = SplitWindow(skew_sample(payments.union(unpriced)), ["customer_id"], ["entry_time", "turn", "source_id"])
+    entries, count = pin_counted(ledger_entries(Database(spark, data_dir)))
+    window = SplitWindow(skew_sample(entries, count), ["customer_id"], ["entry_time", "turn", "source_id"])
     return window.scan(entries, balance=running_sum("cents")).selectExpr(
         "customer_id",
         "elt(turn, 'rental', 'late_fee', 'payment') AS kind",

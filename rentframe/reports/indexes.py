@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe.operators.joins import join_lookup
-from rentframe.operators.windows import SplitWindow, over_group, skew_sample
 from rentframe.plans.filters import where_given
 from rentframe.sources.database import Database
 
@@ -80,9 +79,9 @@ def index_ddl_fragments(
     opening = F.when(place == 1, F.format_string("ALTER TABLE %s ADD INDEX %s (", "table_name", "index_name"))
     closing = F.when(place == F.col("last_place"), ");")
     fragment = F.concat(opening.otherwise(", "), "column_name", closing.otherwise(""))
+    # An index has a few columns at most, so no window is large.
     return (
-        SplitWindow(skew_sample(columns), INDEX, ["seq_in_index"])
-        .scan(columns, last_place=over_group(F.max, place))
+        columns.withColumn("last_place", F.max(place).over(Window.partitionBy(*INDEX)))
         .select(*INDEX, "seq_in_index", fragment.alias("index_creation_statement"))
         .orderBy(*INDEX, "seq_in_index")
     )

@@ -11,7 +11,7 @@ from rentframe.functions.dates import time_literal
 from rentframe.functions.numbers import money
 from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import SplitWindow, running_count, skew_sample
-from rentframe.plans.links import copies
+from rentframe.plans.links import copies, stores
 from rentframe.plans.sales import sales_by_copy, sales_date, totals_by
 from rentframe.plans.shelves import SHELF
 from rentframe.reports.usage import copy_usage
@@ -43,7 +43,8 @@ def stock_transfers(
     """Which spare copies to send to the stores whose own copies of a film are all out, one to each while they last.
 
     A copy is spare if it is in stock, hasn't been rented for ``idle_days``, and isn't the one that its store keeps:
-    the lowest id in stock. A film's nth spare copy goes to its nth empty shelf, so no pairs are compared.
+    the lowest id in stock. A film's nth spare copy goes to its nth empty shelf, so no pairs are compared. Nothing
+    is sent to a store that doesn't exist.
     """
     states, count = pin_counted(copy_usage(spark, data_dir))
     in_stock = F.col("open_rentals") == 0
@@ -55,6 +56,8 @@ def stock_transfers(
     offers = by_id.scan(spare.where("inventory_id != kept"), turn=running_count())
     # A film has one row per store here, so no window is large.
     turn = F.row_number().over(Window.partitionBy("film_id").orderBy("store_id")).alias("turn")
-    needs = shelves.where("kept IS NULL").select("film_id", turn, F.col("store_id").alias("to_store_id"))
+    existing = stores(Database(spark, data_dir))
+    empty = join_lookup(shelves.where("kept IS NULL"), existing, "store_id", "left_semi", spread_by="film_id")
+    needs = empty.select("film_id", turn, F.col("store_id").alias("to_store_id"))
     transfers = offers.join(needs, ["film_id", "turn"])
     return transfers.selectExpr("film_id", "inventory_id", "store_id AS from_store_id", "to_store_id")

@@ -1,8 +1,7 @@
 WITH entry AS (
-    SELECT customer_id, DATE '2025-01-01' - rental_date::DATE AS age, rental_rate + late_days AS charge, 0 AS paid
-    FROM (${charged_rentals})
-    UNION ALL
-    SELECT customer_id, DATE '2025-01-01' - payment_date::DATE, 0, amount FROM payment
+    SELECT customer_id, DATE '2025-01-01' - entry_time::DATE AS age,
+           greatest(amount, 0) AS charge, greatest(-amount, 0) AS paid
+    FROM (${customer_ledger})
 ),
 unpaid AS (
     SELECT customer_id,

@@ -10,6 +10,7 @@ spare AS (
 bare AS (
     SELECT film_id, store_id, row_number() OVER (PARTITION BY film_id ORDER BY store_id) AS turn
     FROM loan
+    WHERE store_id IN (SELECT managed_store_id FROM staff)
     GROUP BY 1, 2
     HAVING min(open_rentals) > 0
 )
