@@ -1,6 +1,7 @@
 """The command line: ``rentframe JOB DATA_DIR [options]``.
 
-Every job is a command, and every keyword parameter of a job is an option of that command.
+Every job is a command, and every keyword parameter of a job is an option of that command. The options that
+name the present moment default to the clock.
 """
 
 from __future__ import annotations
@@ -16,26 +17,33 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentframe.functions.dates import clock
 from rentframe.jobs import all_jobs
 from rentframe.session import build_session
 
 # Written as an option's value, this stands for None: no condition, today's date, and so on.
 NO_VALUE = "none"
+CLOCK_OPTIONS = ("now", "as_of", "effective")
+
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
 class ParquetPath(str):
     """The path of a table that a job takes as a DataFrame."""
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the command line names, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, data_dir = options.pop("job"), options.pop("data_dir")
     output, shown_rows = options.pop("output"), options.pop("show")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rentframe").setLevel(logging.INFO)
     spark = build_session()
+    for name in ((job.__kwdefaults__ or {}).keys() & CLOCK_OPTIONS) - options.keys():
+        declared = get_type_hints(job)[name]
+        options[name] = clock(spark) if datetime in (declared, *get_args(declared)) else clock(spark).date()
     try:
         result = job(spark, data_dir, **{name: _load(spark, value) for name, value in options.items()})
     except ValueError as refusal:
@@ -46,11 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown_rows, truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command for each job."""
-    parser = argparse.ArgumentParser(prog="rentframe", description="Run one job over a film-rental database.")
+def build_parser(jobs: Jobs | None = None, program: str = "rentframe") -> argparse.ArgumentParser:
+    """A parser with one command for each job, by default for those on a film-rental database."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -75,7 +83,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, declared: type, def
         form = {"nargs": "*", "action": _StorePairs, "metavar": "NAME=VALUE"}
     else:
         form = {"type": _or_none(_READERS[kind]) if NoneType in accepted else _READERS[kind]}
-    shown_default = f"default: {default}".replace("%", "%%")
+    shown_default = f"default: {'the clock' if name in CLOCK_OPTIONS else default}".replace("%", "%%")
     command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=shown_default, **form)
 
 

@@ -9,6 +9,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +21,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (import_module(f"rentframe.{name}") for name in JOB_PACKAGES):
         for found in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), _is_job):
-                jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of one module by their names."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

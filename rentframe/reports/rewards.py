@@ -24,8 +24,7 @@ class Rewardees(NamedTuple):
 
 def find_rewardees(db: Database, min_purchases: int, min_amount: Decimal, as_of: date | None = None) -> Rewardees:
     """Who earned the reward in the calendar month before ``as_of``, which defaults to today."""
-    last_month = db["payment"].where(F.col("payment_date").cast("date").between(*previous_month(as_of)))
-    ids = _qualifying_months(last_month, min_purchases, min_amount).select("customer_id").persist()
+    ids = _qualifying_months(_month_before(db, as_of), min_purchases, min_amount).select("customer_id").persist()
     try:
         qualifying = ids.count()
         return Rewardees(pin(db["renter"].join(ids, "customer_id", "left_semi")), qualifying)
@@ -46,6 +45,19 @@ def rewards_report(
     return customers.withColumn("count_rewardees", F.lit(qualifying).cast("bigint"))
 
 
+def rewards_count(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_purchases: int = 2,
+    min_amount: Decimal = Decimal("10.00"),
+    as_of: date | None = date(2024, 8, 15),
+) -> DataFrame:
+    """One row with the ``count_rewardees`` of ``rewards_report``, also if nobody qualifies."""
+    payments = _month_before(Database(spark, data_dir), as_of)
+    return _qualifying_months(payments, min_purchases, min_amount).selectExpr("count(*) AS count_rewardees")
+
+
 def rewards_backfill(
     spark: SparkSession, data_dir: str, *, min_purchases: int = 2, min_amount: Decimal = Decimal("10.00")
 ) -> DataFrame:
@@ -63,6 +75,10 @@ def rewards_backfill(
     )
 
 
+def _month_before(db: Database, as_of: date | None) -> DataFrame:
+    return db["payment"].where(F.col("payment_date").cast("date").between(*previous_month(as_of)))
+
+
 def _qualifying_months(payments: DataFrame, min_purchases: int, min_amount: Decimal) -> DataFrame:
     if min_purchases == 0:
         raise ValueError("min_purchases can't be zero")

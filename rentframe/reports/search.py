@@ -1,7 +1,7 @@
 """Word search over film titles and descriptions. Case doesn't matter; accents do.
 
-Searches read the stored word index if it was built from the films as they are now, and otherwise scan
-the films, so they are never stale.
+A search's ``source`` is ``film`` or its mirror ``film_text``. It reads that table's stored word index if the index
+matches the table as it is now, and otherwise scans the texts, so it is never stale.
 """
 
 from __future__ import annotations
@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from rentframe.functions import computed_once
 from rentframe.functions.text import words
 from rentframe.operators.groups import top_per_group
+from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import SplitWindow, group_size, skew_sample
-from rentframe.plans.mirror import TEXT_COLUMNS
+from rentframe.plans.mirror import TEXT_COLUMNS, mirror_events
 from rentframe.sources.database import Database
 from rentframe.sources.scratch import pin, pin_counted
 from rentframe.sources.sizes import literal_table
 
 WORD_INDEX = "film_word_index"
+# The mirror's index keeps each word's number of films apart, so that a change to one film rewrites no other's rows.
+MIRROR_POSTINGS, MIRROR_WORDS = "film_text_postings", "film_text_words"
+
+_INDEXES = {"film": WORD_INDEX, "film_text": MIRROR_POSTINGS}
 
 
 def fulltext_index(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -31,20 +36,54 @@ def fulltext_index(spark: SparkSession, data_dir: str, *, target: str | None = N
     db = Database(spark, data_dir, target)
     postings, count = pin_counted(_postings(db["film"], words(*TEXT_COLUMNS)))
     index = SplitWindow(skew_sample(postings, count), ["word"], ["film_id"]).scan(postings, film_count=group_size())
-    db.commit(db.replace(WORD_INDEX, index.sortWithinPartitions("word")), marks={WORD_INDEX: db.fingerprint("film")})
+    db.commit(db.replace(WORD_INDEX, index.sortWithinPartitions("word")), matching={WORD_INDEX: "film"})
     return db[WORD_INDEX]
 
 
+def maintain_search_index(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Apply the film changes to ``film_text`` and to its word index in one commit, and return the index.
+
+    The changes count as in ``film_text_sync``. Only the films whose text comes out different are indexed again, so
+    applying a feed twice changes nothing. An index that is missing or stale is built first.
+    """
+    db = Database(spark, data_dir, target)
+    if not _index_is_current(db, "film_text"):
+        postings = pin(_postings(db["film_text"], words(*TEXT_COLUMNS)))
+        db.commit(
+            *([] if "film_text" in db else [db.replace("film_text", db["film_text"])]),
+            db.replace(MIRROR_POSTINGS, postings.sortWithinPartitions("word")),
+            db.replace(MIRROR_WORDS, postings.groupBy("word").agg(F.count("*").alias("film_count"))),
+            matching={MIRROR_POSTINGS: "film_text"},
+        )
+
+    events = pin(mirror_events(db["film_change"]))
+    text = F.struct(*TEXT_COLUMNS)
+    stored = db["film_text"].join(events, "film_id", "left_semi").select("film_id", text.alias("old"))
+    stated = events.select("film_id", F.when(F.col("present"), text).alias("new"))
+    changes, count = pin_counted(stated.join(stored, "film_id", "left").where("NOT old <=> new"))
+    if count:
+        old, new = (changes.where(f"{side} IS NOT NULL").select("film_id", f"{side}.*") for side in ("old", "new"))
+        lost, gained = _postings(old, words(*TEXT_COLUMNS)), pin(_postings(new, words(*TEXT_COLUMNS)))
+        signed = gained.selectExpr("word", "1L AS film_count").union(lost.selectExpr("word", "-1L"))
+        db.commit(
+            db.patch("film_text", changes.select("film_id"), new),
+            db.patch(MIRROR_POSTINGS, changes.select("film_id"), gained),
+            db.add_to(MIRROR_WORDS, ["word"], signed.groupBy("word").agg(F.sum("film_count").alias("film_count"))),
+            matching={MIRROR_POSTINGS: "film_text"},
+        )
+    return join_lookup(db[MIRROR_POSTINGS], db[MIRROR_WORDS], "word", spread_by="film_id")
+
+
 def fulltext_search(
-    spark: SparkSession, data_dir: str, *, terms: Sequence[str] = ("lantern", "Harbor", "café")
+    spark: SparkSession, data_dir: str, *, terms: Sequence[str] = ("lantern", "Harbor", "café"), source: str = "film"
 ) -> DataFrame:
     """The films that contain any of the terms as a whole word, with the number of hits."""
     db = Database(spark, data_dir)
-    if _index_is_current(db):
-        hits = _term_postings(db, terms).groupBy("film_id").agg(F.sum("hits").alias("hits"))
-        return db["film"].select("film_id", "title").join(hits, "film_id")
+    if _index_is_current(db, source):
+        hits = _term_postings(db, source, terms).groupBy("film_id").agg(F.sum("hits").alias("hits"))
+        return db[source].select("film_id", "title").join(hits, "film_id")
     hits = computed_once(F.size(_matching_words(terms)).cast("bigint"))
-    return db["film"].select("film_id", "title", hits.alias("hits")).where("hits > 0")
+    return db[source].select("film_id", "title", hits.alias("hits")).where("hits > 0")
 
 
 def fulltext_ranked(
@@ -53,6 +92,7 @@ def fulltext_ranked(
     *,
     searches: Sequence[str] = ("lantern harbor", "winter courier secret", "café violin"),
     size: int = 20,
+    source: str = "film",
 ) -> DataFrame:
     """The most relevant films for each search, whose terms are separated by spaces.
 
@@ -60,8 +100,8 @@ def fulltext_ranked(
     """
     db = Database(spark, data_dir)
     asked = sorted({(text, term) for text in searches for term in text.lower().split()})
-    postings = pin(_term_postings(db, [term for _, term in asked]))
-    rarity = F.log10(F.lit(db["film"].count()) / F.count("*"))
+    postings = pin(_term_postings(db, source, [term for _, term in asked]))
+    rarity = F.log10(F.lit(db[source].count()) / F.count("*"))
     weights = postings.groupBy("word").agg((rarity * rarity).alias("weight"))
     # There is at most one weight for each term of each search.
     weights = F.broadcast(literal_table(spark, asked, "search_text string, word string").join(weights, "word"))
@@ -71,8 +111,10 @@ def fulltext_ranked(
     return best.select("search_text", "search_rank", "film_id", "score")
 
 
-def _index_is_current(db: Database) -> bool:
-    return WORD_INDEX in db and db.marks.get(WORD_INDEX) == db.fingerprint("film")
+def _index_is_current(db: Database, source: str) -> bool:
+    if source not in _INDEXES:
+        raise ValueError(f"A search reads {' or '.join(_INDEXES)}, not {source}.")
+    return _INDEXES[source] in db and db.marks.get(_INDEXES[source]) == db.fingerprint(source)
 
 
 def _is_one_of(word: Column, terms: Sequence[str]) -> Column:
@@ -83,11 +125,11 @@ def _matching_words(terms: Sequence[str]) -> Column:
     return F.filter(words(*TEXT_COLUMNS), lambda word: _is_one_of(word, terms))
 
 
-def _term_postings(db: Database, terms: Sequence[str]) -> DataFrame:
+def _term_postings(db: Database, source: str, terms: Sequence[str]) -> DataFrame:
     """The ``hits`` of each term in each film that contains it."""
-    if _index_is_current(db):
-        return db[WORD_INDEX].where(_is_one_of(F.col("word"), terms)).drop("film_count")
-    return _postings(db["film"], _matching_words(terms))
+    if _index_is_current(db, source):
+        return db[_INDEXES[source]].where(_is_one_of(F.col("word"), terms)).drop("film_count")
+    return _postings(db[source], _matching_words(terms))
 
 
 def _postings(films: DataFrame, film_words: Column) -> DataFrame:

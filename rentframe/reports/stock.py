@@ -51,17 +51,25 @@ def _copies_with_loans(db: Database, inventory_ids: Sequence[int] | None) -> Dat
 def film_in_stock(
     spark: SparkSession, data_dir: str, *, film_id: int | None = None, store_id: int | None = None
 ) -> DataFrame:
-    """The available copies, each with their number for its film and store. See also ``count_copies``."""
+    """The available copies, each with their number for its film and store. See also ``stock_counts``."""
     return _listed_copies(Database(spark, data_dir), True, film_id, store_id)
 
 
 def film_not_in_stock(
     spark: SparkSession, data_dir: str, *, film_id: int | None = None, store_id: int | None = None
 ) -> DataFrame:
-    """The copies that are out, each with their number for its film and store. See also ``count_copies``."""
+    """The copies that are out, each with their number for its film and store. See also ``stock_counts``."""
     return _listed_copies(Database(spark, data_dir), False, film_id, store_id)
 
 
+def stock_counts(
+    spark: SparkSession, data_dir: str, *, film_id: int | None = None, store_id: int | None = None
+) -> DataFrame:
+    """One row with how many copies are in stock and how many are out, of one film or all, at one store or all."""
+    owned = where_given(_copies_with_loans(Database(spark, data_dir), None), film_id=film_id, store_id=store_id)
+    return owned.selectExpr("count(*) - count(open_rentals) AS copies_in_stock", "count(open_rentals) AS copies_out")
+
+
 def count_copies(db: Database, film_id: int | None, store_id: int | None, *, in_stock: bool = True) -> int:
     """How many copies of a film a store has available, or out. This gives 0 where the listings have no row."""
     return _copies(db, in_stock, film_id, store_id).count()

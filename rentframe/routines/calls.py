@@ -7,7 +7,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentframe.functions.dates import time_literal, write_time
+from rentframe.maintenance.dml import update_table
+from rentframe.plans.shelves import SHELF
 from rentframe.routines.registration import (
     register_database,
     register_normalized_tables,
@@ -16,6 +20,7 @@ from rentframe.routines.registration import (
     register_tables,
 )
 from rentframe.sources.database import Database
+from rentframe.sources.scratch import pin
 
 NAMES_IN_A_TABLE = "SELECT customer_id, first_name, last_name FROM IDENTIFIER(:table)"
 CUSTOMER_TABLE = {"table": "renter"}
@@ -40,6 +45,11 @@ REWARDS_AND_STOCK = """
     SELECT 'film_not_in_stock', inventory_id, film_id, store_id FROM shelf, LATERAL film_not_in_stock(film_id, store_id)
 """
 
+SHELF_COUNTS = """
+    SELECT film_id, store_id, film_in_stock_count(film_id, store_id), film_not_in_stock_count(film_id, store_id)
+    FROM (SELECT DISTINCT film_id, store_id FROM inventory)
+"""
+
 
 def parameterized_query(
     spark: SparkSession,
@@ -82,3 +92,26 @@ def sql_table_routines(
     """A month's rewarded customers and the stock of every shelf, by calling the table routines from SQL."""
     register_table_routines(Database(spark, data_dir))
     return spark.sql(REWARDS_AND_STOCK, args={"min_purchases": min_purchases, "min_amount": min_amount, "as_of": as_of})
+
+
+def sql_live_routines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rented_before: datetime = datetime(2024, 12, 1),
+    now: datetime | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Close the long-open rentals, and show every shelf's counts before and after by asking the same SQL twice.
+
+    The routines are defined once and follow the change by themselves. The rentals are returned ``now``, which defaults
+    to the clock, and in a dry run to 2025-01-01.
+    """
+    db, now = Database(spark, data_dir, target), write_time(spark, now, target)
+    db.commit(*(db.replace(table, db[table]) for table in ("inventory", "rental") if table not in db))
+    register_database(spark, db.target)
+
+    before = pin(spark.sql(SHELF_COUNTS).toDF(*SHELF, "in_stock_before", "out_before"))
+    long_open = F.col("return_date").isNull() & (F.col("rental_date") < time_literal(rented_before))
+    update_table(db, "rental", {"return_date": time_literal(now)}, long_open, now)
+    return before.join(spark.sql(SHELF_COUNTS).toDF(*SHELF, "in_stock_after", "out_after"), SHELF)

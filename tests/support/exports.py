@@ -53,6 +53,11 @@ def read_table(folder: str, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows from the names of some columns, separated by blanks, and their values."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def line(line_no: int, target_table: str, **cells: object) -> dict:
     """A load line that names its columns."""
     texts = [None if value is None else str(value) for value in cells.values()]

@@ -1,17 +1,20 @@
 """Tables, views and routines as SQL text sees them, and the command line."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
-from rentframe import cli
+from rentframe import Database, cli
 from rentframe.definitions import definition
 from rentframe.maintenance.dimensions import build_lookup_tables
+from rentframe.maintenance.dml import update_table
 from rentframe.routines.calls import parameterized_query, sql_scalar_routines, sql_table_routines
 from rentframe.routines.registration import VIEWS, register_database
+from rentframe.sources.views import refresh_views
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.exports import deliver
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,37 @@ def test_routines_answer_for_unknown_ids(registered):
     assert rows_of(answers) == [(True, None, 0, 0)]
 
 
+def test_counts_are_zero_where_the_routines_have_no_rows(registered):
+    counts = """SELECT film_in_stock_count(404, 1), film_not_in_stock_count(404, 1),
+                       rewards_report_count(1, 1, DATE '1999-01-01')"""
+    assert rows_of(registered.sql(counts)) == [(0, 0, 0)]
+
+
+def test_the_rewards_count_includes_unknown_customers(registered, awkward_export):
+    found = registered.sql("SELECT rewards_report_count(2, 10, DATE '2024-08-15')")
+    assert_same_rows(found.collect(), sql_rows(awkward_export, definition("rewards_count")))
+
+
+def test_views_and_routines_follow_commits(spark, export, target):
+    def answers():
+        asked = """SELECT inventory_in_stock(1), get_customer_balance(1, TIMESTAMP_NTZ '2025-01-01'),
+                          film_in_stock_count(1, 1), (SELECT sum(total_sales) FROM sales_by_film_category)"""
+        return rows_of(reader.sql(asked))
+
+    folder = export(film=[{"categories": ["Noir"]}], inventory=[{}], rental=[{}], payment=[{"rental_id": 1}])
+    db, reader = Database(spark, folder, target), spark.newSession()
+    db.commit()
+    register_database(reader, target)
+    assert answers() == [(False, Decimal("3.99"), 0, 1)]
+
+    update_table(db, "rental", {"return_date": "rental_date + INTERVAL 5 DAYS"})
+    assert answers() == [(True, Decimal("5.99"), 1, 1)]
+
+    deliver(folder, "payment", [{"payment_id": 2, "rental_id": 1}])
+    refresh_views(reader)
+    assert answers() == [(True, Decimal("4.99"), 1, 2)]
+
+
 def test_offset_pair_routine(registered):
     assert rows_of(registered.sql("SELECT Res1, Res2 FROM offset_pair(100)")) == [(100, 105)]
 
@@ -120,6 +154,13 @@ def test_the_command_line_explains_a_refusal(spark, empty_export):
         cli.main(["rewards_report", empty_export, "--min-amount", "0"])
 
 
+def test_the_command_line_takes_today_from_the_clock(spark, export, tmp_path):
+    last_month = datetime.now(UTC).replace(day=1, tzinfo=None) - timedelta(days=5)
+    folder = export(payment=[{"payment_id": n, "payment_date": last_month, "amount": Decimal(9)} for n in range(3)])
+    cli.main(["rewards_count", folder, "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1,)]
+
+
 def test_the_command_line_runs_a_job_and_writes_its_result(spark, awkward_export, tmp_path):
     query = "SELECT inventory_in_stock(int(:copy)) AS free"
     arguments = ["--text", query, "--values", "copy=404", "--routines", "--output", str(tmp_path / "out")]
