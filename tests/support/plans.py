@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+# A setting by which a test tells its sessions apart, and the sessions that streams derive from them.
+LABEL = "spark.rentframe.tests.label"
+
 HAZARDS = {
     "compares every row with every other": r"CartesianProduct|BroadcastNestedLoopJoin",
     "runs Python on every row": r"BatchEvalPython",
@@ -18,6 +25,19 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str | None, list[str]]]:
+    """The plans of all that is pinned or stored within the block, by the ``LABEL`` of the session that wrote it."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans[writer._df.sparkSession.conf.get(LABEL, None)].append(plan_text(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
 def hazards(plan: str) -> list[str]:
     """The steps of a plan that don't scale, in words; none for a sound one."""
     return [description for description, pattern in HAZARDS.items() if re.search(pattern, plan)]

@@ -1,4 +1,4 @@
-"""Every job with a plain SQL definition returns exactly what that says."""
+"""Every job with a plain SQL definition returns exactly what that says, by plans that scale."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +7,7 @@ import pytest
 from rentframe.definitions import definition, has_definition
 from rentframe.jobs import all_jobs
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.plans import hazards, plan_text
+from tests.support.plans import LABEL, hazards, plan_text, written_plans
 
 JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
@@ -27,18 +27,20 @@ def runs(request, spark):
         session = spark.newSession()
         for key, value in settings.items():
             session.conf.set(key, value)
+        session.conf.set(LABEL, label := f"{name} {folder}")
         result = JOBS[name](session, folder)
-        return result.dtypes, result.collect(), plan_text(result)
+        return result.dtypes, result.collect(), "\n".join([*plans.pop(label, []), plan_text(result)])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"]), SETTINGS[case["data"]]
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as plans:
+        yield {
+            (case["name"], case["data"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["data"]), SETTINGS[case["data"]]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", SETTINGS)

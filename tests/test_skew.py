@@ -10,7 +10,7 @@ from rentframe.operators.joins import flag_present, join_lookup, within_range_of
 from rentframe.operators.windows import SplitWindow, skew_sample, with_positions
 from rentframe.sources.scratch import pin
 from tests.support.compare import rows_of
-from tests.support.plans import largest_task_share, plan_text, pushed_filters
+from tests.support.plans import hazards, largest_task_share, plan_text, pushed_filters, written_plans
 
 ROWS = 6000
 
@@ -104,3 +104,10 @@ def test_range_of_a_batch_reaches_the_scan(cluster):
     assert rows_of(near) == [(40,), (41,), (42,)]
     assert "GreaterThanOrEqual(id,40)" in pushed_filters(near)
     assert within_range_of(history, cluster.range(0), "id").isEmpty()
+
+
+def test_the_plan_check_sees_a_cross_join_behind_a_pinned_table(spark):
+    with written_plans() as plans:
+        result = pin(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert hazards(plan_text(result)) == []
+    assert hazards(plans[None][0]) == ["compares every row with every other"]
