@@ -140,8 +140,8 @@ class DualTreeSearch:
         queries, points = self._query_tree, self._point_tree
         sizes = queries.size[groups]
         worst = np.minimum.reduceat(self._floors[queries.rows(groups)], sizes.cumsum() - sizes)
-        bounds = upper_bounds(queries.centre[groups], queries.radius[groups], points.centre[nodes], points.radius[nodes])
-        return np.maximum(bounds, NO_SCORE) >= worst[:, None]
+        balls = queries.centre[groups], queries.radius[groups], points.centre[nodes], points.radius[nodes]
+        return np.maximum(upper_bounds(*balls), NO_SCORE) >= worst[:, None]
 
     def _score(self, asking: np.ndarray, rows: np.ndarray) -> None:
         rows = rows[np.argsort(self._point_ids[rows])]

@@ -125,7 +125,8 @@ class _Wording:
                 first, stop = start + pairs[0][0], start + pairs[-1][0] + 1
                 taken[first:stop] = b"\1" * (stop - first)
                 missing, inserted = len(self._words) - len(pairs), stop - first - len(pairs)
-                yield _Match(self._template, first, stop, len(pairs) / len(self._words), len(pairs) - missing - inserted)
+                coverage = len(pairs) / len(self._words)
+                yield _Match(self._template, first, stop, coverage, len(pairs) - missing - inserted)
 
     def _windows(self, words: Sequence[str]) -> Iterator[tuple[int, int, int]]:
         """The windows that hold enough of the template's words in any order: their flaws, length and start."""

@@ -71,7 +71,7 @@ def _encode_and_verify(model: PieceModel, dropout: float, texts: pa.Array, keys:
 
 
 def is_skipped(dropout: float, key: int | np.ndarray, place: int | np.ndarray, piece: int | np.ndarray):
-    """Whether the merge into ``piece`` at a ``place`` of a text is dropped. Takes integers or unsigned 64-bit arrays."""
+    """Whether the merge into ``piece`` at a ``place`` of a text is dropped, for integers or uint64 arrays."""
     # The constants are those of the SplitMix64 generator.
     state = (key + (place << 24 | piece) * 0x9E3779B97F4A7C15) & _ALL_BITS
     state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9 & _ALL_BITS

@@ -26,6 +26,7 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle"
 # Scripts without case don't put blanks around numbers, so only cased letters and digits continue a word.
 _SYMBOLS = r"\p{Ll}\p{Lu}0-9"
 _START, _END = f"(?<![{_SYMBOLS}])", f"(?![{_SYMBOLS}])"
+_DOMAIN = rf"(?:[{_SYMBOLS}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
@@ -42,7 +43,7 @@ class Kind:
 
 # Where several kinds match at one place, the first wins.
 KINDS = (
-    Kind("email", rf"[{_SYMBOLS}][{_SYMBOLS}._%+-]{{0,127}}+@(?:[{_SYMBOLS}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"),
+    Kind("email", rf"[{_SYMBOLS}][{_SYMBOLS}._%+-]{{0,127}}+@{_DOMAIN}"),
     Kind(
         "secret",
         r"(?=[\w/+-]{0,64}\d)[\w/+-]{8,}+",

@@ -48,7 +48,8 @@ def entity_of(kind: Column, value: Column) -> Column:
 def seed_of(key: str, kind: Column, entity: Column, attempt: int) -> Column:
     """The keyed digest from which one attempt at an entity's surrogate is drawn."""
     inner, outer = (hmac.new(key.encode(), label, "sha256").hexdigest() for label in (b"inner", b"outer"))
-    return F.sha2(F.concat(F.lit(outer), F.sha2(F.concat_ws(":", F.lit(inner), F.lit(attempt), kind, entity), 256)), 256)
+    message = F.concat_ws(":", F.lit(inner), F.lit(attempt), kind, entity)
+    return F.sha2(F.concat(F.lit(outer), F.sha2(message, 256)), 256)
 
 
 def draw_surrogate(key: str, kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
@@ -96,10 +97,10 @@ def _draw(seed: Column, place: Column, choices: Column) -> Column:
 
 def _scramble(value: Column, alphabets: dict[str, str], seed: Column) -> Column:
     def replace(character: Column, place: Column) -> Column:
-        cases = (
-            F.when(character.rlike(members), F.lit(choices).substr(_draw(seed, place, F.lit(len(choices))) + 1, F.lit(1)))
-            for members, choices in alphabets.items()
-        )
+        def one_of(choices: str) -> Column:
+            return F.substring(F.lit(choices), _draw(seed, place, F.lit(len(choices))) + 1, 1)
+
+        cases = (F.when(character.rlike(members), one_of(choices)) for members, choices in alphabets.items())
         return F.coalesce(*cases, character)
 
     return F.array_join(F.transform(F.split(value, ""), replace), "")

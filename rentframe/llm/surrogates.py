@@ -39,7 +39,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split("row.text", mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
     text = F.when(F.col("replacements").isNull(), F.col("row.text")).otherwise(rewritten)
-    row = F.col("row").withField("text", text).withField("n_replaced", F.coalesce(F.array_size("replacements"), F.lit(0)))
+    replaced = F.coalesce(F.array_size("replacements"), F.lit(0))
+    row = F.col("row").withField("text", text).withField("n_replaced", replaced)
     return keyed(docs, "text").join(pin(edits), "row_key", "left").select(row.alias("row")).select("row.*")
 
 

@@ -110,7 +110,7 @@ class TokenShards:
         self._files = spark.read.schema(SHARD_COLUMNS).parquet(folder)
 
     def documents(self) -> DataFrame:
-        """Each ``doc_id`` with its ``shard``, its ``offset`` there, and its ``ids`` as unsigned 32-bit little-endian."""
+        """Each ``doc_id`` with its ``shard``, its ``offset`` there, and its ``ids`` as bytes of ``ID_TYPE``."""
 
         def decode(shard: _Shard) -> Iterator[list]:
             ids = binary_array(shard.matrix.decode().astype(ID_TYPE), shard.edges)

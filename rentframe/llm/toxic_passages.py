@@ -55,7 +55,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 class Lexicon:
-    """Log-odds of lower-case ``words``; failing that, of the longest of the ``stems`` that begins one; else ``other``."""
+    """The log-odds of lower-case ``words``, of the ``stems`` that unlisted ones begin with, and of any ``other``."""
 
     def __init__(self, words: Mapping[str, float], stems: Mapping[str, float], other: float):
         self.words, self.stems, self.other = words, stems, other

@@ -47,7 +47,8 @@ def odd_rows() -> list[tuple]:
     rng = random.Random(1)
     rows = [(3 * number - 7, text) for number, text in enumerate(ODD_TEXTS)]
     rows += [(100 + number, prose(rng, rng.randrange(1, 300))) for number in range(30)]
-    return [*rows, rows[-1], (120, "another text under a taken id"), (None, "a row without an id"), (2**40, prose(rng, 60_000))]
+    rows += [rows[-1], (120, "another text under a taken id"), (None, "a row without an id")]
+    return [*rows, (2**40, prose(rng, 60_000))]
 
 
 def corpus(spark, rows, columns: str = "doc_id long, text string"):
@@ -57,8 +58,8 @@ def corpus(spark, rows, columns: str = "doc_id long, text string"):
 
 def library_ids(file: str, texts) -> list[list[int]]:
     """The ids that the tokenizers library gives each whole text."""
-    encodings = Tokenizer.from_file(str(tokenizer_path(file))).encode_batch([text or "" for text in texts], False, False)
-    return [encoding.ids for encoding in encodings]
+    library = Tokenizer.from_file(str(tokenizer_path(file)))
+    return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def bag(rows) -> list[tuple]:

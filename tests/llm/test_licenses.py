@@ -76,5 +76,6 @@ def test_lookalikes_are_no_match(text):
 def test_odd_rows(spark):
     licensed = (1, "Released under the MIT License. All rights reserved. Licensed under the MIT License.")
     found = scan_licenses(corpus(spark, [*odd_rows(), licensed])).selectExpr("doc_id", "licenses", "size(matches)")
-    assert bag(found.collect()) == bag([*((doc, [], 0) for doc, _ in odd_rows()), (1, ["All-Rights-Reserved", "MIT"], 3)])
+    unlicensed = [(doc, [], 0) for doc, _ in odd_rows()]
+    assert bag(found.collect()) == bag([*unlicensed, (1, ["All-Rights-Reserved", "MIT"], 3)])
     assert scan_licenses(corpus(spark, [])).collect() == []

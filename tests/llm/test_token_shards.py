@@ -54,7 +54,7 @@ def test_each_shard_is_one_file_smaller_than_its_plain_ids(shards, folder, expec
 
 def test_tokens_are_read_by_position(shards, expected):
     places = [(2**40, 0), (2**40, 77_777), (101, 3), (120, 1), (-7, 0), (-7, 1), (101, -1), (55_555, 0)]
-    wanted = [(doc, at, ids[at]) for doc, ids in expected for asked, at in places if doc == asked and 0 <= at < len(ids)]
+    wanted = [(doc, at, ids[at]) for doc, ids in expected for one, at in places if doc == one and 0 <= at < len(ids)]
     assert bag(shards.tokens_at(places).collect()) == bag(wanted)
 
 

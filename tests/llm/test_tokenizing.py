@@ -57,7 +57,8 @@ def test_a_tokenizer_that_splits_otherwise_gets_whole_texts(tmp_path):
 def test_slices_are_bounded_and_keep_long_texts_whole(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 5)
     texts = pa.array(["skipped", "ab", "cde", "", "f", "a long one", "g"])[1:]
-    assert [texts[part].to_pylist() for part in batches.slices(texts)] == [["ab", "cde", ""], ["f"], ["a long one"], ["g"]]
+    parts = [texts[part].to_pylist() for part in batches.slices(texts)]
+    assert parts == [["ab", "cde", ""], ["f"], ["a long one"], ["g"]]
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
