@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.llm.batches import for_each_text
-from rentframe.llm.corpus import keyed, row_key
+from rentframe.llm.corpus import doc_id
 from rentframe.operators.joins import join_lookup
 from rentframe.sources.scratch import pin
 
@@ -58,13 +58,28 @@ def judge_documents(docs: DataFrame, policy: HostPolicy = HostPolicy()) -> DataF
     watched, with a null rate. Repeated rows and null ids are counted and returned like any other. A rate that equals a
     threshold doesn't exceed it. Texts of any length are measured whole, and an empty table gives no rows.
     """
-    return _judged(docs, policy).select("row_key.doc_id", "*").drop("row_key")
+    ruled = _with_rules(docs, policy)
+    hosts = judge_hosts(ruled, policy).drop("n_documents", "n_failed")
+    passes = "host_verdict = 'trusted' OR (host_verdict = 'watched' AND NOT failed)"
+    return (
+        join_lookup(ruled, hosts, "host", "left", spread_by="doc_id")
+        .fillna({"host_verdict": "watched"})
+        .withColumn("kept", F.expr(f"NOT base_failed AND ({passes})"))
+        .select("doc_id", *MEASURES, "failed_rules", "base_failed", *hosts.columns, "kept")
+    )
 
 
 def drop_low_quality(docs: DataFrame, policy: HostPolicy = HostPolicy()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
-    rejected = pin(_judged(docs, policy).where("NOT kept").select("row_key"))
-    return keyed(docs, "text", policy.column).join(rejected, "row_key", "left_anti").select("row.*")
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    Most documents fail no rule and meet only the blocked hosts, so they aren't shuffled while those are few.
+    """
+    ruled = _with_rules(docs, policy, F.struct("*").alias("row"))
+    hosts = judge_hosts(ruled, policy)
+    blocked, trusted = (pin(hosts.where(hosts["host_verdict"] == one).select("host")) for one in ("blocked", "trusted"))
+    flawless = join_lookup(ruled.where("NOT failed"), blocked, "host", "left_anti", spread_by="doc_id")
+    forgiven = join_lookup(ruled.where("failed AND NOT base_failed"), trusted, "host", "left_semi", spread_by="doc_id")
+    return flawless.select("row.*").union(forgiven.select("row.*"))
 
 
 def measure(text: str) -> tuple[int, ...]:
@@ -142,21 +157,15 @@ def _beta_prior(hosts: DataFrame, max_weight: float) -> tuple[float, float]:
     return mean, min(max(possible / excess - 1, 1.0), max_weight)
 
 
-def _judged(docs: DataFrame, policy: HostPolicy) -> DataFrame:
+def _with_rules(docs: DataFrame, policy: HostPolicy, *carried: Column) -> DataFrame:
+    """Each document's id, measures and host, computed once, and the rules that it fails."""
     measures = for_each_text(docs.sparkSession, measure, ", ".join(f"{name} long" for name in MEASURES))
-    measured = docs.select(
-        row_key("text", policy.column).alias("row_key"),
-        measures.alias("measures"),
-        host_of(F.col(policy.column)).alias("host"),
-    )
-    failures = (F.when(F.expr(condition), name) for name, condition in (BASE_RULES | FURTHER_RULES).items())
-    ruled = pin(measured.select("row_key", "measures.*", "host")).withColumns(
-        {"failed_rules": F.array_compact(F.array(*failures)), "base_failed": F.expr(" OR ".join(BASE_RULES.values()))}
-    )
-    hosts = judge_hosts(ruled.selectExpr("host", "size(failed_rules) > 0 AS failed"), policy)
-    passes = "host_verdict = 'trusted' OR (host_verdict = 'watched' AND size(failed_rules) = 0)"
-    return (
-        join_lookup(ruled, hosts.drop("n_documents", "n_failed"), "host", "left", spread_by="row_key")
-        .fillna({"host_verdict": "watched"})
-        .withColumn("kept", F.expr(f"NOT base_failed AND ({passes})"))
+    measured = docs.select(doc_id(), host_of(F.col(policy.column)).alias("host"), measures.alias("measures"), *carried)
+    rules = BASE_RULES | FURTHER_RULES
+    return pin(measured.select("*", "measures.*").drop("measures")).withColumns(
+        {
+            "failed_rules": F.array_compact(F.array(*(F.when(F.expr(rules[name]), name) for name in rules))),
+            "base_failed": F.expr(" OR ".join(BASE_RULES.values())),
+            "failed": F.expr(" OR ".join(rules.values())),
+        }
     )
