@@ -19,7 +19,7 @@ from rentframe.sources.files import Location, TemporaryFolder
 from rentframe.sources.scratch import shared_folder
 
 # Python works on about this much text at a time, however large Spark's batches are. A longer text stays whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 _supplied = WeakSet()
 

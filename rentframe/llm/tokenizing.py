@@ -11,9 +11,11 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rentframe.llm.batches import binary_array, flat_bytes
@@ -22,9 +24,11 @@ from rentframe.llm.corpus import tokenizer_path
 # Binary columns hold token ids in this form: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 192 << 20
 _BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 100, 3
-_CHUNKS_PER_CALL = 2048
+_CHUNKS_PER_CALL = 256
+# A chunk whose tokens no plain word has.
+_FENCE = " ~"
 
 # The normalizers and pre-tokenizers that are known to split wherever `cut_chunks` does.
 _LOCAL_NORMALIZERS = (
@@ -69,7 +73,7 @@ class ChunkedTokenizer:
 
     def __init__(self, file: str):
         self.definition = tokenizer_path(file).read_text(encoding="utf-8")
-        self._may_cut = _splits_between_chunks(json.loads(self.definition))
+        self.may_cut = _splits_between_chunks(json.loads(self.definition))
         self._known, self._known_bytes = {}, 0
 
     @cached_property
@@ -85,16 +89,17 @@ class ChunkedTokenizer:
         self, texts: pa.Array, compute: Callable[[Sequence[str]], Iterable], result_type: pa.DataType
     ) -> tuple[pa.Array, np.ndarray]:
         """The value of every chunk in order, and the edges between the texts. ``compute`` sees only new chunks."""
-        chunks, edges = cut_chunks(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
+        chunks, edges = cut_chunks(texts) if self.may_cut else (texts, np.arange(len(texts) + 1))
         coded = chunks.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [chunk for chunk in distinct if chunk not in known]
-        known.update(zip(new, compute(new), strict=True))
+        known = pa.array(list(map(self._known.get, distinct)), result_type)
+        new = list(compress(distinct, known.is_null().to_numpy(zero_copy_only=False).tolist()))
+        computed = list(compute(new))
+        self._known.update(zip(new, computed, strict=True))
         self._known_bytes += _BYTES_PER_ENTRY * len(new) + _BYTES_PER_CHARACTER * sum(map(len, new))
-        return pa.array([known[chunk] for chunk in distinct], result_type).take(coded.indices), edges
+        return pc.replace_with_mask(known, known.is_null(), pa.array(computed, result_type)).take(coded.indices), edges
 
 
 class DocumentEncoder:
@@ -114,8 +119,18 @@ class DocumentEncoder:
     def _encode(self, chunks: Sequence[str]) -> Iterator[bytes]:
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
             some = chunks[start : start + _CHUNKS_PER_CALL]
-            for encoding in self._tokenizer.library.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+            words = self._encode_words(some) if self._tokenizer.may_cut else {}
+            yield from (words.get(chunk) or self._ids(chunk) for chunk in some)
+
+    def _encode_words(self, chunks: Sequence[str]) -> dict[str, bytes]:
+        """The ids of the chunks that are a blank and letters. One fenced text of them costs half as much as many."""
+        words = [chunk for chunk in chunks if chunk[0] in " \n" and chunk[1:].isalpha()]
+        parts = self._ids(_FENCE.join(words)).split(self._ids(_FENCE))
+        return dict(zip(words, parts, strict=True)) if len(parts) == len(words) else {}
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.library.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 def _splits_between_chunks(definition: dict) -> bool:
