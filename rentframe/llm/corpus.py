@@ -33,6 +33,16 @@ def tokenizer_path(name: str) -> Path:
     return Path(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
+def lowest_hashes(rows: DataFrame, key: str, count: int, size: int) -> DataFrame:
+    """A repeatable sample: the ``size`` rows, of about ``count``, whose distinct ``key`` has the lowest hashes.
+
+    Hashes that are far too high to be among them are filtered out first, so that few rows meet for the final choice.
+    """
+    share = (2 * size + 100) / max(count, 1)
+    likely = rows.where(F.xxhash64(key) <= int(share * 2**64) - 2**63) if share < 1 else rows
+    return likely.orderBy(F.xxhash64(key)).limit(size)
+
+
 def doc_id() -> Column:
     """The document's id as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rentframe.llm.batches import for_each_text, whole_text
-from rentframe.llm.corpus import doc_id
+from rentframe.llm.corpus import doc_id, lowest_hashes
 from rentframe.llm.toxic_passages import (
     SCAN_TYPE,
     STEM_LENGTHS,
@@ -53,8 +53,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max
     """Learn from the documents that have a row (``doc_id``, ``toxic``) in ``labels``.
 
     At most ``max_rows`` labels are used, chosen by a hash of the id, and the model holds at most ``max_terms`` words
-    and as many stems. Null ids and null labels are ignored, and an id that is labelled both ways is toxic. Copies and
-    near copies share one document's weight. Without any toxic example, the model finds nothing toxic.
+    and as many stems. Null ids and null labels are ignored, an id that is labelled both ways is toxic, and a repeated
+    id gives one example. Copies and near copies share one document's weight. Without any toxic example, the model
+    finds nothing toxic.
     """
     with scratch_scope():
         examples = _examples(docs, labels, max_rows)
@@ -70,9 +71,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ``text``, ``toxic``, ``fold`` and ``weight`` of each example. ``max_rows`` bounds what is broadcast here."""
     spark = docs.sparkSession
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    (count,) = known.agg(F.approx_count_distinct("doc_id")).first()
+    chosen = lowest_hashes(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", count, max_rows)
     labelled = docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id").select("doc_id", whole_text(), "toxic")
-    texts = pin(labelled.repartition(spark.sparkContext.defaultParallelism, "doc_id"))
+    spread = labelled.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    texts = pin(spread.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
     # A document's copies are those that share several of its min-hashes. One alone may come from boilerplate.
     hashes = texts.select("doc_id", F.posexplode(for_each_text(spark, _signature, "array<long>")))

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentframe.llm.batches import edges_of, supply_library
+from rentframe.llm.corpus import lowest_hashes
 from rentframe.llm.cover_tree import NO_SCORE, DualTreeSearch, upper_bounds
 from rentframe.sources.scratch import pin, pin_measured
 
 # Bounds the pivots, radii and counts that pass through the application's own process.
-MAX_REGIONS = 1024
+MAX_REGIONS = 512
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -81,7 +82,7 @@ class _Regions:
 
     @classmethod
     def of(cls, vectors: DataFrame, count: int, width: int, block_rows: int) -> _Regions:
-        chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(min(MAX_REGIONS, -(-2 * count // block_rows)))
+        chosen = lowest_hashes(vectors, "vec_id", count, min(MAX_REGIONS, -(-2 * count // block_rows)))
         pivots = np.unique(_matrix(chosen.toArrow()["vector"].combine_chunks(), width), axis=0).astype(float)
 
         def nearest(batch: pa.Array) -> pa.Array:
