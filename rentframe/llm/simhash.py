@@ -84,37 +84,49 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int =
     return (
         left.join(right, "cell")
         .where((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance))
-        .where(F.col("cell") - grid.cell(b.bitwiseXOR(unflipped)) == 0)
+        .where(F.col("cell") == grid.cell(b.bitwiseXOR(unflipped)))
         .select("a", "b")
     )
 
 
 class _Grid:
-    """Cells of side 1, numbered so that each segment's count of ones is one digit of a cell's number."""
+    """Cells of side 1. A cell is a long in which each segment's bits hold that segment's count of ones."""
 
     def __init__(self, segment_bits: int):
         if segment_bits not in (2, 4, 8, 16, 32):
             raise ValueError(f"A segment has 2, 4, 8, 16 or 32 bits, not {segment_bits}.")
         self._bits = segment_bits
-        self._strides = [(segment_bits + 1) ** axis for axis in range(64 // segment_bits)]
 
     def cell(self, fingerprint: Column) -> Column:
-        segments = (F.shiftrightunsigned(fingerprint, shift) for shift in range(0, 64, self._bits))
-        counts = (F.bit_count(segment.bitwiseAND(2**self._bits - 1)).cast("long") for segment in segments)
-        return reduce(add, (count * stride for count, stride in zip(counts, self._strides, strict=True)))
+        """Count the ones of all pairs of bits at once, and add up neighbouring counts until they span a segment."""
+        low, high = _halves(fingerprint, 1)
+        counts, width = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1)), 2
+        while width < self._bits:
+            counts, width = add(*_halves(counts, width)), 2 * width
+        return counts
 
     def walk(self, points: DataFrame, steps: int) -> DataFrame:
         """Each ``fingerprint`` with every ``cell`` within so many steps of its own."""
-        moves = F.array(*(F.lit(move).cast("long") for move in (0, *self._strides, *(-s for s in self._strides))))
-        on_grid = f"move = 0 OR cell div abs(move) % {self._bits + 1} != if(move > 0, {self._bits}, 0)"
+        moves = [(0, 0), *((shift, change) for shift in range(0, 64, self._bits) for change in (-1, 1))]
+        listed = ", ".join(f"({shift} AS shift, {change} AS change)" for shift, change in moves)
+        count = f"(shiftrightunsigned(cell, shift) & {2**self._bits - 1})"
         for step in range(steps):
-            moved = points.withColumn("move", F.explode(moves)).where(on_grid)
-            points = moved.selectExpr("fingerprint", "cell + move AS cell")
+            points = (
+                points.selectExpr("*", f"inline(array({listed}))")
+                .where(f"{count} + change BETWEEN 0 AND {self._bits}")
+                .selectExpr("fingerprint", f"cell ^ shiftleft({count} ^ ({count} + change), shift) AS cell")
+            )
             if step:
                 points = points.distinct()
         return points
 
 
+def _halves(bits: Column, width: int) -> tuple[Column, Column]:
+    """The lower and the upper half of every run of twice ``width`` bits, both in the place of the lower."""
+    mask = (2**64 - 1) // (2**width + 1)
+    return bits.bitwiseAND(mask), F.shiftrightunsigned(bits, width).bitwiseAND(mask)
+
+
 def _without_lowest(bits: Column) -> Column:
     return F.coalesce(bits.bitwiseAND(F.try_subtract(bits, F.lit(1))), F.lit(0))
 
