@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -15,29 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from rentframe.sources.files import Location, TemporaryFolder
-from rentframe.sources.scratch import shared_folder
+from rentframe.sources.files import Location
+from rentframe.sources.scratch import new_folder
 
 # Python works on about this much text at a time, however large Spark's batches are. A longer text stays whole.
 SLICE_BYTES = 4 << 20
 
-_supplied = WeakSet()
+_supplied, _supplying = WeakSet(), Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once for each application, so that it needn't be installed there."""
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied and package.is_dir():
+            file = Location(spark, f"{new_folder(spark, 'library')}/rentframe-modules.zip")
+            file.publish(_zipped(package))
+            spark.sparkContext.addPyFile(file.uri)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/rentframe", "library")
-    file = Location(spark, f"{folder.uri}/rentframe-modules.zip")
-    file.publish(content.getvalue())
-    spark.sparkContext.addPyFile(file.uri)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def whole_text() -> Column:
