@@ -101,11 +101,8 @@ class Database:
     def __getitem__(self, table: str) -> DataFrame:
         """The table's current rows. Its files are listed once per version."""
         if table not in self._opened:
-            rows, stored = self.read(table, self.folders(table)), self._manifest.tables.get(table)
-            if stored and stored.delta_folders:
-                deltas = self._read_deltas(stored, stored.delta_folders)
-                rows = apply_deltas(stored.delta_kind, rows, deltas, stored.delta_key)
-            self._opened[table] = rows
+            stored = self._manifest.tables.get(table)
+            self._opened[table] = self._after_deltas(self.read(table, self.folders(table)), stored)
         return self._opened[table]
 
     def declare(self, table: str, ddl: str) -> None:
@@ -185,7 +182,8 @@ class Database:
 
     def patch(self, table: str, touched: DataFrame, rows: DataFrame) -> Write:
         """A write that removes all rows with one of the ``touched`` keys and adds ``rows``, which have such keys."""
-        deltas = as_patch(touched, rows.select(*self[table].columns), self._next_patch(table))
+        version = self._manifest.tables[table].deltas_written if table in self else 0
+        deltas = as_patch(touched, rows.select(*self[table].columns), version)
         return self._with_deltas(table, PATCHES, touched.columns, deltas)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Iterable) -> Write:
@@ -256,24 +254,20 @@ class Database:
     def _read_deltas(self, stored: StoredTable, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(delta_ddl(stored.delta_kind, stored.ddl)).parquet(*folders)
 
-    def _next_patch(self, table: str) -> int:
-        return self._manifest.tables[table].deltas_written if table in self else 0
+    def _after_deltas(self, rows: DataFrame, stored: StoredTable | None) -> DataFrame:
+        if stored is None or not stored.delta_folders:
+            return rows
+        return apply_deltas(stored.delta_kind, rows, self._read_deltas(stored, stored.delta_folders), stored.delta_key)
 
     def _with_deltas(self, table: str, kind: str, key: Sequence[str], deltas: DataFrame) -> Write:
         stored = self._manifest.tables.get(table)
-        if stored is None or (stored.delta_folders and self._is_due(table, stored, kind, key)):
+        if stored is None or (stored.delta_folders and (stored.delta_kind, stored.delta_key) != (kind, list(key))):
             return Write(table, apply_deltas(kind, self[table], deltas, key))
         merged, keep = self._folders_to_merge(stored.delta_folders)
         deltas = deltas.union(self._read_deltas(stored, merged)) if merged else deltas
         changed = dataclasses.replace(stored, delta_kind=kind, delta_key=list(key), delta_folders=keep)
         return Write(table, deltas.hint("rebalance"), delta_of=changed)
 
-    def _is_due(self, table: str, stored: StoredTable, kind: str, key: Sequence[str]) -> bool:
-        """Whether a table's deltas should be worked into it: they have grown large, or don't go with the next."""
-        limit = MAX_DELTA_SHARE * size_in_bytes(self.read(table, stored.folders))
-        is_large = size_in_bytes(self._read_deltas(stored, stored.delta_folders)) >= limit
-        return is_large or (stored.delta_kind, stored.delta_key) != (kind, list(key))
-
     def _write(self, write: Write, folder: str) -> StoredTable:
         rows, column = write.rows, write.partition_by
         if column is not None:
@@ -283,7 +277,12 @@ class Database:
             return StoredTable(dict(rows.dtypes), [*write.keep, *partitions], column)
 
         rows.write.parquet(folder)
-        if stored := write.delta_of:
-            folders = [*stored.delta_folders, folder]
-            return dataclasses.replace(stored, delta_folders=folders, deltas_written=stored.deltas_written + 1)
-        return StoredTable(dict(rows.dtypes), [*write.keep, folder])
+        if (earlier := write.delta_of) is None:
+            return StoredTable(dict(rows.dtypes), [*write.keep, folder])
+
+        folders = [*earlier.delta_folders, folder]
+        stored = dataclasses.replace(earlier, delta_folders=folders, deltas_written=earlier.deltas_written + 1)
+        whole = self.read(write.table, stored.folders)
+        if size_in_bytes(self._read_deltas(stored, folders)) < MAX_DELTA_SHARE * size_in_bytes(whole):
+            return stored
+        return self._write(Write(write.table, self._after_deltas(whole, stored)), f"{folder}-whole")

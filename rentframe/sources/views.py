@@ -33,14 +33,16 @@ def refresh_views(spark: SparkSession) -> None:
 
 
 def _after_commit(folder: str, tables: Collection[str]) -> None:
-    for session in list(_views):
-        _define_again(session, folder, tables)
+    for reference in _views.keyrefs():
+        if session := reference():
+            _define_again(session, folder, tables)
 
 
 def _define_again(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
     """Reports read only declared tables, so a change to a job's own table concerns just the view of that table."""
     affects_all = not TABLES.keys().isdisjoint(tables)
-    following = {name: definition for name, (followed, definition) in _views[spark].items() if followed == folder}
+    views = _views[spark].copy()
+    following = {name: definition for name, (followed, definition) in views.items() if followed == folder}
     if stale := [name for name in following if affects_all or name in tables]:
         db = Database(spark, folder)
         side_by_side(spark, (partial(_define_or_drop, db, name, following[name]) for name in stale))

@@ -108,4 +108,4 @@ def _as_one(rentals: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _emptied(db: Database, table: str) -> dict[str, DataFrame]:
-    return {table: db[table].limit(0)}
+    return {table: db[table].limit(0)} if table in db else {}

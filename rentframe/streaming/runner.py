@@ -41,8 +41,8 @@ def follow_tables(
 ) -> None:
     """Fold every row of some tables once: the export's files as a stream, and each stored folder as it is committed.
 
-    ``select`` turns rows of each source into one batch. If a folder that was folded is no longer part of its table, the
-    stream's own tables go back to their ``initial`` rows and everything is folded again.
+    ``select`` turns rows of each source into one batch. The stream's own tables get their ``initial`` rows at first,
+    and again if a folder that was folded is no longer part of its table; then everything is folded anew.
     """
     mark = f"{name}:sources"
 
@@ -51,10 +51,9 @@ def follow_tables(
 
     def catch_up() -> None:
         state, present = db.marks.get(mark), folders_in(db)
-        if state and any(not set(folded) <= set(present[table]) for table, folded in state["folders"].items()):
-            state = {"start": state["start"] + 1, "folders": {}}
+        if not state or any(set(folded) - set(present[table]) for table, folded in state["folders"].items()):
+            state = {"start": state["start"] + 1 if state else 0, "folders": {}}
             db.commit(*(db.replace(*table) for table in initial().items()), marks={mark: state, name: None})
-        state = state or {"start": 0, "folders": {}}
         if state["folders"] != present:
             done = {table: {export_path(db.export_dir, table), *state["folders"].get(table, ())} for table in present}
             new = {table: sorted(set(folders) - done[table]) for table, folders in present.items()}
@@ -91,7 +90,7 @@ def run_stream(
     It returns when the files that are there have been read. Given an interval such as ``"1 minute"``, it
     keeps looking for new files until the query is stopped. The result tells whether ``interrupt`` ended it early.
     """
-    checkpoint = db.checkpoint_folder(f"{name}-{start}" if start else name)
+    checkpoint = db.checkpoint_folder(f"{name}-{start}")
     folding = Lock()
 
     def commit_batch(batch: DataFrame, number: int) -> None:

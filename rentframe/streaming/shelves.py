@@ -34,8 +34,6 @@ def stream_stock_levels(
     """
     db = Database(spark, data_dir, target)
     db.declare(CHECKOUTS, "rental_id bigint, inventory_id bigint")
-    if STOCK_LEVELS not in db:
-        db.store(STOCK_LEVELS, _full_shelves(db))
 
     def select(rentals: DataFrame) -> DataFrame:
         return rentals.selectExpr("rental_id", "inventory_id", "return_date IS NOT NULL AS returned")
