@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rentframe.functions import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
+# Spark gives a sum ten more digits than its input. Eight is the widest input that it still adds as 64-bit integers,
+# and the declared five would overflow on a few trillion payments.
+SUMMABLE_PRICE = "decimal(8,2)"
 
 
 def money(value: ColumnOrName) -> Column:
@@ -16,12 +19,8 @@ def money(value: ColumnOrName) -> Column:
 
 
 def sum_prices(price: ColumnOrName) -> Column:
-    """The exact sum of single prices or payments.
-
-    Spark gives a sum ten more digits than its input. Eight is the widest input that it still adds as
-    64-bit integers, and the declared five would overflow on a few trillion payments.
-    """
-    return F.sum(as_column(price).cast("decimal(8,2)"))
+    """The exact sum of single prices or payments."""
+    return F.sum(as_column(price).cast(SUMMABLE_PRICE))
 
 
 def sum_totals(total: ColumnOrName) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rentframe.functions import ColumnOrName
 from rentframe.functions.domains import distinct_entries
-from rentframe.functions.numbers import sum_prices, sum_totals
-from rentframe.operators.joins import within_range_of
-from rentframe.plans.links import copies, with_rented_copy
+from rentframe.functions.numbers import SUMMABLE_PRICE, sum_prices, sum_totals
+from rentframe.operators.joins import join_lookup, within_range_of
+from rentframe.plans.links import copies, with_copy, with_rented_copy
 from rentframe.sources.database import Database
 
 
@@ -22,12 +22,21 @@ def sales_date() -> Column:
     return F.col("payment_date").cast("date").alias("sales_date")
 
 
-def sales_by_copy(db: Database, *also_by: ColumnOrName) -> DataFrame:
-    """``num_payments`` and ``total_sales`` per known copy, with its film and store.
+def sales_by_copy(db: Database) -> DataFrame:
+    """``num_payments`` and ``total_sales`` per known copy, with its film and store."""
+    return _sum_per_copy(db, with_rented_copy(db["payment"], db["rental"]))
 
-    ``also_by`` splits them further by values of the payment, such as its year.
+
+def single_sales(db: Database, *details: ColumnOrName) -> DataFrame:
+    """Each payment as a sale of its own, with its film, its store and some ``details`` such as its month.
+
+    Sums per copy and detail would be nearly as many as the payments, so the rentals meet their copies first and the
+    caller aggregates once.
     """
-    return _sum_per_copy(db, with_rented_copy(db["payment"], db["rental"]), *also_by)
+    rentals = with_copy(db, db["rental"]).select("rental_id", "film_id", "store_id")
+    sales = join_lookup(db["payment"], rentals, "rental_id", spread_by="payment_id")
+    amounts = F.expr("1L AS num_payments"), F.col("amount").cast(SUMMABLE_PRICE).alias("total_sales")
+    return sales.select("film_id", "store_id", *details, *amounts)
 
 
 def new_daily_sales(db: Database, payments: DataFrame) -> DataFrame:

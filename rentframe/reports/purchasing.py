@@ -12,7 +12,7 @@ from rentframe.functions.numbers import money
 from rentframe.operators.joins import join_lookup
 from rentframe.operators.windows import SplitWindow, running_count, skew_sample
 from rentframe.plans.links import copies, stores
-from rentframe.plans.sales import sales_by_copy, sales_date, totals_by
+from rentframe.plans.sales import sales_date, single_sales, totals_by
 from rentframe.plans.shelves import SHELF
 from rentframe.reports.usage import copy_usage
 from rentframe.sources.database import Database
@@ -25,7 +25,7 @@ def film_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     films = copies(db).groupBy("film_id").agg(F.count("*").alias("copies")).join(db["film"], "film_id")
     # A film has one row per day here, so no window is large.
     earned = F.sum("total_sales").over(Window.partitionBy("film_id").orderBy("sales_date"))
-    days = totals_by(sales_by_copy(db, sales_date()), "film_id", "sales_date").withColumn("earned", earned)
+    days = totals_by(single_sales(db, sales_date()), "film_id", "sales_date").withColumn("earned", earned)
     return (
         films.withColumn("cost", money(F.expr("copies * replacement_cost")))
         .join(days, "film_id", "left")

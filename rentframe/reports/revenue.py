@@ -13,7 +13,7 @@ from rentframe.functions.numbers import MONEY, is_finite, money, rounded_ratio,
 from rentframe.functions.text import loose
 from rentframe.operators.groups import top_per_group
 from rentframe.plans.links import copies, stores_with_address, with_rented_copy
-from rentframe.plans.sales import merged_totals, per_film_and_category, sales_by_copy, totals_by
+from rentframe.plans.sales import merged_totals, per_film_and_category, sales_by_copy, single_sales, totals_by
 from rentframe.sources.database import Database
 from rentframe.sources.views import live_view
 
@@ -56,7 +56,7 @@ def top_films_by_category(spark: SparkSession, data_dir: str, *, size: int = 10)
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue by month, with subtotals per year and per store, and a grand total."""
     db = Database(spark, data_dir)
-    sales = sales_by_copy(db, F.year("payment_date").alias("sales_year"), F.month("payment_date").alias("sales_month"))
+    sales = single_sales(db, F.year("payment_date").alias("sales_year"), F.month("payment_date").alias("sales_month"))
     months = totals_by(sales, "store_id", "sales_year", "sales_month")
     level = F.expr("array('month', 'year', 'store', 'all')[bit_count(grouping_id())] AS level")
     rolled = months.rollup("store_id", "sales_year", "sales_month").agg(level, *merged_totals())
@@ -67,7 +67,7 @@ def store_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store owes each other store: the money that its staff took for copies that the other owns."""
     db = Database(spark, data_dir)
     workplaces = db["staff"].selectExpr("staff_id", "store_id AS taking_store_id")
-    takings = totals_by(sales_by_copy(db, "staff_id"), "staff_id", F.col("store_id").alias("owning_store_id"))
+    takings = totals_by(single_sales(db, "staff_id"), "staff_id", F.col("store_id").alias("owning_store_id"))
     foreign = takings.join(workplaces, "staff_id").where("taking_store_id != owning_store_id")
     return totals_by(foreign, "taking_store_id", "owning_store_id")
 

@@ -56,7 +56,7 @@ _BALANCE = """
         FROM (SELECT *, explode(sequence(0, {parts} - 1)) AS part
               FROM (SELECT account_id AS customer_id, effective AS cutoff))
         JOIN account_entry USING (customer_id, part)
-        WHERE if(is_total, month < trunc(cutoff, 'month'), month = trunc(cutoff, 'month') AND booked_at <= cutoff)), 0)
+        WHERE if(is_total, month < trunc(cutoff, 'month'), booked_at BETWEEN trunc(cutoff, 'month') AND cutoff)), 0)
     """
 
 _COPIES_ON_A_SHELF = """
@@ -135,7 +135,7 @@ def _entries_and_monthly_totals(parts: int, db: Database) -> DataFrame:
     entries = account_entries(charged_rentals(db, db["rental"]), db["payment"]).select(
         "customer_id",
         month_start("booked_at").alias("month"),
-        F.expr("bigint(100 * coalesce(rental_rate + late_days, -amount)) AS cents"),
+        F.expr("coalesce(bigint(100 * rental_rate) + 100 * late_days, bigint(-100 * amount)) AS cents"),
         F.pmod(F.hash("source_id"), F.lit(parts)).alias("part"),
         "booked_at",
         F.lit(False).alias("is_total"),
