@@ -50,14 +50,16 @@ def insert_into(
     *,
     by_position: bool = False,
     id_order: Sequence[str] = (),
+    first_id: int = 1,
     now: datetime | None = None,
     checked: bool = True,
 ) -> DataFrame:
     """Append typed rows, such as a query's result, and return them as stored.
 
     Columns are matched by name or by position, and absent ones get their defaults. Given an ``id_order``,
-    which may use extra columns, rows without an id get the next ones in that order, and never that of a deleted
-    row. If ``checked``, one row that breaks a column rule, repeats a key or lacks a parent refuses them all.
+    which may use extra columns, rows without an id get the next ones in that order: never that of a deleted row,
+    nor one below ``first_id``. If ``checked``, one row that breaks a column rule, repeats a key or lacks a parent
+    refuses them all.
     """
     table = TABLES[name]
     if by_position:
@@ -66,7 +68,8 @@ def insert_into(
 
     rows, count = pin_counted(apply_defaults(rows, table, time_literal(now)))
     if id_order:
-        rows = pin(assign_ids(rows, table.id_column, id_order, highest_id(db, table, rows), count=count))
+        after = max(highest_id(db, table, rows), first_id - 1)
+        rows = pin(assign_ids(rows, table.id_column, id_order, after, count=count))
     rows = rows.select(*table.columns)
 
     if checked:

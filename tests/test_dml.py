@@ -152,8 +152,9 @@ def test_a_real_run_stamps_the_clock(spark, shop, target):
 
 def test_the_id_of_a_deleted_row_is_not_given_out_again(spark, db):
     delete_from(db, "film", "film_id = 2")
-    inserted = insert_into(db, "film", literal_table(spark, [("Third",)], "title string"), id_order=["title"])
-    assert rows_of(inserted, "film_id") == [(3,)]
+    film = literal_table(spark, [("Third",)], "title string")
+    assert rows_of(insert_into(db, "film", film, id_order=["title"]), "film_id") == [(3,)]
+    assert rows_of(insert_into(db, "film", film, id_order=["title"], first_id=100), "film_id") == [(100,)]
 
 
 def test_delete_is_restricted_by_children(mirrored):

@@ -8,7 +8,20 @@ import pytest
 from rentframe import Database
 from rentframe.maintenance import checks, film_feed
 from rentframe.plans.links import with_film
-from rentframe.reports import accounts, billing, films, people, purchasing, revenue, rewards, stock, usage
+from rentframe.reports import (
+    accounts,
+    billing,
+    films,
+    indexes,
+    people,
+    places,
+    purchasing,
+    revenue,
+    rewards,
+    stock,
+    usage,
+)
+from rentframe.routines.calls import sql_live_routines
 from tests.support.compare import rows_of
 from tests.support.exports import line, table, write_export
 
@@ -186,3 +199,89 @@ def test_a_change_of_case_leaves_the_mirror_stale(spark, export):
 def test_joined_films_have_the_same_columns_at_any_size(spark, cluster, chain):
     small, large = (Database(session, chain) for session in (spark, cluster))
     assert with_film(small, small["rental"], "title").dtypes == with_film(large, large["rental"], "title").dtypes
+
+
+def test_the_catalogue_and_the_filmographies(spark, chain):
+    assert rows_of(films.film_list(spark, chain), "FID", "category") == [(1, "Fable"), (1, "Noir"), (2, "Noir")]
+    assert rows_of(films.films_sharing_rating(spark, chain, pattern="%ETA")) == [("Beta", "PG")]
+    assert rows_of(films.costar_distance(spark, chain)) == [(1, 1), (2, 0)]
+    assert rows_of(films.actor_info(spark, chain), "actor_id", "film_info") == [
+        (1, "Fable: Alpha; Noir: Alpha"),
+        (2, "Fable: Alpha; Noir: Alpha, Beta"),
+    ]
+
+
+def test_revenue_by_month_and_where_the_rest_went(spark, chain):
+    assert rows_of(revenue.revenue_reconciliation(spark, chain)) == [(6, 5, 7, 15, 7, 3, 0, 5, 5)]
+    assert rows_of(revenue.monthly_revenue_share(spark, chain)) == [
+        ("December", 5, Decimal("33.33")),
+        ("November", 4, Decimal("26.67")),
+        ("September", 6, 40),
+    ]
+    assert rows_of(revenue.sales_rollup(spark, chain).where("NOT store_id <=> 2")) == [
+        ("all", None, None, None, 4, 5),
+        ("month", 1, 2024, 9, 2, 6),
+        ("month", 1, 2024, 12, 1, -5),
+        ("store", 1, None, None, 3, 1),
+        ("year", 1, 2024, None, 3, 1),
+    ]
+
+
+def test_which_copies_are_out_and_for_how_long(spark, chain):
+    used = rows_of(usage.copy_usage(spark, chain), "inventory_id", "rentals", "open_rentals")
+    assert used == [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, 0), (5, 1, 1)]
+    assert rows_of(stock.overdue_rentals(spark, chain)) == [(one, 2, "Di Bay", "01", "Alpha", 37, 1) for one in (3, 4)]
+    days = usage.daily_rentals_out(spark, chain, first_day=ago(101).date(), last_day=ago(99).date())
+    assert [out for _, out in rows_of(days.where("store_id = 1"), "stock_date", "rentals_out")] == [1, 2, 1]
+
+
+def test_the_same_sql_sees_long_open_rentals_come_back(spark, chain):
+    assert rows_of(sql_live_routines(spark.newSession(), chain)) == [
+        (1, 0, 0, 1, 1, 0),
+        (1, 1, 2, 0, 2, 0),
+        (1, 2, 0, 1, 1, 0),
+        (2, 1, 1, 0, 1, 0),
+    ]
+
+
+def test_two_checkouts_of_the_same_two_copies_overlap_and_pair_their_films(spark, export):
+    loans = [(1, 1, 1, ago(9), ago(5)), (2, 2, 1, ago(9), ago(7)), (3, 1, 2, ago(7), None), (4, 2, 2, ago(7), None)]
+    rentals = table("rental_id inventory_id customer_id rental_date return_date", *loans)
+    folder = export(rental=rentals, inventory=table("inventory_id film_id", (1, 1), (2, 2)))
+    assert rows_of(usage.overlapping_rentals(spark, folder)) == [(1, 3, 1, ago(7), ago(5))]
+    assert rows_of(usage.films_rented_together(spark, folder)) == [(1, 2, 2, 1.0)]
+
+
+def test_accounts_are_linked_through_a_chain_of_email_and_name(spark, export):
+    people_rows = [(1, "Lée", "a@x.example", 1), (2, "Orr", " A@X.example", 2), (3, "ORR", None, 2), (4, "LEE", "", 3)]
+    folder = export(renter=table("customer_id last_name email address_id", *people_rows), rental=[{}])
+    assert rows_of(people.duplicate_customer_groups(spark, folder)) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+    assert rows_of(people.collation_name_groups(spark, folder)) == [("LEE", 2, 2), ("ORR", 2, 2)]
+    assert rows_of(people.customers_with_rental_count(spark, folder), "customer_id") == [(2,), (3,), (4,)]
+
+
+def test_a_month_without_a_reward_ends_a_streak(spark, export):
+    folder = export(renter=[{}], payment=payments(*((1, 1, None, 4, age) for age in (10, 70, 100) * 3)))
+    streaks = rows_of(rewards.rewards_backfill(spark, folder), "reward_month", "streak")
+    assert streaks == [(date(2024, 9, 1), 1), (date(2024, 10, 1), 2), (date(2024, 12, 1), 1)]
+
+
+def test_places(spark, export):
+    points = [(1, "AÉ", {"x": 9.0, "y": 9.0}), (2, "B", {"x": 1.0, "y": 1.0}), (3, "C", {"x": 4.0, "y": 5.0})]
+    folder = export(
+        address=table("address_id city location", *points),
+        staff=table("staff_id managed_store_id managed_address_id", (1, 1, 1), (2, 2, 2)),
+        renter=[{"address_id": 3}],
+    )
+    assert rows_of(places.nearest_store(spark, folder)) == [(1, 2, 5.0, False)]
+    assert rows_of(places.binary_convert_lower(spark, folder))[0] == (1, "41C389", "aã\x89", 3, 2)
+
+
+def test_a_branch_whose_indexes_drifted(spark, export):
+    columns = [("head_office", "by_a", "a"), ("head_office", "by_b", "b"), ("east", "by_a", "z"), ("east", "by_c", "c")]
+    rows = ((*column, "t", "BASE TABLE", 1) for column in columns)
+    catalog = table("table_schema index_name column_name table_name table_type seq_in_index", *rows)
+    folder = export(index_catalog=catalog)
+    drift = rows_of(indexes.index_drift(spark, folder), "index_name", "problem")
+    assert drift == [("by_a", "other column"), ("by_b", "missing"), ("by_c", "extra")]
+    assert [name for _, name in rows_of(indexes.index_listing(spark, folder))] == ["by_a", "by_a", "by_b", "by_c"]
