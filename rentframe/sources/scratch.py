@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -66,6 +66,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return pinned
 
 
+def pin_outcome(step: Callable[[], DataFrame]) -> DataFrame:
+    """``pin`` what a step returns, and remove the tables that the step itself pinned on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(pin, step())
+
+
 def release(pinned: DataFrame) -> None:
     """Remove the scratch table that ``pin`` returned, once nothing will read it again."""
     _folders.pop(pinned).remove()

@@ -9,7 +9,15 @@ from rentframe import Database
 from rentframe.sources import database
 from rentframe.sources.files import Location
 from rentframe.sources.manifest import CommitConflict
-from rentframe.sources.scratch import SHARED_FOLDER, pin, pin_counted, release, scratch_scope, shared_folder
+from rentframe.sources.scratch import (
+    SHARED_FOLDER,
+    pin,
+    pin_counted,
+    pin_outcome,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support.compare import rows_of
 
 
@@ -133,6 +141,16 @@ def test_a_released_table_is_removed_at_once(spark):
     assert not Location(spark, pinned.inputFiles()[0]).is_file()
 
 
+def test_only_the_outcome_of_a_step_is_kept(spark):
+    def step():
+        on_the_way.append(pin(spark.range(3)))
+        return on_the_way[0].where("id > 1")
+
+    on_the_way = []
+    assert rows_of(pin_outcome(step)) == [(2,)]
+    assert not Location(spark, on_the_way[0].inputFiles()[0]).is_file()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):
