@@ -7,6 +7,8 @@ those are called, and every stage turns an empty table into an empty one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from rentframe.llm.jobs import packed_pieces, surrogate_key, toxicity_model
 from rentframe.llm.simhash import drop_near_duplicates
 from rentframe.llm.surrogates import replace_personal_data
 from rentframe.llm.toxic_passages import drop_toxic
-from rentframe.sources.scratch import pin
+from rentframe.sources.scratch import pin_outcome, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder, read from there by the next stage, and then removed.
+    """
+    docs = source = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+        consumed, docs = docs, pin_outcome(partial(stage, spark, docs, sf_dir))
+        if consumed is not source:
+            release(consumed)
     return docs
