@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentframe.llm.corpus import keyed, row_key
+from rentframe.llm.corpus import keyed
 from rentframe.llm.personal_data import mention_pattern, names_in, parse_mention
 from rentframe.llm.surrogate_values import draw_surrogate, entity_of, seed_of, spell_like
 from rentframe.operators.joins import join_lookup
@@ -26,36 +26,47 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     else stays as it is, in texts of any length. Null texts stay null and empty ones empty. Repeated rows and null ids
     each keep their row, an empty table gives none, and a column already named ``n_replaced`` is replaced.
 
-    Whoever has ``key`` can test guesses of the real values. It can be derived from Spark's plans, so guard their logs.
+    Whoever has ``key`` can test guesses of the real values. It can be derived from Spark's plans, so guard their logs,
+    and the shared folder too, which holds the real texts until the application ends.
     """
-    mentions = pin(find_mentions(docs))
+    scanned = pin(_scanned(docs))
+    mentions = pin(_mentions(scanned))
     surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
     resolved = join_lookup(mentions, surrogates, ["kind", "entity"], spread_by=F.struct("row_key", "place"))
     spelled = F.concat("lead", spell_like(F.col("kind"), F.col("value"), F.col("surrogate")))
     # A set, because a repeated row brings each of its mentions again. It is no larger than one document.
     in_order = F.sort_array(F.collect_set(F.struct("place", spelled.alias("spelled"))))["spelled"]
-    edits = resolved.groupBy("row_key").agg(F.max("names").alias("names"), in_order.alias("replacements"))
+    edits = pin(resolved.groupBy("row_key").agg(in_order.alias("replacements")))
 
     gaps = F.split("row.text", mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
-    text = F.when(F.col("replacements").isNull(), F.col("row.text")).otherwise(rewritten)
-    replaced = F.coalesce(F.array_size("replacements"), F.lit(0))
-    row = F.col("row").withField("text", text).withField("n_replaced", replaced)
-    return keyed(docs, "text").join(pin(edits), "row_key", "left").select(row.alias("row")).select("row.*")
+    counted = F.col("row").withField("n_replaced", F.col("n_mentions"))
+    # Only the documents that hold personal data take part in the join, so the others are never shuffled.
+    changed = scanned.where("n_mentions > 0").join(edits, "row_key").select(counted.withField("text", rewritten))
+    return scanned.where("n_mentions = 0").select(counted.alias("row")).union(changed).select("row.*")
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row for each mention: ``row_key``, its ``place`` among the text's, ``kind``, ``lead``, ``value``, ``entity``.
+    """For an audit, the ``doc_id``, ``place`` (from 0), ``kind`` and ``value`` of all that would be replaced."""
+    return _mentions(_scanned(docs)).select("row_key.doc_id", "place", "kind", "value")
 
-    A text's first mention also carries the ``names`` that were searched for in it.
-    """
-    text = F.col("text").cast("string")
-    named = docs.select(row_key("text").alias("row_key"), text.alias("text"), names_in(text).alias("names"))
-    found = F.posexplode(F.regexp_extract_all("text", mention_pattern(F.col("names")), 0))
+
+def _scanned(docs: DataFrame) -> DataFrame:
+    """Each keyed document with the ``names`` that were searched for in it, and the ``mentions`` found."""
+    text = F.col("row.text")
+    return (
+        keyed(docs, "text")
+        .withColumn("names", names_in(text))
+        .withColumn("mentions", F.regexp_extract_all(text, mention_pattern(F.col("names")), 0))
+        .withColumn("n_mentions", F.coalesce(F.array_size("mentions"), F.lit(0)))
+    )
+
+
+def _mentions(scanned: DataFrame) -> DataFrame:
     return (
-        named.select("row_key", "names", found.alias("place", "mention"))
-        .withColumns({"names": F.expr("if(place = 0, names, NULL)"), "parts": parse_mention(F.col("mention"))})
-        .select("row_key", "names", "place", "parts.*")
+        scanned.select("row_key", F.posexplode("mentions").alias("place", "mention"))
+        .select("row_key", "place", parse_mention(F.col("mention")).alias("parts"))
+        .select("row_key", "place", "parts.*")
         .withColumn("entity", entity_of(F.col("kind"), F.col("value")))
     )
 
