@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. Words in square brackets tell it from its relatives, and must all be matched."""
+    """One wording of a license. Phrases in square brackets tell it from its relatives, and must occur unbroken."""
 
     license: str
     terms: str

@@ -104,14 +104,14 @@ class _Wording:
     """A template prepared for searching."""
 
     def __init__(self, template: Template, min_coverage: float):
-        self._template, self._words, self._required = template, [], set()
+        self._template, self._words, self._phrases = template, [], []
         for part, text in enumerate(re.split(r"[\[\]]", template.text)):
-            for word in WORD.findall(text):
-                if part % 2:
-                    self._required.add(len(self._words))
-                self._words.append(word.lower())
+            start = len(self._words)
+            self._words += map(str.lower, WORD.findall(text))
+            if part % 2:
+                self._phrases.append(range(start, len(self._words)))
         self.counts = Counter(self._words)
-        self.required_words = {self._words[position] for position in self._required}
+        self.required_words = {self._words[position] for phrase in self._phrases for position in phrase}
         self.needed = max(1, math.ceil(min_coverage * len(self._words) - 1e-9))
 
     def matches(self, words: Sequence[str]) -> Iterator[_Match]:
@@ -121,13 +121,19 @@ class _Wording:
             if taken.find(1, start, start + length) >= 0:
                 continue
             pairs = align(words[start : start + length], self._words)
-            if len(pairs) >= self.needed and self._required <= {position for _, position in pairs}:
+            if len(pairs) >= self.needed and self._has_phrases(pairs):
                 first, stop = start + pairs[0][0], start + pairs[-1][0] + 1
                 taken[first:stop] = b"\1" * (stop - first)
                 missing, inserted = len(self._words) - len(pairs), stop - first - len(pairs)
                 coverage = len(pairs) / len(self._words)
                 yield _Match(self._template, first, stop, coverage, len(pairs) - missing - inserted)
 
+    def _has_phrases(self, pairs: Sequence[tuple[int, int]]) -> bool:
+        """Whether each bracketed phrase is matched whole, with nothing between its words."""
+        shifts = {there: here - there for here, there in pairs}
+        found = ({shifts.get(position) for position in phrase} for phrase in self._phrases)
+        return all(len(own) == 1 and None not in own for own in found)
+
     def _windows(self, words: Sequence[str]) -> Iterator[tuple[int, int, int]]:
         """The windows that hold enough of the template's words in any order: their flaws, length and start."""
         hits = [position for position, word in enumerate(words) if word in self.counts]

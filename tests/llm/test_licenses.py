@@ -65,6 +65,8 @@ def test_every_notice_is_found_even_if_it_repeats():
         "Released under the Frobnitz License.",
         "Er kam mit dem Zug, released under the weather.",
         "Reserved rights, all of them.",
+        "All the fishing rights were reserved.",
+        "Licensed under the GNU Library General Public License, version 2.",
         " ".join(sorted(wording(TEMPLATES[0]).split())),
         " ".join(wording(TEMPLATES[0]).split()[:30]),
     ],
