@@ -35,7 +35,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     like any other. Every row is returned, repeated or not. A null id is no group's id, unless the group has no other.
     An empty table gives no rows.
     """
-    return _with_leaders(docs, shingle_words, max_distance).selectExpr(
+    rows = _fingerprinted(docs, shingle_words)
+    return join_lookup(rows, _leaders(rows, max_distance), "fingerprint", spread_by="row_key").selectExpr(
         "row_key.doc_id", "fingerprint", "leader.doc_id AS component_id"
     )
 
@@ -45,7 +46,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Of rows that share that id, the one whose text has the lowest hash stays, and stays once.
     """
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("row_key = leader").select("row_key")
+    groups = _leaders(_fingerprinted(docs, shingle_words), max_distance)
+    leaders = groups.where("first = leader").selectExpr("leader AS row_key")
     place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text"))))
     staying = keyed(docs, "text").join(leaders, "row_key", "left_semi")
     return staying.withColumn("place", place).where("place = 1").select("row.*")
@@ -131,13 +133,17 @@ def _without_lowest(bits: Column) -> Column:
     return F.coalesce(bits.bitwiseAND(F.try_subtract(bits, F.lit(1))), F.lit(0))
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's ``row_key`` and ``fingerprint``, and the lowest key of its group as ``leader``.
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    hashed = for_each_text(docs.sparkSession, partial(fingerprint, shingle_words), "long")
+    return pin(docs.select(row_key("text").alias("row_key"), hashed.alias("fingerprint")))
+
 
-    Equal fingerprints are reduced to one before the search, so a million copies cost no more than one document.
+def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first`` row key, and the lowest one of its group as ``leader``.
+
+    Equal fingerprints are reduced to one before the search, so a million copies cost no more than one document. Near
+    copies spread over the grid, as a cell holds only fingerprints whose counts agree in nearly all segments.
     """
-    hashed = for_each_text(docs.sparkSession, partial(fingerprint, shingle_words), "long")
-    rows = pin(docs.select(row_key("text").alias("row_key"), hashed.alias("fingerprint")))
     distinct = pin(rows.groupBy("fingerprint").agg(F.min("row_key").alias("first")))
     components = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "component")
 
@@ -145,5 +151,4 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     linked = pin(components.union(roots).join(distinct, "fingerprint"))
     lowest = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = join_lookup(linked, lowest, "component", spread_by="fingerprint").select("fingerprint", "leader")
-    leaders = distinct.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first) AS leader")
-    return join_lookup(rows, leaders, "fingerprint", spread_by="row_key")
+    return distinct.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
