@@ -8,10 +8,14 @@ from zlib import crc32
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rentframe import cli
 from rentframe.definitions import definition
+from rentframe.jobs import jobs_in
 from rentframe.llm import jobs
+from rentframe.llm.corpus import lowest_hashes
 from rentframe.sources.scratch import pin
 from tests.llm.samples import BYTE_BPE, WORD_BPE, bag, corpus, library_ids, odd_rows, prose
 from tests.support.compare import assert_same_rows
@@ -52,6 +56,19 @@ def test_shard_digests_equal_those_of_the_librarys_ids(spark, sample_export, tex
     assert bag(jobs.token_shard_digests(spark, sample_export).collect()) == bag(expected)
 
 
+def test_the_command_line_runs_a_corpus_job(spark, sample_export, texts, target):
+    cli.main(["token_counts", sample_export, "--limit", "99", "--output", target], cli.build_parser(jobs_in(jobs)))
+    counts = map(len, library_ids(BYTE_BPE, texts.values()))
+    expected = [(doc, count, count > 99) for doc, count in zip(texts, counts, strict=True)]
+    assert bag(spark.read.parquet(target).drop("n_bytes").collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("size", [1, 300, 6000])
+def test_a_bounded_sample_is_that_of_the_lowest_hashes(spark, size):
+    rows = spark.range(5000)
+    assert lowest_hashes(rows, "id", 5000, size).collect() == rows.orderBy(F.xxhash64("id")).take(size)
+
+
 def test_held_out_documents_are_classified_well(spark, sample_export, labels):
     scores = [row for row in jobs.toxicity_scores(spark, sample_export).collect() if row.doc_id in labels]
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
