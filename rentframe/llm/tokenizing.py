@@ -11,7 +11,6 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,7 @@ from rentframe.llm.corpus import tokenizer_path
 # Binary columns hold token ids in this form: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-CACHE_BYTES = 192 << 20
-_BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 100, 3
+CACHE_BYTES = 48 << 20
 _CHUNKS_PER_CALL = 256
 # A chunk whose tokens no plain word has.
 _FENCE = " ~"
@@ -74,7 +72,7 @@ class ChunkedTokenizer:
     def __init__(self, file: str):
         self.definition = tokenizer_path(file).read_text(encoding="utf-8")
         self.may_cut = _splits_between_chunks(json.loads(self.definition))
-        self._known, self._known_bytes = {}, 0
+        self._known: pa.RecordBatch | None = None
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -91,15 +89,18 @@ class ChunkedTokenizer:
         """The value of every chunk in order, and the edges between the texts. ``compute`` sees only new chunks."""
         chunks, edges = cut_chunks(texts) if self.may_cut else (texts, np.arange(len(texts) + 1))
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = pa.array(list(map(self._known.get, distinct)), result_type)
-        new = list(compress(distinct, known.is_null().to_numpy(zero_copy_only=False).tolist()))
-        computed = list(compute(new))
-        self._known.update(zip(new, computed, strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + _BYTES_PER_CHARACTER * sum(map(len, new))
-        return pc.replace_with_mask(known, known.is_null(), pa.array(computed, result_type)).take(coded.indices), edges
+        distinct = coded.dictionary
+        schema = pa.schema({"chunk": distinct.type, "value": result_type})
+
+        # Arrow arrays hold four times as many chunks as a dictionary of the same size, and are searched as fast.
+        known = self._known or pa.RecordBatch.from_pylist([], schema)
+        old = known.filter(pc.is_in(known["chunk"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, old["chunk"])))
+        values = list(compute(new.to_numpy(zero_copy_only=False).tolist()))
+        computed = pa.record_batch([new, values], schema=schema)
+        present = pa.concat_batches([old, computed])
+        self._known = pa.concat_batches([known, computed]) if known.nbytes < CACHE_BYTES else present
+        return present["value"].take(pc.index_in(distinct, present["chunk"])).take(coded.indices), edges
 
 
 class DocumentEncoder:
