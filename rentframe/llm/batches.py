@@ -58,9 +58,11 @@ def over_texts(spark: SparkSession, work: Callable[..., pa.Array], result_type:
     supply_library(spark)
     shared = spark.sparkContext.broadcast(work)
 
-    def in_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        parts = (shared.value(texts[part], *(other[part] for other in others)) for part in slices(texts))
-        return pa.concat_arrays(list(parts))
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else [batch]
+            for part in slices(columns[0]):
+                yield shared.value(*(column[part] for column in columns))
 
     return F.arrow_udf(in_slices, result_type)(whole_text(), *more)
 
