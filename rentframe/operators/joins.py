@@ -93,15 +93,22 @@ def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFr
     No other row can match the batch. Where the values rise over time, as ids do, the scan skips nearly all
     files, so the cost of a batch doesn't grow with the history.
     """
-    if fits_broadcast(history):
-        return history
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return history.where(F.col(column).between(low, high))
+    return _within_ranges([(history, column)], batch)[0]
 
 
 def within_ranges_of(histories: Mapping[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
     """``within_range_of`` the batch for several named tables, each by its first column, in one pass."""
-    large = {name: rows.columns[0] for name, rows in histories.items() if not fits_broadcast(rows)}
-    spans = batch.agg(*(F.array(F.min(column), F.max(column)) for column in large.values())).first() if large else ()
-    near = {name: histories[name].where(F.col(large[name]).between(*span)) for name, span in zip(large, spans)}
-    return {**histories, **near}
+    return dict(zip(histories, _within_ranges([(rows, rows.columns[0]) for rows in histories.values()], batch)))
+
+
+def _within_ranges(histories: Sequence[tuple[DataFrame, str]], batch: DataFrame) -> list[DataFrame]:
+    columns = sorted({column for rows, column in histories if not fits_broadcast(rows)})
+    # The ends travel as text, because a time that passed through Python would come back with a zone.
+    ends = (F.array(F.min(column), F.max(column)).cast("array<string>") for column in columns)
+    spans = dict(zip(columns, batch.agg(*ends).first())) if columns else {}
+
+    def near(rows: DataFrame, column: str) -> DataFrame:
+        low, high = (F.lit(end).cast(batch.schema[column].dataType) for end in spans[column])
+        return rows.where(F.col(column).between(low, high))
+
+    return [near(rows, column) if column in spans else rows for rows, column in histories]

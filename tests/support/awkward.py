@@ -85,6 +85,8 @@ class AwkwardExport(Random):
         ]
         for rental, copy in zip(rentals[-3:], odd_shelves[3:]):
             rental |= {"inventory_id": copy["inventory_id"], "return_date": None}
+        # Two of those stores exist.
+        odd_managers = [{"staff_id": 900 + key, "managed_store_id": key, "managed_address_id": 1} for key in (9, 10)]
         return {
             "actor": [{"actor_id": key, **self.person()} for key in self.ids("actor")],
             "address": [self.address(key) for key in self.ids("address")],
@@ -92,7 +94,7 @@ class AwkwardExport(Random):
             "film_actor": [{"actor_id": actor, "film_id": film} for actor, film in sorted(roles)],
             "inventory": [self.copy(key) for key in self.ids("inventory")] + odd_shelves,
             "renter": [self.renter(key) for key in self.ids("customer")],
-            "staff": [self.employee(key) for key in self.ids("staff")],
+            "staff": [self.employee(key) for key in self.ids("staff")] + odd_managers,
             "rental": rentals,
             "payment": self.payments(rentals),
             "film_change": self.redelivered([self.change(seq) for seq in range(-50, 400, 3)]),
