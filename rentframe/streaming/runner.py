@@ -53,7 +53,7 @@ def follow_tables(
         state, present = db.marks.get(mark), folders_in(db)
         if not state or any(set(folded) - set(present[table]) for table, folded in state["folders"].items()):
             state = {"start": state["start"] + 1 if state else 0, "folders": {}}
-            db.commit(*(db.replace(*table) for table in initial().items()), marks={mark: state, name: None})
+            db.commit(*(db.replace(*table) for table in initial().items()), marks={mark: state, name: {}})
         if state["folders"] != present:
             done = {table: {export_path(db.export_dir, table), *state["folders"].get(table, ())} for table in present}
             new = {table: sorted(set(folders) - done[table]) for table, folders in present.items()}
