@@ -47,9 +47,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Of rows that share that id, the one whose text has the lowest hash stays, and stays once.
     """
     groups = _leaders(_fingerprinted(docs, shingle_words), max_distance)
-    leaders = groups.where("first = leader").selectExpr("leader AS row_key")
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    staying = keyed(docs, "text").join(leaders, "row_key", "left_semi")
+    leaders = groups.where("first = leader").select("leader")
+    staying = keyed(docs, "text").join(leaders, F.col("row_key") == F.col("leader"))
+    # The join leaves the rows partitioned by their leader, so the window doesn't shuffle the texts again.
+    place = F.row_number().over(Window.partitionBy("leader").orderBy(F.to_json(F.col("row").dropFields("text"))))
     return staying.withColumn("place", place).where("place = 1").select("row.*")
 
 

@@ -6,8 +6,10 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from rentframe.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, group_near_duplicates
+from rentframe.sources.scratch import pin
 from rentframe.sources.sizes import literal_table
 from tests.llm.samples import bag, corpus, odd_rows, prose
+from tests.support.plans import plan_text
 
 
 def signed(bits):
@@ -70,13 +72,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rows):
     assert bag(group_near_duplicates(corpus(spark, rows)).collect()) == bag(expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(cluster):
     rng = random.Random(5)
     first, second, third = (prose(rng, 50) for _ in range(3))
     rows = [(5, first), (3, first.upper()), (None, first), (7, second), (7, second), (7, third), (9, None), (8, " ")]
-    docs = corpus(spark, [*rows, (None, "no id at all")])
+    docs = pin(corpus(cluster, [*rows, (None, "no id at all")]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert "Exchange" not in plan_text(kept).partition("SortMergeJoin")[0]
     expected = [(3, first.upper()), (7, second), (7, third), (8, " "), (None, "no id at all")]
     assert bag(kept.select("doc_id", "text").collect()) == bag(expected)
 
