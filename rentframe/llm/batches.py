@@ -63,6 +63,8 @@ def over_texts(spark: SparkSession, work: Callable[..., pa.Array], result_type:
             columns = batch if isinstance(batch, tuple) else [batch]
             for part in slices(columns[0]):
                 yield shared.value(*(column[part] for column in columns))
+                # Arrow's allocator would otherwise keep the slice's working memory for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, result_type)(whole_text(), *more)
 
