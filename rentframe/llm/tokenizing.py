@@ -23,7 +23,7 @@ from rentframe.llm.corpus import tokenizer_path
 # Binary columns hold token ids in this form: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 256
 # A chunk whose tokens no plain word has.
 _FENCE = " ~"
