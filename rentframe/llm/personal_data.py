@@ -20,8 +20,18 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
     ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
-# Forms of address that announce a name.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Monsieur", "Madame", "Sr", "Sra")
+# Forms of address before a name, and after one, by the gender that they show.
+TITLES = {
+    "female": "Mrs|Ms|Miss|Frau|Mme|Mlle|Madame|Sra|Señora|[Гг]оспожа|[Κκ]υρία",
+    "male": "Mr|Herr|Monsieur|Sr|Señor|[Гг]осподин|[Κκ]ύριος",
+    "any": "Dr|Prof",
+}
+HONORIFICS = {"female": "女士|小姐", "male": "先生", "any": "さん|様|씨|님"}
+# Small words inside family names. They tell nobody apart, and stay.
+PARTICLES = "al|bin|da|de|del|den|der|di|du|la|le|van|von|zu"
+# The commonest Chinese and Korean family names, with which a full name begins.
+HAN_FAMILIES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗"
+HANGUL_FAMILIES = "김이박최정강조윤장임"
 
 # Scripts without case don't put blanks around numbers, so only cased letters and digits continue a word.
 _SYMBOLS = r"\p{Ll}\p{Lu}0-9"
@@ -61,28 +71,63 @@ KINDS = (
     Kind("phone", r"\(?\d(?:\)?[ .-]?\d){6,12}", lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"),
 )
 
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_TITLE = rf"(?:{'|'.join(TITLES.values())})\.? "
+_HONORIFIC = f" ?(?:{'|'.join(HONORIFICS.values())})"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}+|(?=\p{{L}}++ \p{{Lu}})(?=(?:{_GIVEN}) ))"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}(?:\p{{Lu}}\. )?{_NAME_WORD}){_END}"
+_NAME_PART = rf"(?:\p{{Lu}}\. ){{0,3}}(?:(?:{PARTICLES}) ){{0,2}}(?!{_TITLE}){_NAME_WORD}{_END}"
+_CASED_PERSON = (
+    rf"{_START}(?:(?:{_TITLE}){{1,3}}+|(?=\p{{L}}++ {_NAME_PART})(?=(?:{_GIVEN}) )){_NAME_PART}(?: {_NAME_PART}){{0,4}}"
+)
+_CASELESS_PERSON = (
+    rf"(?:(?<!\p{{IsHan}})\p{{IsHan}}{{2,5}}(?={HONORIFICS['any']})|[{HAN_FAMILIES}]\p{{IsHan}}{{1,2}}"
+    rf"|(?<!\p{{IsHangul}})[{HANGUL_FAMILIES}]\p{{IsHangul}}{{2}}){_HONORIFIC}"
 )
+_PERSON = rf"(?=[A-Z\P{{ASCII}}])(?:{_CASED_PERSON}|{_CASELESS_PERSON})"
+_ANY_NAME_WORD = rf"{_NAME_WORD}|\p{{Lo}}+"
 _IDENTIFIERS = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS)
 
 
-def names_in(text: Column) -> Column:
-    """The distinct words of the personal names in a text, as alternatives of a pattern; empty if there are none.
+def persons_in(text: Column) -> Column:
+    """The distinct full names in a text, with their forms of address.
 
-    A name is a listed given name followed by a capitalised word, or a capitalised word after a title.
+    A name is a run of capitalised words, initials and particles that follows a title or begins with a listed given
+    name. In Chinese, Japanese and Korean, it is what stands before an honorific.
     """
-    words = F.regexp_extract_all(F.array_join(F.regexp_extract_all(text, F.lit(_PERSON)), " "), F.lit(_NAME_WORD), 0)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
+
+
+def name_words(persons: Column) -> Column:
+    """The distinct words of some full names, as alternatives of a pattern; empty if there are none."""
+    words = F.flatten(F.transform(persons, _words_of))
     return F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
 
 
+def given_name_of(person: Column) -> Column:
+    """The word of a full name that holds the given name. A family name alone has none."""
+    words = _words_of(person)
+    return F.when((F.size(words) > 1) | person.rlike(f"{_HONORIFIC}$"), F.get(words, 0))
+
+
+def is_addressed_as(person: Column, gender: str) -> Column:
+    """Whether a full name has a title or an honorific of this gender."""
+    return person.rlike(rf"^(?:{_TITLE})*(?:{TITLES[gender]})\.? |(?:{HONORIFICS[gender]})$")
+
+
+def kind_of_name(word: Column) -> Column:
+    """``given_name`` for a listed one, and ``name`` for any other word of a name."""
+    return F.when(word.rlike(f"^(?iu:{_GIVEN})$"), "given_name").otherwise("name")
+
+
+def _words_of(person: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(person, f"^(?:{_TITLE})+|{_HONORIFIC}$", ""), F.lit(_ANY_NAME_WORD), 0)
+
+
 def mention_pattern(names: Column) -> Column:
     """The pattern of every identifier, and of every word of a text's ``names``, also where it stands alone."""
-    name_words = F.when(names != "", F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), names, F.lit(")"))).otherwise("")
-    return F.concat(F.lit(f"{_START}(?:{_IDENTIFIERS}"), name_words, F.lit(f"){_END}"))
+    cased = F.concat(F.lit(rf"|(?=\p{{Lu}}){_START}(?iu:"), names, F.lit(f"){_END}"))
+    caseless = F.concat(F.lit(r"|(?=\p{Lo})(?:"), names, F.lit(")"))
+    identifiers = F.lit(f"{_START}(?:{_IDENTIFIERS}){_END}")
+    return F.when(names != "", F.concat(identifiers, cased, caseless)).otherwise(identifiers)
 
 
 def parse_mention(mention: Column) -> Column:
@@ -96,5 +141,4 @@ def parse_mention(mention: Column) -> Column:
         whole = f"^({kind.lead})({kind.value})$"
         found = parts(F.lit(kind.name), F.regexp_extract(mention, whole, 1), F.regexp_extract(mention, whole, 2))
         cases.append(F.when(mention.rlike(whole), found))
-    name_kind = F.when(mention.rlike(f"^(?iu:{_GIVEN})$"), "given_name").otherwise("family_name")
-    return F.coalesce(*cases, parts(name_kind, F.lit(""), mention))
+    return F.coalesce(*cases, parts(kind_of_name(mention), F.lit(""), mention))

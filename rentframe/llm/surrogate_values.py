@@ -11,7 +11,7 @@ import hmac
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentframe.llm.personal_data import GIVEN_NAMES
+from rentframe.llm.personal_data import GIVEN_NAMES, HAN_FAMILIES, HANGUL_FAMILIES
 
 # From this attempt on, each is one symbol longer, so that the search ends even if a format has no free value left.
 ATTEMPTS_IN_FORMAT = 12
@@ -27,10 +27,18 @@ _LETTERS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстфх",
     "[αάεέηήιίοόυύωώ]": "αεηιο",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
+    r"\p{IsArmenian}": "աբգդեզիլկմնոսվտր",
+    f"[{HAN_FAMILIES}]": HAN_FAMILIES,
+    r"\p{IsHan}": "安本川春村东光海和华佳江金井明宁平青秋山石松田文西小新阳一雨原中",
+    f"[{HANGUL_FAMILIES}]": HANGUL_FAMILIES,
+    r"\p{IsHangul}": "경도민서선성수승연영우원유은재주준지진하현희",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 # The endings by which family names show gender.
 _GENDERED_ENDING = "(?<=..)(?:[ое]ва?|ина?|ский|ская|[οό]ς|ο[υύ]|[ηή]ς?|[αά]ς|[oe]va?|ová|sk[ia])$"
+# The female and the male ending of a made-up given name, by script.
+_GIVEN_ENDINGS = {"Latin": ("na", "us"), "Cyrillic": ("на", "ан"), "Greek": ("να", "ος"), "Han": ("娜", "伟")}
+_TOP_DOMAIN = r"\.[^.]+$"
 
 _NUMBERS = ("phone", "card", "national_id", "iban")
 _SEPARATOR = "[^0-9A-Z]"
@@ -52,14 +60,14 @@ def seed_of(key: str, kind: Column, entity: Column, attempt: int) -> Column:
     return F.sha2(F.concat(F.lit(outer), F.sha2(message, 256)), 256)
 
 
-def draw_surrogate(key: str, kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
-    """A candidate for an entity's surrogate."""
+def draw_surrogate(key: str, kind: Column, entity: Column, gender: Column, seed: Column, attempt: int) -> Column:
+    """A candidate for an entity's surrogate. ``gender`` is that of an unlisted given name, and otherwise null."""
     shape = F.concat(F.repeat(F.left(entity, F.lit(1)), max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)), entity)
-    family_name = _scramble_but_ending(shape, _GENDERED_ENDING, seed)
+    name = _scramble_but_ending(shape, _GENDERED_ENDING, seed)
     return (
-        F.when(kind == "given_name", F.coalesce(_next_given_name(key)[entity], family_name))
-        .when(kind == "family_name", family_name)
-        .when(kind == "email", _scramble_but_ending(shape, r"\.[^.]+$", seed))
+        F.when(kind == "given_name", F.coalesce(_next_given_name(key)[entity], name))
+        .when(kind == "name", F.coalesce(_given_name(shape, gender, seed), name))
+        .when(kind == "email", _scramble_but_ending(shape, _TOP_DOMAIN, seed) if attempt else _address(key, entity))
         .when(kind == "ipv4", _ipv4_address(shape, seed))
         .when(kind == "card", _card_number(shape, seed))
         .when(kind == "iban", _account_number(shape, seed))
@@ -91,6 +99,27 @@ def _next_given_name(key: str) -> Column:
     return F.str_to_map(F.lit(",".join(entries)))
 
 
+def _given_name(name: Column, gender: Column, seed: Column) -> Column:
+    """A made-up name whose ending shows the gender; null if that is unknown."""
+    cases = (
+        F.when(name.rlike(rf"^\p{{Is{script}}}"), F.when(gender == "female", female).when(gender == "male", male))
+        for script, (female, male) in _GIVEN_ENDINGS.items()
+    )
+    ending = F.coalesce(*cases)
+    return F.concat(_scramble(F.left(name, F.greatest(F.length(name) - 2, F.lit(2))), _LETTERS, seed), ending)
+
+
+def _address(key: str, email: Column) -> Column:
+    """An email address with each word drawn as a name is at first, so that it keeps its owner and shares its domain."""
+
+    def replace(word: Column, seed: Column) -> Column:
+        return F.coalesce(_next_given_name(key)[word], _scramble_but_ending(word, _GENDERED_ENDING, seed))
+
+    words = F.regexp_extract_all(F.regexp_replace(email, _TOP_DOMAIN, ""), F.lit(r"\p{L}+|\d+|."), 0)
+    seeds = F.transform(words, lambda word: seed_of(key, F.lit("name"), word, 0))
+    return F.concat(F.array_join(F.zip_with(words, seeds, replace), ""), F.regexp_extract(email, _TOP_DOMAIN, 0))
+
+
 def _draw(seed: Column, place: Column, choices: Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices)
 

@@ -2,6 +2,7 @@
 
 Throughout the corpus, all mentions of one entity get the same surrogate, and different entities get different ones.
 No surrogate is a real value found anywhere in the corpus, except that given names trade places within their lists.
+An email address is spelled with the surrogates of the names in it, unless one of them had to be drawn again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentframe.llm.corpus import keyed
-from rentframe.llm.personal_data import mention_pattern, names_in, parse_mention
+from rentframe.llm.personal_data import (
+    given_name_of,
+    is_addressed_as,
+    kind_of_name,
+    mention_pattern,
+    name_words,
+    parse_mention,
+    persons_in,
+)
 from rentframe.llm.surrogate_values import draw_surrogate, entity_of, seed_of, spell_like
 from rentframe.operators.joins import join_lookup
 from rentframe.sources.scratch import pin, pin_counted
@@ -31,7 +40,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     scanned = pin(_scanned(docs))
     mentions = pin(_mentions(scanned))
-    surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
+    surrogates = assign_surrogates(_entities(scanned, mentions), key)
     resolved = join_lookup(mentions, surrogates, ["kind", "entity"], spread_by=F.struct("row_key", "place"))
     spelled = F.concat("lead", spell_like(F.col("kind"), F.col("value"), F.col("surrogate")))
     # A set, because a repeated row brings each of its mentions again. It is no larger than one document.
@@ -52,11 +61,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """Each keyed document with the ``names`` that were searched for in it, and the ``mentions`` found."""
+    """Each keyed document with its ``persons``, the ``names`` that were searched for, and the ``mentions`` found."""
     text = F.col("row.text")
     return (
         keyed(docs, "text")
-        .withColumn("names", names_in(text))
+        .withColumn("persons", persons_in(text))
+        .withColumn("names", name_words(F.col("persons")))
         .withColumn("mentions", F.regexp_extract_all(text, mention_pattern(F.col("names")), 0))
         .withColumn("n_mentions", F.coalesce(F.array_size("mentions"), F.lit(0)))
     )
@@ -71,8 +81,23 @@ def _mentions(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _entities(scanned: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each distinct ``kind`` and ``entity``. A given name has the ``gender`` that most of its titles show, if any."""
+    person, given = F.col("person"), F.col("given")
+    vote = F.when(is_addressed_as(person, "female"), 1).when(is_addressed_as(person, "male"), -1)
+    votes = (
+        scanned.select(F.explode("persons").alias("person"))
+        .select(given_name_of(person).alias("given"), vote.alias("vote"))
+        .dropna()
+        .select(kind_of_name(given).alias("kind"), F.lower(given).alias("entity"), "vote")
+    )
+    gender = F.when(F.sum("vote") > 0, "female").when(F.sum("vote") < 0, "male")
+    named = mentions.select("kind", "entity").unionByName(votes, allowMissingColumns=True)
+    return named.groupBy("kind", "entity").agg(gender.alias("gender"))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``entity``, free of collisions.
+    """A ``surrogate`` for each distinct ``kind`` and ``entity``, true to its ``gender`` and free of collisions.
 
     A candidate is refused if it is a real entity or an earlier surrogate of its kind, or if a smaller entity drew it
     too. Only those refused draw again, so the passes shrink quickly and the first is usually the last.
@@ -82,8 +107,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     real = entities.where(kind != "given_name").select("kind", entity.alias("surrogate"))
     settled = []
     for attempt in count():
+        drawn = draw_surrogate(key, kind, entity, F.col("gender"), F.col("seed"), attempt)
         candidates = waiting.withColumn("seed", seed_of(key, kind, entity, attempt)).select(
-            "kind", "entity", draw_surrogate(key, kind, entity, F.col("seed"), attempt).alias("surrogate")
+            *waiting.columns, drawn.alias("surrogate")
         )
         taken = reduce(DataFrame.union, (done.select(*value) for done in settled), real)
         if settled:
@@ -93,7 +119,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         is_first = F.row_number().over(Window.partitionBy(*value).orderBy("entity")) == 1
         claims = candidates.unionByName(taken, allowMissingColumns=True).withColumn("granted", is_first)
         claims, refused = pin_counted(claims.where(entity.isNotNull()), ~F.col("granted"))
-        settled.append(claims.where("granted").drop("granted"))
+        settled.append(claims.where("granted").drop("granted", "gender"))
         if not refused:
             return reduce(DataFrame.union, settled)
-        waiting = claims.where("NOT granted").select("kind", "entity")
+        waiting = claims.where("NOT granted").select(*waiting.columns)
