@@ -2,12 +2,13 @@
 
 What is new is decided by files, never by a payment's own times, which may tie or lie in the past. Each refresh records
 the files that it has seen. Files never change, so while all of those are still part of their tables, the others hold
-exactly the new rows. If one is gone, a job has edited or deleted rows, and the revenue is worked out again.
+exactly the new rows. If one is gone, and not just merged with others, a job has edited or deleted rows, and the revenue
+is worked out again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -31,6 +32,7 @@ SEEN_FILES = "daily_category_sales_files"
 # The payments whose rental, copy or film may be yet to come. Every refresh tries them again.
 UNLINKED = "daily_category_sales_unlinked_payments"
 
+_SOURCES = ("payment", "rental", "inventory", "film")
 _KEY = ["category", "sales_date"]
 _FILE_COLUMNS = "file string, taken_before timestamp_ntz"
 
@@ -60,9 +62,9 @@ def merge_new_payments(db: Database, written_before: datetime | None = None) ->
     db.declare(SEEN_FILES, _FILE_COLUMNS)
     db.declare(UNLINKED, "payment_id bigint, rental_id bigint, amount decimal(5,2), payment_date timestamp_ntz")
 
-    payment_files = files_of(db["payment"])
-    present = payment_files.union(*(files_of(db[table]) for table in ("rental", "inventory", "film")))
     seen = dict(db[SEEN_FILES].collect())
+    payment_files, *other_files = (_files_as_seen(db, table, seen) for table in _SOURCES)
+    present = payment_files.union(*other_files)
     rewritten = not seen.keys() <= present
     # A file's mark is how far its payments are taken: not at all, up to a cutoff, or None for wholly.
     marks = {file: datetime.min if rewritten else seen.get(file, datetime.min) for file in payment_files}
@@ -76,7 +78,10 @@ def merge_new_payments(db: Database, written_before: datetime | None = None) ->
     waiting = db[UNLINKED].limit(0) if rewritten else db[UNLINKED]
     linked = _with_categories(db, reduce(DataFrame.union, (rows.select(*waiting.columns) for rows in batches), waiting))
     sales = _daily_totals(linked)
-    files = dict.fromkeys(present) | marks | dict.fromkeys(due, limit)
+    if limit is None:
+        files = {file: None for table in _SOURCES for file in files_of(db[table])}
+    else:
+        files = dict.fromkeys(present) | marks | dict.fromkeys(due, limit)
     db.commit(
         db.replace(DAILY_SALES, _revised(db[DAILY_SALES], sales)) if rewritten else db.add_to(DAILY_SALES, _KEY, sales),
         db.replace(UNLINKED, linked.where("NOT is_linked").select(*waiting.columns)),
@@ -84,6 +89,13 @@ def merge_new_payments(db: Database, written_before: datetime | None = None) ->
     )
 
 
+def _files_as_seen(db: Database, table: str, seen: Collection[str]) -> set[str]:
+    """A table's files, as they were before their latest merge if that took in any seen one."""
+    files, folders = files_of(db[table]), db.unmerged_folders(table)
+    unmerged = files if folders == db.folders(table) else files_of(db.read(table, folders))
+    return files if (unmerged - files).isdisjoint(seen) else unmerged
+
+
 def _written_between(start: datetime, end: datetime | None) -> Column:
     """A payment without a ``last_update`` counts as written after every cutoff."""
     written = F.col("last_update")

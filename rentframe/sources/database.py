@@ -38,7 +38,7 @@ MAX_DELTA_SHARE = 0.5
 
 @dataclasses.dataclass(frozen=True)
 class Write:
-    """The next version of a table: the folders that it keeps, and new rows.
+    """The next version of a table: the folders that it keeps, those to ``merge`` into one, and new rows.
 
     The rows get one folder per value of ``partition_by``. Given ``delta_of``, they are further deltas of that table.
     """
@@ -48,6 +48,7 @@ class Write:
     keep: Sequence[str] = ()
     partition_by: str | None = None
     delta_of: StoredTable | None = None
+    merge: Sequence[str] = ()
 
 
 class Database:
@@ -134,6 +135,11 @@ class Database:
         mirrored = TABLES[table].mirrors
         return self.folders(mirrored) if mirrored else [export_path(self.export_dir, table)]
 
+    def unmerged_folders(self, table: str) -> list[str]:
+        """The same rows as in ``folders``, without the latest merge, so that a follower can tell which are new."""
+        parts = self._last_merge(table)
+        return [part for folder in self.folders(table) for part in parts.get(folder, [folder])]
+
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint. A database that is replaced as a whole gets new ones."""
         return f"{self.target}/streams/{self._manifest.generation}/{stream}"
@@ -174,7 +180,7 @@ class Database:
         if table in self and self._manifest.tables[table].delta_folders:
             return Write(table, self[table].union(rows))
         merged, keep = self._folders_to_merge(keep)
-        return Write(table, rows.union(self.read(table, merged)) if merged else rows, keep)
+        return Write(table, rows, keep, merge=merged)
 
     def add_to(self, table: str, key: Sequence[str], amounts: DataFrame) -> Write:
         """A write that adds ``amounts`` to the other columns of the row with their ``key``, which it may create."""
@@ -230,7 +236,11 @@ class Database:
 
     def unused_folders(self) -> list[str]:
         """Folders of the target that only older versions or stopped jobs use, for a retention job to clear."""
-        used = {folder for stored in self._manifest.tables.values() for folder in stored.folders}
+        used = {
+            folder
+            for table, stored in self._manifest.tables.items()
+            for folder in (*stored.folders, *stored.delta_folders, *self.unmerged_folders(table))
+        }
         used |= {dirname(folder) for folder in used}
         root = f"{self.target}/tables"
         written = (
@@ -244,11 +254,15 @@ class Database:
         self._manifest = manifest
         self._opened: dict[str, DataFrame] = {}
 
+    def _last_merge(self, table: str) -> dict[str, list[str]]:
+        return self._manifest.tables[table].last_merge if table in self else {}
+
     def _folders_to_merge(self, folders: Sequence[str]) -> tuple[list[str], list[str]]:
-        """The smaller half of some folders if there are too many, and the others."""
+        """The smaller half of some folders if there are too many, and the others. The export's may still grow."""
         if len(folders) < MAX_APPENDED_FOLDERS:
             return [], list(folders)
-        merged = sorted(folders, key=lambda folder: Location(self.spark, folder).size())[: len(folders) // 2]
+        written = (folder for folder in folders if dirname(folder) != self.export_dir)
+        merged = sorted(written, key=lambda folder: Location(self.spark, folder).size())[: len(folders) // 2]
         return merged, [folder for folder in folders if folder not in merged]
 
     def _read_deltas(self, stored: StoredTable, folders: Sequence[str]) -> DataFrame:
@@ -277,8 +291,13 @@ class Database:
             return StoredTable(dict(rows.dtypes), [*write.keep, *partitions], column)
 
         rows.write.parquet(folder)
+        if write.merge:
+            merged = f"{folder}-merged"
+            self.read(write.table, write.merge).write.parquet(merged)
+            return StoredTable(dict(rows.dtypes), [*write.keep, merged, folder], last_merge={merged: list(write.merge)})
         if (earlier := write.delta_of) is None:
-            return StoredTable(dict(rows.dtypes), [*write.keep, folder])
+            kept = {merged: parts for merged, parts in self._last_merge(write.table).items() if merged in write.keep}
+            return StoredTable(dict(rows.dtypes), [*write.keep, folder], last_merge=kept)
 
         folders = [*earlier.delta_folders, folder]
         stored = dataclasses.replace(earlier, delta_folders=folders, deltas_written=earlier.deltas_written + 1)

@@ -22,6 +22,7 @@ class StoredTable:
     """A table's column types by name and its folders. A ``partition_column`` has its values in the folder names.
 
     The ``delta_folders`` hold changes of one kind that readers apply by ``delta_key``; see ``sources.deltas``.
+    ``last_merge`` maps the folder that the latest merge of small folders wrote to the folders that it took in.
     """
 
     columns: dict[str, str]
@@ -31,6 +32,7 @@ class StoredTable:
     delta_key: list[str] = field(default_factory=list)
     delta_folders: list[str] = field(default_factory=list)
     deltas_written: int = 0
+    last_merge: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:

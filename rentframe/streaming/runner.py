@@ -42,21 +42,28 @@ def follow_tables(
     """Fold every row of some tables once: the export's files as a stream, and each stored folder as it is committed.
 
     ``select`` turns rows of each source into one batch. The stream's own tables get their ``initial`` rows at first,
-    and again if a folder that was folded is no longer part of its table; then everything is folded anew.
+    and again if a table was rewritten, or its small folders were merged twice, since; then everything is folded anew.
     """
     mark = f"{name}:sources"
 
     def folders_in(view: Database) -> dict[str, list[str]]:
         return {table.name: view.folders(table.name) for table in sources}
 
+    def layout(table: str, folded: Sequence[str]) -> set[str]:
+        """The table's folders, as they were before their latest merge if that took in any folded one."""
+        present = set(db.folders(table))
+        return present if present.issuperset(folded) else set(db.unmerged_folders(table))
+
+    def unfolded(table: str, folded: Sequence[str]) -> list[str]:
+        return sorted(layout(table, folded) - {export_path(db.export_dir, table), *folded})
+
     def catch_up() -> None:
         state, present = db.marks.get(mark), folders_in(db)
-        if not state or any(set(folded) - set(present[table]) for table, folded in state["folders"].items()):
+        if not state or any(set(folded) - layout(table, folded) for table, folded in state["folders"].items()):
             state = {"start": state["start"] + 1 if state else 0, "folders": {}}
             db.commit(*(db.replace(*table) for table in initial().items()), marks={mark: state, name: {}})
         if state["folders"] != present:
-            done = {table: {export_path(db.export_dir, table), *state["folders"].get(table, ())} for table in present}
-            new = {table: sorted(set(folders) - done[table]) for table, folders in present.items()}
+            new = {table: unfolded(table, state["folders"].get(table, ())) for table in present}
             writes = fold(select(*(db.read(*table) for table in new.items()))) if any(new.values()) else []
             db.commit(*writes, marks={mark: {**state, "folders": present}})
 

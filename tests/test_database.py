@@ -76,6 +76,9 @@ def test_appends_share_earlier_files_and_merge_small_ones(spark, db, monkeypatch
     assert large in db.folders("log")
     assert len(db.folders("log")) <= 4
     assert rows_of(db["log"]) == [(number,) for number in range(5000)]
+    unmerged = db.unmerged_folders("log")
+    assert len(unmerged) == 5 and rows_of(db.read("log", unmerged)) == rows_of(db["log"])
+    assert not set(unmerged) & set(db.unused_folders())
 
 
 def test_replacing_and_appending_to_partitions(spark, db):
@@ -113,6 +116,8 @@ def test_the_latest_patch_of_a_key_wins_also_after_patches_are_merged(spark, db,
     for change in [(0, 1), (1,), (0, 2, 3), (2,), (1, 4)]:
         patch(db, *change)
     assert db.folders("t") == whole
+    unused = {folder.split("/")[-1] for folder in db.unused_folders()}
+    assert unused and unused.isdisjoint(file.split("/")[-2] for file in db["t"].inputFiles())
     assert rows_of(db["t"].where("id < 4")) == [(0, 2), (0, 3), (1, 4), (3, 0)]
 
     copy = Database(spark, db.target, str(tmp_path / "copy"))

@@ -4,23 +4,25 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentframe import Database
 from rentframe.loading.appends import load_payments, load_rentals
 from rentframe.loading.bootstrap import load_database
 from rentframe.loading.replay import replay_load_script
 from rentframe.loading.upserts import upsert_customers
-from rentframe.maintenance import monthly
+from rentframe.maintenance import daily_sales, monthly
 from rentframe.maintenance.daily_sales import refresh_daily_sales
 from rentframe.maintenance.edits import refund_double_charges
 from rentframe.maintenance.repair import quarantine, repair_database
 from rentframe.maintenance.returns import REFUSED_RETURNS, record_returns
 from rentframe.reports import accounts, revenue, search, stock
 from rentframe.sources.sizes import literal_table
+from rentframe.streaming import money
 from rentframe.streaming.money import stream_customer_balance, stream_store_sales
 from rentframe.streaming.shelves import stream_stock_levels
 from tests.support.compare import rows_of
-from tests.support.exports import line, table
+from tests.support.exports import deliver, line, table
 from tests.support.plans import pushed_filters, written_plans
 
 NOW = datetime(2025, 2, 1)
@@ -207,3 +209,32 @@ def test_a_load_reads_only_the_range_of_history_that_its_lines_span(cluster, mon
         job(cluster, month)
     scans = [row for plan in plans[None] for row in plan.splitlines() if "FileScan" in row and "rental.parquet" in row]
     assert scans and all(pushed in scan for scan in scans)
+
+
+@pytest.mark.parametrize("job", [refresh_daily_sales, stream_store_sales])
+def test_a_merge_of_small_folders_makes_no_job_read_old_payments_again(spark, export, target, monkeypatch, job):
+    def pay(*amounts):
+        db = Database(spark, folder, target)
+        for amount in amounts:
+            changed = {"payment_id": F.lit(amount), "amount": F.lit(amount)}
+            db.commit(db.append("payment", Database(spark, folder)["payment"].withColumns(changed)))
+
+    def total():
+        return rows_of(job(spark, folder, target=target), "total_sales")
+
+    def noting(function):
+        return lambda db, payments: taken.extend(rows_of(payments, "amount")) or function(db, payments)
+
+    monkeypatch.setattr("rentframe.sources.database.MAX_APPENDED_FOLDERS", 4)
+    store = {"staff": [{"managed_store_id": 1, "managed_address_id": 1}], "address": [{"city": "A", "country": "B"}]}
+    folder, taken = export(film=[{"categories": ["Drama"]}], inventory=[{}], rental=[{}], **store), []
+    deliver(folder, "payment", [{"rental_id": 1}])
+    pay(2, 4, 8)
+    assert total() == [(15,)]
+
+    monkeypatch.setattr(daily_sales, "_with_categories", noting(daily_sales._with_categories))
+    monkeypatch.setattr(money, "new_daily_sales", noting(money.new_daily_sales))
+    pay(16)
+    assert total() == [(31,)] and taken == [(16,)]
+    pay(32, 64, 128)
+    assert total() == [(255,)]
