@@ -82,9 +82,11 @@ _CASELESS_PERSON = (
     rf"(?:(?<!\p{{IsHan}})\p{{IsHan}}{{2,5}}(?={HONORIFICS['any']})|[{HAN_FAMILIES}]\p{{IsHan}}{{1,2}}"
     rf"|(?<!\p{{IsHangul}})[{HANGUL_FAMILIES}]\p{{IsHangul}}{{2}}){_HONORIFIC}"
 )
-_PERSON = rf"(?=[A-Z\P{{ASCII}}])(?:{_CASED_PERSON}|{_CASELESS_PERSON})"
+_PERSON = rf"(?=[^a-z ])(?:{_CASED_PERSON}|(?=\p{{Lo}}){_CASELESS_PERSON})"
 _ANY_NAME_WORD = rf"{_NAME_WORD}|\p{{Lo}}+"
 _IDENTIFIERS = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS)
+# No identifier begins with a plain word that another follows. Ruling those out first spares most words all the kinds.
+_PLAIN_WORD = r"(?!Bearer )\p{Lu}?+\p{Ll}*+[.,]?+\s\p{L}"
 
 
 def persons_in(text: Column) -> Column:
@@ -126,7 +128,7 @@ def mention_pattern(names: Column) -> Column:
     """The pattern of every identifier, and of every word of a text's ``names``, also where it stands alone."""
     cased = F.concat(F.lit(rf"|(?=\p{{Lu}}){_START}(?iu:"), names, F.lit(f"){_END}"))
     caseless = F.concat(F.lit(r"|(?=\p{Lo})(?:"), names, F.lit(")"))
-    identifiers = F.lit(f"{_START}(?:{_IDENTIFIERS}){_END}")
+    identifiers = F.lit(f"{_START}(?!{_PLAIN_WORD})(?:{_IDENTIFIERS}){_END}")
     return F.when(names != "", F.concat(identifiers, cased, caseless)).otherwise(identifiers)
 
 
