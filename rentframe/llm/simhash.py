@@ -48,7 +48,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     groups = _leaders(_fingerprinted(docs, shingle_words), max_distance)
     leaders = groups.where("first = leader").select("leader")
-    staying = keyed(docs, "text").join(leaders, F.col("row_key") == F.col("leader"))
+    # Most documents lead a group, so the leaders' keys grow with the corpus and aren't broadcast.
+    staying = keyed(docs, "text").join(leaders.hint("merge"), F.col("row_key") == F.col("leader"))
     # The join leaves the rows partitioned by their leader, so the window doesn't shuffle the texts again.
     place = F.row_number().over(Window.partitionBy("leader").orderBy(F.to_json(F.col("row").dropFields("text"))))
     return staying.withColumn("place", place).where("place = 1").select("row.*")
@@ -84,8 +85,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int =
     a, b = F.col("a"), F.col("b")
     # A pair may meet in several cells. It counts in the one that flipping its lowest differing bits leads to.
     unflipped = reduce(lambda bits, _: _without_lowest(bits), range(half), a.bitwiseXOR(b))
+    # The planner doesn't see that a walk multiplies the rows, and would broadcast millions of cells as a small table.
     return (
-        left.join(right, "cell")
+        left.join(right.hint("merge"), "cell")
         .where((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance))
         .where(F.col("cell") == grid.cell(b.bitwiseXOR(unflipped)))
         .select("a", "b")

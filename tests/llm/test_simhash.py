@@ -40,6 +40,10 @@ def plain_groups(rows):
     ]
 
 
+def last_join(rows):
+    return re.search(r"\w+Join", plan_text(rows))[0]
+
+
 @pytest.fixture(scope="module")
 def rows():
     """Odd rows, and a chain of edits in which each text is close to the one before."""
@@ -66,6 +70,14 @@ def test_the_grid_join_finds_each_close_pair_once(cluster, max_distance, segment
     assert bag(close_pairs(table, max_distance, segment_bits).collect()) == bag(expected)
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_the_cells_of_a_small_table_are_not_broadcast(spark, max_distance):
+    table = pin(literal_table(spark, [(0,), (1,), (-1,)], "fingerprint long"))
+    pairs = close_pairs(table, max_distance)
+    assert bag(pairs.collect()) == [(0, 1)]
+    assert "Broadcast" not in plan_text(pairs)
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark, rows):
     expected = plain_groups(rows)
     assert any(a[2] == b[2] and distance(a[1], b[1]) > 2 for a, b in combinations(expected, 2))
@@ -84,5 +96,11 @@ def test_one_row_of_each_group_stays(cluster):
     assert bag(kept.select("doc_id", "text").collect()) == bag(expected)
 
 
+def test_the_rows_that_stay_are_picked_without_a_broadcast(spark):
+    kept = drop_near_duplicates(pin(corpus(spark, [(1, "one text"), (2, "ONE TEXT"), (3, "another")])))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert last_join(kept) == "SortMergeJoin"
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(corpus(spark, [])).collect() == []
