@@ -36,7 +36,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     An empty table gives no rows.
     """
     rows = _fingerprinted(docs, shingle_words)
-    return join_lookup(rows, _leaders(rows, max_distance), "fingerprint", spread_by="row_key").selectExpr(
+    # Both sides grow with the corpus, and take far more memory than their files suggest, so neither is broadcast.
+    leaders = _leaders(rows, max_distance).hint("merge")
+    return join_lookup(rows, leaders, "fingerprint", spread_by="row_key").selectExpr(
         "row_key.doc_id", "fingerprint", "leader.doc_id AS component_id"
     )
 

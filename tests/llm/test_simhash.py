@@ -84,6 +84,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rows):
     assert bag(group_near_duplicates(corpus(spark, rows)).collect()) == bag(expected)
 
 
+def test_rows_get_their_groups_without_a_broadcast(spark):
+    rows = [(1, "one text"), (2, "ONE TEXT"), (3, "another")]
+    groups = group_near_duplicates(corpus(spark, rows))
+    assert bag(groups.collect()) == bag(plain_groups(rows))
+    assert last_join(groups) == "SortMergeJoin"
+
+
 def test_one_row_of_each_group_stays(cluster):
     rng = random.Random(5)
     first, second, third = (prose(rng, 50) for _ in range(3))
